@@ -1,0 +1,85 @@
+"""Live alerts for voter ids that vote more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.ballot import has_well_formed_id, is_valid
+from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.session import materialize, run_together
+from tallyhouse.sources.store import FolderStore, Location
+from tallyhouse.streaming.live import BatchLog, LiveJob, after_each_batch
+
+REPEAT_VOTE_ALERTS = "repeat_vote_alerts"
+
+_BALLOT = ("voter_id", "inserted_at", "vote_id", "state")
+_BALLOT_SCHEMA = "voter_id string, inserted_at timestamp_ntz, vote_id bigint, state string"
+_ALERT = ("vote_id", "voter_id", "first_vote_id", "seconds_later", "other_state")
+_ALERT_SCHEMA = f"{_BALLOT_SCHEMA}, first_vote_id bigint, seconds_later bigint, other_state boolean"
+
+
+def stream_repeat_vote_alerts(
+    spark: SparkSession, source: Location, output: Location | None = None, every: str | None = None
+) -> DataFrame:
+    """Flag every valid ballot that is not the first of its voter id, as votes arrive.
+
+    Each batch adds its new alerts to ``repeat_vote_alerts``. If a voter's earliest ballot arrives
+    late, the former first is flagged and the voter's earlier alerts are issued again, corrected.
+    ``current_alerts`` reads the table as it stands after any batch.
+    """
+    job = LiveJob(spark, "stream_repeat_vote_alerts", source, output, every)
+    first_votes = BatchLog(job.work, "first_votes", _BALLOT_SCHEMA)
+    alerts = BatchLog(job.output, REPEAT_VOTE_ALERTS, _ALERT_SCHEMA)
+
+    def flag(arrived: DataFrame, batch: int) -> None:
+        voters = materialize(_earliest(arrived))
+        ids = broadcast_if_small(voters.select("voter_id"))
+        known = first_votes.read(before=batch).join(ids, "voter_id", "left_semi")
+        former = _earliest(known).withColumnRenamed("first", "former").drop("ballots")
+        voters = materialize(
+            voters.join(former, "voter_id", "left").withColumn("first", F.least("first", "former"))
+        )
+
+        moved = voters.where(~F.col("first").eqNullSafe(F.col("former")))
+        displaced = moved.where(F.col("former").isNotNull())
+        outdated = lookup_join(
+            alerts.read(before=batch), displaced.select("voter_id"), ["voter_id"], "left_semi"
+        )
+        suspects = arrived.unionByName(displaced.select("voter_id", "former.*")).unionByName(
+            outdated.select(*_BALLOT).distinct()
+        )
+        repeaters = voters.where("ballots > 1 OR former IS NOT NULL").select("voter_id", "first")
+        run_together(
+            spark,
+            [
+                lambda: first_votes.write(moved.select("voter_id", "first.*"), batch),
+                lambda: alerts.write(_alerts(suspects, repeaters), batch),
+            ],
+        )
+
+    votes = job.ballots(*_BALLOT, "vote_valid").where(is_valid() & has_well_formed_id())
+    job.run(alerts=after_each_batch(votes.select(*_BALLOT), "append", flag))
+    return current_alerts(job.output)
+
+
+def current_alerts(store: FolderStore) -> DataFrame:
+    """One row per flagged ballot, as last issued."""
+    issued = BatchLog(store, REPEAT_VOTE_ALERTS, _ALERT_SCHEMA).read()
+    latest = F.max_by(F.struct(*_ALERT), "batch").alias("latest")
+    return issued.groupBy("vote_id").agg(latest).select("latest.*")
+
+
+def _earliest(ballots: DataFrame) -> DataFrame:
+    first = F.min(F.struct("inserted_at", "vote_id", "state"))
+    return ballots.groupBy("voter_id").agg(first.alias("first"), F.count("*").alias("ballots"))
+
+
+def _alerts(ballots: DataFrame, repeaters: DataFrame) -> DataFrame:
+    later = lookup_join(ballots, repeaters, ["voter_id"]).where("vote_id != first.vote_id")
+    return later.select(
+        *_BALLOT,
+        F.col("first.vote_id").alias("first_vote_id"),
+        F.expr("(inserted_at - first.inserted_at) div INTERVAL 1 SECOND").alias("seconds_later"),
+        (~F.col("state").eqNullSafe(F.col("first.state"))).alias("other_state"),
+    )
