@@ -23,6 +23,10 @@ def defined_jobs() -> list[str]:
 
 def sql_definition(job: str) -> str:
     """One self-contained statement over the input tables that gives the result of ``job``."""
+    return with_shared_terms(_files()[job].read_text(encoding="utf-8"))
+
+
+def with_shared_terms(statement: str) -> str:
+    """A statement preceded by the terms that all definitions share, such as ``ballots``."""
     terms = _SHARED_TERMS.read_text(encoding="utf-8")
-    body = _files()[job].read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{body})"
+    return f"{terms}SELECT * FROM (\n{statement}\n)"

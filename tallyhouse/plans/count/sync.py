@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.count.election import count_steps, row_counts, summarize
@@ -11,21 +9,25 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.documents import store_from_environment
 from tallyhouse.sources.inputs import flatten
 from tallyhouse.sources.schemas import DOCUMENT
-from tallyhouse.sources.store import Location, open_store
+from tallyhouse.sources.store import Location, Store, open_store
 
 
-def document_store_sync(
-    spark: SparkSession, source: Location, environment: Mapping[str, str] | None = None
-) -> DataFrame:
+def document_store_sync(spark: SparkSession, source: Location) -> DataFrame:
     """Count the ``votes`` collection of a document store and replace its result collections.
 
     The store's address and secrets come from the ``TALLYHOUSE_STORE_*`` environment variables;
-    ``source`` holds only the tables of electors and map regions. The collection is read once, so
-    all results describe the same votes even while more are being inserted. Returns each
-    collection's row count.
+    ``source`` holds only the tables of electors and map regions. Returns each collection's row
+    count.
+    """
+    return sync_results(store_from_environment(spark), open_store(spark, source))
+
+
+def sync_results(database: Store, lookups: Store) -> DataFrame:
+    """Run the whole count within one store.
+
+    The votes are read once, so all results describe the same ones even while more are inserted.
     """
-    database = store_from_environment(spark, environment)
     summary = materialize(summarize(flatten(database.read("votes", DOCUMENT))))
-    for step in count_steps(lambda: summary, open_store(spark, source), database):
+    for step in count_steps(lambda: summary, lookups, database):
         step.run()
     return row_counts(database)
