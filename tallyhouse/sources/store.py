@@ -122,11 +122,11 @@ class FolderStore(Store):
         modified = files.getFileStatus(path).getModificationTime()
         return f"{self.path(name)} {content.getFileCount()} {content.getLength()} {modified}"
 
-    def holds_same(self, name: str, other: FolderStore) -> bool:
-        """Whether a table of this store and of ``other`` are the same files."""
+    def shares_table(self, name: str, other: FolderStore) -> bool:
+        """Whether the table exists and is the very same files in this store and in ``other``."""
         places = (store._locate(store.path(name)) for store in (self, other))
         mine, theirs = (files.makeQualified(path).toString() for files, path in places)
-        return mine == theirs
+        return mine == theirs and self.exists(name)
 
     def write_note(self, name: str, text: str) -> None:
         """Keep a short text, such as a progress mark, beside the tables."""
@@ -174,6 +174,6 @@ def open_folder(spark: SparkSession, location: Location | None) -> FolderStore:
 def open_apart(spark: SparkSession, source: Location, output: Location | None) -> FolderStore:
     """The output of a job that rewrites the vote table, which must not replace its own input."""
     origin, target = open_store(spark, source), open_folder(spark, output)
-    if isinstance(origin, FolderStore) and target.holds_same("votes", origin):
+    if isinstance(origin, FolderStore) and target.shares_table("votes", origin):
         raise ValueError("the new vote table needs an output location other than the source")
     return target

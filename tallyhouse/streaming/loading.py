@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import is_valid
 from tallyhouse.plans.ingest.load import not_yet_stored, store_messages, stored_messages
-from tallyhouse.sources.store import Location, open_apart
+from tallyhouse.sources.store import Location
 from tallyhouse.streaming.live import LARGE_STATE, LiveJob, after_each_batch
 
 
@@ -20,7 +20,7 @@ def stream_load_votes(
     and a batch costs the same however much is loaded already. Written files are never replaced,
     so other live jobs can follow the output. Returns what became of each delivered batch.
     """
-    job = LiveJob(spark, "stream_load_votes", source, open_apart(spark, source, output), every)
+    job = LiveJob(spark, "stream_load_votes", source, output, every)
     may_be_replay = True
 
     def load(messages: DataFrame, _batch: int) -> None:
