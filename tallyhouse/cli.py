@@ -33,13 +33,14 @@ from tallyhouse.plans.models import (
     effects,
     forecasts,
     matching,
+    projection,
     rejection_rates,
     reweighting,
     segments,
 )
 from tallyhouse.plans.quality import copies, feed_checks, state_names, validation
 from tallyhouse.plans.timeline import hours, turning_points
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, temporary_stages
 from tallyhouse.sources import united_states
 from tallyhouse.sources.store import FolderStore
 from tallyhouse.streaming import activity, corrections, loading, repeat_alerts, results
@@ -105,7 +106,7 @@ JOBS: tuple[Job, ...] = (
     sketches.approx_distinct_voters,
     sketches.approx_reporting_delays,
     sketches.approx_frequent_values,
-    forecasts.early_projection,
+    projection.early_projection,
     forecasts.win_probabilities,
     reweighting.raked_party_shares,
     rejection_rates.smoothed_rejection_rates,
@@ -140,11 +141,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if options.get(place):
             options[place] = FolderStore(spark, options[place], options[f"{place}_format"])
     parameters = _parameters(job)
-    result = job(spark, **{name: options[name] for name in parameters})
-    if options["output"] and "output" not in parameters:
-        result = options["output"].overwrite(job.__name__, result)
-    if options["show"]:
-        result.show(options["show"], truncate=False)
+    with temporary_stages(spark):
+        result = job(spark, **{name: options[name] for name in parameters})
+        if options["output"] and "output" not in parameters:
+            result = options["output"].overwrite(job.__name__, result)
+        if options["show"]:
+            result.show(options["show"], truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

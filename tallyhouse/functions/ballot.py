@@ -47,6 +47,11 @@ def voter_number() -> Column:
     return F.when(has_well_formed_id(), F.concat(F.lit("1"), "voter_id").try_cast("long"))
 
 
+def voter_id_of(number: str) -> Column:
+    """The voter id from which a ``voter_number`` column was made."""
+    return F.substr(F.col(number).cast("string"), F.lit(2))
+
+
 def age_in_days() -> Column:
     """The days from birth to the voting date; null unless both dates are readable."""
     return F.datediff(strict_date("voting_date"), strict_date("birth_date"))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+POLLS_OPEN_HOUR, POLLS_CLOSE_HOUR = 6, 21
+
+_FIRST_DAY = "0001-01-01"
 
 # yyyy-MM-dd and HH:mm:ss.SSSSSS. The calendar has no year zero.
 _DATE_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -40,3 +45,16 @@ def period(time: Column | str, length: str) -> Column:
     As with every Spark time window, selecting it drops the rows whose time is null.
     """
     return F.window(time, length)
+
+
+def period_number(time: Column, length: timedelta) -> Column:
+    """How many whole periods lie between the start of the calendar and a time; null for null.
+
+    Grouping by it needs no filter beforehand, so a time written as text is parsed only once.
+    """
+    return F.call_function("div", time - clock_time(_FIRST_DAY), F.lit(length))
+
+
+def period_start(number: Column, length: timedelta) -> Column:
+    """The time at which the period with a ``period_number`` begins."""
+    return clock_time(_FIRST_DAY) + F.lit(length) * number

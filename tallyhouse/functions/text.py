@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Two bytes that never occur in UTF-8 text.
+_NULL_MARK, _END_MARK = b"\xfe", b"\xff"
+
 
 def fold(column: Column | str) -> Column:
     """Text without outer spaces and in lower case. Accents and inner spaces stay."""
@@ -21,6 +24,13 @@ def fold_or_null(column: Column | str) -> Column:
     return F.when(is_filled(column), fold(column))
 
 
+def digest(*columns: str) -> Column:
+    """The 32 bytes of SHA-256 over some text columns. Null and empty text stay apart."""
+    values = [F.coalesce(F.col(name).cast("binary"), F.lit(_NULL_MARK)) for name in columns]
+    marked = [part for value in values for part in (value, F.lit(_END_MARK))]
+    return F.unhex(F.sha2(F.concat(*marked), 256))
+
+
 def party_label(column: Column | str) -> Column:
     """A party's name as printed in messages and labels; ballots without one show as None."""
     return F.coalesce(column, F.lit("None"))

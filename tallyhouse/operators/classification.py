@@ -1,76 +1,119 @@
-"""Logistic regression on categorical traits with Spark ML."""
+"""A logistic model of ballots with a few broad traits and any number of local ones.
+
+Broad traits, such as gender, have few categories and are fitted together with Spark ML. Local
+traits, such as the polling place, have more categories the more ballots there are. Each of their
+categories then shifts the log-odds by its own surplus of ones, shrunk toward no shift. That is
+a grouping and a join, so no task or model ever holds all places.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
 from tallyhouse.sources.frames import literal_frame
 
-_REACH_UNIT = 0.1
-_SLOTS_PER_VALUE = 16
-_FEWEST_SLOTS, _MOST_SLOTS = 2**14, 2**20
-_LEAST_PROBABILITY = 1e-9
+# Broad categories beyond the commonest ones, which are stray spellings, share the intercept.
+_BROAD_CATEGORIES = 500
+_BROAD_SPREAD = 0.7
+_LARGEST_LOG_ODDS = 20.0
 
 
-class Trait(NamedTuple):
-    """A category formed by the values of some columns, null being a value too.
+class LocalTrait(NamedTuple):
+    """Categories formed by the values of some columns, null being a value too.
 
-    ``reach`` is how far one such category is expected to move the log-odds, in tenths. It sets
-    the trait's penalty: categories of a trait with little reach need more ballots to matter.
+    ``spread`` is how far one category is expected to move the log-odds. The smaller it is, the
+    more ballots a category needs to matter.
     """
 
     columns: Sequence[Column]
-    reach: int
+    spread: float
 
 
-def fit_and_score(training: DataFrame, rows: DataFrame, traits: Mapping[str, Trait]) -> DataFrame:
+def fit_and_score(
+    training: DataFrame, rows: DataFrame, broad: Sequence[Column], local: Sequence[LocalTrait]
+) -> DataFrame:
     """Learn the 0/1 ``label`` of ``training`` and add its ``probability`` to ``rows``.
 
-    Ballots with equal traits and label become one weighted example, so the ballots are read once
-    and the iterations run over their counts. Categories are hashed: the model has a fixed largest
-    size, and scoring needs no join and copes with categories that training never saw.
+    The training ballots are read once, into counts per combination of traits. A category that
+    training never saw has no effect.
     """
-    names = [f"_{name}" for name in traits]
-    categories = {
-        f"_{name}": F.xxhash64(F.lit(name), *trait.columns, *map(F.isnull, trait.columns))
-        for name, trait in traits.items()
-    }
-    # Hashing counts a repeated term, which scales its feature and so loosens its penalty.
-    terms = F.concat(*[F.array_repeat(f"_{name}", trait.reach) for name, trait in traits.items()])
-
-    cells = training.withColumns(categories).groupBy(*names, "label")
-    examples = materialize(cells.agg(F.count("*").alias("ballots")))
-    ballots, *values = examples.agg(F.sum("ballots"), *map(F.approx_count_distinct, names)).first()
-    slots = min(max(_SLOTS_PER_VALUE * sum(values), _FEWEST_SLOTS), _MOST_SLOTS)
-    hasher = HashingTF(inputCol="_terms", outputCol="_features", numFeatures=slots)
-
-    # One blank example of each label keeps the fit finite if a label never occurs.
+    broad_keys = {f"_broad{n}": _category(n, [trait]) for n, trait in enumerate(broad)}
+    local_keys = {f"_local{n}": _category(n, trait.columns) for n, trait in enumerate(local)}
+    keys = broad_keys | local_keys
+    scored = rows.withColumns(keys)
+    # The rows to score add no weight, only their combinations of traits.
+    examples = training.withColumns(keys).select(*keys, F.lit(1).alias("trials"), "label")
+    cells = materialize(
+        examples.union(scored.select(*keys, F.lit(0), F.lit(0)))
+        .groupBy(*keys)
+        .agg(F.sum("trials").alias("trials"), F.sum("label").alias("ones"))
+    ).withColumn("_cell", F.xxhash64(*keys))
+
+    fitted = materialize(_fit_broad(cells, list(broad_keys)))
+    cells = lookup_join(cells.where("trials > 0"), fitted, list(broad_keys), spread_by="_cell")
+    scored = lookup_join(scored, fitted, list(broad_keys))
+    for key, trait in zip(local_keys, local, strict=True):
+        shifts = materialize(cells.groupBy(key).agg(_shift(trait.spread).alias("_shift")))
+        cells = _shifted(lookup_join(cells, shifts, [key], "left", spread_by="_cell"))
+        scored = _shifted(lookup_join(scored, shifts, [key], "left"))
+    return scored.select(*rows.columns, _probability().alias("probability"))
+
+
+def _category(trait: int, columns: Sequence[Column]) -> Column:
+    return F.xxhash64(F.lit(trait), *columns, *map(F.isnull, columns))
+
+
+def _fit_broad(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``_log_odds`` of each combination of broad traits, by ridge logistic regression."""
+    groups = materialize(
+        cells.groupBy(*keys).agg(F.sum("trials").alias("trials"), F.sum("ones").alias("ones"))
+    ).withColumn("terms", F.array(*keys).cast("array<string>"))
+    # A one and a zero outside all categories keep the fit finite if a label never occurs.
     blanks = literal_frame(
-        training.sparkSession,
-        [([], 0, 1), ([], 1, 1)],
-        "_terms array<bigint>, label int, ballots bigint",
+        cells.sparkSession,
+        [([], 1, 0), (["blank"], 1, 1)],
+        "terms array<string>, trials bigint, ones bigint",
     )
-    weighted = examples.select(terms.alias("_terms"), "label", "ballots").union(blanks.coalesce(1))
-    model = LogisticRegression(
-        featuresCol="_features",
-        weightCol="ballots",
-        probabilityCol="_chances",
-        regParam=1 / _REACH_UNIT**2 / ((ballots or 0) + 2),
-        standardization=False,
-        tol=1e-5,
-    ).fit(hasher.transform(weighted))
-
-    scored = model.transform(
-        hasher.transform(rows.withColumns(categories).withColumn("_terms", terms))
-    )
-    chance = F.greatest(vector_to_array(F.col("_chances"))[1], F.lit(_LEAST_PROBABILITY))
-    probability = F.least(chance, F.lit(1 - _LEAST_PROBABILITY))
-    return scored.select(*rows.columns, probability.alias("probability"))
+    examples = groups.where("trials > 0").select(*blanks.columns).union(blanks)
+    trials, ones = examples.agg(F.sum("trials"), F.sum("ones")).first()
+    information = ones * (trials - ones) / trials
+
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_BROAD_CATEGORIES)
+    encode = encoder.fit(examples).transform
+    model = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="trials",
+        linkPredictionCol="_log_odds",
+        regParam=1 / (_BROAD_SPREAD**2 * information),
+        tol=1e-4,
+    ).fit(encode(examples.withColumn("label", F.col("ones") / F.col("trials"))))
+    return model.transform(encode(groups)).select(*keys, "_log_odds")
+
+
+def _probability() -> Column:
+    bounded = F.least(F.greatest("_log_odds", F.lit(-_LARGEST_LOG_ODDS)), F.lit(_LARGEST_LOG_ODDS))
+    return 1 / (1 + F.exp(-bounded))
+
+
+def _shift(spread: float) -> Column:
+    """Aggregate: the log of a category's observed odds over those expected of it so far.
+
+    Both are padded with ballots that vote as expected, as many as ``spread`` implies.
+    """
+    trials, ones = F.sum("trials"), F.sum("ones")
+    expected = F.sum(F.col("trials") * _probability()) / trials
+    padding = 1 / (spread**2 * expected * (1 - expected))
+    return F.log((ones / expected + padding) / ((trials - ones) / (1 - expected) + padding))
+
+
+def _shifted(rows: DataFrame) -> DataFrame:
+    log_odds = F.col("_log_odds") + F.coalesce("_shift", F.lit(0.0))
+    return rows.withColumn("_log_odds", log_odds).drop("_shift")

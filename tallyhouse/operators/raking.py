@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
 
 
@@ -33,7 +34,7 @@ def _sweep_in_one_task(cells: DataFrame, margins: list[str], sweeps: int) -> Dat
             return
         table = pa.concat_batches(received)
         weight, population = table["weight"].to_numpy(), table["population"].to_numpy()
-        values = [table[margin].dictionary_encode("encode").indices.to_numpy() for margin in margins]
+        values = [table[name].dictionary_encode("encode").indices.to_numpy() for name in margins]
         for value in values * sweeps:
             have, want = np.bincount(value, weight), np.bincount(value, population)
             weight = weight * np.divide(want, have, out=np.zeros_like(have), where=have > 0)[value]
@@ -43,10 +44,12 @@ def _sweep_in_one_task(cells: DataFrame, margins: list[str], sweeps: int) -> Dat
 
 
 def _sweep_across_cluster(cells: DataFrame, margins: list[str], sweeps: int) -> DataFrame:
+    scale = F.coalesce(F.try_divide(F.sum("population"), F.sum("weight")), F.lit(0.0))
+    cells = cells.withColumn("_cell", F.xxhash64(*cells.columns))
     for _ in range(sweeps):
         for margin in margins:
-            value = Window.partitionBy(margin)
-            scale = F.try_divide(F.sum("population").over(value), F.sum("weight").over(value))
-            cells = cells.withColumn("weight", F.coalesce(F.col("weight") * scale, F.lit(0.0)))
+            scales = materialize(cells.groupBy(margin).agg(scale.alias("_scale")))
+            scaled = lookup_join(cells, scales, [margin], spread_by="_cell")
+            cells = scaled.withColumn("weight", F.col("weight") * F.col("_scale")).drop("_scale")
         cells = materialize(cells)
-    return cells
+    return cells.drop("_cell")

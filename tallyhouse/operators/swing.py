@@ -1,8 +1,10 @@
 """Reading partial returns against each state's historical two-party pattern.
 
-A state's Republican share is modelled as its historical share, plus a swing that all states
-have in common, plus a deviation of its own. This is the small-area model of Fay and Herriot
-(1979): a state with few returns leans on history and the other states, one with many on itself.
+A state's Republican share is modelled as its historical share, plus a trend that all states have
+in common, plus a deviation of its own. The trend is a national swing and a tilt, which says how
+much the old differences between states have faded or grown. This is the small-area model of Fay
+and Herriot (1979): a state with few returns leans on history and the other states, one with many
+on itself.
 """
 
 from __future__ import annotations
@@ -10,20 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+VOTE_VARIANCE = 0.25
+
 _EVEN_SHARE = 0.5
-_VOTE_VARIANCE = 0.25
 
-# What is believed before any returns: swing and state deviations of about five points each. The
-# latter belief weighs as much as two fully counted states.
+# What is believed before any returns: a tilt of about a quarter, and swing and state deviations of
+# about five points each. The last belief weighs as much as two fully counted states.
+_PRIOR_TILT_VARIANCE = 0.25**2
 _PRIOR_VARIANCE = 0.05**2
 _PRIOR_STATES = 2
 _LEAST_VARIANCE = 0.02**2
 
+# A state without a history may lie as far from an even split as states usually do.
+_NO_HISTORY_VARIANCE = 0.15**2
+
 
 def with_expected_share(states: DataFrame, weights: DataFrame) -> DataFrame:
     """Add each state's historical Republican share; one half where none is known."""
-    known = weights.select("state", F.col("w0").alias("expected_share"))
-    return states.join(known, "state", "left").fillna({"expected_share": _EVEN_SHARE})
+    return _with_history(states, weights).drop("_doubt")
 
 
 def clamp_share(share: Column) -> Column:
@@ -31,46 +37,65 @@ def clamp_share(share: Column) -> Column:
     return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
 
 
-def project_shares(returns: DataFrame) -> DataFrame:
+def project_shares(returns: DataFrame, weights: DataFrame) -> DataFrame:
     """Fit the model separately at each ``as_of`` to one row per state.
 
-    Rows hold ``republican``, ``democrat`` and ``expected_share``. Adds ``projected_share`` and
-    its uncertainty in two parts: ``shared_error``, a standard deviation that moves all states
-    together, and ``own_variance``.
+    Rows hold ``republican`` and ``democrat`` votes. Adds ``expected_share``, ``projected_share``
+    and the latter's uncertainty in two parts: ``shared_error``, a standard deviation that moves
+    all states together, and ``own_variance``.
     """
-    votes, gap, spread = F.col("_votes"), F.col("_gap"), F.col("_spread")
-
-    def over_states(value: Column) -> Column:
-        return F.sum(value).over(Window.partitionBy("as_of"))
-
-    def precision(state_variance: Column | float) -> Column:
-        return votes / (_VOTE_VARIANCE + votes * state_variance)
-
-    def swing_precision(state_variance: Column | float) -> Column:
-        return over_states(precision(state_variance)) + 1 / _PRIOR_VARIANCE
-
-    def swing(state_variance: Column | float) -> Column:
-        return over_states(precision(state_variance) * gap) / swing_precision(state_variance)
-
+    votes, gap = F.col("_votes"), F.col("_gap")
     observed = F.try_divide("republican", votes) - F.col("expected_share")
-    gaps = returns.withColumn("_votes", F.col("republican") + F.col("democrat")).withColumn(
-        "_gap", F.coalesce(observed, F.lit(0.0))
+    gaps = (
+        _with_history(returns, weights)
+        .withColumn("_votes", F.col("republican") + F.col("democrat"))
+        .withColumn("_gap", F.coalesce(observed, F.lit(0.0)))
     )
 
-    # How much states really differ: their scatter, less what sampling alone would cause.
-    excess = (gap - F.col("_swing")) ** 2 - F.try_divide(F.lit(_VOTE_VARIANCE), votes)
-    weight, prior_weight = precision(_PRIOR_VARIANCE) ** 2, _PRIOR_STATES / _PRIOR_VARIANCE**2
-    scatter = F.coalesce(over_states(weight * excess), F.lit(0.0)) + prior_weight * _PRIOR_VARIANCE
-    fitted = gaps.withColumn("_swing", swing(_PRIOR_VARIANCE)).withColumn(
-        "_spread",
-        F.greatest(scatter / (over_states(weight) + prior_weight), F.lit(_LEAST_VARIANCE)),
-    )
+    # How much states really differ: their scatter about a first fit, less what sampling causes.
+    noise = F.try_divide(F.lit(VOTE_VARIANCE), votes) + F.col("_doubt")
+    weight, prior_weight = F.col("_precision") ** 2, _PRIOR_STATES / _PRIOR_VARIANCE**2
+    excess = F.coalesce(_over_states(weight * ((gap - F.col("_trend")) ** 2 - noise)), F.lit(0.0))
+    scatter = (excess + prior_weight * _PRIOR_VARIANCE) / (_over_states(weight) + prior_weight)
+    first_fit = _with_trend(gaps, F.lit(_PRIOR_VARIANCE))
+    fitted = _with_trend(first_fit, F.greatest(scatter, F.lit(_LEAST_VARIANCE)))
 
-    borrowed = 1 - spread * precision(spread)
-    share = F.col("expected_share") + (1 - borrowed) * gap + borrowed * swing(spread)
+    borrowed = 1 - F.col("_spread") * F.col("_precision")
+    share = F.col("expected_share") + (1 - borrowed) * gap + borrowed * F.col("_trend")
     return fitted.select(
         *returns.columns,
+        "expected_share",
         clamp_share(share).alias("projected_share"),
-        (borrowed / F.sqrt(swing_precision(spread))).alias("shared_error"),
-        (borrowed * spread).alias("own_variance"),
+        (borrowed / F.sqrt("_swing_precision")).alias("shared_error"),
+        (borrowed * F.col("_spread")).alias("own_variance"),
+    )
+
+
+def _with_history(states: DataFrame, weights: DataFrame) -> DataFrame:
+    known = states.join(weights.select("state", "w0"), "state", "left")
+    history = {
+        "expected_share": F.coalesce("w0", F.lit(_EVEN_SHARE)),
+        "_doubt": F.when(F.col("w0").isNull(), _NO_HISTORY_VARIANCE).otherwise(0.0),
+    }
+    return known.withColumns(history).drop("w0")
+
+
+def _over_states(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("as_of"))
+
+
+def _with_trend(gaps: DataFrame, state_variance: Column) -> DataFrame:
+    """Regress the states' gaps on their history, given how far states stray from the trend."""
+    votes, gap, history = F.col("_votes"), F.col("_gap"), F.col("expected_share")
+    precision, lean = F.col("_precision"), F.col("_lean")
+    centre = F.try_divide(_over_states(precision * history), _over_states(precision))
+    swing = _over_states(precision * gap) / F.col("_swing_precision")
+    tilt_precision = _over_states(precision * lean * lean) + 1 / _PRIOR_TILT_VARIANCE
+    tilt = _over_states(precision * lean * gap) / tilt_precision
+    return (
+        gaps.withColumn("_spread", state_variance + F.col("_doubt"))
+        .withColumn("_precision", votes / (VOTE_VARIANCE + votes * F.col("_spread")))
+        .withColumn("_lean", history - F.coalesce(centre, history))
+        .withColumn("_swing_precision", _over_states(precision) + 1 / _PRIOR_VARIANCE)
+        .withColumn("_trend", swing + tilt * lean)
     )

@@ -19,7 +19,7 @@ from tallyhouse.functions.ballot import (
     is_two_party_vote,
 )
 from tallyhouse.functions.dates import strict_date
-from tallyhouse.operators.classification import Trait, fit_and_score
+from tallyhouse.operators.classification import LocalTrait, fit_and_score
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
@@ -28,34 +28,32 @@ _OLDEST_PLAUSIBLE_AGE = 110
 
 
 def party_choice_model(spark: SparkSession, source: Location) -> DataFrame:
-    """Score the chance that a held-out two-party vote is Republican, from who cast it and where."""
+    """Score the chance that a held-out two-party vote is Republican, from voter and place."""
     votes = read_ballots(spark, source).where(is_two_party_vote())
     state, decade = F.col("state"), _birth_decade()
-    traits = {
-        "state": Trait([state], reach=6),
-        "city": Trait([state, F.col("city")], reach=3),
-        "decade": Trait([decade], reach=4),
-        "gender": Trait([F.col("gender")], reach=3),
-        "decade_in_state": Trait([state, decade], reach=1),
-    }
-    return _score_held_out(votes, F.col("party") == REPUBLICAN, traits)
+    broad = [state, decade, F.col("gender"), _cast_ahead()]
+    local = [
+        LocalTrait([state, F.col("city")], spread=0.3),
+        LocalTrait([state, decade], spread=0.1),
+    ]
+    return _score_held_out(votes, F.col("party") == REPUBLICAN, broad, local)
 
 
 def invalid_vote_model(spark: SparkSession, source: Location) -> DataFrame:
     """Score the chance that a held-out ballot is rejected, so checks can start with the riskiest.
 
-    The signs are the voter's age, a faulty id or birth date, and a ballot cast ahead by post.
+    The signs are the voter's age, a faulty id or birth date, a ballot cast ahead by post, and how
+    strict the polling place has been.
     """
     ballots = read_ballots(spark, source).where(has_verdict()).withColumn("age", age())
-    cast_ahead = strict_date("voting_date") < F.col("inserted_at").cast("date")
-    traits = {
-        "decade": Trait([_birth_decade()], reach=8),
-        "plausible_age": Trait([F.col("age").between(VOTING_AGE, _OLDEST_PLAUSIBLE_AGE)], reach=10),
-        "well_formed_id": Trait([has_well_formed_id()], reach=10),
-        "cast_ahead": Trait([cast_ahead], reach=6),
-        "state": Trait([F.col("state")], reach=1),
-    }
-    return _score_held_out(ballots, F.col("vote_valid") == REJECTED, traits)
+    has_plausible_age = F.col("age").between(VOTING_AGE, _OLDEST_PLAUSIBLE_AGE)
+    broad = [_birth_decade(), has_plausible_age, has_well_formed_id(), _cast_ahead()]
+    local = [LocalTrait([F.col("voting_location")], spread=0.5)]
+    return _score_held_out(ballots, F.col("vote_valid") == REJECTED, broad, local)
+
+
+def _cast_ahead() -> Column:
+    return strict_date("voting_date") < F.col("inserted_at").cast("date")
 
 
 def _birth_decade() -> Column:
@@ -63,8 +61,10 @@ def _birth_decade() -> Column:
     return F.substring("birth_date", 1, 3)
 
 
-def _score_held_out(ballots: DataFrame, outcome: Column, traits: dict[str, Trait]) -> DataFrame:
+def _score_held_out(
+    ballots: DataFrame, outcome: Column, broad: list[Column], local: list[LocalTrait]
+) -> DataFrame:
     labelled = ballots.withColumn("label", outcome.cast("int"))
     is_held_out = F.col("vote_id") % _HOLD_OUT_EVERY == 0
-    scored = fit_and_score(labelled.where(~is_held_out), labelled.where(is_held_out), traits)
+    scored = fit_and_score(labelled.where(~is_held_out), labelled.where(is_held_out), broad, local)
     return scored.select("vote_id", "label", "probability")

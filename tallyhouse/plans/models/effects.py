@@ -57,7 +57,8 @@ def party_choice_effects(spark: SparkSession, source: Location) -> DataFrame:
             np.eye(len(states))[state_of_cell],
         ]
     )
-    coefficients = _ridge_logistic(design, cells["republican"].to_numpy(), cells["votes"].to_numpy())
+    republican, votes = cells["republican"].to_numpy(), cells["votes"].to_numpy()
+    coefficients = _ridge_logistic(design, republican, votes)
     terms = ["age", "female", *(f"state={state}" for state in states)]
     effects = zip(terms, np.exp(coefficients).tolist(), strict=True) if len(states) else []
     return literal_frame(spark, effects, "term string, odds_ratio double")

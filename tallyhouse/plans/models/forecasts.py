@@ -1,59 +1,24 @@
-"""What the returns so far say about the final result."""
+"""Each party's chance of winning while ballots are still being counted."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.ballot import DEMOCRAT, REPUBLICAN, is_two_party_vote
-from tallyhouse.functions.dates import clock_time
+from tallyhouse.functions.ballot import DEMOCRAT, REPUBLICAN
 from tallyhouse.functions.draws import normal
 from tallyhouse.functions.shares import standing
 from tallyhouse.operators.progress import at_every_hour, hourly_tally
-from tallyhouse.operators.swing import clamp_share, project_shares, with_expected_share
+from tallyhouse.operators.swing import VOTE_VARIANCE, clamp_share, project_shares
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.inputs import read_ballots, read_electors, read_input
 from tallyhouse.sources.store import Location
 
-MORNING_ENDS = "2025-10-14 09:00:00"
-
 # Ballots counted late, postal ones above all, can lean differently from those counted so far.
 # No amount of early returns reveals that, so it stays in the forecast as a standard deviation.
 _LATE_DRIFT = 0.04
 
 
-def early_projection(
-    spark: SparkSession, source: Location, cutoff: str = MORNING_ENDS
-) -> DataFrame:
-    """Project each state's final Republican two-party share from the votes stored before a cutoff.
-
-    The early share is pulled toward history plus the national swing, the more so the fewer votes
-    it rests on. ``final_share`` is there to judge the projection and has no part in it.
-    """
-    is_early, is_republican = F.col("inserted_at") < clock_time(cutoff), F.col("party") == REPUBLICAN
-    returns = (
-        read_ballots(spark, source)
-        .where(is_two_party_vote())
-        .groupBy("state")
-        .agg(
-            F.count_if(is_early & is_republican).alias("republican"),
-            F.count_if(is_early & ~is_republican).alias("democrat"),
-            (F.count_if(is_republican) / F.count("*")).alias("final_share"),
-        )
-        .join(read_electors(spark, source), "state", "left_semi")
-        .withColumn("as_of", clock_time(cutoff))
-    )
-    weights = read_input(spark, source, "state_weights")
-    early_votes = F.col("republican") + F.col("democrat")
-    return project_shares(with_expected_share(returns, weights)).select(
-        "state",
-        early_votes.alias("early_votes"),
-        F.coalesce(F.try_divide("republican", early_votes), "expected_share").alias("early_share"),
-        "projected_share",
-        "final_share",
-    )
-
-
 def win_probabilities(
     spark: SparkSession, source: Location, scenarios: int = 1000, seed: int = 0
 ) -> DataFrame:
@@ -67,7 +32,7 @@ def win_probabilities(
     electors = read_electors(spark, source)
     returns = _hourly_returns(read_ballots(spark, source), electors)
     weights = read_input(spark, source, "state_weights")
-    outlook = project_shares(with_expected_share(returns, weights))
+    outlook = project_shares(returns, weights)
 
     # An hour's scenarios stay in one task, so they are drawn and summed without being shuffled.
     drawn = outlook.repartition(shuffle_partitions(spark), "as_of").withColumn(
@@ -75,9 +40,9 @@ def win_probabilities(
     )
     outcomes = (
         drawn.withColumn("late_share", _late_share(seed))
-        .withColumn("winner", _state_winner())
-        .groupBy("as_of", "ballots_out", "scenario", "winner.party")
-        .agg(F.sum(F.when(F.col("winner.deficit") < 0, F.col("electors"))).alias("won"))
+        .withColumns(_final_counts())
+        .groupBy("as_of", "ballots_out", "scenario", _state_winner().alias("party"))
+        .agg(F.sum(F.when(_top_count() > 0, F.col("electors"))).alias("won"))
         .where(F.col("won").isNotNull())
         .withColumn("all_electors", electors.agg(F.sum("electors")).scalar())
     )
@@ -113,7 +78,7 @@ def _hourly_returns(ballots: DataFrame, electors: DataFrame) -> DataFrame:
 
 def _late_share(seed: int) -> Column:
     """The Republican share of a state's remaining two-party votes in one scenario."""
-    own_error = F.sqrt(F.col("own_variance") + 0.25 / F.greatest("to_come", F.lit(1.0)))
+    own_error = F.sqrt(F.col("own_variance") + VOTE_VARIANCE / F.greatest("to_come", F.lit(1.0)))
     return clamp_share(
         F.col("projected_share")
         + F.col("shared_error") * normal(f"{seed}:swing", "scenario")
@@ -122,19 +87,27 @@ def _late_share(seed: int) -> Column:
     )
 
 
+def _final_counts() -> dict[str, Column]:
+    """The votes of the main parties and of the best other one once a scenario is counted."""
+    to_come, share, uncounted = F.col("to_come"), F.col("late_share"), F.col("uncounted")
+    other = -F.col("outsider.deficit")
+    other_gain = F.least(other / F.greatest("counted", F.lit(1)) * uncounted, uncounted - to_come)
+    return {
+        "republican": F.col("republican") + to_come * share,
+        "democrat": F.col("democrat") + to_come * (1 - share),
+        "other": other + other_gain,
+    }
+
+
+def _top_count() -> Column:
+    return F.greatest("republican", "democrat", "other")
+
+
 def _state_winner() -> Column:
-    """The best of the three projected standings in one scenario."""
-    to_come, share, outsider = F.col("to_come"), F.col("late_share"), F.col("outsider")
-
-    def main_party(name: str, votes: Column) -> Column:
-        return F.struct(
-            (-votes).alias("deficit"), F.lit(False).alias("unnamed"), F.lit(name).alias("party")
-        )
-
-    pace = -outsider["deficit"] / F.greatest("counted", F.lit(1))
-    gain = F.least(pace * F.col("uncounted"), F.col("uncounted") - to_come)
-    return F.least(
-        main_party(REPUBLICAN, F.col("republican") + to_come * share),
-        main_party(DEMOCRAT, F.col("democrat") + to_come * (1 - share)),
-        outsider.withField("deficit", outsider["deficit"] - gain),
-    )
+    """The smallest name among the parties with the top count; as always, null comes last."""
+    names = {
+        "republican": F.lit(REPUBLICAN),
+        "democrat": F.lit(DEMOCRAT),
+        "other": F.col("outsider.party"),
+    }
+    return F.least(*[F.when(F.col(votes) == _top_count(), name) for votes, name in names.items()])

@@ -28,7 +28,8 @@ def smoothed_rejection_rates(spark: SparkSession, source: Location) -> DataFrame
     true rates are taken to follow a beta distribution, whose ``alpha`` and ``beta`` are fitted to
     all places and then act as that many extra rejected and accepted ballots at each.
     """
-    ballots = read_ballots(spark, source).where(has_verdict() & F.col("voting_location").isNotNull())
+    is_located = F.col("voting_location").isNotNull()
+    ballots = read_ballots(spark, source).where(has_verdict() & is_located)
     places = materialize(
         ballots.groupBy("voting_location").agg(
             F.count("*").alias("ballots"),
@@ -55,7 +56,7 @@ def fit_beta_binomial(groups: DataFrame, hits: str, trials: str) -> tuple[float,
 
     def log_rising(kind: int, base: float) -> float:
         origin = math.lgamma(base)
-        return sum(times * (math.lgamma(base + value) - origin) for value, times in histograms[kind])
+        return sum(times * (math.lgamma(base + n) - origin) for n, times in histograms[kind])
 
     def best_split(log_total: float) -> tuple[float, float, float]:
         """For a fixed alpha + beta the likelihood has a single peak in their ratio."""

@@ -9,7 +9,7 @@ from tallyhouse.functions.ballot import age, age_band, is_valid
 from tallyhouse.functions.dates import clock_time
 from tallyhouse.functions.shares import percentage
 from tallyhouse.operators.raking import rake
-from tallyhouse.plans.models.forecasts import MORNING_ENDS
+from tallyhouse.plans.models.projection import MORNING_ENDS
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,8 @@ HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+_temporary_stages: ContextVar[list[str]] = ContextVar("temporary_stages")
+
 
 def build_session(
     name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -70,11 +74,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "stage")
     frame.write.parquet(path)
+    _temporary_stages.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that ``materialize`` wrote within it.
+
+    A job's result may be read from such tables, so it has to be used inside the block.
+    """
+    written: list[str] = []
+    token = _temporary_stages.set(written)
+    try:
+        yield
+    finally:
+        _temporary_stages.reset(token)
+        for stage in written:
+            files, path = locate(spark, stage)
+            files.delete(path, True)
+
+
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location as a path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

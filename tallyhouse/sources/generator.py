@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import DEMOCRAT, FEMALE, MALE, REPUBLICAN, VALID, VOTING_AGE
-from tallyhouse.functions.dates import MICROS_PER_SECOND, clock_time
+from tallyhouse.functions.dates import (
+    MICROS_PER_SECOND,
+    POLLS_CLOSE_HOUR,
+    POLLS_OPEN_HOUR,
+    clock_time,
+)
 from tallyhouse.functions.draws import uniform
 from tallyhouse.session import shuffle_partitions
 
@@ -18,7 +23,6 @@ _VOTES_PER_CHUNK = 10_000
 _VOTES_PER_PLACE = 200
 _PLACES_PER_CITY = 5
 _OLDEST_AGE = 90
-_POLLS_OPEN_HOUR, _POLLS_CLOSE_HOUR = 6, 21
 _LONGEST_DELAY_SECONDS = 300
 _ELECTION_TYPE = "Presidential Election"
 
@@ -48,32 +52,35 @@ def generate_votes(states: DataFrame, voting_date: str, seed: int = 0) -> DataFr
 
 def _documents(votes: DataFrame, voting_date: str, seed: int) -> DataFrame:
     vote_id, state, day = F.col("vote_id"), F.col("state"), F.lit(voting_date).cast("date")
+    capitals, syllables = F.lit([part.capitalize() for part in _SYLLABLES]), F.lit(_SYLLABLES)
 
     def below(limit: Column | int, field: str, *keys: Column) -> Column:
-        return F.floor(uniform(f"{seed}:{field}", *(keys or [vote_id])) * limit)
+        return F.pmod(F.xxhash64(F.lit(f"{seed}:{field}"), *(keys or [vote_id])), limit)
 
     def word(field: str, *keys: Column) -> Column:
-        picks = [below(len(_SYLLABLES), f"{field}{n}", *keys).cast("int") for n in range(3)]
-        capitals = [syllable.capitalize() for syllable in _SYLLABLES]
-        return F.concat(F.lit(capitals)[picks[0]], *[F.lit(_SYLLABLES)[n] for n in picks[1:]])
-
-    place = below(F.ceil(F.col("ballots") / _VOTES_PER_PLACE), "place")
+        first, *rest = (below(len(_SYLLABLES), f"{field}{n}", *keys).cast("int") for n in range(3))
+        return F.concat(capitals[first], *[syllables[pick] for pick in rest])
+
+    place, second = F.col("place"), F.col("second")
+    open_seconds = (POLLS_CLOSE_HOUR - POLLS_OPEN_HOUR) * 3600
+    votes = votes.withColumns(
+        {
+            "place": below(F.ceil(F.col("ballots") / _VOTES_PER_PLACE), "place"),
+            "second": POLLS_OPEN_HOUR * 3600 + below(open_seconds, "time"),
+        }
+    )
     town = F.floor(place / _PLACES_PER_CITY)
-    city = word("city", state, town)
-    zip_code = F.lpad(below(100_000, "zip", state, town).cast("string"), 5, "0")
+    city, zip_code = word("city", state, town), _digits(below(100_000, "zip", state, town), 5)
 
     youngest, oldest = (F.add_months(day, -12 * years) for years in (VOTING_AGE, _OLDEST_AGE))
     birth_date = F.date_sub(youngest, below(F.datediff(youngest, oldest), "birth").cast("int"))
 
-    second = _POLLS_OPEN_HOUR * 3600 + below((_POLLS_CLOSE_HOUR - _POLLS_OPEN_HOUR) * 3600, "time")
-    clock = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
-    voting_time = F.format_string(
-        "%s %02d:%02d:%02d.%06d", day.cast("string"), *clock, below(MICROS_PER_SECOND, "micros")
-    )
+    clock = F.concat_ws(":", *[_digits(F.floor(second / unit) % 60, 2) for unit in (3600, 60, 1)])
+    voting_time = _text(day, " ", clock, ".", _digits(below(MICROS_PER_SECOND, "micros"), 6))
     stored_after = F.make_dt_interval(secs=second + 1 + below(_LONGEST_DELAY_SECONDS, "delay"))
 
     address = _record(
-        street=F.format_string("%d %s Street", below(999, "house") + 1, word("street")),
+        street=_text(below(999, "house") + 1, " ", word("street"), " Street"),
         city=city,
         state=state,
         zip_code=zip_code,
@@ -89,7 +96,7 @@ def _documents(votes: DataFrame, voting_date: str, seed: int) -> DataFrame:
     is_republican = uniform(f"{seed}:party", vote_id) < F.col("expected_share")
     vote = _record(
         voting_date=day.cast("string"),
-        voting_location=F.format_string("Hall %d\n%s, %s %s", place + 1, city, state, zip_code),
+        voting_location=_text("Hall ", place + 1, "\n", city, ", ", state, " ", zip_code),
         election=_record(type=F.lit(_ELECTION_TYPE), year=F.year(day).cast("string")),
         vote_valid=F.lit(VALID),
         voting_choice=_record(party=F.when(is_republican, REPUBLICAN).otherwise(DEMOCRAT)),
@@ -105,3 +112,11 @@ def _documents(votes: DataFrame, voting_date: str, seed: int) -> DataFrame:
 
 def _record(**fields: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _text(*parts: Column | str) -> Column:
+    return F.concat(*[F.lit(part).cast("string") for part in parts])
+
+
+def _digits(number: Column, width: int) -> Column:
+    return F.lpad(number.cast("string"), width, "0")

@@ -41,7 +41,8 @@ def queue_announcement(
     a replayed batch never announces twice. There is at most one line per state with electors.
     """
     line = F.format_string("%s: %d electors", party_label("final_party"), "electors")
-    standings = F.array_sort(F.collect_list(F.struct(line.alias("line"), "final_party", "electors")))
+    entry = F.struct(line.alias("line"), "final_party", "electors")
+    standings = F.array_sort(F.collect_list(entry))
     body = F.concat(F.lit(opening), F.array_join("standings.line", "\n"), F.lit(closing))
     latest = latest_announcement(store, channel).select(F.struct("message_number", "body"))
     message = totals.agg(standings.alias("standings")).select(

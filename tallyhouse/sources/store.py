@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import run_together, scratch_folder
+from tallyhouse.session import locate, run_together, scratch_folder
 from tallyhouse.sources.frames import as_struct, literal_frame
 
 
@@ -63,9 +63,7 @@ class FolderStore(Store):
         return FolderStore(self.spark, f"{self.root}/work/{job}")
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
-        struct = as_struct(schema)
-        reader = self.spark.read.format(self.file_format).schema(struct)
-        return reader.option("mode", "FAILFAST").load(self.path(name)).select(*struct.names)
+        return self._load(self.path(name), schema)
 
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         if self.exists(name):
@@ -100,37 +98,41 @@ class FolderStore(Store):
         writer = rows.write.format(self.file_format).mode("overwrite")
         writer.save(f"{self.path(name)}/{column}={value}")
 
+    def read_partition(self, name: str, schema: str, column: str, value: int) -> DataFrame:
+        """The rows that ``replace_partition`` wrote for one value of ``column``."""
+        return self._load(f"{self.path(name)}/{column}={value}", schema)
+
     def exists(self, name: str) -> bool:
         """Whether anything of the table has been written."""
-        files, path = self._locate(self.path(name))
+        files, path = locate(self.spark, self.path(name))
         return files.exists(path)
 
     def is_single_file(self, name: str) -> bool:
         """Whether the table is one file rather than a folder that can grow."""
-        files, path = self._locate(self.path(name))
+        files, path = locate(self.spark, self.path(name))
         return files.getFileStatus(path).isFile()
 
     def is_complete(self, name: str) -> bool:
         """Whether the last ``overwrite`` of the table ran to its end."""
-        files, marker = self._locate(f"{self.path(name)}/_SUCCESS")
+        files, marker = locate(self.spark, f"{self.path(name)}/_SUCCESS")
         return files.exists(marker)
 
     def version(self, name: str) -> str:
         """Text that changes when the table's files do. No rows are read for it."""
-        files, path = self._locate(self.path(name))
+        files, path = locate(self.spark, self.path(name))
         content = files.getContentSummary(path)
         modified = files.getFileStatus(path).getModificationTime()
         return f"{self.path(name)} {content.getFileCount()} {content.getLength()} {modified}"
 
     def shares_table(self, name: str, other: FolderStore) -> bool:
         """Whether the table exists and is the very same files in this store and in ``other``."""
-        places = (store._locate(store.path(name)) for store in (self, other))
+        places = (locate(self.spark, store.path(name)) for store in (self, other))
         mine, theirs = (files.makeQualified(path).toString() for files, path in places)
         return mine == theirs and self.exists(name)
 
     def write_note(self, name: str, text: str) -> None:
         """Keep a short text, such as a progress mark, beside the tables."""
-        files, path = self._locate(f"{self.root}/{name}.txt")
+        files, path = locate(self.spark, f"{self.root}/{name}.txt")
         stream = files.create(path, True)
         try:
             stream.write(text.encode())
@@ -139,7 +141,7 @@ class FolderStore(Store):
 
     def read_note(self, name: str) -> str | None:
         """The text kept by ``write_note``, if any."""
-        files, path = self._locate(f"{self.root}/{name}.txt")
+        files, path = locate(self.spark, f"{self.root}/{name}.txt")
         if not files.exists(path):
             return None
         stream = files.open(path)
@@ -148,9 +150,10 @@ class FolderStore(Store):
         finally:
             stream.close()
 
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _load(self, location: str, schema: StructType | str) -> DataFrame:
+        struct = as_struct(schema)
+        reader = self.spark.read.format(self.file_format).schema(struct)
+        return reader.option("mode", "FAILFAST").load(location).select(*struct.names)
 
 
 Location = str | os.PathLike | Store

@@ -54,8 +54,9 @@ def write_messy_election(folder: Path, seed: int = 1, ballots: int = 900) -> Pat
     for copy in draw.sample(votes, ballots // 8):
         original = draw.choice(votes[:4])
         copy.update({section: original[section] for section in ("voting_time", "voter", "vote")})
+    followed = [*STATES, None, None]
     recipients = [
-        {"recipient_id": n, "phone": draw.choice(PHONES), "state": draw.choice([*STATES, None, None])}
+        {"recipient_id": n, "phone": draw.choice(PHONES), "state": draw.choice(followed)}
         for n in range(120)
     ]
     return write_election(

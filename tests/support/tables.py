@@ -72,7 +72,9 @@ def votes_for(tally: Mapping[tuple[str | None, str | None], int], first_id: int
     ]
 
 
-def message(message_id: int, payload, batch_id: int = 1, received_at: datetime = POLLS_OPEN) -> dict:
+def message(
+    message_id: int, payload, batch_id: int = 1, received_at: datetime = POLLS_OPEN
+) -> dict:
     text = json.dumps(payload) if isinstance(payload, dict) else payload
     return {
         "message_id": message_id,

@@ -108,7 +108,8 @@ def test_a_restarted_run_publishes_what_the_single_jobs_do(spark, messy_election
 def test_a_restart_skips_finished_jobs_and_redoes_damaged_ones(spark, messy_election, tmp_path):
     counts = dict(rows(election_run(spark, messy_election, tmp_path, "gender_statistics")))
     assert counts["election_results_out"] == counts["outbox"] == 0
-    finished, damaged = files_of(tmp_path, "election_results"), files_of(tmp_path, "national_avg_age")
+    finished = files_of(tmp_path, "election_results")
+    damaged = files_of(tmp_path, "national_avg_age")
     (tmp_path / "national_avg_age.parquet" / "_SUCCESS").unlink()
 
     counts = election_run(spark, messy_election, tmp_path)

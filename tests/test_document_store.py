@@ -34,6 +34,8 @@ def connector(monkeypatch, tmp_path):
             return set_format(self, "json" if name == "mongodb" else name)
 
         def as_path(self, **options):
+            if "collection" not in options:
+                return set_options(self, **options)
             addresses.add(options["connection.uri"])
             folder = tmp_path / options["database"] / options["collection"]
             folder.mkdir(parents=True, exist_ok=True)

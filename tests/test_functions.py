@@ -23,7 +23,7 @@ def evaluate(spark, column, values, expression):
 
 
 def test_only_real_dates_in_the_exact_layout_are_read(spark):
-    good = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min, "1582-10-10": date(1582, 10, 10)}
+    good = {day.isoformat(): day for day in (date(2024, 2, 29), date.min, date(1582, 10, 10))}
     bad = [None, "", "2023-02-29", "2024-2-29", "2024-02-29 ", "2024-02-29\n", "0000-01-01", "2024"]
     read = evaluate(spark, "text string", [*good, *bad], strict_date("text"))
     assert read == [*good.values(), *[None] * len(bad)]

@@ -14,8 +14,9 @@ import pytest
 from tallyhouse.operators.raking import rake
 from tallyhouse.plans.models.classifiers import invalid_vote_model, party_choice_model
 from tallyhouse.plans.models.effects import party_choice_effects
-from tallyhouse.plans.models.forecasts import early_projection, win_probabilities
+from tallyhouse.plans.models.forecasts import win_probabilities
 from tallyhouse.plans.models.matching import voter_match_scores
+from tallyhouse.plans.models.projection import early_projection
 from tallyhouse.plans.models.rejection_rates import smoothed_rejection_rates
 from tallyhouse.plans.models.reweighting import raked_party_shares
 from tallyhouse.plans.models.segments import location_segments
@@ -65,7 +66,10 @@ def test_raking_counts_equals_raking_vote_by_vote(spark, election):
         want, have = Counter(row[margin] for row in votes), Counter()
         for row, weight in zip(early, weights, strict=True):
             have[row[margin]] += weight
-        weights = [w * want[r[margin]] / have[r[margin]] for r, w in zip(early, weights, strict=True)]
+        weights = [
+            weight * want[row[margin]] / have[row[margin]]
+            for row, weight in zip(early, weights, strict=True)
+        ]
     by_party = defaultdict(list)
     for row, weight in zip(early, weights, strict=True):
         by_party[row[3]].append(weight)
@@ -78,7 +82,8 @@ def test_raking_counts_equals_raking_vote_by_vote(spark, election):
 
 
 def test_raking_across_the_cluster_equals_raking_few_cells(spark):
-    data = [("a", "x", 1, 5), ("a", None, 3, 4), (None, "x", 2, 9), ("b", "y", 0, 7), ("a", "z", 0, 2)]
+    data = [("a", "x", 1, 5), ("a", None, 3, 4), (None, "x", 2, 9)]
+    data += [("b", "y", 0, 7), ("a", "z", 0, 2)]
     cells = literal_frame(spark, data, "one string, two string, sampled long, population long")
     few, many = (rows(rake(cells, ["one", "two"], 3, small=limit)) for limit in (100, 0))
     assert many == [(*cell, pytest.approx(weight)) for *cell, weight in few]
@@ -114,7 +119,8 @@ def test_rejection_rates_use_the_most_likely_prior(spark, election):
     assert [row[:3] for row in result] == query(
         election,
         """SELECT voting_location, count(*), count(*) FILTER (vote_valid = 'No') FROM leaves
-           WHERE vote_valid IN ('Yes', 'No') AND voting_location IS NOT NULL GROUP BY 1 ORDER BY 1""",
+           WHERE vote_valid IN ('Yes', 'No') AND voting_location IS NOT NULL
+           GROUP BY 1 ORDER BY 1""",
     )
     assert_most_likely(result)
 
@@ -259,8 +265,26 @@ def test_the_projection_beats_the_raw_early_share(spark, request, size):
     assert projected_error < raw_error
 
 
+def test_a_burst_is_not_expected_to_recur_but_a_one_sided_place_is(spark, tmp_path):
+    def projected(name, minutes_taken):
+        def cast(n, minutes, **leaves):
+            return vote(n, voting_time=f"{minute(minutes):%Y-%m-%d %H:%M:%S.%f}", **leaves)
+
+        even = [cast(n, n * 0.4, party=list(OPPOSITE)[n % 2]) for n in range(400)]
+        place = {} if name == "burst" else {"voting_location": "Barn"}
+        one_sided = [cast(400 + n, 5 + n * minutes_taken / 60, **place) for n in range(60)]
+        weights = [{"state": "Alder", "w0": 0.55, "w1": 0.45}]
+        source = write_election(tmp_path / name, votes=even + one_sided, state_weights=weights)
+        return early_projection(spark, source).first()["projected_share"]
+
+    assert projected("burst", minutes_taken=10) == pytest.approx(0.52, abs=0.01)
+    assert projected("habit", minutes_taken=170) == pytest.approx(260 / 460, abs=0.01)
+
+
 def test_later_votes_do_not_move_the_projection(spark, messy_election, tmp_path):
-    swapped = with_parties_swapped(messy_election, tmp_path, lambda v: v["inserted_at"] >= minute(180))
+    swapped = with_parties_swapped(
+        messy_election, tmp_path, lambda row: row["inserted_at"] >= minute(180)
+    )
     before, after = (
         dict(rows(early_projection(spark, folder), "state", "projected_share"))
         for folder in (messy_election, swapped)
@@ -294,7 +318,8 @@ def test_a_lead_means_little_while_most_ballots_are_out(spark, tmp_path):
         for _ in range(votes)
     ]
     votes = [vote(n, minute(60 * h), state="Cedar", party=p) for n, (h, p) in enumerate(parties)]
-    source = write_election(tmp_path, votes=votes, state_electors=[{"state": "Cedar", "electors": 5}])
+    electors = [{"state": "Cedar", "electors": 5}]
+    source = write_election(tmp_path, votes=votes, state_electors=electors)
     result = win_probabilities(spark, source).where("party = 'Republican'")
     assert rows(result, "ballots_out", "win_probability") == [
         (0, 1.0),
@@ -309,12 +334,15 @@ def test_match_scores_tell_repeat_voters_from_look_alikes(spark, tmp_path):
     def word():
         return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7))
 
+    def birth_date():
+        return f"{draw.randint(1940, 2000)}-0{draw.randint(1, 9)}-{draw.randint(10, 28)}"
+
     def person():
         return {
             "voter_id": str(draw.randrange(10**9)),
             "first_name": word(),
             "last_name": word(),
-            "birth_date": f"{draw.randint(1940, 2000)}-0{draw.randint(1, 9)}-{draw.randint(10, 28)}",
+            "birth_date": birth_date(),
             "street": word(),
             "city": draw.choice("abcdefghij"),
         }

@@ -73,7 +73,8 @@ def test_running_aggregates_see_exactly_the_earlier_rows(spark, split):
     frame = literal_frame(spark, draw.sample(data, len(data)), "step int, key string, value int")
     value = F.col("value")
     columns = {"sum": total(value), "max": highest(value), "min": lowest(value)}
-    assert rows(with_preceding(frame, ["key"], ["step"], columns, split), "step", *columns) == expected
+    running = with_preceding(frame, ["key"], ["step"], columns, split)
+    assert rows(running, "step", *columns) == expected
 
 
 def test_a_group_is_hot_only_if_large_and_above_its_share(spark):
@@ -118,11 +119,14 @@ def test_components_follow_long_chains_and_large_stars(spark):
     links = [*pairwise(chain), *((max(star), leaf) for leaf in star), *pairwise(ring + ring[:1])]
     found = connected_components(literal_frame(spark, links, "a long, b long"), "a", "b")
     groups = (chain, star, ring)
-    assert rows(found) == sorted((n, min(group)) for group in groups for n in group if n > min(group))
+    expected = [(node, min(group)) for group in groups for node in group if node > min(group)]
+    assert rows(found) == sorted(expected)
 
 
 def test_lowest_tickets_are_found_even_if_far_from_uniform(spark):
-    ballots = spark.range(5000).selectExpr("id AS vote_id", "'a' AS key", "0.5 + id / 1e4 AS ticket")
+    ballots = spark.range(5000).selectExpr(
+        "id AS vote_id", "'a' AS key", "0.5 + id / 1e4 AS ticket"
+    )
     strata = literal_frame(spark, [("a", 5000)], "key string, population long")
     drawn = draw_lowest(ballots, strata, "key", "ticket", F.col("ticket"), size=5)
     assert rows(drawn, "vote_id", "draw_number") == [(n, n + 1) for n in range(5)]

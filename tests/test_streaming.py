@@ -117,7 +117,8 @@ def test_a_late_vote_exactly_an_hour_from_both_joins_two_sessions(spark, tmp_pat
 
 def test_late_and_untimed_votes_are_set_aside_once(spark, tmp_path, crash):
     source, output = tmp_path / "in", FolderStore(spark, tmp_path / "out")
-    deliver(source, "votes", [vote(1, minute(120)), vote(2, minute(120.1)), vote(3, voting_time="")])
+    votes = [vote(1, minute(120)), vote(2, minute(120.1)), vote(3, voting_time="")]
+    deliver(source, "votes", votes)
     crash(stream_turnout_windows, spark, source, output)
     windows = rows(stream_turnout_windows(spark, source, output), "window_start", "ballots")
     assert windows == [(minute(start), 1) for start in (-45, -30, -15, 0)]

@@ -126,7 +126,8 @@ def test_rehearsal_votes_copy_the_turnout_and_depend_on_the_seed_alone(
     tally = rehearsal_votes(spark, messy_election, tmp_path / "a")
     assert rows(tally.groupBy("state").sum("votes")) == query(
         messy_election,
-        "SELECT state, count(*) FROM leaves JOIN state_electors USING (state) GROUP BY 1 ORDER BY 1",
+        """SELECT state, count(*) FROM leaves JOIN state_electors USING (state)
+           GROUP BY 1 ORDER BY 1""",
     )
     rehearsal_votes(large_scale_spark, messy_election, tmp_path / "b")
     rehearsal_votes(spark, messy_election, tmp_path / "c", seed=1)
