@@ -4,38 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def one_edit_apart(
-    left: DataFrame,
-    left_text: str,
-    right: DataFrame,
-    right_text: str,
-    on: Sequence[str] = (),
-    where: Column | None = None,
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str, on: Sequence[str] = ()
 ) -> DataFrame:
-    """Every distinct pair of rows that agree in ``on`` and whose texts differ by one edit.
+    """Every pair of rows that agree in ``on`` and whose texts differ by one edit.
 
     An edit inserts, deletes or replaces one code point. Two such texts become equal when at most
     one code point is deleted from each, so they meet on one of these shortened forms. The texts
     that share a form are limited by its length and the alphabet, however many rows share ``on``.
-    ``where`` narrows the pairs before they are checked.
+
+    Forms and texts travel as hashes, and only those that met are fetched again and compared, so
+    both sides are read twice.
+    """
+    left = left.withColumn("_left", F.xxhash64(*on, left_text))
+    right = right.withColumn("_right", F.xxhash64(*on, right_text))
+    met = (
+        _shortened_forms(left, left_text, on, "_left")
+        .join(_shortened_forms(right, right_text, on, "_right").hint("merge"), "_form")
+        .where(F.col("_left") != F.col("_right"))
+        .select("_left", "_right")
+        .distinct()
+    )
+    pairs = met.join(left, "_left").join(right, ["_right", *on]).drop("_left", "_right")
+    return pairs.where(F.levenshtein(left_text, right_text, 1) == 1)
+
+
+def with_outline(rows: DataFrame, column: str, outline: str, on: Sequence[str] = ()) -> DataFrame:
+    """Repeat each row three or six times, with a hash of ``on`` and two thirds of its text.
+
+    One edit leaves the text before it and the text after it alone, so texts within one edit have
+    an outline in common. Thirds are also measured for a text one shorter, which its partner may be.
     """
-    met = _shortened_forms(left, left_text).join(
-        _shortened_forms(right, right_text).hint("merge"), [*on, "_form"]
+    length = F.length(column)
+    sized = rows.withColumn(
+        "_third", F.explode(F.sequence(((length - 1) / 3).cast("int"), (length / 3).cast("int")))
     )
-    if where is not None:
-        met = met.where(where)
-    return met.where(F.levenshtein(left_text, right_text, 1) == 1).drop("_form").distinct()
+    third = F.col("_third")
+    outlines = [
+        F.xxhash64(*on, third, F.left(column, third * kept), F.right(column, third * (2 - kept)))
+        for kept in range(3)
+    ]
+    return sized.withColumn(outline, F.explode(F.array(*outlines))).drop("_third")
 
 
-def _shortened_forms(rows: DataFrame, column: str) -> DataFrame:
-    """One row for the text itself and one for each distinct way of deleting a code point."""
+def _shortened_forms(rows: DataFrame, column: str, on: Sequence[str], key: str) -> DataFrame:
+    """``key`` and a hash for the text itself and for each distinct way of deleting a code point."""
     text, gap, one = F.col(column), F.col("_gap"), F.lit(1)
     # A gap just past the end deletes nothing; within a run of equal letters one gap is enough.
     gaps = rows.withColumn("_gap", F.explode(F.sequence(one, F.length(text) + 1)))
     distinct_gaps = gaps.where((gap == 1) | (text.substr(gap, one) != text.substr(gap - 1, one)))
-    form = F.xxhash64(F.overlay(text, F.lit(""), gap, one))
-    return distinct_gaps.withColumn("_form", form).drop("_gap")
+    form = F.xxhash64(*on, F.overlay(text, F.lit(""), gap, one))
+    return distinct_gaps.select(key, form.alias("_form"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import strict_date
 from tallyhouse.functions.text import is_filled
-from tallyhouse.operators.edits import one_edit_apart
+from tallyhouse.operators.edits import one_edit_apart, with_outline
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
 
@@ -18,16 +18,13 @@ def names_a_person() -> Column:
 
 
 def possible_namesakes(people: DataFrame, identity: Column) -> DataFrame:
-    """The ballots that share birth date and first or last word of ``name`` with someone else.
+    """The ballots that share their birth date and two thirds of ``name`` with someone else.
 
-    One edit cannot touch both ends of a name of several words, so no pair within one edit is
-    lost, while most people drop out before the costlier comparison. ``identity`` is a number
-    that tells people apart. A ballot may be returned twice.
+    No pair within one edit is lost, while nearly everyone else drops out before the costlier
+    comparison, however common their first or last name. ``identity`` is a number that tells people
+    apart. A ballot may be returned several times.
     """
-    ends = [
-        F.xxhash64("birth_date", F.lit(end), F.substring_index("name", " ", end)) for end in (1, -1)
-    ]
-    blocked = people.withColumn("_block", F.explode(F.array(*ends)))
+    blocked = with_outline(people, "name", "_block", on=["birth_date"])
     shared = (
         blocked.select("_block", identity.alias("identity"))
         .groupBy("_block")
@@ -43,5 +40,5 @@ def misspelt_names(spellings: DataFrame) -> DataFrame:
     side_a, side_b = (
         spellings.select("birth_date", F.col("name").alias(side)) for side in ("name_a", "name_b")
     )
-    in_order = F.col("name_a") < F.col("name_b")
-    return one_edit_apart(side_a, "name_a", side_b, "name_b", ["birth_date"], in_order)
+    pairs = one_edit_apart(side_a, "name_a", side_b, "name_b", ["birth_date"])
+    return pairs.where(F.col("name_a") < F.col("name_b"))

@@ -1,12 +1,12 @@
 """One-pass summaries whose size does not grow with the number of ballots.
 
-Every scan task yields a sketch per group. They are merged in two steps, first within a number of
-shards, so that no single task receives the sketches of all scan tasks.
+Every scan task yields a sketch per group. They are merged in two steps, first within shards of a
+fixed number of scan tasks, so that no single task receives the sketches of all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import voter_number
@@ -18,13 +18,14 @@ from tallyhouse.sources.store import Location, open_store
 
 VOTER_SKETCHES = "daily_voter_sketches"
 
-_SHARDS = 256
+_TASKS_PER_SHARD = 512
 
 # 2**16 registers: at most 64 KiB per sketch and a standard error of 0.4%.
 _REGISTER_BITS = 16
 
-# Quantiles lie within 1/2000 of the ballots from their true rank.
+# A shard's sketch and its thinning to evenly spaced marks each move a rank by at most 0.05%.
 _QUANTILE_ACCURACY = 2000
+_MARKS_PER_SHARD = 1000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # Tracking 12,000 values overestimates a count by less than 0.025% of the ballots, so a cut at
@@ -69,15 +70,27 @@ def estimate_voters(sketches: DataFrame) -> DataFrame:
 def approx_reporting_delays(spark: SparkSession, source: Location) -> DataFrame:
     """Estimate per state how many seconds ballots take from being cast to being stored.
 
-    Gives the median and the 90th and 99th percentiles; each is a delay that really occurred.
+    Gives the median and the 90th and 99th percentiles; each is a delay that really occurred. Every
+    shard of the ballots is reduced to evenly spaced marks, which are then ranked by their weight.
     """
     delay = micros_between(strict_time("voting_time"), F.col("inserted_at")) / MICROS_PER_SECOND
-    quantiles = F.percentile_approx("delay", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    states = read_ballots(spark, source).select("state", delay.alias("delay")).groupBy("state")
-    return states.agg(
-        F.count("delay").alias("ballots"),
-        *[quantiles[position].alias(name) for position, name in enumerate(_QUANTILES)],
-    ).where("ballots > 0")
+    spacing = ", ".join(f"{(mark + 0.5) / _MARKS_PER_SHARD}D" for mark in range(_MARKS_PER_SHARD))
+    marks = F.percentile_approx("delay", F.expr(f"array({spacing})"), _QUANTILE_ACCURACY)
+    delays = _sharded(read_ballots(spark, source).select("state", delay.alias("delay")))
+    shards = delays.groupBy("state", "shard").agg(
+        F.count("delay").alias("weight"), marks.alias("marks")
+    )
+
+    state = Window.partitionBy("state")
+    ranked = shards.select("state", "weight", F.explode("marks").alias("delay")).withColumns(
+        {"rank": F.sum("weight").over(state.orderBy("delay")), "all": F.sum("weight").over(state)}
+    )
+    quantiles = [
+        F.min(F.when(F.col("rank") >= share * F.col("all"), F.col("delay"))).alias(name)
+        for name, share in _QUANTILES.items()
+    ]
+    ballots = F.expr(f"sum(weight) div {_MARKS_PER_SHARD}").alias("ballots")
+    return ranked.groupBy("state").agg(ballots, *quantiles)
 
 
 def approx_frequent_values(spark: SparkSession, source: Location) -> DataFrame:
@@ -113,4 +126,4 @@ def approx_frequent_values(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def _sharded(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shard", F.spark_partition_id() % _SHARDS)
+    return rows.withColumn("shard", F.floor(F.spark_partition_id() / _TASKS_PER_SHARD))

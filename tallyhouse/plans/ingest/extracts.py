@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import VALID
 from tallyhouse.functions.dates import strict_date, strict_time
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import FolderStore, Location, open_folder
 
@@ -39,9 +40,10 @@ def export_public_ballots(
     export = FolderStore(spark, open_folder(spark, output).root, "json")
     lines = (
         read_ballots(spark, source)
-        .select(*_PUBLIC_FIELDS)
-        # Rebalancing gathers small states into few files and cuts large ones into many tasks.
-        .hint("rebalance", "state")
+        .select(*_PUBLIC_FIELDS, F.hash("vote_id").alias("spread"))
+        # Even ranges keep small states in one file and cut large ones, and large places, apart.
+        .repartitionByRange(shuffle_partitions(spark), *_PUBLIC_FIELDS, "spread")
+        .drop("spread")
         .withColumn("folder", _folder_name())
         .sortWithinPartitions("folder", *_PUBLIC_FIELDS)
     )

@@ -35,7 +35,8 @@ def rehearsal_votes(
         states = states.join(turnout, "state")
     else:
         states = states.withColumn("ballots", F.lit(per_state).cast("long"))
-    weights = open_store(spark, source).read_or_empty("state_weights", INPUT_TABLES["state_weights"])
+    lookups = open_store(spark, source)
+    weights = lookups.read_or_empty("state_weights", INPUT_TABLES["state_weights"])
     states = with_expected_share(states, weights.limit(0) if even_odds else weights)
     votes = store.overwrite("votes", generate_votes(states, voting_date, seed))
     return count_valid(flatten(votes))

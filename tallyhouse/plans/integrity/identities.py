@@ -29,7 +29,7 @@ def similar_voter_pairs(spark: SparkSession, source: Location) -> DataFrame:
     """
     name = F.lower(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))
     ballots = read_ballots(spark, source).where(has_well_formed_id() & names_a_person())
-    people = materialize(ballots.select("vote_id", "voter_id", "birth_date", name.alias("name")))
+    people = ballots.select("vote_id", "voter_id", "birth_date", name.alias("name"))
     members = possible_namesakes(people, voter_number()).select(*_SPELLING, "voter_id").distinct()
 
     # The pairs of a spelling grow with the square of its ids. Tiles of bounded size let many

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import digest
 from tallyhouse.operators.joins import broadcast_if_small, lookup_join
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import flatten, read_input
@@ -22,8 +23,8 @@ def reloaded_votes(
     """
     store = open_apart(spark, source, output)
     votes = read_input(spark, source, "votes")
-    digest = F.unhex(F.sha2(F.to_json(F.array(*LEAF_PATHS)), 256))
-    digests = materialize(flatten(votes).select("vote_id", "inserted_at", digest.alias("digest")))
+    content = digest(*LEAF_PATHS).alias("digest")
+    digests = materialize(flatten(votes).select("vote_id", "inserted_at", content))
     groups = digests.groupBy("digest").agg(
         F.min(F.struct("inserted_at", "vote_id"))["vote_id"].alias("kept_vote_id"),
         F.count("*").alias("copies"),

@@ -15,10 +15,11 @@ from tallyhouse.sources.feed import is_json_object, parse_payloads
 from tallyhouse.sources.inputs import flatten, read_ballots, read_input
 from tallyhouse.sources.store import Location
 
-# In well-formed JSON this keeps keys whole, empties strings and cuts numbers to one digit.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_KEY_OR_VALUE = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")|-?([0-9])[0-9.eE+-]*+'
-_WITHOUT_CONTENT = "$1$2$3$4"
+# A quote that follows a letter or digit always closes a string, so these match true values only.
+# Putting a shorter value of the same type in their place neither breaks nor mends any JSON text.
+_AFTER_KEY = r'":(?<=\w":)[ \t\r\n]*+'
+_STRING_VALUE = _AFTER_KEY + r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER_VALUE = _AFTER_KEY + r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?![0-9.])"
 
 
 def feed_schema_inference(spark: SparkSession, source: Location) -> DataFrame:
@@ -28,11 +29,11 @@ def feed_schema_inference(spark: SparkSession, source: Location) -> DataFrame:
     stripped of its values inside the JVM; equal outlines are counted, and only the few distinct
     ones are walked in Python.
     """
-    objects = read_input(spark, source, "vote_feed").where(is_json_object(F.col("payload")))
-    outline = F.regexp_replace("payload", _KEY_OR_VALUE, _WITHOUT_CONTENT).alias("outline")
-    outlines = materialize(
-        objects.groupBy(outline).agg(F.count_distinct("message_id").alias("messages"))
-    )
+    without_strings = F.regexp_replace("payload", _STRING_VALUE, '":""')
+    outline = F.regexp_replace(without_strings, _NUMBER_VALUE, '":0').alias("outline")
+    alike = read_input(spark, source, "vote_feed").groupBy(outline)
+    counted = materialize(alike.agg(F.count_distinct("message_id").alias("messages")))
+    outlines = counted.where(is_json_object(F.col("outline")))
     fields = outlines.select(F.inline(_typed_paths()("outline")), "messages")
     found = fields.groupBy("path", "json_type").agg(F.sum("messages").alias("messages"))
     all_objects = outlines.agg(F.sum("messages")).scalar()

@@ -56,7 +56,8 @@ def repair_state_names(
 
     repairs = report.where("state != raw_state").select("raw_state", "state")
     voter, official = F.col("voter"), F.col("state")
-    repaired = F.when(official.isNull(), voter).otherwise(voter.withField("address.state", official))
+    renamed = voter.withField("address.state", official)
+    repaired = F.when(official.isNull(), voter).otherwise(renamed)
     joined = lookup_join(keyed, repairs, ["raw_state"], "left")
     store.overwrite("votes", joined.withColumn("voter", repaired).select(*votes.columns))
     return report

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import period, strict_time
-from tallyhouse.sources.schemas import LEAF_PATHS
+from tallyhouse.functions.dates import period_number, period_start, strict_time
 from tallyhouse.sources.store import Location
-from tallyhouse.streaming.live import LARGE_STATE, LiveJob, after_each_batch
+from tallyhouse.streaming.live import LARGE_STATE, LiveJob, with_each_total
 
 TURNOUT_WINDOWS = "turnout_windows"
 SET_ASIDE_VOTES = "set_aside_votes"
 LOCATION_SESSIONS = "location_sessions"
 
-_WINDOWS_SCHEMA = "state string, window_start timestamp_ntz, window_end timestamp_ntz, ballots bigint"
+_WINDOWS_SCHEMA = """
+    state string, window_start timestamp_ntz, window_end timestamp_ntz, ballots bigint
+"""
 _SESSIONS_SCHEMA = """
     voting_location string, session_start timestamp_ntz, session_end timestamp_ntz, ballots bigint
 """
 
-_WINDOW, _SLIDE = "1 hour", "15 minutes"
-_LATEST_REPORT = "INTERVAL 2 HOURS"
+_WINDOW, _SLIDE = "1 hour", timedelta(minutes=15)
+_LATEST_REPORT = timedelta(hours=2)
 _LONGEST_PAUSE = "60 minutes"
 
 # Without this, all ballots of the postal centre would be shuffled to one task before merging.
@@ -39,38 +42,42 @@ def stream_turnout_windows(
     the order of arrival cannot change the counts.
     """
     job = LiveJob(spark, "stream_turnout_windows", source, output, every)
-    votes = job.arrivals("votes")
-    cast_at = F.col("cast_at")
-    reason = F.when(cast_at.isNull(), "unreadable voting time").when(
-        F.col("inserted_at") > cast_at + F.expr(_LATEST_REPORT), "reported late"
-    )
-    judged = votes.withColumn("cast_at", strict_time("voting_time")).withColumn("reason", reason)
-
+    quarter = F.when(F.col("reason").isNull(), period_number(F.col("cast_at"), _SLIDE))
     # The state holds quarters of an hour; only their counts are copied into four windows each.
     quarters = (
-        judged.where(F.col("reason").isNull())
-        .groupBy(F.col(LEAF_PATHS["state"]).alias("state"), period(cast_at, _SLIDE))
+        _judged(job.ballots("state", "voting_time", "inserted_at"))
+        .groupBy("state", quarter.alias("quarter"))
         .count()
     )
 
-    def publish(current: DataFrame, _batch: int) -> None:
+    def publish(current: DataFrame) -> None:
         windows = (
-            current.select("state", F.col("window.start").alias("quarter"), "count")
-            .groupBy("state", F.window("quarter", _WINDOW, _SLIDE))
+            current.where(F.col("quarter").isNotNull())
+            .withColumn("start", period_start(F.col("quarter"), _SLIDE))
+            .groupBy("state", F.window("start", _WINDOW, f"{_SLIDE.seconds} seconds"))
             .agg(F.sum("count").alias("ballots"))
         )
         bounds = ["window.start AS window_start", "window.end AS window_end"]
         job.output.overwrite(TURNOUT_WINDOWS, windows.selectExpr("state", *bounds, "ballots"))
 
-    set_aside = judged.where(F.col("reason").isNotNull()).select(*votes.columns, "reason")
+    set_aside = _judged(job.arrivals("votes")).where(F.col("reason").isNotNull()).drop("cast_at")
     to_side_table = set_aside.writeStream.format(job.output.file_format)
     job.run(
-        windows=after_each_batch(quarters, "complete", publish),
+        windows=with_each_total(quarters, publish),
         set_aside=to_side_table.option("path", job.output.path(SET_ASIDE_VOTES)),
     )
     return job.output.read_or_empty(TURNOUT_WINDOWS, _WINDOWS_SCHEMA)
 
 
+def _judged(votes: DataFrame) -> DataFrame:
+    """Add ``cast_at`` and, for a vote that is set aside, the ``reason``."""
+    cast_at = F.col("cast_at")
+    reason = F.when(cast_at.isNull(), "unreadable voting time").when(
+        F.col("inserted_at") > cast_at + F.lit(_LATEST_REPORT), "reported late"
+    )
+    return votes.withColumn("cast_at", strict_time("voting_time")).withColumn("reason", reason)
+
+
 def stream_location_sessions(
     spark: SparkSession, source: Location, output: Location | None = None, every: str | None = None
 ) -> DataFrame:
@@ -91,9 +98,8 @@ def stream_location_sessions(
         )
     )
 
-    def publish(current: DataFrame, _batch: int) -> None:
+    def publish(current: DataFrame) -> None:
         job.output.overwrite(LOCATION_SESSIONS, current.drop("session_window"))
 
-    writer = after_each_batch(sessions, "complete", publish)
-    job.run(LARGE_STATE | _MERGE_BEFORE_SHUFFLE, sessions=writer)
+    job.run(LARGE_STATE | _MERGE_BEFORE_SHUFFLE, sessions=with_each_total(sessions, publish))
     return job.output.read_or_empty(LOCATION_SESSIONS, _SESSIONS_SCHEMA)

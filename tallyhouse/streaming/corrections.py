@@ -34,27 +34,26 @@ def stream_corrected_tally(
     """Keep ``corrected_tally`` right as changes to the stored votes arrive in any order.
 
     The stored votes are counted once, when the job first starts. After that, a change that is
-    newer than all seen for its ballot is logged with the vote it takes back and the vote it gives.
-    Deletions stay in that log, so an older change cannot bring a withdrawn ballot back.
+    newer than all seen for its ballot is logged with the vote it takes back and the vote it gives,
+    and only these are added to the previous batch's tally. Deletions stay in the log, so an older
+    change cannot bring a withdrawn ballot back.
     """
     job = LiveJob(spark, "stream_corrected_tally", source, output, every)
     counted, opening_tally = _opening_count(job)
     decisions = BatchLog(job.work, "decisions", _DECISION_SCHEMA)
-
-    def publish() -> None:
-        decided = decisions.read()
-        given = decided.where("cell IS NOT NULL").selectExpr("cell.*", "1 AS votes")
-        taken_back = decided.where("former IS NOT NULL").selectExpr("former.*", "-1 AS votes")
-        tally = regroup(opening_tally.union(given).union(taken_back), ["state"])
-        job.output.overwrite(CORRECTED_TALLY, tally.where("votes > 0"))
+    tallies = BatchLog(job.work, "tallies", _TALLY_SCHEMA)
 
     def correct(changes: DataFrame, batch: int) -> None:
         earlier = decisions.read(before=batch).unionByName(counted, allowMissingColumns=True)
-        decisions.write(_decide(changes, earlier), batch)
-        publish()
+        decided = decisions.write(_decide(changes, earlier), batch)
+        given = decided.where("cell IS NOT NULL").selectExpr("cell.*", "1 AS votes")
+        taken_back = decided.where("former IS NOT NULL").selectExpr("former.*", "-1 AS votes")
+        before = tallies.read_batch(batch - 1) if batch else opening_tally
+        after = regroup(before.union(given).union(taken_back), ["state"]).where("votes > 0")
+        job.output.overwrite(CORRECTED_TALLY, tallies.write(after, batch))
 
     if not job.output.is_complete(CORRECTED_TALLY):
-        publish()
+        job.output.overwrite(CORRECTED_TALLY, opening_tally)
     columns = ("vote_id", "changed_at", "change_id", "op", "state", "party", "vote_valid")
     changes = job.ballots(*columns, table="vote_changes").where(is_known_operation())
     cell = F.when(leaves_valid_vote(), F.struct("state", "party"))

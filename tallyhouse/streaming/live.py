@@ -6,11 +6,12 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import materialize, temporary_stages
 from tallyhouse.sources.inputs import flatten
 from tallyhouse.sources.schemas import INPUT_TABLES, LEAF_PATHS, keep_leaves
 from tallyhouse.sources.store import FolderStore, Location, open_folder
@@ -21,6 +22,7 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _BACKLOG_BATCHES = 3
@@ -46,34 +48,26 @@ class LiveJob:
         self.work = self.output.private(name)
         self.every = every
 
-    def arrivals(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
-        """An input table as a stream under its declared schema.
+    def arrivals(self, table: str) -> DataFrame:
+        """An input table as a stream under its declared schema, read where it lies."""
+        return self._watch(self.source, table)
 
-        A folder is watched where it lies. A table that is one file cannot grow, so it is replayed
-        from a copy cut into several files; ``paths`` limits that copy to the fields in use. A
-        backlog is taken in a few batches, so that results appear before all of it is read.
+    def gradual_arrivals(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """Like ``arrivals``, but even a table that is a single file comes in several batches.
+
+        Such a file is replayed from a copy cut into pieces; ``paths`` limits that copy to the
+        fields in use.
         """
-        schema, store = INPUT_TABLES[table], self.source
-        if store.is_single_file(table):
-            self._cut_into_files(table, keep_leaves(schema, paths) if paths else schema)
-            store = self.work
-        files_per_batch = _MOST_FILES_PER_BATCH
-        if not self.every:
-            backlog = len(store.read(table, schema).inputFiles())
-            files_per_batch = min(math.ceil(backlog / _BACKLOG_BATCHES) or 1, files_per_batch)
-        reader = self.spark.readStream.format(store.file_format).schema(schema)
-        return reader.options(
-            maxFilesPerTrigger=files_per_batch,
-            recursiveFileLookup=True,
-            # By default a file that is dated a week before the newest one would be ignored.
-            maxFileAge="36500d",
-            mode="FAILFAST",
-        ).load(store.path(table))
+        if not self.source.is_single_file(table):
+            return self.arrivals(table)
+        schema = INPUT_TABLES[table]
+        self._cut_into_files(table, keep_leaves(schema, paths) if paths else schema)
+        return self._watch(self.work, table)
 
     def ballots(self, *columns: str, table: str = "votes") -> DataFrame:
         """The given columns of the arriving documents, flattened."""
         paths = [LEAF_PATHS.get(column, column) for column in columns]
-        return flatten(self.arrivals(table, paths)).select(*columns)
+        return flatten(self.gradual_arrivals(table, paths)).select(*columns)
 
     def run(self, settings: Mapping[str, str] | None = None, **writers: DataStreamWriter) -> None:
         """Run the named writers side by side, each with its own saved progress.
@@ -94,6 +88,25 @@ class LiveJob:
             for query in queries:
                 query.stop()
 
+    def _watch(self, store: FolderStore, table: str) -> DataFrame:
+        """A backlog is taken in a few batches, so that results appear before all of it is read."""
+        schema, location = INPUT_TABLES[table], store.path(table)
+        if store.is_single_file(table):
+            # The file source takes a folder or a pattern, but not the bare name of a file.
+            location = f"{store.root}/{{{table}}}.{store.file_format}"
+        files_per_batch = _MOST_FILES_PER_BATCH
+        if not self.every:
+            backlog = len(store.read(table, schema).inputFiles())
+            files_per_batch = min(math.ceil(backlog / _BACKLOG_BATCHES) or 1, files_per_batch)
+        reader = self.spark.readStream.format(store.file_format).schema(schema)
+        return reader.options(
+            maxFilesPerTrigger=files_per_batch,
+            recursiveFileLookup=True,
+            # By default a file that is dated a week before the newest one would be ignored.
+            maxFileAge="36500d",
+            mode="FAILFAST",
+        ).load(location)
+
     def _cut_into_files(self, table: str, schema: StructType) -> None:
         if self.work.is_complete(table):
             return
@@ -103,11 +116,35 @@ class LiveJob:
         writer.parquet(self.work.path(table))
 
 
+def batch_time() -> Column:
+    """When the current batch began. It is saved with the batch, so a replay gives the same."""
+    return F.current_timestamp()
+
+
 def after_each_batch(
     stream: DataFrame, mode: str, publish: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """A writer that hands each batch and its number to ``publish``, which must bear a replay."""
-    return stream.writeStream.outputMode(mode).foreachBatch(publish)
+    """A writer that hands each batch and its number to ``publish``, which must bear a replay.
+
+    A batch's intermediate tables end with it, so a job can run for days without piling them up.
+    """
+
+    def publish_and_tidy(rows: DataFrame, batch: int) -> None:
+        with temporary_stages(rows.sparkSession):
+            publish(rows, batch)
+
+    return stream.writeStream.outputMode(mode).foreachBatch(publish_and_tidy)
+
+
+def with_each_total(
+    aggregate: DataFrame, publish: Callable[[DataFrame], object]
+) -> DataStreamWriter:
+    """A writer that hands the whole of a running aggregate to ``publish`` after each batch.
+
+    The batch is computed beforehand. Spark empties a table before it computes the rows that
+    replace it, which would leave readers without a result for as long as the batch takes.
+    """
+    return after_each_batch(aggregate, "complete", lambda total, _: publish(materialize(total)))
 
 
 class BatchLog:
@@ -118,21 +155,26 @@ class BatchLog:
     """
 
     def __init__(self, store: FolderStore, name: str, schema: str) -> None:
-        self._store, self._name, self._schema = store, name, f"{schema}, batch bigint"
+        self._store, self._name, self._schema = store, name, schema
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows with their ``batch``: all of them, or those of the batches before one."""
-        rows = self._store.read_or_empty(self._name, self._schema)
+        rows = self._store.read_or_empty(self._name, f"{self._schema}, batch bigint")
         return rows if before is None else rows.where(F.col("batch") < before)
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Set the rows of one batch."""
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch, which must have been written. No other batch is even listed."""
+        return self._store.read_partition(self._name, self._schema, "batch", batch)
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Set the rows of one batch and return them as stored."""
         self._store.replace_partition(self._name, rows, "batch", batch)
+        return self.read_batch(batch)
 
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings while queries start. Each query keeps a copy; the session gets its own back."""
+    """Apply settings only while queries start. Each query keeps its own copy of them."""
     previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ballot import is_valid
 from tallyhouse.plans.ingest.load import not_yet_stored, store_messages, stored_messages
 from tallyhouse.sources.store import Location
-from tallyhouse.streaming.live import LARGE_STATE, LiveJob, after_each_batch
+from tallyhouse.streaming.live import LARGE_STATE, LiveJob, after_each_batch, batch_time
+
+_CONTENT = ("batch_id", "received_at", "payload")
 
 
 def stream_load_votes(
@@ -23,18 +25,38 @@ def stream_load_votes(
     job = LiveJob(spark, "stream_load_votes", source, output, every)
     may_be_replay = True
 
-    def load(messages: DataFrame, _batch: int) -> None:
-        # Only the first batch after a start can have been partly written before.
+    def load(deliveries: DataFrame, _batch: int) -> None:
         nonlocal may_be_replay
-        store_messages(not_yet_stored(messages, job.output) if may_be_replay else messages, job.output)
+        messages = _new_messages(deliveries)
+        # Only the first batch after a start can have been partly written before.
+        if may_be_replay:
+            messages = not_yet_stored(messages, job.output)
+        store_messages(messages, job.output)
         may_be_replay = False
 
-    messages = job.arrivals("vote_feed").dropDuplicates(["message_id"])
-    job.run(LARGE_STATE, messages=after_each_batch(messages, "append", load))
+    deliveries = _with_known_ids(job.gradual_arrivals("vote_feed"))
+    job.run(LARGE_STATE, messages=after_each_batch(deliveries, "update", load))
 
     is_loaded = F.col("status") == "loaded"
-    return stored_messages(job.output).groupBy("batch_id").agg(
+    batches = stored_messages(job.output).groupBy("batch_id")
+    return batches.agg(
         F.count_if(is_loaded).alias("loaded"),
         F.count_if(~is_loaded).alias("quarantined"),
         F.count_if(is_valid()).alias("valid_votes"),
     )
+
+
+def _with_known_ids(feed: DataFrame) -> DataFrame:
+    """Each batch's deliveries, and a row marked ``is_known`` for the ids that came before.
+
+    A stream's ``dropDuplicates`` would send every copy of a message to one task. An aggregate
+    combines them first, so a sender that repeats one message endlessly holds nothing up.
+    """
+    ids = feed.withColumn("seen_at", batch_time()).groupBy("message_id")
+    known = ids.agg((F.min("seen_at") < F.max("seen_at")).alias("is_known")).where("is_known")
+    return feed.unionByName(known, allowMissingColumns=True)
+
+
+def _new_messages(deliveries: DataFrame) -> DataFrame:
+    once = [F.any_value(name, True).alias(name) for name in (*_CONTENT, "is_known")]
+    return deliveries.groupBy("message_id").agg(*once).where("is_known IS NULL").drop("is_known")

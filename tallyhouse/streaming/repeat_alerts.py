@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.ballot import has_well_formed_id, is_valid
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
-from tallyhouse.session import materialize, run_together
+from tallyhouse.functions.ballot import has_well_formed_id, is_valid, voter_id_of, voter_number
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.session import materialize
 from tallyhouse.sources.store import FolderStore, Location
-from tallyhouse.streaming.live import BatchLog, LiveJob, after_each_batch
+from tallyhouse.streaming.live import LARGE_STATE, BatchLog, LiveJob, after_each_batch, batch_time
 
 REPEAT_VOTE_ALERTS = "repeat_vote_alerts"
 
-_BALLOT = ("voter_id", "inserted_at", "vote_id", "state")
-_BALLOT_SCHEMA = "voter_id string, inserted_at timestamp_ntz, vote_id bigint, state string"
+_BALLOT = "struct<inserted_at: timestamp_ntz, vote_id: bigint, state: string, seen_at: timestamp>"
 _ALERT = ("vote_id", "voter_id", "first_vote_id", "seconds_later", "other_state")
-_ALERT_SCHEMA = f"{_BALLOT_SCHEMA}, first_vote_id bigint, seconds_later bigint, other_state boolean"
+_ALERT_SCHEMA = f"""
+    vote_id bigint, voter_id string, first_vote_id bigint, seconds_later bigint,
+    other_state boolean, ballot {_BALLOT}, first {_BALLOT}
+"""
 
 
 def stream_repeat_vote_alerts(
@@ -24,42 +26,36 @@ def stream_repeat_vote_alerts(
 ) -> DataFrame:
     """Flag every valid ballot that is not the first of its voter id, as votes arrive.
 
-    Each batch adds its new alerts to ``repeat_vote_alerts``. If a voter's earliest ballot arrives
-    late, the former first is flagged and the voter's earlier alerts are issued again, corrected.
-    ``current_alerts`` reads the table as it stands after any batch.
+    The state store holds one entry of fixed size per voter id, so a batch looks up its own voters
+    and never reads the earlier ballots. Each batch adds its alerts to ``repeat_vote_alerts``. If a
+    voter's earliest ballot arrives late, the former first is flagged and the voter's earlier
+    alerts are issued again, corrected. ``current_alerts`` reads the table as it stands.
     """
     job = LiveJob(spark, "stream_repeat_vote_alerts", source, output, every)
-    first_votes = BatchLog(job.work, "first_votes", _BALLOT_SCHEMA)
     alerts = BatchLog(job.output, REPEAT_VOTE_ALERTS, _ALERT_SCHEMA)
+    ballot = F.struct("inserted_at", "vote_id", "state", batch_time().alias("seen_at"))
+    ballots = (
+        job.ballots("voter_id", "inserted_at", "vote_id", "state", "vote_valid")
+        .where(is_valid() & has_well_formed_id())
+        .select(voter_number().alias("voter"), ballot.alias("ballot"))
+    )
+    voters = ballots.groupBy("voter").agg(
+        F.count("*").alias("ballots"),
+        F.min("ballot").alias("first"),
+        F.min_by("ballot", "ballot.seen_at").alias("first_seen"),
+        F.max("ballot.seen_at").alias("last_seen_at"),
+    )
+
+    def flag(news: DataFrame, batch: int) -> None:
+        news = materialize(news)
+        arrived = news.where("ballots IS NULL").select("voter", "ballot")
+        repeaters = news.where("ballots IS NOT NULL").drop("ballot")
+        suspects = arrived.union(_overtaken(repeaters, alerts.read(before=batch)))
+        alerts.write(_alerts(suspects, repeaters.select("voter", "first")), batch)
 
-    def flag(arrived: DataFrame, batch: int) -> None:
-        voters = materialize(_earliest(arrived))
-        ids = broadcast_if_small(voters.select("voter_id"))
-        known = first_votes.read(before=batch).join(ids, "voter_id", "left_semi")
-        former = _earliest(known).withColumnRenamed("first", "former").drop("ballots")
-        voters = materialize(
-            voters.join(former, "voter_id", "left").withColumn("first", F.least("first", "former"))
-        )
-
-        moved = voters.where(~F.col("first").eqNullSafe(F.col("former")))
-        displaced = moved.where(F.col("former").isNotNull())
-        outdated = lookup_join(
-            alerts.read(before=batch), displaced.select("voter_id"), ["voter_id"], "left_semi"
-        )
-        suspects = arrived.unionByName(displaced.select("voter_id", "former.*")).unionByName(
-            outdated.select(*_BALLOT).distinct()
-        )
-        repeaters = voters.where("ballots > 1 OR former IS NOT NULL").select("voter_id", "first")
-        run_together(
-            spark,
-            [
-                lambda: first_votes.write(moved.select("voter_id", "first.*"), batch),
-                lambda: alerts.write(_alerts(suspects, repeaters), batch),
-            ],
-        )
-
-    votes = job.ballots(*_BALLOT, "vote_valid").where(is_valid() & has_well_formed_id())
-    job.run(alerts=after_each_batch(votes.select(*_BALLOT), "append", flag))
+    # Each batch yields its own ballots beside the updated entries of those who voted again.
+    news = ballots.unionByName(voters.where("ballots > 1"), allowMissingColumns=True)
+    job.run(LARGE_STATE, alerts=after_each_batch(news, "update", flag))
     return current_alerts(job.output)
 
 
@@ -70,16 +66,28 @@ def current_alerts(store: FolderStore) -> DataFrame:
     return issued.groupBy("vote_id").agg(latest).select("latest.*")
 
 
-def _earliest(ballots: DataFrame) -> DataFrame:
-    first = F.min(F.struct("inserted_at", "vote_id", "state"))
-    return ballots.groupBy("voter_id").agg(first.alias("first"), F.count("*").alias("ballots"))
+def _overtaken(repeaters: DataFrame, issued: DataFrame) -> DataFrame:
+    """The ballots of earlier batches whose voter's first vote has only now arrived.
 
-
-def _alerts(ballots: DataFrame, repeaters: DataFrame) -> DataFrame:
-    later = lookup_join(ballots, repeaters, ["voter_id"]).where("vote_id != first.vote_id")
-    return later.select(
-        *_BALLOT,
+    If the voter had just one, it is the one seen first. If several, the alerts name them all.
+    """
+    returning = repeaters.where("first_seen.seen_at < last_seen_at")
+    overtaken = returning.where("first.seen_at = last_seen_at")
+    by_voter = issued.withColumn("voter", voter_number())
+    outdated = lookup_join(by_voter, overtaken.select("voter"), ["voter"], "left_semi")
+    named = outdated.select("voter", F.explode(F.array("ballot", "first")).alias("ballot"))
+    return named.union(overtaken.select("voter", "first_seen")).distinct()
+
+
+def _alerts(suspects: DataFrame, firsts: DataFrame) -> DataFrame:
+    joined = lookup_join(suspects.select("*", "ballot.vote_id"), firsts, ["voter"])
+    seconds_later = F.expr("(ballot.inserted_at - first.inserted_at) div INTERVAL 1 SECOND")
+    return joined.where("vote_id != first.vote_id").select(
+        "vote_id",
+        voter_id_of("voter").alias("voter_id"),
         F.col("first.vote_id").alias("first_vote_id"),
-        F.expr("(inserted_at - first.inserted_at) div INTERVAL 1 SECOND").alias("seconds_later"),
-        (~F.col("state").eqNullSafe(F.col("first.state"))).alias("other_state"),
+        seconds_later.alias("seconds_later"),
+        (~F.col("ballot.state").eqNullSafe(F.col("first.state"))).alias("other_state"),
+        "ballot",
+        "first",
     )

@@ -18,7 +18,7 @@ from tallyhouse.sources.inputs import read_electors
 from tallyhouse.sources.outbox import latest_announcement, queue_announcement
 from tallyhouse.sources.schemas import RESULT_TABLES
 from tallyhouse.sources.store import Location
-from tallyhouse.streaming.live import LiveJob, after_each_batch
+from tallyhouse.streaming.live import LiveJob, with_each_total
 
 LIVE_TALLY = "live_tally"
 ALERT_CHANNEL = "alert"
@@ -72,5 +72,4 @@ def stream_electoral_alerts(
 
 def _follow_tally(job: LiveJob, publish: Callable[[DataFrame], object]) -> None:
     tally = count_valid(job.ballots("state", "party", "vote_valid"))
-    writer = after_each_batch(tally, "complete", lambda current, _batch: publish(current))
-    job.run(_SMALL_STATE, tally=writer)
+    job.run(_SMALL_STATE, tally=with_each_total(tally, publish))
