@@ -25,7 +25,7 @@ from tallyhouse.plans.count import (
     sync,
 )
 from tallyhouse.plans.demographics import breakdowns, statistics
-from tallyhouse.plans.estimates import samples, sketches
+from tallyhouse.plans.estimates import audit_plan, samples, sketches
 from tallyhouse.plans.ingest import extracts, load, rehearsal
 from tallyhouse.plans.integrity import identities, polling_places, repeats
 from tallyhouse.plans.models import (
@@ -71,6 +71,7 @@ JOBS: tuple[Job, ...] = (
     load.load_votes,
     extracts.votes_flat,
     extracts.export_public_ballots,
+    extracts.ballot_secrecy_risks,
     rehearsal.rehearsal_votes,
     united_states.united_states_lookups,
     validation.validate_votes,
@@ -82,6 +83,7 @@ JOBS: tuple[Job, ...] = (
     feed_checks.feed_batch_audit,
     merge.apply_vote_changes,
     merge.recount_results,
+    merge.correction_flows,
     history.vote_history,
     races.state_margins,
     races.tipping_point,
@@ -102,6 +104,7 @@ JOBS: tuple[Job, ...] = (
     polling_places.location_outliers,
     polling_places.location_peak_rates,
     samples.audit_sample,
+    audit_plan.risk_limiting_audit,
     samples.quick_count,
     sketches.approx_distinct_voters,
     sketches.approx_reporting_delays,

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TICKET_BITS = 52
+
 _MANTISSA_BITS = 53
 
 
@@ -20,3 +22,13 @@ def normal(stream: str, *keys: Column | str) -> Column:
     """A standard normal number, by the Box-Muller transform."""
     radius = F.sqrt(-2 * F.log(1 - uniform(f"{stream}:radius", *keys)))
     return radius * F.cos(2 * math.pi * uniform(f"{stream}:angle", *keys))
+
+
+def audit_ticket(seed: str) -> Column:
+    """The SHA-256 digest of ``SEED:VOTE_ID`` in hexadecimal, which any observer can recompute."""
+    return F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vote_id").cast("string")), 256)
+
+
+def ticket_number(ticket: Column | str) -> Column:
+    """The leading ``TICKET_BITS`` bits of a ticket, as a number that rises with the tickets."""
+    return F.conv(F.substring(ticket, 1, TICKET_BITS // 4), 16, 10).cast("long")

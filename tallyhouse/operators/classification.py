@@ -38,33 +38,31 @@ class LocalTrait(NamedTuple):
 
 
 def fit_and_score(
-    training: DataFrame, rows: DataFrame, broad: Sequence[Column], local: Sequence[LocalTrait]
+    ballots: DataFrame, is_held_out: Column, broad: Sequence[Column], local: Sequence[LocalTrait]
 ) -> DataFrame:
-    """Learn the 0/1 ``label`` of ``training`` and add its ``probability`` to ``rows``.
+    """The held-out ballots with the ``probability`` that their 0/1 ``label`` is 1.
 
-    The training ballots are read once, into counts per combination of traits. A category that
-    training never saw has no effect.
+    The model learns from the other ballots, which are read once, into counts per combination of
+    traits. A category that only held-out ballots have has no effect.
     """
     broad_keys = {f"_broad{n}": _category(n, [trait]) for n, trait in enumerate(broad)}
     local_keys = {f"_local{n}": _category(n, trait.columns) for n, trait in enumerate(local)}
     keys = broad_keys | local_keys
-    scored = rows.withColumns(keys)
-    # The rows to score add no weight, only their combinations of traits.
-    examples = training.withColumns(keys).select(*keys, F.lit(1).alias("trials"), "label")
-    cells = materialize(
-        examples.union(scored.select(*keys, F.lit(0), F.lit(0)))
-        .groupBy(*keys)
-        .agg(F.sum("trials").alias("trials"), F.sum("label").alias("ones"))
-    ).withColumn("_cell", F.xxhash64(*keys))
+    keyed = ballots.withColumns(keys)
+    counts = keyed.groupBy(*keys).agg(
+        F.count_if(~is_held_out).alias("trials"),
+        F.count_if(~is_held_out & (F.col("label") == 1)).alias("ones"),
+    )
+    cells = materialize(counts).withColumn("_cell", F.xxhash64(*keys))
 
     fitted = materialize(_fit_broad(cells, list(broad_keys)))
     cells = lookup_join(cells.where("trials > 0"), fitted, list(broad_keys), spread_by="_cell")
-    scored = lookup_join(scored, fitted, list(broad_keys))
+    scored = lookup_join(keyed.where(is_held_out), fitted, list(broad_keys))
     for key, trait in zip(local_keys, local, strict=True):
         shifts = materialize(cells.groupBy(key).agg(_shift(trait.spread).alias("_shift")))
         cells = _shifted(lookup_join(cells, shifts, [key], "left", spread_by="_cell"))
         scored = _shifted(lookup_join(scored, shifts, [key], "left"))
-    return scored.select(*rows.columns, _probability().alias("probability"))
+    return scored.select(*ballots.columns, _probability().alias("probability"))
 
 
 def _category(trait: int, columns: Sequence[Column]) -> Column:

@@ -64,8 +64,7 @@ def recount_results(spark: SparkSession, source: Location) -> DataFrame:
     Both counts come from one scan of the votes: a stored vote counts before, and also after
     unless it was changed; a change that leaves a valid vote counts after.
     """
-    changes = flatten(read_input(spark, source, "vote_changes").where(is_known_operation()))
-    latest = materialize(latest_per_vote(changes, ["op", "state", "party", "vote_valid"]))
+    latest = _deciding_changes(spark, source)
     changed = broadcast_if_small(latest.select("vote_id", "change_id"))
     stored = read_ballots(spark, source).where(is_valid()).join(changed, "vote_id", "left")
 
@@ -83,6 +82,39 @@ def recount_results(spark: SparkSession, source: Location) -> DataFrame:
     return results.withColumn("flipped", ~F.col("party_before").eqNullSafe(F.col("party_after")))
 
 
+def correction_flows(spark: SparkSession, source: Location) -> DataFrame:
+    """Show where the corrections moved ballots: from which status and party to which.
+
+    A ballot is ``counted``, ``not counted`` or ``absent`` from the table. Flows that all favour one
+    party, or many ballots ``moved`` to another state, call for a look at who made the corrections.
+    """
+    latest = _deciding_changes(spark, source)
+    status = F.when(is_valid(), "counted").otherwise("not counted")
+    version = F.struct(status.alias("status"), "party", "state")
+    stored = read_ballots(spark, source).select("vote_id", version.alias("before"))
+    changed = stored.join(broadcast_if_small(latest.select("vote_id")), "vote_id", "left_semi")
+    corrected = latest.select("vote_id", F.when(F.col("op") != DELETE, version).alias("after"))
+
+    def described(side: str) -> list[Column]:
+        return [
+            F.coalesce(f"{side}.status", F.lit("absent")).alias(f"status_{side}"),
+            F.col(f"{side}.party").alias(f"party_{side}"),
+        ]
+
+    before, after = F.col("before"), F.col("after")
+    moved = before.isNotNull() & after.isNotNull() & ~before["state"].eqNullSafe(after["state"])
+    return (
+        corrected.join(changed, "vote_id", "left")
+        .groupBy(*described("before"), *described("after"))
+        .agg(F.count("*").alias("ballots"), F.count_if(moved).alias("moved"))
+    )
+
+
+def _deciding_changes(spark: SparkSession, source: Location) -> DataFrame:
+    changes = flatten(read_input(spark, source, "vote_changes").where(is_known_operation()))
+    return materialize(latest_per_vote(changes, ["op", "state", "party", "vote_valid"]))
+
+
 def _winner(side: str) -> list[Column]:
     return [
         F.when(F.max(side) > 0, best_party(side)).alias(f"party_{side}"),

@@ -26,9 +26,10 @@ from tallyhouse.plans.demographics.statistics import (
     publish_ages,
     publish_genders,
 )
+from tallyhouse.sources.frames import literal_frame
 from tallyhouse.sources.inputs import read_ballots, read_electors, read_input
 from tallyhouse.sources.outbox import OUTBOX, read_outbox
-from tallyhouse.sources.schemas import RESULT_TABLES, check_schema
+from tallyhouse.sources.schemas import RESULT_TABLES
 from tallyhouse.sources.store import FolderStore, Location, Store, open_folder
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,7 @@ def election_run(
     """
     inputs, store = open_folder(spark, source), open_folder(spark, output)
     for table in _INPUTS:
-        check_schema(table, inputs.stored_schema(table))
+        inputs.check_input(table)
     summary = summarize(read_ballots(spark, inputs))
     work = store.private("election_run")
     steps = count_steps(lambda: work.read(_SUMMARY, summary.schema), inputs, store)
@@ -118,11 +119,10 @@ def row_counts(store: Store) -> DataFrame:
     """(table_name, row_count) for each result table and the outbox, as they are stored."""
     tables = {name: store.read_or_empty(name, schema) for name, schema in RESULT_TABLES.items()}
     tables[OUTBOX] = read_outbox(store)
-    counts = [
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, table in tables.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    zeros = literal_frame(store.spark, [(name, 0) for name in tables], "table_name string, n int")
+    ones = [table.select(F.lit(name), F.lit(1)) for name, table in tables.items()]
+    by_table = reduce(DataFrame.union, ones, zeros).groupBy("table_name")
+    return by_table.agg(F.sum("n").alias("row_count"))
 
 
 def _run_unless_finished(step: Step, store: FolderStore, work: FolderStore, version: str) -> None:

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import is_valid
-from tallyhouse.functions.draws import uniform
+from tallyhouse.functions.draws import TICKET_BITS, audit_ticket, ticket_number, uniform
 from tallyhouse.operators.sampling import draw_lowest
 from tallyhouse.sources.inputs import read_ballots, read_electors
 from tallyhouse.sources.store import Location
 
-_LEADING_HEX_DIGITS = 13
 _MARGIN_AT_95_PERCENT = 196
 
 
@@ -23,9 +22,8 @@ def audit_sample(
     A ballot's ticket is the SHA-256 digest of ``SEED:VOTE_ID``, and each state's lowest tickets
     are drawn. ``weight`` is the number of the state's valid votes that a drawn one stands for.
     """
-    ticket = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vote_id").cast("string")), 256)
-    leading = F.conv(F.substring("ticket", 1, _LEADING_HEX_DIGITS), 16, 10).cast("long")
-    drawn = _draw(spark, source, ticket, leading / 16.0**_LEADING_HEX_DIGITS, per_state)
+    quantile = ticket_number("ticket") / 2.0**TICKET_BITS
+    drawn = _draw(spark, source, audit_ticket(seed), quantile, per_state)
     weight = (F.col("population") / F.col("sample_size")).alias("weight")
     return drawn.select("vote_id", "state", "party", "ticket", "draw_number", weight)
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import VALID
 from tallyhouse.functions.dates import strict_date, strict_time
+from tallyhouse.functions.text import is_filled
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import FolderStore, Location, open_folder
@@ -51,6 +52,19 @@ def export_public_ballots(
     return written.groupBy(*_PUBLIC_FIELDS).agg(F.count("*").alias("ballots"))
 
 
+def ballot_secrecy_risks(spark: SparkSession, source: Location) -> DataFrame:
+    """List the parts of the public export that would give away how someone voted.
+
+    The export shows each ballot's state and polling place. If all ballots that share the two name
+    the same party, anyone who knows that a neighbour voted there knows their choice. Ballots
+    without a party offer no cover, since they hide no other choice.
+    """
+    chosen = read_ballots(spark, source).where(is_filled("party"))
+    groups = chosen.groupBy("state", "voting_location", "party").agg(F.count("*").alias("ballots"))
+    parties = F.count("*").over(Window.partitionBy("state", "voting_location"))
+    return groups.withColumn("parties", parties).where("parties = 1").drop("parties")
+
+
 def _folder_name() -> Column:
     """A readable name that is safe on any file system; the hash keeps look-alike states apart."""
     state = F.col("state")

@@ -66,5 +66,5 @@ def _score_held_out(
 ) -> DataFrame:
     labelled = ballots.withColumn("label", outcome.cast("int"))
     is_held_out = F.col("vote_id") % _HOLD_OUT_EVERY == 0
-    scored = fit_and_score(labelled.where(~is_held_out), labelled.where(is_held_out), broad, local)
+    scored = fit_and_score(labelled, is_held_out, broad, local)
     return scored.select("vote_id", "label", "probability")

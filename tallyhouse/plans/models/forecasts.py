@@ -10,7 +10,7 @@ from tallyhouse.functions.draws import normal
 from tallyhouse.functions.shares import standing
 from tallyhouse.operators.progress import at_every_hour, hourly_tally
 from tallyhouse.operators.swing import VOTE_VARIANCE, clamp_share, project_shares
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import materialize, shuffle_partitions
 from tallyhouse.sources.inputs import read_ballots, read_electors, read_input
 from tallyhouse.sources.store import Location
 
@@ -32,7 +32,7 @@ def win_probabilities(
     electors = read_electors(spark, source)
     returns = _hourly_returns(read_ballots(spark, source), electors)
     weights = read_input(spark, source, "state_weights")
-    outlook = project_shares(returns, weights)
+    outlook = materialize(project_shares(returns, weights))
 
     # An hour's scenarios stay in one task, so they are drawn and summed without being shuffled.
     drawn = outlook.repartition(shuffle_partitions(spark), "as_of").withColumn(

@@ -129,7 +129,7 @@ def keep_leaves(schema: StructType, paths: Collection[str], prefix: str = "") ->
     return kept
 
 
-def check_schema(table: str, stored: StructType) -> None:
+def check_schema(table: str, stored: StructType, with_types: bool = True) -> None:
     """Raise ``SchemaMismatch`` unless ``stored`` has every declared leaf of an input table.
 
     Reading with a declared schema turns a missing field into nulls, which would publish an empty
@@ -140,7 +140,7 @@ def check_schema(table: str, stored: StructType) -> None:
         f"{path} is {found[path].simpleString() if path in found else 'missing'}"
         f" (expected {declared.simpleString()})"
         for path, declared in leaf_types(INPUT_TABLES[table]).items()
-        if found.get(path) != declared
+        if path not in found or (with_types and found[path] != declared)
     ]
     if faults:
         raise SchemaMismatch(f"table {table} does not match its schema: {'; '.join(faults)}")

@@ -8,11 +8,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import locate, run_together, scratch_folder
 from tallyhouse.sources.frames import as_struct, literal_frame
+from tallyhouse.sources.schemas import check_schema
+
+# By default JSON leaves out null fields and cuts times to milliseconds. Other formats ignore these.
+_LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Store(ABC):
@@ -74,8 +78,15 @@ class FolderStore(Store):
         """The schema that the table's files themselves carry."""
         return self.spark.read.format(self.file_format).load(self.path(name)).schema
 
+    def check_input(self, table: str) -> None:
+        """Raise ``SchemaMismatch`` unless the files hold every declared field of an input table.
+
+        JSON has no types of its own to compare; a value of the wrong kind fails when it is read.
+        """
+        check_schema(table, self.stored_schema(table), with_types=self.file_format != "json")
+
     def overwrite(self, name: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
-        writer = rows.write.format(self.file_format).partitionBy(*folders_by)
+        writer = self._writer(rows).partitionBy(*folders_by)
         writer.option("partitionOverwriteMode", "static").mode("overwrite").save(self.path(name))
         return self.read(name, rows.drop(*folders_by).schema)
 
@@ -83,19 +94,19 @@ class FolderStore(Store):
         # A folder per append: in a shared one, the next commit would also publish the task
         # files that a killed job left behind.
         folder = f"{self.path(name)}/part={uuid.uuid4()}"
-        rows.write.format(self.file_format).mode("append").save(folder)
+        self._writer(rows).mode("append").save(folder)
 
     def upsert_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the table's rows for each value of ``column`` in ``rows``; keep the others.
 
         Repeating the call leaves the same table, which makes it safe to retry.
         """
-        writer = rows.write.format(self.file_format).partitionBy(column)
+        writer = self._writer(rows).partitionBy(column)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path(name))
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: int) -> None:
         """Make ``rows`` the table's rows for one value of ``column``, even if there are none."""
-        writer = rows.write.format(self.file_format).mode("overwrite")
+        writer = self._writer(rows).mode("overwrite")
         writer.save(f"{self.path(name)}/{column}={value}")
 
     def read_partition(self, name: str, schema: str, column: str, value: int) -> DataFrame:
@@ -150,6 +161,9 @@ class FolderStore(Store):
         finally:
             stream.close()
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**_LOSSLESS_JSON)
+
     def _load(self, location: str, schema: StructType | str) -> DataFrame:
         struct = as_struct(schema)
         reader = self.spark.read.format(self.file_format).schema(struct)

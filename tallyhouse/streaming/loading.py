@@ -23,13 +23,13 @@ def stream_load_votes(
     so other live jobs can follow the output. Returns what became of each delivered batch.
     """
     job = LiveJob(spark, "stream_load_votes", source, output, every)
-    may_be_replay = True
+    took_over, may_be_replay = _took_over_tables(job), True
 
     def load(deliveries: DataFrame, _batch: int) -> None:
         nonlocal may_be_replay
         messages = _new_messages(deliveries)
         # Only the first batch after a start can have been partly written before.
-        if may_be_replay:
+        if may_be_replay or took_over:
             messages = not_yet_stored(messages, job.output)
         store_messages(messages, job.output)
         may_be_replay = False
@@ -46,6 +46,14 @@ def stream_load_votes(
     )
 
 
+def _took_over_tables(job: LiveJob) -> bool:
+    """Whether messages were stored before the job first started, so that its state lacks them."""
+    if not job.work.read_note("opening"):
+        is_empty = stored_messages(job.output).isEmpty()
+        job.work.write_note("opening", "empty" if is_empty else "filled")
+    return job.work.read_note("opening") != "empty"
+
+
 def _with_known_ids(feed: DataFrame) -> DataFrame:
     """Each batch's deliveries, and a row marked ``is_known`` for the ids that came before.
 

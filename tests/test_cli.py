@@ -12,10 +12,13 @@ import pytest
 
 import tallyhouse
 from tallyhouse.cli import JOBS, main
+from tallyhouse.plans.count.election import election_run
+from tallyhouse.plans.ingest.extracts import votes_flat
 from tallyhouse.session import materialize, scratch_folder
-from tallyhouse.sources.inputs import read_result
+from tallyhouse.sources.inputs import read_input, read_result
+from tallyhouse.sources.schemas import INPUT_TABLES
 from tallyhouse.sources.store import FolderStore
-from tests.support.compare import rows
+from tests.support.compare import assert_matches_definition, rows
 
 
 def run(command):
@@ -35,6 +38,22 @@ def test_a_made_up_presidential_election_from_lookups_to_map(spark, tmp_path, ca
     assert read_result(store, "map_table").where("abbrev IS NOT NULL").count() == 51
 
 
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_the_count_is_the_same_from_every_file_format(spark, messy_election, tmp_path, file_format):
+    source = FolderStore(spark, tmp_path, file_format)
+    source.overwrite_all({name: read_input(spark, messy_election, name) for name in INPUT_TABLES})
+    assert_matches_definition(election_run(spark, source), "election_run", messy_election)
+    assert_matches_definition(votes_flat(spark, source), "votes_flat", messy_election)
+
+
+def test_a_command_removes_its_intermediate_tables(spark, messy_election, capsys):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    run(f"voter_identity_clusters --source {messy_election}")
+    assert "cluster_id" in capsys.readouterr().out
+    assert set(shared.iterdir()) == before
+
+
 def test_the_result_of_a_report_can_be_saved(spark, messy_election, tmp_path):
     run(f"audit_sample --source {messy_election} --per-state 2 --output {tmp_path} --show 0")
     saved = FolderStore(spark, tmp_path).read("audit_sample", "draw_number int")

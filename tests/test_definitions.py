@@ -14,6 +14,7 @@ JOB_BY_NAME = {job.__name__: job for job in JOBS}
 SIZE_AWARE_JOBS = [
     "apply_vote_changes",
     "audit_sample",
+    "correction_flows",
     "crowded_addresses",
     "lead_changes",
     "location_outliers",
@@ -25,6 +26,7 @@ SIZE_AWARE_JOBS = [
     "result_notifications",
     "similar_voter_pairs",
     "state_decision_points",
+    "stream_corrected_tally",
     "stream_repeat_vote_alerts",
     "validate_votes",
     "vote_history",

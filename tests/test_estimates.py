@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.estimates.samples import quick_count
+from tallyhouse.plans.estimates import sketches
+from tallyhouse.plans.estimates.audit_plan import risk_limiting_audit
+from tallyhouse.plans.estimates.samples import audit_sample, quick_count
 from tallyhouse.plans.estimates.sketches import (
     approx_distinct_voters,
     approx_frequent_values,
@@ -17,9 +21,25 @@ from tallyhouse.plans.estimates.sketches import (
 from tallyhouse.sources.schemas import LEAF_PATHS
 from tallyhouse.sources.store import FolderStore
 from tests.support.compare import query, rows
+from tests.support.tables import deliver, votes_for, write_election
 
 
-@pytest.fixture(params=["large_election", "messy_election", "empty_election"])
+@pytest.fixture
+def sharded_election(medium_election, tmp_path_factory, monkeypatch):
+    """Files of very different sizes and times of day, each sketched as a shard of its own."""
+    monkeypatch.setattr(sketches, "_TASKS_PER_SHARD", 1)
+    folder = tmp_path_factory.mktemp("sharded")
+    votes, electors = (
+        pq.read_table(medium_election / f"{name}.parquet").to_pylist()
+        for name in ("votes", "state_electors")
+    )
+    deliver(folder, "state_electors", electors)
+    for start, end in pairwise([0, 3, 200, 9000, 13_000, len(votes)]):
+        deliver(folder, "votes", votes[start:end])
+    return folder
+
+
+@pytest.fixture(params=["large_election", "sharded_election", "messy_election", "empty_election"])
 def election(request):
     return request.getfixturevalue(request.param)
 
@@ -33,9 +53,9 @@ def test_distinct_voters_are_within_three_percent(spark, election, tmp_path):
     )
     expected = [(*area, pytest.approx(voters, rel=0.03, abs=2)) for *area, voters in exact]
     assert rows(approx_distinct_voters(spark, election, tmp_path)) == expected
-    sketches = FolderStore(spark, tmp_path).read("daily_voter_sketches", "state string, day date")
+    stored = FolderStore(spark, tmp_path).read("daily_voter_sketches", "state string, day date")
     days = "SELECT DISTINCT state, inserted_at::DATE FROM leaves ORDER BY 1 NULLS LAST, 2"
-    assert rows(sketches) == query(election, days)
+    assert rows(stored) == query(election, days)
 
 
 def test_delay_quantiles_are_real_delays_of_nearly_the_right_rank(spark, election):
@@ -91,3 +111,17 @@ def test_quick_count_is_close_repeatable_and_honest_about_its_error(spark, elect
     for state, party, votes in tally:
         slack = 8 if totals[state] > 1000 else 1e-9
         assert abs(shares.get((state, party), 0) - 100 * votes / totals[state]) <= slack
+
+
+def test_the_planned_audit_sample_confirms_the_winner(spark, tmp_path):
+    tally = {("Alder", "A"): 3000, ("Alder", "B"): 2000, ("Birch", "A"): 50, ("Birch", "B"): 50}
+    source = write_election(tmp_path, votes=votes_for(tally))
+    plan = {row.state: row for row in risk_limiting_audit(spark, source, "dice", 0.01).collect()}
+    assert plan["Birch"][2:] == (100, 100, 0.0, True)
+
+    clear = plan["Alder"]
+    sample = audit_sample(spark, source, "dice", clear.ballots_to_check).where("state = 'Alder'")
+    drawn = dict(rows(sample.groupBy("party").count()))
+    assert clear.risk == pytest.approx(1 / (1.2 ** drawn["A"] * 0.8 ** drawn["B"]))
+    assert clear.risk <= 0.01
+    assert not clear.full_recount

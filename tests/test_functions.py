@@ -5,14 +5,22 @@ from __future__ import annotations
 import random
 import statistics
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import age, age_band, voter_number
-from tallyhouse.functions.dates import clock_time, micros_between, strict_date, strict_time
+from tallyhouse.functions.dates import (
+    clock_time,
+    micros_between,
+    period_number,
+    period_start,
+    strict_date,
+    strict_time,
+)
 from tallyhouse.functions.draws import normal, uniform
-from tallyhouse.functions.text import plain_number
+from tallyhouse.functions.text import digest, plain_number
 from tallyhouse.sources.feed import EMPTY_PAYLOAD, NOT_AN_OBJECT, WRONG_STRUCTURE, parse_payloads
 from tallyhouse.sources.frames import literal_frame
 
@@ -40,6 +48,25 @@ def test_durations_ignore_daylight_saving(spark):
     assert spark.range(1).select(night).first()[0] == 3 * 3600 * 10**6
 
 
+def test_periods_start_on_the_clock_in_any_year(spark):
+    starts = {
+        "2025-03-09 02:44:59.999999": datetime(2025, 3, 9, 2, 30),
+        "1969-12-31 23:45:00.000000": datetime(1969, 12, 31, 23, 45),
+        "0001-01-01 00:00:00.000001": datetime.min,
+        "9999-12-31 23:59:59.999999": datetime(9999, 12, 31, 23, 45),
+        None: None,
+    }
+    quarter = timedelta(minutes=15)
+    start = period_start(period_number(strict_time("text"), quarter), quarter)
+    assert evaluate(spark, "text string", starts, start) == list(starts.values())
+
+
+def test_digests_differ_when_text_moves_between_fields(spark):
+    pairs = list(product([None, "", "a", "b", "ab", "þ", "ÿ"], repeat=2))
+    frame = literal_frame(spark, pairs * 2, "one string, two string")
+    assert frame.select(digest("one", "two")).distinct().count() == len(pairs)
+
+
 def test_age_counts_years_of_365_days_toward_zero(spark):
     ages = {6569: 17, 6570: 18, 0: 0, -364: 0, -365: -1}
     voted = date(2025, 10, 14)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.edits import one_edit_apart
+from tallyhouse.operators.edits import one_edit_apart, with_outline
 from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.operators.medians import exact_median
 from tallyhouse.operators.running import has_hot_group, highest, lowest, total, with_preceding
@@ -113,6 +113,22 @@ def test_all_and_only_texts_one_edit_apart_are_paired(spark):
     assert rows(paired) == sorted((a, b) for a in texts for b in edits(a) & set(texts))
 
 
+def test_texts_one_edit_apart_always_share_an_outline(spark):
+    texts = ["abcdéfghij😀lmnop"[:length] for length in range(1, 17)]
+    pairs = [
+        (text, text[:at] + letter + text[at + dropped :])
+        for text in texts
+        for at, letter, dropped in product(range(len(text) + 1), ["", "z"], (0, 1))
+    ]
+    distinct = {(text,) for pair in pairs for text in pair} | {("zbcdéfghij😀z",)}
+    outlined = with_outline(literal_frame(spark, distinct, "text string"), "text", "outline")
+    outlines = defaultdict(set)
+    for text, outline in rows(outlined):
+        outlines[text].add(outline)
+    assert all(outlines[one] & outlines[other] for one, other in pairs)
+    assert not outlines["abcdéfghij😀l"] & outlines["zbcdéfghij😀z"]
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     nodes = random.Random(4).sample(range(-1000, 1000), 500)
     chain, star, ring = nodes[:200], nodes[200:450], nodes[450:]

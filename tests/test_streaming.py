@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.plans.ingest.load import load_votes
 from tallyhouse.sources.outbox import read_outbox
 from tallyhouse.sources.schemas import INPUT_TABLES
 from tallyhouse.sources.store import FolderStore
@@ -95,6 +97,14 @@ def test_a_late_first_vote_corrects_the_earlier_alerts(spark, tmp_path):
     assert rows(alerts) == [(2, "7", 9, 89, True), (3, "7", 9, 149, True)]
 
 
+def test_a_lone_vote_is_flagged_when_earlier_and_later_ones_arrive_together(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    for minutes in ([5], [4, 6], [7], [3]):
+        deliver(source, "votes", [vote(n, minute(n), voter_id="007") for n in minutes])
+        alerts = stream_repeat_vote_alerts(spark, source, output)
+    assert rows(alerts) == [(n, "007", 3, 60 * (n - 3), False) for n in (4, 5, 6, 7)]
+
+
 def test_an_older_change_cannot_bring_a_deleted_vote_back(spark, tmp_path):
     source, output = tmp_path / "in", tmp_path / "out"
     deliver(source, "votes", [vote(1, party="A"), vote(2, party="B")])
@@ -126,6 +136,22 @@ def test_late_and_untimed_votes_are_set_aside_once(spark, tmp_path, crash):
     assert rows(set_aside) == [(2, "reported late"), (3, "unreadable voting time")]
 
 
+def test_the_live_loader_can_take_over_from_the_batch_loader(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    for n in range(3):
+        deliver(source, "vote_feed", [message(n, document())])
+    load_votes(spark, source, output)
+    deliver(source, "vote_feed", [message(3, None)])
+    assert rows(stream_load_votes(spark, source, output)) == [(1, 3, 1, 3)]
+
+
+def test_batches_leave_no_intermediate_tables_behind(spark, messy_election, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    stream_corrected_tally(spark, messy_election, tmp_path)
+    assert set(shared.iterdir()) == before
+
+
 def test_the_live_tally_can_follow_the_live_loader(spark, tmp_path):
     feed, loaded, output = tmp_path / "feed", tmp_path / "loaded", tmp_path / "out"
     for ids, votes in (([1, 2], 2), ([2, 3], 3)):
