@@ -42,6 +42,7 @@ from tallyhouse.plans.quality import copies, feed_checks, state_names, validatio
 from tallyhouse.plans.timeline import hours, turning_points
 from tallyhouse.session import build_session, temporary_stages
 from tallyhouse.sources import united_states
+from tallyhouse.sources.documents import store_from_environment
 from tallyhouse.sources.store import FolderStore
 from tallyhouse.streaming import activity, corrections, loading, repeat_alerts, results
 
@@ -128,7 +129,13 @@ JOBS: tuple[Job, ...] = (
     corrections.stream_corrected_tally,
 )
 
-_LOCATIONS = {"source": "folder of the input tables", "output": "folder for the written tables"}
+# In place of a folder, this names the document store that the environment describes.
+DOCUMENT_STORE = "store:"
+
+_LOCATIONS = {
+    "source": f"folder of the input tables, or {DOCUMENT_STORE}",
+    "output": f"folder for the written tables, or {DOCUMENT_STORE}",
+}
 _FILE_FORMATS = ("parquet", "orc", "json")
 
 
@@ -141,7 +148,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options["job"]
     spark = build_session(f"tallyhouse {job.__name__}", options["master"])
     for place in _LOCATIONS:
-        if options.get(place):
+        if options.get(place) == DOCUMENT_STORE:
+            options[place] = store_from_environment(spark)
+        elif options.get(place):
             options[place] = FolderStore(spark, options[place], options[f"{place}_format"])
     parameters = _parameters(job)
     with temporary_stages(spark):

@@ -14,6 +14,9 @@ from tallyhouse.sources.schemas import leaf_types
 _SLOT_BYTES = 8
 _SAMPLED_PER_HOT_KEY = 100
 
+# Shares of a hot key land on tasks by chance; several small ones per task even out.
+_WAYS_PER_PARTITION = 8
+
 
 def lookup_join(
     rows: DataFrame,
@@ -88,5 +91,6 @@ def _ways_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / task_rows)
     sampled = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, seed=0)
     largest = sampled.groupBy("_key_hash").count().orderBy(F.desc("count")).limit(partitions)
-    ways = F.least(F.ceil(F.col("count") / (fraction * task_rows)), F.lit(partitions))
+    needed = F.ceil(F.col("count") / (fraction * task_rows))
+    ways = F.least(needed, F.lit(partitions * _WAYS_PER_PARTITION))
     return materialize(largest.select("_key_hash", ways.alias("_ways")).where("_ways > 1"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.swing import with_expected_share
 from tallyhouse.operators.tally import count_valid
 from tallyhouse.sources.generator import generate_votes
-from tallyhouse.sources.inputs import flatten, read_ballots, read_electors
+from tallyhouse.sources.inputs import read_ballots, read_electors
 from tallyhouse.sources.schemas import INPUT_TABLES
 from tallyhouse.sources.store import Location, open_apart, open_store
 
@@ -21,12 +21,15 @@ def rehearsal_votes(
     voting_date: str = "2025-10-14",
     seed: int = 0,
     even_odds: bool = False,
+    append: bool = False,
 ) -> DataFrame:
     """Write a vote table of made-up voters for every state with electors, and return its tally.
 
     Each state gets as many ballots as it has in the stored votes, so that a rehearsal meets the
     real size and imbalance; or ``per_state`` ballots, which needs no stored votes. Parties are
     drawn by the state's historical pattern, or evenly with ``even_odds`` or where it has none.
+    With ``append`` the votes are added to the output's table under new ids, which gives a live
+    job something to follow.
     """
     store = open_apart(spark, source, output)
     states = read_electors(spark, source).select("state")
@@ -38,5 +41,10 @@ def rehearsal_votes(
     lookups = open_store(spark, source)
     weights = lookups.read_or_empty("state_weights", INPUT_TABLES["state_weights"])
     states = with_expected_share(states, weights.limit(0) if even_odds else weights)
-    votes = store.overwrite("votes", generate_votes(states, voting_date, seed))
-    return count_valid(flatten(votes))
+    if append:
+        stored = store.read_or_empty("votes", "vote_id bigint")
+        last_id = stored.agg(F.max("vote_id")).first()[0] or 0
+        store.append("votes", generate_votes(states, voting_date, seed, last_id))
+    else:
+        store.overwrite("votes", generate_votes(states, voting_date, seed))
+    return count_valid(read_ballots(spark, store))

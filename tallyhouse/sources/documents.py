@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from pathlib import Path
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,6 +52,13 @@ class DocumentStore(Store):
     def append(self, name: str, rows: DataFrame) -> None:
         rows.write.format(_CONNECTOR).options(**self._options(name)).mode("append").save()
 
+    def address(self, name: str) -> str:
+        hosts = urlsplit(self._uri).netloc.rpartition("@")[2]
+        return f"{_CONNECTOR}://{hosts}/{self.database}.{name}"
+
+    def exists(self, name: str) -> bool:
+        return not self.read(name, "_id string").isEmpty()
+
     def _options(self, collection: str) -> dict[str, str]:
         return {"connection.uri": self._uri, "database": self.database, "collection": collection}
 

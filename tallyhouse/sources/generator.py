@@ -33,12 +33,15 @@ _ID_RANGE = 10**9
 _SYLLABLES = "ba den fi gor hal is jo ker lu man nor os pe quin ra sel tor ul ven wy".split()
 
 
-def generate_votes(states: DataFrame, voting_date: str, seed: int = 0) -> DataFrame:
+def generate_votes(
+    states: DataFrame, voting_date: str, seed: int = 0, after_id: int = 0
+) -> DataFrame:
     """Rows of the vote table for (state, ballots, expected_share) rows, one row per state.
 
-    ``expected_share`` is the chance of a Republican vote; the others are Democrat.
+    ``expected_share`` is the chance of a Republican vote; the others are Democrat. The vote ids
+    run on from ``after_id``.
     """
-    last_id = F.sum("ballots").over(Window.orderBy("state"))
+    last_id = after_id + F.sum("ballots").over(Window.orderBy("state"))
     spans = states.where(F.col("ballots") > 0).withColumns(
         {"first_id": last_id - F.col("ballots") + 1, "last_id": last_id}
     )

@@ -41,6 +41,14 @@ class Store(ABC):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table, creating it if need be."""
 
+    @abstractmethod
+    def address(self, name: str) -> str:
+        """Text that is equal for two stores if they mean the very same table."""
+
+    @abstractmethod
+    def exists(self, name: str) -> bool:
+        """Whether anything of the table has been written."""
+
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side and return them as stored."""
         writes = [partial(self.overwrite, name, rows) for name, rows in tables.items()]
@@ -91,9 +99,12 @@ class FolderStore(Store):
         return self.read(name, rows.drop(*folders_by).schema)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        # A folder per append: in a shared one, the next commit would also publish the task
-        # files that a killed job left behind.
-        folder = f"{self.path(name)}/part={uuid.uuid4()}"
+        # A folder per append: in a shared one, the next commit would also publish the task files
+        # that a killed job left behind. A table that was written whole keeps its flat layout,
+        # because Spark would no longer see its files once a partition folder lay beside them.
+        folder = self.path(name)
+        if not self._has_loose_files(name):
+            folder += f"/part={uuid.uuid4()}"
         self._writer(rows).mode("append").save(folder)
 
     def upsert_partitions(self, name: str, rows: DataFrame, column: str) -> None:
@@ -113,8 +124,11 @@ class FolderStore(Store):
         """The rows that ``replace_partition`` wrote for one value of ``column``."""
         return self._load(f"{self.path(name)}/{column}={value}", schema)
 
+    def address(self, name: str) -> str:
+        files, path = locate(self.spark, self.path(name))
+        return files.makeQualified(path).toString()
+
     def exists(self, name: str) -> bool:
-        """Whether anything of the table has been written."""
         files, path = locate(self.spark, self.path(name))
         return files.exists(path)
 
@@ -135,12 +149,6 @@ class FolderStore(Store):
         modified = files.getFileStatus(path).getModificationTime()
         return f"{self.path(name)} {content.getFileCount()} {content.getLength()} {modified}"
 
-    def shares_table(self, name: str, other: FolderStore) -> bool:
-        """Whether the table exists and is the very same files in this store and in ``other``."""
-        places = (locate(self.spark, store.path(name)) for store in (self, other))
-        mine, theirs = (files.makeQualified(path).toString() for files, path in places)
-        return mine == theirs and self.exists(name)
-
     def write_note(self, name: str, text: str) -> None:
         """Keep a short text, such as a progress mark, beside the tables."""
         files, path = locate(self.spark, f"{self.root}/{name}.txt")
@@ -161,6 +169,10 @@ class FolderStore(Store):
         finally:
             stream.close()
 
+    def _has_loose_files(self, name: str) -> bool:
+        files, pattern = locate(self.spark, f"{self.path(name)}/*.{self.file_format}")
+        return bool(files.globStatus(pattern))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_LOSSLESS_JSON)
 
@@ -188,9 +200,9 @@ def open_folder(spark: SparkSession, location: Location | None) -> FolderStore:
     return store
 
 
-def open_apart(spark: SparkSession, source: Location, output: Location | None) -> FolderStore:
+def open_apart(spark: SparkSession, source: Location, output: Location | None) -> Store:
     """The output of a job that rewrites the vote table, which must not replace its own input."""
-    origin, target = open_store(spark, source), open_folder(spark, output)
-    if isinstance(origin, FolderStore) and target.shares_table("votes", origin):
+    origin, target = open_store(spark, source), open_store(spark, output)
+    if target.address("votes") == origin.address("votes") and target.exists("votes"):
         raise ValueError("the new vote table needs an output location other than the source")
     return target

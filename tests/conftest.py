@@ -18,6 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "20",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "2g",
         # A zone with daylight saving shows up any job that lets the zone shift a wall-clock time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from tallyhouse.cli import main
 from tallyhouse.plans.count.sync import document_store_sync
 from tallyhouse.sources.documents import (
     DATABASE_VARIABLE,
@@ -69,6 +70,19 @@ def test_sync_reaches_the_database_named_in_the_environment(
     assert r"connection\.uri" in spark.conf.get("spark.sql.redaction.options.regex")
 
 
+def test_single_jobs_run_within_the_database(spark, monkeypatch, connector):
+    monkeypatch.setenv(URI_VARIABLE, "mongodb://db.invalid")
+    monkeypatch.setenv(DATABASE_VARIABLE, "count")
+    within = ["--source", "store:", "--output", "store:", "--show", "0"]
+    main(["united_states_lookups", *within[2:]])
+    main(["rehearsal_votes", "--per-state", "60", *within])
+    main(["electoral_tally", *within])
+    totals = read_result(store_from_environment(spark), "election_results_out")
+    assert sum(electors for _, electors in rows(totals)) == 538
+    with pytest.raises(ValueError, match="other than the source"):
+        main(["validate_votes", *within])
+
+
 def test_sync_reads_a_json_export_with_the_database_s_own_ids(spark, tmp_path, monkeypatch):
     export = tmp_path / "export"
     export.mkdir()

@@ -135,6 +135,14 @@ def test_rehearsal_votes_copy_the_turnout_and_depend_on_the_seed_alone(
     assert first == again != reseeded
 
 
+@pytest.mark.parametrize("first_appends", [False, True])
+def test_appended_rehearsal_votes_join_the_earlier_ones(spark, tmp_path, first_appends):
+    source, output = write_election(tmp_path / "in"), tmp_path / "out"
+    for append in (first_appends, True, True):
+        rehearsal_votes(spark, source, output, per_state=5, append=append)
+    assert sorted(documents(spark, output)) == list(range(1, 3 * 5 * len(ELECTORS) + 1))
+
+
 @pytest.mark.parametrize("even_odds", [False, True])
 def test_rehearsal_votes_are_well_formed_and_follow_the_odds(spark, tmp_path, even_odds):
     source, output = write_election(tmp_path / "in"), tmp_path / "out"
