@@ -168,7 +168,12 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(job.__name__, help=summary, description=description)
+        command = commands.add_parser(
+            job.__name__,
+            help=summary,
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from tallyhouse.plans.demographics.statistics import (
     publish_ages,
     publish_genders,
 )
+from tallyhouse.session import run_together
 from tallyhouse.sources.frames import literal_frame
 from tallyhouse.sources.inputs import read_ballots, read_electors, read_input
 from tallyhouse.sources.outbox import OUTBOX, read_outbox
@@ -36,6 +37,10 @@ log = logging.getLogger(__name__)
 
 _INPUTS = ("votes", "state_electors", "state_lookup")
 _SUMMARY = "ballot_summary"
+_SUMMARY_SCHEMA = """
+    state string, party string, gender string,
+    ballots bigint, votes bigint, age_sum bigint, ages bigint
+"""
 
 
 class Step(NamedTuple):
@@ -55,24 +60,27 @@ def election_run(
     """Publish all result tables and queue the announcement, resuming after an earlier stop.
 
     A job is skipped only if it finished on the same input files and its tables are still whole,
-    so changed votes are always counted afresh. ``stop_after`` names a job to halt at, for
-    example to inspect the totals before they are announced. Returns each table's row count.
+    so changed votes are always counted afresh. ``stop_after`` names a job whose phase is the last
+    to run, for example to inspect the totals before they are announced. Returns each table's row
+    count.
     """
     inputs, store = open_folder(spark, source), open_folder(spark, output)
     for table in _INPUTS:
         inputs.check_input(table)
-    summary = summarize(read_ballots(spark, inputs))
     work = store.private("election_run")
-    steps = count_steps(lambda: work.read(_SUMMARY, summary.schema), inputs, store)
-    if stop_after not in (None, *(step.name for step in steps)):
-        raise ValueError(f"stop_after must be one of {[step.name for step in steps]}")
+    phases = count_phases(partial(work.read, _SUMMARY, _SUMMARY_SCHEMA), inputs, store)
+    names = [step.name for phase in phases for step in phase]
+    if stop_after not in (None, *names):
+        raise ValueError(f"stop_after must be one of {names}")
+
+    def scan() -> None:
+        work.overwrite(_SUMMARY, summarize(read_ballots(spark, inputs)))
 
     version = "\n".join(inputs.version(table) for table in _INPUTS)
-    scan = Step(_SUMMARY, (_SUMMARY,), lambda: work.overwrite(_SUMMARY, summary))
-    _run_unless_finished(scan, work, work, version)
-    for step in steps:
-        _run_unless_finished(step, store, work, version)
-        if step.name == stop_after:
+    _run_unless_finished(Step(_SUMMARY, (_SUMMARY,), scan), work, work, version)
+    for phase in phases:
+        run_together(spark, [partial(_run_unless_finished, s, store, work, version) for s in phase])
+        if stop_after in (step.name for step in phase):
             break
     return row_counts(store)
 
@@ -94,8 +102,13 @@ def summarize(ballots: DataFrame) -> DataFrame:
     )
 
 
-def count_steps(summary: Callable[[], DataFrame], lookups: Store, store: Store) -> list[Step]:
-    """The jobs of the count in order. ``summary`` reads the stored result of ``summarize``."""
+def count_phases(
+    summary: Callable[[], DataFrame], lookups: Store, store: Store
+) -> list[list[Step]]:
+    """The jobs of the count. Those of one phase need only the tables of earlier phases.
+
+    ``summary`` reads the stored result of ``summarize``.
+    """
     electors = read_electors(store.spark, lookups)
     regions = read_input(store.spark, lookups, "state_lookup")
 
@@ -106,12 +119,16 @@ def count_steps(summary: Callable[[], DataFrame], lookups: Store, store: Store)
         return publish_elector_totals(electors, store)
 
     return [
-        Step("state_results", ("election_results",), publish_states),
-        Step("age_statistics", AGE_TABLES, lambda: publish_ages(summary(), store)),
-        Step("gender_statistics", GENDER_TABLES, lambda: publish_genders(summary(), store)),
-        Step("electoral_tally", ("election_results_out",), publish_totals),
-        Step("map_table", ("map_table",), lambda: publish_map(regions, store)),
-        Step("announcement", (), lambda: announce_totals(store)),
+        [
+            Step("state_results", ("election_results",), publish_states),
+            Step("age_statistics", AGE_TABLES, lambda: publish_ages(summary(), store)),
+            Step("gender_statistics", GENDER_TABLES, lambda: publish_genders(summary(), store)),
+        ],
+        [
+            Step("electoral_tally", ("election_results_out",), publish_totals),
+            Step("map_table", ("map_table",), lambda: publish_map(regions, store)),
+        ],
+        [Step("announcement", (), lambda: announce_totals(store))],
     ]
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.count.election import count_steps, row_counts, summarize
-from tallyhouse.session import materialize
+from tallyhouse.plans.count.election import count_phases, row_counts, summarize
+from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.documents import store_from_environment
 from tallyhouse.sources.inputs import flatten
 from tallyhouse.sources.schemas import DOCUMENT
@@ -28,6 +28,6 @@ def sync_results(database: Store, lookups: Store) -> DataFrame:
     The votes are read once, so all results describe the same ones even while more are inserted.
     """
     summary = materialize(summarize(flatten(database.read("votes", DOCUMENT))))
-    for step in count_steps(lambda: summary, lookups, database):
-        step.run()
+    for phase in count_phases(lambda: summary, lookups, database):
+        run_together(database.spark, [step.run for step in phase])
     return row_counts(database)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import voter_number
 from tallyhouse.functions.dates import MICROS_PER_SECOND, micros_between, strict_time
-from tallyhouse.sources.frames import literal_frame
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.schemas import LEAF_PATHS
 from tallyhouse.sources.store import Location, open_store
@@ -99,26 +98,24 @@ def approx_frequent_values(spark: SparkSession, source: Location) -> DataFrame:
     Every value on more than 0.1% of the ballots that fill a field is reported, and none on fewer
     than 0.05%. The ballots are not shuffled.
     """
-    ballots = read_ballots(spark, source).select(*_VARIED_FIELDS)
-    # Spark cannot merge zero sketches, so an all-null row stands in for an empty table.
-    blank = literal_frame(spark, [[None] * len(_VARIED_FIELDS)], ballots.schema)
 
     def sketch(field: str) -> Column:
-        values = F.expr(f"approx_top_k_accumulate({field}, {_TRACKED_VALUES})")
-        return F.struct(F.count(field).alias("filled"), values.alias("sketch")).alias(field)
-
-    def merged(field: str) -> Column:
-        combined = f"approx_top_k_combine({field}.sketch, {_TRACKED_VALUES})"
         return F.struct(
             F.lit(LEAF_PATHS[field]).alias("path"),
-            F.sum(f"{field}.filled").alias("filled"),
-            F.expr(f"approx_top_k_estimate({combined}, {_MOST_FREQUENT})").alias("top"),
+            F.count(field).alias("filled"),
+            F.expr(f"approx_top_k_accumulate({field}, {_TRACKED_VALUES})").alias("sketch"),
         )
 
-    shards = _sharded(ballots.union(blank)).groupBy("shard").agg(*map(sketch, _VARIED_FIELDS))
-    fields = shards.agg(F.array(*map(merged, _VARIED_FIELDS)).alias("fields"))
+    ballots = _sharded(read_ballots(spark, source).select(*_VARIED_FIELDS))
+    shards = ballots.groupBy("shard").agg(F.array(*map(sketch, _VARIED_FIELDS)).alias("fields"))
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_VALUES})"
     return (
-        fields.select(F.inline("fields"))
+        shards.select(F.inline("fields"))
+        .groupBy("path")
+        .agg(
+            F.sum("filled").alias("filled"),
+            F.expr(f"approx_top_k_estimate({merged}, {_MOST_FREQUENT})").alias("top"),
+        )
         .select("path", "filled", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") > _FREQUENT_SHARE * F.col("filled")))
         .select("path", F.col("item").alias("field_value"), F.col("count").alias("ballots"))

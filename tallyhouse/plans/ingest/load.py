@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import run_together
 from tallyhouse.sources.feed import parse_payloads
 from tallyhouse.sources.inputs import flatten, read_input
 from tallyhouse.sources.schemas import DOCUMENT, INPUT_TABLES, LEAF_PATHS
@@ -50,11 +47,8 @@ def store_messages(messages: DataFrame, store: Store) -> None:
         votes = parsed.withColumns(
             {"vote_id": F.col("message_id"), "inserted_at": F.col("received_at")}
         )
-        tables = {
-            "votes": votes.where(is_readable).select(*_LOADED_SCHEMA.names),
-            QUARANTINED_MESSAGES: parsed.where(~is_readable).drop(*DOCUMENT.names),
-        }
-        run_together(store.spark, [partial(store.append, *table) for table in tables.items()])
+        store.append("votes", votes.where(is_readable).select(*_LOADED_SCHEMA.names))
+        store.append(QUARANTINED_MESSAGES, parsed.where(~is_readable).drop(*DOCUMENT.names))
     finally:
         parsed.unpersist()
 

@@ -21,17 +21,26 @@ HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _temporary_stages: ContextVar[list[str]] = ContextVar("temporary_stages")
 
 
 def build_session(
     name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
+
+    On a single machine, shuffles get one task per core unless told otherwise: Spark's default of
+    200 would mean 200 state stores to commit in every batch of a live job.
+    """
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if _is_local(spark) and not spark.conf.get(_PARTITIONS_SETTING, None):
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -46,7 +55,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,7 +67,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
         shared = context.getCheckpointDir()
@@ -107,3 +116,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

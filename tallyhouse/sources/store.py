@@ -135,7 +135,7 @@ class FolderStore(Store):
     def is_single_file(self, name: str) -> bool:
         """Whether the table is one file rather than a folder that can grow."""
         files, path = locate(self.spark, self.path(name))
-        return files.getFileStatus(path).isFile()
+        return files.exists(path) and files.getFileStatus(path).isFile()
 
     def is_complete(self, name: str) -> bool:
         """Whether the last ``overwrite`` of the table ran to its end."""

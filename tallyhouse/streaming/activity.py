@@ -85,6 +85,7 @@ def stream_location_sessions(
 
     A pause of more than an hour ends a session, so outages show as gaps and bulk uploads as
     short, full sessions. Sessions are never closed for good: a late vote can join two into one.
+    Every open place extends one of its few sessions in every batch, so the table is written whole.
     """
     job = LiveJob(spark, "stream_location_sessions", source, output, every)
     sessions = (

@@ -84,8 +84,14 @@ def _decide(changes: DataFrame, earlier: DataFrame) -> DataFrame:
     """
     incoming = materialize(latest_per_vote(changes, ["cell"]))
     touched = earlier.join(broadcast_if_small(incoming.select("vote_id")), "vote_id", "left_semi")
-    standing = latest_per_vote(touched, ["cell"]).select(
-        "vote_id", change_order().alias("decided"), F.col("cell").alias("former")
+    versions = touched.withColumn("is_new", F.lit(False)).unionByName(
+        incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+    )
+    version = F.struct(change_order().alias("order"), "cell")
+    compared = versions.groupBy("vote_id").agg(
+        F.max(F.when(F.col("is_new"), version)).alias("new"),
+        F.max(F.when(~F.col("is_new"), version)).alias("old"),
+    )
+    return compared.where("old IS NULL OR new.order > old.order").selectExpr(
+        "vote_id", "new.cell", "new.order.*", "old.cell AS former"
     )
-    is_newer = F.col("decided").isNull() | (change_order() > F.col("decided"))
-    return incoming.join(standing, "vote_id", "left").where(is_newer).drop("decided")

@@ -90,6 +90,15 @@ def test_frequent_values_are_all_found_and_rare_ones_never(spark, election):
             assert abs(ballots - exact[value]) <= 0.0005 * filled
 
 
+@pytest.mark.parametrize(
+    "job", [approx_distinct_voters, approx_frequent_values, approx_reporting_delays]
+)
+def test_sketches_merge_when_most_tasks_receive_none(spark, messy_election, job):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.enabled", "false")
+    assert rows(job(uncoalesced, messy_election)) == rows(job(spark, messy_election))
+
+
 def test_quick_count_is_close_repeatable_and_honest_about_its_error(spark, election):
     tally = query(election, "SELECT tally.* FROM tally JOIN state_electors USING (state)")
     totals, drawn = Counter(), Counter()
