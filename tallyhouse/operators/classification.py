@@ -2,14 +2,13 @@
 
 Broad traits, such as gender, have few categories and are fitted together with Spark ML. Local
 traits, such as the polling place, have more categories the more ballots there are. Each of their
-categories then shifts the log-odds by its own surplus of ones, shrunk toward no shift. That is
-a grouping and a join, so no task or model ever holds all places.
+categories then shifts the log-odds by its own surplus of ones, shrunk as far as the categories turn
+out to be alike. That is a grouping and a join, so no task or model ever holds all places.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -22,31 +21,27 @@ from tallyhouse.sources.frames import literal_frame
 
 # Broad categories beyond the commonest ones, which are stray spellings, share the intercept.
 _BROAD_CATEGORIES = 500
-_BROAD_SPREAD = 0.7
-_LARGEST_LOG_ODDS = 20.0
-
 
-class LocalTrait(NamedTuple):
-    """Categories formed by the values of some columns, null being a value too.
-
-    ``spread`` is how far one category is expected to move the log-odds. The smaller it is, the
-    more ballots a category needs to matter.
-    """
-
-    columns: Sequence[Column]
-    spread: float
+# How far a category is expected to move the log-odds before any ballots are seen.
+_PRIOR_VARIANCE = 0.7**2
+_LEAST_VARIANCE = 1e-6
+_LARGEST_LOG_ODDS = 20.0
 
 
 def fit_and_score(
-    ballots: DataFrame, is_held_out: Column, broad: Sequence[Column], local: Sequence[LocalTrait]
+    ballots: DataFrame,
+    is_held_out: Column,
+    broad: Sequence[Column],
+    local: Sequence[Sequence[Column]],
 ) -> DataFrame:
     """The held-out ballots with the ``probability`` that their 0/1 ``label`` is 1.
 
     The model learns from the other ballots, which are read once, into counts per combination of
-    traits. A category that only held-out ballots have has no effect.
+    traits. A local trait may consist of several columns, and null is a value like any other. A
+    category that only held-out ballots have has no effect.
     """
     broad_keys = {f"_broad{n}": _category(n, [trait]) for n, trait in enumerate(broad)}
-    local_keys = {f"_local{n}": _category(n, trait.columns) for n, trait in enumerate(local)}
+    local_keys = {f"_local{n}": _category(n, trait) for n, trait in enumerate(local)}
     keys = broad_keys | local_keys
     keyed = ballots.withColumns(keys)
     counts = keyed.groupBy(*keys).agg(
@@ -58,8 +53,8 @@ def fit_and_score(
     fitted = materialize(_fit_broad(cells, list(broad_keys)))
     cells = lookup_join(cells.where("trials > 0"), fitted, list(broad_keys), spread_by="_cell")
     scored = lookup_join(keyed.where(is_held_out), fitted, list(broad_keys))
-    for key, trait in zip(local_keys, local, strict=True):
-        shifts = materialize(cells.groupBy(key).agg(_shift(trait.spread).alias("_shift")))
+    for key in local_keys:
+        shifts = _fit_local(cells, key)
         cells = _shifted(lookup_join(cells, shifts, [key], "left", spread_by="_cell"))
         scored = _shifted(lookup_join(scored, shifts, [key], "left"))
     return scored.select(*ballots.columns, _probability().alias("probability"))
@@ -90,7 +85,7 @@ def _fit_broad(cells: DataFrame, keys: list[str]) -> DataFrame:
         family="binomial",
         weightCol="trials",
         linkPredictionCol="_log_odds",
-        regParam=1 / (_BROAD_SPREAD**2 * information),
+        regParam=1 / (_PRIOR_VARIANCE * information),
         tol=1e-4,
     ).fit(encode(examples.withColumn("label", F.col("ones") / F.col("trials"))))
     return model.transform(encode(groups)).select(*keys, "_log_odds")
@@ -101,15 +96,28 @@ def _probability() -> Column:
     return 1 / (1 + F.exp(-bounded))
 
 
-def _shift(spread: float) -> Column:
-    """Aggregate: the log of a category's observed odds over those expected of it so far.
+def _fit_local(cells: DataFrame, key: str) -> DataFrame:
+    """Each category's ``_shift``: the log of its observed odds over those expected of it so far.
 
-    Both are padded with ballots that vote as expected, as many as ``spread`` implies.
+    Both are padded with ballots that vote as expected. The less the categories scatter beyond what
+    chance would cause, the more of these there are.
     """
-    trials, ones = F.sum("trials"), F.sum("ones")
-    expected = F.sum(F.col("trials") * _probability()) / trials
-    padding = 1 / (spread**2 * expected * (1 - expected))
-    return F.log((ones / expected + padding) / ((trials - ones) / (1 - expected) + padding))
+    trials, ones, chance = F.col("trials"), F.col("ones"), F.col("chance")
+    categories = materialize(
+        cells.groupBy(key).agg(
+            F.sum(trials).alias("trials"),
+            F.sum(ones).alias("ones"),
+            (F.sum(trials * _probability()) / F.sum(trials)).alias("chance"),
+        )
+    )
+    noise = trials * chance * (1 - chance)
+    weight = 1 / (1 + noise * _PRIOR_VARIANCE) ** 2
+    excess = F.sum(weight * ((ones - trials * chance) ** 2 - noise))
+    [variance] = categories.agg(excess / (F.sum(weight * noise**2) + 1)).first()
+
+    padding = 1 / (max(variance or 0, _LEAST_VARIANCE) * chance * (1 - chance))
+    odds_ratio = (ones / chance + padding) / ((trials - ones) / (1 - chance) + padding)
+    return categories.select(key, F.log(odds_ratio).alias("_shift"))
 
 
 def _shifted(rows: DataFrame) -> DataFrame:

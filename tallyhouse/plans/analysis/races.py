@@ -11,7 +11,7 @@ from tallyhouse.operators.electors import winner_takes_all
 from tallyhouse.operators.swing import with_expected_share
 from tallyhouse.operators.tally import count_valid, leading_party, winners
 from tallyhouse.session import materialize
-from tallyhouse.sources.inputs import read_ballots, read_electors, read_input
+from tallyhouse.sources.inputs import read_ballots, read_electors, read_weights
 from tallyhouse.sources.store import Location
 
 
@@ -83,6 +83,6 @@ def swing_from_weights(spark: SparkSession, source: Location) -> DataFrame:
         (F.count_if(F.col("party") == REPUBLICAN) / F.count("*")).alias("observed_share"),
     )
     observed, expected = F.col("observed_share"), F.col("expected_share")
-    return with_expected_share(shares, read_input(spark, source, "state_weights")).withColumns(
+    return with_expected_share(shares, read_weights(spark, source)).withColumns(
         {"swing": (observed - expected) * 100, "flipped": (observed - 0.5) * (expected - 0.5) < 0}
     )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.swing import with_expected_share
 from tallyhouse.operators.tally import count_valid
 from tallyhouse.sources.generator import generate_votes
-from tallyhouse.sources.inputs import read_ballots, read_electors
-from tallyhouse.sources.schemas import INPUT_TABLES
-from tallyhouse.sources.store import Location, open_apart, open_store
+from tallyhouse.sources.inputs import read_ballots, read_electors, read_weights
+from tallyhouse.sources.store import Location, open_apart
 
 
 def rehearsal_votes(
@@ -38,8 +37,7 @@ def rehearsal_votes(
         states = states.join(turnout, "state")
     else:
         states = states.withColumn("ballots", F.lit(per_state).cast("long"))
-    lookups = open_store(spark, source)
-    weights = lookups.read_or_empty("state_weights", INPUT_TABLES["state_weights"])
+    weights = read_weights(spark, source)
     states = with_expected_share(states, weights.limit(0) if even_odds else weights)
     if append:
         stored = store.read_or_empty("votes", "vote_id bigint")

@@ -19,7 +19,7 @@ from tallyhouse.functions.ballot import (
     is_two_party_vote,
 )
 from tallyhouse.functions.dates import strict_date
-from tallyhouse.operators.classification import LocalTrait, fit_and_score
+from tallyhouse.operators.classification import fit_and_score
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
@@ -32,10 +32,7 @@ def party_choice_model(spark: SparkSession, source: Location) -> DataFrame:
     votes = read_ballots(spark, source).where(is_two_party_vote())
     state, decade = F.col("state"), _birth_decade()
     broad = [state, decade, F.col("gender"), _cast_ahead()]
-    local = [
-        LocalTrait([state, F.col("city")], spread=0.3),
-        LocalTrait([state, decade], spread=0.1),
-    ]
+    local = [[state, F.col("city")], [state, decade]]
     return _score_held_out(votes, F.col("party") == REPUBLICAN, broad, local)
 
 
@@ -48,7 +45,7 @@ def invalid_vote_model(spark: SparkSession, source: Location) -> DataFrame:
     ballots = read_ballots(spark, source).where(has_verdict()).withColumn("age", age())
     has_plausible_age = F.col("age").between(VOTING_AGE, _OLDEST_PLAUSIBLE_AGE)
     broad = [_birth_decade(), has_plausible_age, has_well_formed_id(), _cast_ahead()]
-    local = [LocalTrait([F.col("voting_location")], spread=0.5)]
+    local = [[F.col("voting_location")]]
     return _score_held_out(ballots, F.col("vote_valid") == REJECTED, broad, local)
 
 
@@ -62,7 +59,7 @@ def _birth_decade() -> Column:
 
 
 def _score_held_out(
-    ballots: DataFrame, outcome: Column, broad: list[Column], local: list[LocalTrait]
+    ballots: DataFrame, outcome: Column, broad: list[Column], local: list[list[Column]]
 ) -> DataFrame:
     labelled = ballots.withColumn("label", outcome.cast("int"))
     is_held_out = F.col("vote_id") % _HOLD_OUT_EVERY == 0

@@ -11,7 +11,7 @@ from tallyhouse.functions.shares import standing
 from tallyhouse.operators.progress import at_every_hour, hourly_tally
 from tallyhouse.operators.swing import VOTE_VARIANCE, clamp_share, project_shares
 from tallyhouse.session import materialize, shuffle_partitions
-from tallyhouse.sources.inputs import read_ballots, read_electors, read_input
+from tallyhouse.sources.inputs import read_ballots, read_electors, read_weights
 from tallyhouse.sources.store import Location
 
 # Ballots counted late, postal ones above all, can lean differently from those counted so far.
@@ -31,7 +31,7 @@ def win_probabilities(
     """
     electors = read_electors(spark, source)
     returns = _hourly_returns(read_ballots(spark, source), electors)
-    weights = read_input(spark, source, "state_weights")
+    weights = read_weights(spark, source)
     outlook = materialize(project_shares(returns, weights))
 
     # An hour's scenarios stay in one task, so they are drawn and summed without being shuffled.

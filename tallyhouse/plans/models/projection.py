@@ -16,7 +16,7 @@ from tallyhouse.functions.dates import (
     strict_time,
 )
 from tallyhouse.operators.swing import VOTE_VARIANCE, clamp_share, project_shares
-from tallyhouse.sources.inputs import read_ballots, read_electors, read_input
+from tallyhouse.sources.inputs import read_ballots, read_electors, read_weights
 from tallyhouse.sources.store import Location
 
 MORNING_ENDS = "2025-10-14 09:00:00"
@@ -35,7 +35,7 @@ def early_projection(
     The early votes stand for the part of the polling day that has passed. For the rest of it, the
     early share is pulled toward history and the national trend, the more so the fewer votes it
     rests on, and one-sided bursts are not expected to recur. The projection never leaves the early
-    share by more than chance allows. ``final_share`` is there to judge it and has no part in it.
+    share by more than chance allows. ``final_share`` is there for comparison and plays no part.
     """
     votes = read_ballots(spark, source).where(is_two_party_vote())
     returns = (
@@ -43,7 +43,7 @@ def early_projection(
         .join(read_electors(spark, source), "state", "left_semi")
         .withColumn("as_of", clock_time(cutoff))
     )
-    weights = read_input(spark, source, "state_weights")
+    weights = read_weights(spark, source)
     early_share = F.coalesce("early_share", "expected_share")
     move = (F.col("projected_share") - early_share) * _rest_of_day(clock_time(cutoff))
     leeway = _BEYOND_CHANCE * F.sqrt(F.try_divide(F.lit(VOTE_VARIANCE), "early_votes"))

@@ -36,3 +36,8 @@ def read_ballots(spark: SparkSession, source: Location) -> DataFrame:
 def read_electors(spark: SparkSession, source: Location) -> DataFrame:
     """The electors that each state awards."""
     return read_input(spark, source, "state_electors")
+
+
+def read_weights(spark: SparkSession, source: Location) -> DataFrame:
+    """The states' historical two-party pattern. Without the table, no state has one."""
+    return open_store(spark, source).read_or_empty("state_weights", INPUT_TABLES["state_weights"])

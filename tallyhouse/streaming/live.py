@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from tallyhouse.sources.inputs import flatten
 from tallyhouse.sources.schemas import INPUT_TABLES, LEAF_PATHS, keep_leaves
 from tallyhouse.sources.store import FolderStore, Location, open_folder
 
+log = logging.getLogger(__name__)
+
 # State that grows with the ballots belongs on disk rather than on the executors' heaps.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -132,6 +135,7 @@ def after_each_batch(
     def publish_and_tidy(rows: DataFrame, batch: int) -> None:
         with temporary_stages(rows.sparkSession):
             publish(rows, batch)
+        log.info("batch %d is published", batch)
 
     return stream.writeStream.outputMode(mode).foreachBatch(publish_and_tidy)
 

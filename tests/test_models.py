@@ -206,6 +206,19 @@ def test_held_out_labels_do_not_move_the_scores(spark, messy_election, tmp_path)
     assert after == pytest.approx(before, rel=1e-9)
 
 
+@pytest.mark.parametrize("rates", [(0.1, 0.1), (0.02, 0.4)])
+def test_places_matter_as_much_as_they_really_differ(spark, tmp_path, rates):
+    draw = random.Random(6)
+    true_rate = {n: rates[n // 100 % 2] for n in range(20_000)}
+    votes = [
+        vote(n, voting_location=str(n // 100), vote_valid="No" if draw.random() < rate else "Yes")
+        for n, rate in true_rate.items()
+    ]
+    scored = rows(invalid_vote_model(spark, write_election(tmp_path, votes=votes)))
+    error = fmean(abs(chance - true_rate[n]) for n, _, chance in scored)
+    assert error < 0.01 + 0.1 * (max(rates) - min(rates))
+
+
 def test_a_label_that_never_occurs_is_still_possible(spark, tmp_path):
     source = write_election(tmp_path, votes=votes_for({("Alder", "A"): 50}))
     chances = [chance for _, _, chance in rows(invalid_vote_model(spark, source))]

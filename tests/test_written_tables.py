@@ -17,7 +17,7 @@ from tallyhouse.plans.quality.validation import validate_votes
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.store import FolderStore
 from tests.support.compare import assert_matches_definition, query, rows
-from tests.support.tables import ELECTORS, WEIGHTS, votes_for, write_election
+from tests.support.tables import ELECTORS, WEIGHTS, vote, votes_for, write_election
 
 
 def documents(spark, folder):
@@ -120,6 +120,18 @@ def test_the_export_has_one_folder_per_state_and_nothing_personal(spark, messy_e
     assert sorted(states, key=repr) == sorted(expected, key=repr)
 
 
+def test_the_export_does_not_show_the_order_of_arrival(spark, tmp_path):
+    votes = [vote(n, voting_location=str(n % 7), party="AB"[n % 2]) for n in range(200)]
+    exports = []
+    for name, arrivals in {"forward": votes, "backward": votes[::-1]}.items():
+        source = write_election(tmp_path / name, votes=arrivals)
+        export_public_ballots(spark, source, source)
+        files = sorted(source.glob("public_ballots.json/*/*.json"))
+        exports.append("".join(file.read_text() for file in files))
+    assert exports[0] == exports[1]
+    assert exports[0].count("\n") == len(votes)
+
+
 def test_rehearsal_votes_copy_the_turnout_and_depend_on_the_seed_alone(
     spark, large_scale_spark, messy_election, tmp_path
 ):
