@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR = timedelta(hours=1)
+MICROSECOND = timedelta(microseconds=1)
 MICROS_PER_SECOND = 1_000_000
 POLLS_OPEN_HOUR, POLLS_CLOSE_HOUR = 6, 21
 
@@ -36,22 +38,11 @@ def clock_time(text: str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """The microseconds from one wall-clock time to another, ignoring daylight saving."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
-
-
-def period(time: Column | str, length: str) -> Column:
-    """The clock period, such as ``"1 hour"``, that holds a time: a struct of start and end.
-
-    As with every Spark time window, selecting it drops the rows whose time is null.
-    """
-    return F.window(time, length)
+    return F.call_function("div", end - start, F.lit(MICROSECOND))
 
 
 def period_number(time: Column, length: timedelta) -> Column:
-    """How many whole periods lie between the start of the calendar and a time; null for null.
-
-    Grouping by it needs no filter beforehand, so a time written as text is parsed only once.
-    """
+    """How many whole periods lie between the start of the calendar and a time; null for null."""
     return F.call_function("div", time - clock_time(_FIRST_DAY), F.lit(length))
 
 

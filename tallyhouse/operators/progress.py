@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import is_valid
-from tallyhouse.functions.dates import period
+from tallyhouse.functions.dates import HOUR, period_number, period_start
 from tallyhouse.session import materialize
 
 
 def hourly_tally(ballots: DataFrame) -> DataFrame:
     """Per state, party and hour ending at ``as_of``: ``new_ballots`` and valid ``new_votes``."""
-    as_of = period("inserted_at", "1 hour")["end"].alias("as_of")
-    return materialize(
-        ballots.groupBy("state", "party", as_of).agg(
-            F.count("*").alias("new_ballots"), F.count_if(is_valid()).alias("new_votes")
-        )
+    hour = period_number(F.col("inserted_at"), HOUR).alias("hour")
+    hours = ballots.groupBy("state", "party", hour).agg(
+        F.count("*").alias("new_ballots"), F.count_if(is_valid()).alias("new_votes")
     )
+    as_of = period_start(F.col("hour") + 1, HOUR)
+    return materialize(hours.withColumn("as_of", as_of).drop("hour"))
 
 
 def at_every_hour(

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import MICROS_PER_SECOND, clock_time, micros_between, strict_time
+from tallyhouse.functions.dates import (
+    MICROS_PER_SECOND,
+    MICROSECOND,
+    period_number,
+    period_start,
+    strict_time,
+)
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.medians import exact_median
 from tallyhouse.operators.running import has_hot_group
@@ -16,7 +22,6 @@ from tallyhouse.sources.store import Location
 
 _PLACE = "voting_location"
 
-_FIRST_DAY = "0001-01-01"
 _TICK_MICROS = 5 * MICROS_PER_SECOND
 _TICKS_PER_SPAN = 60
 
@@ -76,10 +81,9 @@ def location_peak_rates(spark: SparkSession, source: Location) -> DataFrame:
     peak can start, so no task ever orders the ballots of a whole place.
     """
     located = read_ballots(spark, source).where(F.col(_PLACE).isNotNull())
-    micros = micros_between(clock_time(_FIRST_DAY), F.col("cast_at"))
-    timed = located.select("vote_id", _PLACE, "party", strict_time("voting_time").alias("cast_at"))
+    micros = period_number(strict_time("voting_time"), MICROSECOND).alias("micros")
     ballots = (
-        materialize(timed.withColumn("micros", micros))
+        materialize(located.select("vote_id", _PLACE, "party", micros))
         .where(F.col("micros").isNotNull())
         .withColumn("tick", F.expr(f"micros div {_TICK_MICROS}"))
     )
@@ -89,13 +93,11 @@ def location_peak_rates(spark: SparkSession, source: Location) -> DataFrame:
     in_peak = lookup_join(ballots, peaks, [_PLACE]).where(
         since_start.between(0, _TICKS_PER_SPAN * _TICK_MICROS - 1)
     )
-    by_party = in_peak.groupBy(_PLACE, "ballots", "party").agg(
-        F.count("*").alias("in_span"), F.min("cast_at").alias("first_at")
-    )
-    return by_party.groupBy(_PLACE, "ballots").agg(
-        F.min("first_at").alias("peak_start"),
-        F.sum("in_span").alias("peak_ballots"),
-        F.max("in_span").alias("peak_party_ballots"),
+    peak = [_PLACE, "ballots", "peak_start"]
+    dated = in_peak.withColumn("peak_start", period_start(F.col("start"), MICROSECOND))
+    by_party = dated.groupBy(*peak, "party").count()
+    return by_party.groupBy(*peak).agg(
+        F.sum("count").alias("peak_ballots"), F.max("count").alias("peak_party_ballots")
     )
 
 

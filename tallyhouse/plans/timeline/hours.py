@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import is_valid
-from tallyhouse.functions.dates import period, strict_time
+from tallyhouse.functions.dates import HOUR, period_number, period_start, strict_time
 from tallyhouse.functions.shares import percentage, standing
 from tallyhouse.operators.progress import at_every_hour, hourly_tally
 from tallyhouse.sources.inputs import read_ballots, read_electors
@@ -19,17 +19,22 @@ def hourly_turnout(spark: SparkSession, source: Location) -> DataFrame:
     Ballots without a state or a readable voting time are left out.
     """
     ballots = read_ballots(spark, source).where(F.col("state").isNotNull())
-    timed = ballots.withColumn("cast_at", strict_time("voting_time"))
-    hours = timed.groupBy("state", period("cast_at", "1 hour")["start"].alias("hour_start")).agg(
-        F.count("*").alias("ballots"), F.count_if(is_valid()).alias("valid_votes")
+    # Counting hours rather than filtering on them reads each time once.
+    hours = (
+        ballots.withColumn("hour", period_number(strict_time("voting_time"), HOUR))
+        .groupBy("state", "hour")
+        .agg(F.count("hour").alias("ballots"), F.count_if(is_valid()).alias("valid_votes"))
+        .where("ballots > 0")
     )
     state = Window.partitionBy("state")
-    so_far = F.sum("ballots").over(state.orderBy("hour_start"))
-    return hours.withColumns(
-        {
-            "cumulative_ballots": so_far,
-            "cumulative_percentage": percentage(so_far, F.sum("ballots").over(state)),
-        }
+    so_far = F.sum("ballots").over(state.orderBy("hour"))
+    return hours.select(
+        "state",
+        period_start(F.col("hour"), HOUR).alias("hour_start"),
+        "ballots",
+        "valid_votes",
+        so_far.alias("cumulative_ballots"),
+        percentage(so_far, F.sum("ballots").over(state)).alias("cumulative_percentage"),
     )
 
 

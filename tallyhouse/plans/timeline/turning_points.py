@@ -8,11 +8,13 @@ put in order, each slot on its own, and a slot swollen by a bulk upload is split
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import VALID, is_valid
-from tallyhouse.functions.dates import period
+from tallyhouse.functions.dates import period_number
 from tallyhouse.functions.shares import best_party
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import has_hot_group, highest, lowest, total, with_preceding
@@ -20,7 +22,7 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
-_SLOT_LENGTH = "10 minutes"
+_SLOT_LENGTH = timedelta(minutes=10)
 _SLOT = ["state", "slot"]
 _ARRIVAL = ["inserted_at", "vote_id"]
 
@@ -99,14 +101,14 @@ def state_decision_points(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def _in_slots(ballots: DataFrame) -> DataFrame:
-    slot = period("inserted_at", _SLOT_LENGTH)["start"].alias("slot")
+    slot = period_number(F.col("inserted_at"), _SLOT_LENGTH).alias("slot")
     vote = F.col("vote_valid").eqNullSafe(VALID).cast("int").alias("vote")
     return ballots.select("state", "party", *_ARRIVAL, slot, vote)
 
 
 def _slots_through(last: int) -> WindowSpec:
     """A state's slots up to the current one (0) or up to the one before it (-1)."""
-    in_order = Window.partitionBy("state").orderBy("slot_number")
+    in_order = Window.partitionBy("state").orderBy("slot")
     return in_order.rangeBetween(Window.unboundedPreceding, last)
 
 
@@ -123,13 +125,10 @@ def _slot_counts(ballots: DataFrame) -> DataFrame:
     sums = ballots.groupBy(*_SLOT, "party").agg(
         F.count("*").alias("ballots"), F.sum("vote").alias("votes")
     )
-    in_state = Window.partitionBy("state").orderBy("slot")
     for_party = Window.partitionBy("state", "party").orderBy("slot")
-    return (
-        sums.withColumn("slot_number", F.dense_rank().over(in_state))
-        .withColumn("ballots_before", _or_zero(F.sum("ballots").over(_slots_through(-1))))
-        .withColumn("closing", F.sum("votes").over(for_party))
-    )
+    before = _or_zero(F.sum("ballots").over(_slots_through(-1)))
+    opened = sums.withColumn("ballots_before", before)
+    return opened.withColumn("closing", F.sum("votes").over(for_party))
 
 
 def _contested_slots(counts: DataFrame) -> DataFrame:
