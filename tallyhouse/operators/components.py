@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 
 
+@drops_spent_stages
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """(node, root) for every linked node but the roots. A root is its component's smallest node."""
     ends = links.select(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType
 
 from tallyhouse.session import broadcast_bytes, hot_key_rows, materialize, shuffle_partitions
 from tallyhouse.sources.schemas import leaf_types
@@ -17,6 +18,11 @@ _SAMPLED_PER_HOT_KEY = 100
 # Shares of a hot key land on tasks by chance; several small ones per task even out.
 _WAYS_PER_PARTITION = 8
 
+# A blocked Bloom filter: each key sets a few bits of one 64-bit word. It takes 64 MiB at most.
+_FILTER_BITS_PER_KEY = 4
+_KEYS_PER_FILTER_WORD = 4
+_MOST_FILTER_WORDS = 1 << 22
+
 
 def lookup_join(
     rows: DataFrame,
@@ -36,20 +42,43 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how, spread_by)
 
-    ways = _ways_per_hot_key(rows, keys)
 
-    def with_ways(frame: DataFrame) -> DataFrame:
-        hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(ways), "_key_hash", "left").fillna({"_ways": 1})
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "vote_id",
+) -> DataFrame:
+    """``lookup_join`` for wide rows of which few have a match.
 
-    dealt = with_ways(rows).select(
-        *rows.columns, F.pmod(F.xxhash64(spread_by), F.col("_ways")).alias("_salt")
-    )
-    copied = with_ways(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)).alias("_salt")
+    If the lookup is too large to broadcast, a Bloom filter of bounded size stands in for it. Rows
+    that it rules out are never shuffled and the rest is joined exactly, so a crowded filter costs
+    time but no rows. The keys must have the same types on both sides.
+    """
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+
+    key_hash = F.xxhash64(*keys)
+    words = min(lookup.count() // _KEYS_PER_FILTER_WORD + 1, _MOST_FILTER_WORDS)
+    word = F.pmod(F.shiftright(key_hash, 6 * _FILTER_BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    bits = reduce(
+        lambda chosen, bit: chosen.bitwiseOR(bit),
+        (F.call_function("shiftleft", one, place.cast("int")) for place in places),
     )
-    return join_null_safe(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    bloom = materialize(lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    suspects = probed.where(may_match).drop(*bloom.columns)
+    joined = _salted_join(suspects, lookup, keys, how, spread_by)
+    if how in ("inner", "left_semi"):
+        return joined
+    unmatched = probed.where(~may_match).drop(*bloom.columns)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -67,6 +96,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     for path, kind in leaves.items():
         if isinstance(kind, (StringType, BinaryType)):
             row_bytes += F.coalesce(F.octet_length(path), F.lit(0))
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            row_bytes += F.coalesce(F.array_size(path) + 2, F.lit(0)).cast("long") * _SLOT_BYTES
         elif isinstance(kind, (ArrayType, MapType)):
             return False
     measured = table.agg(F.sum(row_bytes)).first()[0] or 0
@@ -80,6 +111,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    ways = _ways_per_hot_key(rows, keys)
+
+    def with_ways(frame: DataFrame) -> DataFrame:
+        hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.join(F.broadcast(ways), "_key_hash", "left").fillna({"_ways": 1})
+
+    dealt = with_ways(rows).select(
+        *rows.columns, F.pmod(F.xxhash64(spread_by), F.col("_ways")).alias("_salt")
+    )
+    copied = with_ways(lookup).select(
+        *lookup.columns, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)).alias("_salt")
+    )
+    return join_null_safe(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _ways_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Over how many tasks to deal each hot key: at most one row per shuffle partition.
 

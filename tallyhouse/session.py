@@ -8,12 +8,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
+P = ParamSpec("P")
 
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
@@ -99,9 +101,28 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_stages.reset(token)
-        for stage in written:
-            files, path = locate(spark, stage)
-            files.delete(path, True)
+        _remove_stages(spark, written)
+
+
+def drops_spent_stages(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job remove the tables that it materialized and that its result does not read."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        written: list[str] = []
+        token = _temporary_stages.set(written)
+        try:
+            result = job(*args, **kwargs)
+            needed = _folders_read(result) if written else set()
+            spent = [stage for stage in written if stage.rpartition("/")[2] not in needed]
+            _remove_stages(result.sparkSession, spent)
+            written = [stage for stage in written if stage not in spent]
+            return result
+        finally:
+            _temporary_stages.reset(token)
+            _temporary_stages.get([]).extend(written)
+
+    return run
 
 
 def locate(spark: SparkSession, location: str):
@@ -118,5 +139,25 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [action.result() for action in running]
 
 
+def _remove_stages(spark: SparkSession, stages: Iterable[str]) -> None:
+    for stage in stages:
+        files, path = locate(spark, stage)
+        files.delete(path, True)
+
+
+def _folders_read(frame: DataFrame) -> set[str]:
+    """The names of the folders that a frame scans; ``inputFiles`` would miss its subqueries."""
+    listed = frame.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    plan = frame._jdf.queryExecution().analyzed()
+    return {
+        root.getName()
+        for part in (plan, *listed(plan.subqueriesAll()))
+        for leaf in listed(part.collectLeaves())
+        if leaf.nodeName() == "LogicalRelation"
+        and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"
+        for root in listed(leaf.relation().location().rootPaths())
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
