@@ -19,9 +19,11 @@ P = ParamSpec("P")
 
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
+BUCKET_ROWS_SETTING = "spark.tallyhouse.bucketRows"
 
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_BUCKET_ROWS = 1_000_000
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -55,6 +57,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def bucket_rows(spark: SparkSession) -> int:
+    """The number of votes for which a live job's keyed tables get one bucket."""
+    return int(spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get(_PARTITIONS_SETTING))

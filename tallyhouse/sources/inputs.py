@@ -3,14 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.schemas import DOCUMENT, INPUT_TABLES, LEAF_PATHS, RESULT_TABLES
-from tallyhouse.sources.store import Location, Store, open_store
+from tallyhouse.sources.schemas import (
+    DOCUMENT,
+    INPUT_TABLES,
+    LEAF_PATHS,
+    RESULT_TABLES,
+    SchemaMismatch,
+    check_schema,
+)
+from tallyhouse.sources.store import FolderStore, Location, Store, open_store
+
+# What storing adds to a vote document. A database's own documents come without.
+_STORAGE_COLUMNS = ("vote_id", "inserted_at")
+
+# The tables found to be complete, by address, each with the time of its last change then.
+_complete: dict[str, int] = {}
 
 
 def read_input(spark: SparkSession, source: Location, table: str) -> DataFrame:
-    """One of the input tables under its declared schema."""
-    return open_store(spark, source).read(table, INPUT_TABLES[table])
+    """One of the input tables under its declared schema.
+
+    Files with a schema of their own must hold every declared field, or ``SchemaMismatch`` is
+    raised. Votes may lack vote_id and inserted_at, but then a job that uses them fails.
+    """
+    store = open_store(spark, source)
+    rows = store.read(table, INPUT_TABLES[table])
+    for column in _unconfirmed_columns(store, table):
+        advice = f"this job needs a {column} on every vote; run import_store_documents first"
+        rows = rows.withColumn(column, F.coalesce(column, F.raise_error(advice)))
+    return rows
+
+
+def check_result(store: Store, table: str) -> None:
+    """Raise ``SchemaMismatch`` unless a result has been published with all its columns."""
+    if not store.exists(table):
+        raise SchemaMismatch(f"table {table} has not been published")
+    if isinstance(store, FolderStore):
+        store.check_input(table)
 
 
 def read_result(store: Store, table: str) -> DataFrame:
@@ -41,3 +72,19 @@ def read_electors(spark: SparkSession, source: Location) -> DataFrame:
 def read_weights(spark: SparkSession, source: Location) -> DataFrame:
     """The states' historical two-party pattern. Without the table, no state has one."""
     return open_store(spark, source).read_or_empty("state_weights", INPUT_TABLES["state_weights"])
+
+
+def _unconfirmed_columns(store: Store, table: str) -> list[str]:
+    """Check the files' schema, if any, and return the optional columns that may be absent."""
+    optional = list(_STORAGE_COLUMNS) if table == "votes" else []
+    if not isinstance(store, FolderStore) or store.file_format == "json":
+        return optional
+    address, modified = store.address(table), store.modified(table)
+    if _complete.get(address) == modified or not store.has_files(table):
+        return []
+    stored = store.stored_schema(table)
+    check_schema(table, stored, optional=optional)
+    absent = [column for column in optional if column not in stored.names]
+    if not absent:
+        _complete[address] = modified
+    return absent

@@ -52,6 +52,16 @@ INPUT_TABLES = {
     "recipients": _struct(
         recipient_id=_LONG, name=_TEXT, kind=_TEXT, phone=_TEXT, state=_TEXT, subscribed_at=_TIME
     ),
+    "voter_roll": _struct(
+        registration_id=_LONG,
+        voter_id=_TEXT,
+        birth_date=_TEXT,
+        gender=_TEXT,
+        state=_TEXT,
+        voting_location=_TEXT,
+        status=_TEXT,
+        registered_at=_TIME,
+    ),
     "state_electors": _struct(state=_TEXT, electors=_LONG),
     "state_lookup": _struct(name=_TEXT, abbrev=_TEXT, latitude=_DOUBLE, longitude=_DOUBLE),
     "state_weights": _struct(state=_TEXT, w0=_DOUBLE, w1=_DOUBLE),
@@ -129,18 +139,20 @@ def keep_leaves(schema: StructType, paths: Collection[str], prefix: str = "") ->
     return kept
 
 
-def check_schema(table: str, stored: StructType, with_types: bool = True) -> None:
-    """Raise ``SchemaMismatch`` unless ``stored`` has every declared leaf of an input table.
+def check_schema(
+    table: str, stored: StructType, with_types: bool = True, optional: Collection[str] = ()
+) -> None:
+    """Raise ``SchemaMismatch`` unless ``stored`` has every declared leaf of a table.
 
     Reading with a declared schema turns a missing field into nulls, which would publish an empty
-    count instead of failing. Extra fields are harmless and pass.
+    count instead of failing. Extra fields pass, and ``optional`` ones may be absent.
     """
     found = leaf_types(stored)
     faults = [
         f"{path} is {found[path].simpleString() if path in found else 'missing'}"
         f" (expected {declared.simpleString()})"
-        for path, declared in leaf_types(INPUT_TABLES[table]).items()
-        if path not in found or (with_types and found[path] != declared)
+        for path, declared in leaf_types((INPUT_TABLES | RESULT_TABLES)[table]).items()
+        if (with_types and found[path] != declared if path in found else path not in optional)
     ]
     if faults:
         raise SchemaMismatch(f"table {table} does not match its schema: {'; '.join(faults)}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -87,7 +87,7 @@ class FolderStore(Store):
         return self.spark.read.format(self.file_format).load(self.path(name)).schema
 
     def check_input(self, table: str) -> None:
-        """Raise ``SchemaMismatch`` unless the files hold every declared field of an input table.
+        """Raise ``SchemaMismatch`` unless the files hold every declared field of a table.
 
         JSON has no types of its own to compare; a value of the wrong kind fails when it is read.
         """
@@ -124,6 +124,15 @@ class FolderStore(Store):
         """The rows that ``replace_partition`` wrote for one value of ``column``."""
         return self._load(f"{self.path(name)}/{column}={value}", schema)
 
+    def read_partitions(
+        self, name: str, schema: str, column: str, values: Iterable[int]
+    ) -> DataFrame:
+        """The rows for some values of the column that the table's folders are named by."""
+        files, _ = locate(self.spark, self.path(name))
+        folders = (f"{self.path(name)}/{column}={value}" for value in values)
+        written = [folder for folder in folders if files.exists(locate(self.spark, folder)[1])]
+        return self._load(written, schema) if written else literal_frame(self.spark, [], schema)
+
     def address(self, name: str) -> str:
         files, path = locate(self.spark, self.path(name))
         return files.makeQualified(path).toString()
@@ -142,11 +151,20 @@ class FolderStore(Store):
         files, marker = locate(self.spark, f"{self.path(name)}/_SUCCESS")
         return files.exists(marker)
 
+    def has_files(self, name: str) -> bool:
+        """Whether the table holds any data file yet."""
+        return bool(self.read(name, "unread string").inputFiles())
+
+    def modified(self, name: str) -> int:
+        """When the table's file or folder last changed, in milliseconds."""
+        files, path = locate(self.spark, self.path(name))
+        return files.getFileStatus(path).getModificationTime()
+
     def version(self, name: str) -> str:
         """Text that changes when the table's files do. No rows are read for it."""
         files, path = locate(self.spark, self.path(name))
         content = files.getContentSummary(path)
-        modified = files.getFileStatus(path).getModificationTime()
+        modified = self.modified(name)
         return f"{self.path(name)} {content.getFileCount()} {content.getLength()} {modified}"
 
     def write_note(self, name: str, text: str) -> None:
@@ -176,7 +194,7 @@ class FolderStore(Store):
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_LOSSLESS_JSON)
 
-    def _load(self, location: str, schema: StructType | str) -> DataFrame:
+    def _load(self, location: str | list[str], schema: StructType | str) -> DataFrame:
         struct = as_struct(schema)
         reader = self.spark.read.format(self.file_format).schema(struct)
         return reader.option("mode", "FAILFAST").load(location).select(*struct.names)

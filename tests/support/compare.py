@@ -24,7 +24,12 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_matches_definition(result: DataFrame, job: str, folder: Path) -> None:
     """The result has the columns, types and rows that the job's SQL gives for the folder."""
-    actual, expected = result.toArrow(), _run(folder, sql_definition(job))
+    assert_matches_statement(result, sql_definition(job), folder)
+
+
+def assert_matches_statement(result: DataFrame, statement: str, folder: Path) -> None:
+    """The result has the columns, types and rows that a statement gives for the folder."""
+    actual, expected = result.toArrow(), _run(folder, statement)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert _ordered(_tuples(actual)) == [
         tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row)

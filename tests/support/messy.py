@@ -10,7 +10,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.support.tables import change, document, message, minute, write_election
+from tests.support.tables import change, document, message, minute, registration, write_election
 
 STATES = [
     *["Alder"] * 12,
@@ -65,6 +65,7 @@ def write_messy_election(folder: Path, seed: int = 1, ballots: int = 900) -> Pat
         vote_feed=_redelivered(draw, _feed(draw, votes)),
         vote_changes=_redelivered(draw, _changes(draw, ids)),
         recipients=recipients,
+        voter_roll=_roll(draw, votes),
     )
 
 
@@ -125,6 +126,21 @@ def _changes(draw: random.Random, ids: list[int]) -> list[dict]:
     ]
 
 
+def _roll(draw: random.Random, votes: list[dict]) -> list[dict]:
+    voters = [row["voter"] for row in votes if row["voter"]]
+    return [
+        registration(
+            n,
+            draw.choice([voter["voter_id"]] * 5 + [str(5000 + n)]),
+            birth_date=draw.choice([voter["birth_date"]] * 5 + ODD_DATES[:3]),
+            state=draw.choice([voter["address"]["state"]] * 40 + STATES),
+            voting_location=draw.choice(PLACES),
+            status=draw.choice(["active"] * 6 + ["cancelled", "Active", None]),
+        )
+        for n, voter in enumerate(draw.choices(voters, k=len(voters)))
+    ]
+
+
 def _redelivered(draw: random.Random, rows: list[dict]) -> list[dict]:
     repeated = rows + draw.choices(rows, k=len(rows) // 4)
     return draw.sample(repeated, len(repeated))

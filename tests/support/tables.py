@@ -90,6 +90,13 @@ def change(change_id: int, vote_id: int, op: str | None, changed_at: datetime, *
     return keys | content
 
 
+def registration(registration_id: int, voter_id: str | None, **columns) -> dict:
+    """An active registration that fits the plain document, with the given columns changed."""
+    fitting = {name: _PLAIN_DOCUMENT[name] for name in ("birth_date", "state", "voting_location")}
+    keys = {"registration_id": registration_id, "voter_id": voter_id, "status": "active"}
+    return keys | fitting | columns
+
+
 def write_election(folder: Path, **tables: Iterable[dict]) -> Path:
     """Write every input table into a folder; those not given are the usual lookups or empty."""
     lookups = {
