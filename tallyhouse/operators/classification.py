@@ -1,9 +1,10 @@
 """A logistic model of ballots with a few broad traits and any number of local ones.
 
-Broad traits, such as gender, have few categories and are fitted together with Spark ML. Local
-traits, such as the polling place, have more categories the more ballots there are. Each of their
-categories then shifts the log-odds by its own surplus of ones, shrunk as far as the categories turn
-out to be alike. That is a grouping and a join, so no task or model ever holds all places.
+Broad traits, such as whether an id is well-formed, have a fixed, small set of categories and are
+fitted together with Spark ML. Local traits are all those read from free text, such as the polling
+place, which have more categories the more ballots there are. Each of their categories shifts the
+log-odds by its own surplus of ones, shrunk as far as the categories turn out to be alike. That is a
+grouping and a join, so no category is left out and no task or model ever holds them all.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
 from tallyhouse.sources.frames import literal_frame
 
-# Broad categories beyond the commonest ones, which are stray spellings, share the intercept.
-_BROAD_CATEGORIES = 500
-
 # How far a category is expected to move the log-odds before any ballots are seen.
 _PRIOR_VARIANCE = 0.7**2
 _LEAST_VARIANCE = 1e-6
@@ -79,8 +77,7 @@ def _fit_broad(cells: DataFrame, keys: list[str]) -> DataFrame:
     trials, ones = examples.agg(F.sum("trials"), F.sum("ones")).first()
     information = ones * (trials - ones) / trials
 
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_BROAD_CATEGORIES)
-    encode = encoder.fit(examples).transform
+    encode = CountVectorizer(inputCol="terms", outputCol="features").fit(examples).transform
     model = GeneralizedLinearRegression(
         family="binomial",
         weightCol="trials",

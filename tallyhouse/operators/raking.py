@@ -7,49 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import join_null_safe
 from tallyhouse.session import materialize
 
 
-def rake(cells: DataFrame, margins: Sequence[str], sweeps: int, small: int = 100_000) -> DataFrame:
+def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     """Add a ``weight`` to each cell of a stored table of ``sampled`` and ``population`` counts.
 
     Weights start as the sampled counts. In every sweep, margin by margin, the weights of each
     value are scaled to sum to its population; a value that was never sampled is skipped.
 
-    The cells of a few categorical traits are usually far too few to be worth a shuffle per step.
-    Up to ``small`` of them are swept in a single task; more are swept across the cluster.
+    A sweep is one query of groupings and joins, whatever the number of cells. The joins carry no
+    hint, so Spark broadcasts the scales of a margin only after checking their size.
     """
-    weighted = cells.withColumn("weight", F.col("sampled").cast("double"))
-    sweep = _sweep_in_one_task if cells.count() <= small else _sweep_across_cluster
-    return sweep(weighted, list(margins), sweeps)
-
-
-def _sweep_in_one_task(cells: DataFrame, margins: list[str], sweeps: int) -> DataFrame:
-    def sweep_all(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        if not (received := list(batches)):
-            return
-        table = pa.concat_batches(received)
-        weight, population = table["weight"].to_numpy(), table["population"].to_numpy()
-        values = [table[name].dictionary_encode("encode").indices.to_numpy() for name in margins]
-        for value in values * sweeps:
-            have, want = np.bincount(value, weight), np.bincount(value, population)
-            weight = weight * np.divide(want, have, out=np.zeros_like(have), where=have > 0)[value]
-        yield table.drop_columns(["weight"]).append_column("weight", pa.array(weight))
-
-    return cells.coalesce(1).mapInArrow(sweep_all, cells.schema)
-
-
-def _sweep_across_cluster(cells: DataFrame, margins: list[str], sweeps: int) -> DataFrame:
     scale = F.coalesce(F.try_divide(F.sum("population"), F.sum("weight")), F.lit(0.0))
-    cells = cells.withColumn("_cell", F.xxhash64(*cells.columns))
+    cells = cells.withColumn("weight", F.col("sampled").cast("double"))
     for _ in range(sweeps):
         for margin in margins:
-            scales = materialize(cells.groupBy(margin).agg(scale.alias("_scale")))
-            scaled = lookup_join(cells, scales, [margin], spread_by="_cell")
+            scales = cells.groupBy(margin).agg(scale.alias("_scale"))
+            scaled = join_null_safe(cells, scales, [margin], "inner")
             cells = scaled.withColumn("weight", F.col("weight") * F.col("_scale")).drop("_scale")
         cells = materialize(cells)
-    return cells.drop("_cell")
+    return cells

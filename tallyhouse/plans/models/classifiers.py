@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import (
+    FEMALE,
+    MALE,
     REJECTED,
     REPUBLICAN,
     VOTING_AGE,
@@ -20,6 +22,7 @@ from tallyhouse.functions.ballot import (
 )
 from tallyhouse.functions.dates import strict_date
 from tallyhouse.operators.classification import fit_and_score
+from tallyhouse.session import drops_spent_stages
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
@@ -27,15 +30,17 @@ _HOLD_OUT_EVERY = 5
 _OLDEST_PLAUSIBLE_AGE = 110
 
 
+@drops_spent_stages
 def party_choice_model(spark: SparkSession, source: Location) -> DataFrame:
     """Score the chance that a held-out two-party vote is Republican, from voter and place."""
     votes = read_ballots(spark, source).where(is_two_party_vote())
-    state, decade = F.col("state"), _birth_decade()
-    broad = [state, decade, F.col("gender"), _cast_ahead()]
-    local = [[state, F.col("city")], [state, decade]]
+    state, gender = F.col("state"), F.col("gender")
+    broad = [_birth_decade(), F.when(gender.isin(MALE, FEMALE), gender), _cast_ahead()]
+    local = [[state], [state, F.col("city")], [state, _birth_prefix()]]
     return _score_held_out(votes, F.col("party") == REPUBLICAN, broad, local)
 
 
+@drops_spent_stages
 def invalid_vote_model(spark: SparkSession, source: Location) -> DataFrame:
     """Score the chance that a held-out ballot is rejected, so checks can start with the riskiest.
 
@@ -45,7 +50,7 @@ def invalid_vote_model(spark: SparkSession, source: Location) -> DataFrame:
     ballots = read_ballots(spark, source).where(has_verdict()).withColumn("age", age())
     has_plausible_age = F.col("age").between(VOTING_AGE, _OLDEST_PLAUSIBLE_AGE)
     broad = [_birth_decade(), has_plausible_age, has_well_formed_id(), _cast_ahead()]
-    local = [[F.col("voting_location")]]
+    local = [[_birth_prefix()], [F.col("voting_location")]]
     return _score_held_out(ballots, F.col("vote_valid") == REJECTED, broad, local)
 
 
@@ -53,11 +58,16 @@ def _cast_ahead() -> Column:
     return strict_date("voting_date") < F.col("inserted_at").cast("date")
 
 
-def _birth_decade() -> Column:
+def _birth_prefix() -> Column:
     """The decade as written; placeholders and other layouts fall into classes of their own."""
     return F.substring("birth_date", 1, 3)
 
 
+def _birth_decade() -> Column:
+    """One of the twenty decades from 1900 on; null for any other birth date."""
+    return F.when(_birth_prefix().rlike("(19|20)[0-9]"), _birth_prefix())
+
+
 def _score_held_out(
     ballots: DataFrame, outcome: Column, broad: list[Column], local: list[list[Column]]
 ) -> DataFrame:

@@ -10,13 +10,14 @@ from tallyhouse.functions.dates import clock_time
 from tallyhouse.functions.shares import percentage
 from tallyhouse.operators.raking import rake
 from tallyhouse.plans.models.projection import MORNING_ENDS
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
 _MARGINS = ("state", "age_band", "gender")
 
 
+@drops_spent_stages
 def raked_party_shares(
     spark: SparkSession, source: Location, cutoff: str = MORNING_ENDS, sweeps: int = 20
 ) -> DataFrame:
