@@ -18,7 +18,8 @@ DIFFERENT, CLOSE, EQUAL, MISSING = range(4)
 LEVEL_NAMES = ["different", "close", "equal", "missing"]
 
 # What one person's records are believed to look like at first, as pairs seen at each level.
-_MATCH_PRIOR = np.array([0.1, 0.1, 0.8])
+# Twenty pairs are enough that a few strangers with one id cannot teach the opposite.
+_MATCH_PRIOR = np.array([1.0, 2.0, 17.0])
 _STRANGER_PRIOR = np.array([1.0, 0.01, 0.001])
 _MOST_STEPS = 500
 _TOLERANCE = 1e-9

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import voter_number
 from tallyhouse.functions.dates import strict_date
-from tallyhouse.functions.text import fold_or_null
+from tallyhouse.functions.text import digest, fold_or_null
+from tallyhouse.operators.blocking import field_mask, pairs_in_blocks
 from tallyhouse.operators.frequent import shared_keys
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
+from tallyhouse.operators.joins import lookup_join, sparse_join
 from tallyhouse.operators.linkage import LEVEL_NAMES, agreement, match_log_odds
 from tallyhouse.operators.names import misspelt_names, possible_namesakes
-from tallyhouse.session import materialize, run_together
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
@@ -28,19 +29,22 @@ _RULES = (
 _BALLOTS_PER_SHUFFLED_PILE = 1000
 
 
-def voter_match_scores(spark: SparkSession, source: Location) -> DataFrame:
+@drops_spent_stages
+def voter_match_scores(spark: SparkSession, source: Location, largest_block: int = 50) -> DataFrame:
     """Score pairs of ballots by how likely they are one person's, learnt without any labels.
 
-    A ballot is paired with the first ballot that shares its id, or two of its name, birth date
-    and address; spellings of a name one edit apart with the same birth date are paired through
-    their first ballots. So any number of look-alikes are all connected, by one pair each instead
-    of all pairs. Each row tells how every field agreed and gives the ``match_probability``.
+    Ballots with the very same record are paired with the first of them, which stands for them all.
+    Different records are paired if they share their id, or two of name, birth date and address,
+    or their birth date and a name but for one edit. Where more than ``largest_block`` records
+    share that, they are split by their other fields before they are paired. Each row tells how
+    every field agreed and gives the ``match_probability``.
     """
     records = materialize(_records(read_ballots(spark, source)))
-    by_rule, by_spelling = run_together(
-        spark, [lambda: _pairs_by_rule(records), lambda: _pairs_by_spelling(records)]
-    )
-    pairs = materialize(by_rule.union(by_spelling).distinct())
+    copies = materialize(_copies(records))
+    later_copies = copies.selectExpr("vote_id_b AS vote_id")
+    distinct = sparse_join(records, later_copies, ["vote_id"], "left_anti")
+    blocked = _blocks_by_rule(distinct).unionByName(_blocks_by_spelling(distinct))
+    pairs = materialize(pairs_in_blocks(blocked, _FIELDS, largest_block).distinct().union(copies))
     candidates = materialize(_compared(_with_records(pairs, records)))
     ballots = records.count()
     strangers = _compared(_random_pairs(records, ballots))
@@ -69,35 +73,50 @@ def _records(ballots: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_rule(records: DataFrame) -> DataFrame:
-    def block(rule: tuple[str, ...]) -> Column:
-        is_complete = F.least(F.lit(True), *map(F.isnotnull, rule))
-        return F.when(is_complete, F.xxhash64(F.lit(" ".join(rule)), *rule))
+def _has_all(rule: tuple[str, ...]) -> Column:
+    return F.least(F.lit(True), *map(F.isnotnull, rule))
+
 
-    blocked = records.select("vote_id", F.explode(F.array(*map(block, _RULES))).alias("block"))
-    linked = lookup_join(blocked, shared_keys(blocked, "block", "vote_id_a"), ["block"])
+def _copies(records: DataFrame) -> DataFrame:
+    """Each ballot with the first that has the same record, if that record says enough to match."""
+    telling = records.where(F.greatest(*map(_has_all, _RULES)))
+    as_text = telling.withColumn("voter_id", F.col("voter_id").cast("string"))
+    hashed = as_text.select("vote_id", digest(*_FIELDS, "town").alias("record"))
+    linked = lookup_join(hashed, shared_keys(hashed, "record", "vote_id_a"), ["record"])
     return linked.where("vote_id_a < vote_id").selectExpr("vote_id_a", "vote_id AS vote_id_b")
 
 
-def _pairs_by_spelling(records: DataFrame) -> DataFrame:
-    name = F.concat("first_name", F.lit(" "), "last_name")
-    people = records.select("vote_id", "birth_date", name.alias("name")).dropna()
-    spellings = materialize(
-        possible_namesakes(people, F.xxhash64("name"))
-        .groupBy("birth_date", "name")
-        .agg(F.min("vote_id").alias("vote_id"))
+def _members(records: DataFrame, family: Column, agree: Column) -> DataFrame:
+    """Rows for ``pairs_in_blocks``, with hashes standing in for the fields."""
+    hashes = [F.when(F.isnotnull(field), F.xxhash64(field)).alias(field) for field in _FIELDS]
+    members = records.select("vote_id", *hashes, family.alias("family"), agree.alias("agree"))
+    return members.where("agree IS NOT NULL")
+
+
+def _blocks_by_rule(records: DataFrame) -> DataFrame:
+    masks = [F.when(_has_all(rule), field_mask(_FIELDS, rule)) for rule in _RULES]
+    return _members(records, F.lit(0).cast("long"), F.explode(F.array(*masks)))
+
+
+def _blocks_by_spelling(records: DataFrame) -> DataFrame:
+    """A block for every two spellings one edit apart, with all the records of both."""
+    spelling = ["birth_date", "name"]
+    named = records.withColumn("name", F.concat("first_name", F.lit(" "), "last_name"))
+    people = named.select("vote_id", *spelling).dropna()
+    suspects = possible_namesakes(people, F.xxhash64("name")).select(*spelling).distinct()
+    families = misspelt_names(materialize(suspects)).select(
+        "birth_date",
+        F.explode(F.array("name_a", "name_b")).alias("name"),
+        F.xxhash64("name_a", "name_b").alias("family"),
     )
-    pairs = misspelt_names(spellings)
-    for side in "ab":
-        firsts = spellings.selectExpr("birth_date", f"name AS name_{side}", f"vote_id AS {side}")
-        pairs = pairs.join(firsts, ["birth_date", f"name_{side}"])
-    return pairs.selectExpr("least(a, b) AS vote_id_a", "greatest(a, b) AS vote_id_b")
+    related = sparse_join(named, materialize(families), spelling)
+    return _members(related, F.col("family"), F.lit(field_mask(_FIELDS, ["birth_date"])))
 
 
 def _with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Each pair with its two records as structs ``a`` and ``b``."""
     ids = pairs.select(F.explode(F.array("vote_id_a", "vote_id_b")).alias("vote_id")).distinct()
-    paired = materialize(records.join(broadcast_if_small(ids), "vote_id", "left_semi"))
+    paired = materialize(sparse_join(records, ids, ["vote_id"], "left_semi"))
     for side, other in ("ab", "ba"):
         key = f"vote_id_{side}"
         lookup = paired.select(F.col("vote_id").alias(key), F.struct("*").alias(side))

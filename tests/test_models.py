@@ -32,6 +32,10 @@ def election(request):
     return request.getfixturevalue(request.param)
 
 
+def log_loss(scores):
+    return -fmean(math.log(chance if is_one else 1 - chance) for _, is_one, chance in scores)
+
+
 def with_parties_swapped(source, folder, where):
     votes = pq.read_table(source / "votes.parquet").to_pylist()
     for choice in (row["vote"]["voting_choice"] for row in votes if row["vote"] and where(row)):
@@ -81,12 +85,12 @@ def test_raking_counts_equals_raking_vote_by_vote(spark, election):
     }
 
 
-def test_raking_across_the_cluster_equals_raking_few_cells(spark):
-    data = [("a", "x", 1, 5), ("a", None, 3, 4), (None, "x", 2, 9)]
-    data += [("b", "y", 0, 7), ("a", "z", 0, 2)]
-    cells = literal_frame(spark, data, "one string, two string, sampled long, population long")
-    few, many = (rows(rake(cells, ["one", "two"], 3, small=limit)) for limit in (100, 0))
-    assert many == [(*cell, pytest.approx(weight)) for *cell, weight in few]
+def test_raking_treats_null_as_a_value_and_skips_what_was_never_sampled(large_scale_spark):
+    data = [("a", "x", 1, 5), ("a", None, 3, 3), (None, "x", 2, 6), ("b", "y", 0, 7)]
+    schema = "one string, two string, sampled long, population long"
+    raked = rake(literal_frame(large_scale_spark, data, schema), ["one", "two"], sweeps=1)
+    weights = rows(raked, "one", "two", "weight")
+    assert weights == [("a", "x", 2.75), ("a", None, 3.0), ("b", "y", 0.0), (None, "x", 8.25)]
 
 
 def beta_binomial_likelihood(counts, alpha, beta):
@@ -187,10 +191,6 @@ def test_classifiers_beat_smoothed_group_rates(spark, request, size, job, label,
             FROM ballots WHERE {among} WINDOW alike AS (PARTITION BY {group})
             QUALIFY vote_id % 5 = 0 ORDER BY 1""",
     )
-
-    def log_loss(scores):
-        return -fmean(math.log(chance if is_one else 1 - chance) for _, is_one, chance in scores)
-
     scored = rows(job(spark, folder))
     assert [row[:2] for row in scored] == [row[:2] for row in baseline]
     assert log_loss(scored) < log_loss(baseline)
@@ -219,6 +219,19 @@ def test_places_matter_as_much_as_they_really_differ(spark, tmp_path, rates):
     assert error < 0.01 + 0.1 * (max(rates) - min(rates))
 
 
+def test_no_birth_date_prefix_is_left_out_however_many_there_are(spark, tmp_path):
+    draw = random.Random(7)
+    rejected = [draw.random() < (0.1, 0.6)[n // 100 % 2] for n in range(90_000)]
+    votes = [
+        vote(n, birth_date=f"{100 + n // 100}0-01-01", vote_valid="No" if is_rejected else "Yes")
+        for n, is_rejected in enumerate(rejected)
+    ]
+    ones = Counter(n // 100 for n, is_rejected in enumerate(rejected) if is_rejected and n % 5)
+    scored = rows(invalid_vote_model(spark, write_election(tmp_path, votes=votes)))
+    baseline = [(n, label, (ones[n // 100] + 1) / 82) for n, label, _ in scored]
+    assert log_loss(scored) <= 1.005 * log_loss(baseline)
+
+
 def test_a_label_that_never_occurs_is_still_possible(spark, tmp_path):
     source = write_election(tmp_path, votes=votes_for({("Alder", "A"): 50}))
     chances = [chance for _, _, chance in rows(invalid_vote_model(spark, source))]
@@ -389,3 +402,25 @@ def test_copies_cost_one_match_each_on_either_route(spark, large_scale_spark, me
     assert scored == rows(voter_match_scores(large_scale_spark, messy_election), *columns)
     assert 0 < len(scored) < 3 * 900
     assert all(a < b and 0 <= chance <= 1 for a, b, chance in scored)
+
+
+@pytest.mark.parametrize("second_ballot", [{}, {"first_name": "Adah", "street": "9 Elm Row"}])
+def test_a_stranger_who_came_first_hides_no_true_pair(spark, tmp_path, second_ballot):
+    stranger = {"first_name": "Bo", "last_name": "Øst", "birth_date": "1955-01-02", "city": "Ashby"}
+    people = [stranger, {}, second_ballot]
+    votes = [vote(n, voter_id="7", **fields) for n, fields in enumerate(people)]
+    result = voter_match_scores(spark, write_election(tmp_path, votes=votes))
+    scores = {(a, b): p for a, b, p in rows(result, "vote_id_a", "vote_id_b", "match_probability")}
+    assert scores.pop((1, 2)) > 0.5
+    assert max(scores.values()) < 0.05
+
+
+def test_a_crowded_block_is_split_and_no_pair_within_it_is_lost(spark, tmp_path):
+    def lodger(n, surname):
+        names = {"first_name": f"{n}" * 4, "last_name": f"{surname}" * 4}
+        return vote(n, voter_id="0", birth_date=f"{1500 + n}-01-01", street=None, **names)
+
+    votes = [*(lodger(n, n) for n in range(300)), lodger(300, 150), lodger(301, 299)]
+    result = voter_match_scores(spark, write_election(tmp_path, votes=votes))
+    with_the_first = [(0, n) for n in range(1, 302)]
+    assert rows(result, "vote_id_a", "vote_id_b") == [*with_the_first, (150, 300), (299, 301)]
