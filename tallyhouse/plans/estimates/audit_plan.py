@@ -1,21 +1,30 @@
 """How large a hand check has to be before it confirms each state's winner.
 
 This is a ballot-polling audit after Lindeman, Stark and Yates, "BRAVO" (EVT/WOTE 2012). Ballots
-are pulled in the order of their public tickets, and the sample doubles until it settles the race.
+are pulled one by one in the order of their public tickets, until they settle the race.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.ballot import is_valid
 from tallyhouse.functions.draws import TICKET_BITS, audit_ticket, ticket_number
 from tallyhouse.functions.shares import standing
+from tallyhouse.operators.joins import join_null_safe, lookup_join
+from tallyhouse.operators.running import has_hot_group, highest, total, with_preceding
 from tallyhouse.operators.tally import count_valid
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots, read_electors
 from tallyhouse.sources.store import Location
 
+_CANDIDACY = ["state", "party"]
+
 
+@drops_spent_stages
 def risk_limiting_audit(
     spark: SparkSession, source: Location, seed: str = "42", risk_limit: float = 0.05
 ) -> DataFrame:
@@ -27,53 +36,111 @@ def risk_limiting_audit(
     enough, as in a tie, the state needs a ``full_recount``, which leaves no risk.
 
     A ticket that starts with n zero bits is in every sample of at least 1 / 2**n of the ballots.
-    So one count by that number sizes all the samples at once, and no ballots are sorted.
+    So one count by that number finds a sample that is enough, and only its ballots are sorted to
+    find the first ticket that is. The risk rises and falls on the way, so all of them are tried.
     """
-    zero_bits = TICKET_BITS - F.length(F.bin(ticket_number(audit_ticket(seed))))
-    ballots = read_ballots(spark, source).withColumn("zero_bits", zero_bits)
+    if not 0 < risk_limit < 1:
+        raise ValueError("the risk limit must lie between 0 and 1")
+    ticketed = read_ballots(spark, source).withColumn("ticket", audit_ticket(seed))
+    zero_bits = TICKET_BITS - F.length(F.bin(ticket_number("ticket")))
+    ballots = ticketed.withColumn("zero_bits", zero_bits)
     tally = count_valid(ballots, ["state", "zero_bits"])
-    samples = _samples(tally.join(read_electors(spark, source), "state", "left_semi"))
+    tally = materialize(tally.join(read_electors(spark, source), "state", "left_semi"))
+    needed = -math.log(risk_limit)
+    races = materialize(_with_sufficient_sample(_races(tally), tally, needed))
 
-    is_recount = F.col("ballots_to_check") == F.col("valid_votes")
-    plan = F.struct(
-        "ballots_to_check",
-        F.when(is_recount, 0.0).otherwise(F.col("risk")).alias("risk"),
+    valid = ballots.where(is_valid()).select("vote_id", *_CANDIDACY, "ticket", "zero_bits")
+    pulled = lookup_join(valid, races.where("least_gain > 0"), _CANDIDACY)
+    split = has_hot_group(races.where("is_winner AND least_gain > 0"), "sufficient")
+    walked = materialize(_walk(pulled.where("zero_bits >= halvings"), needed, split))
+    ends = walked.where("is_enough").groupBy("state").agg(F.min("draw").alias("last_draw"))
+    sample = lookup_join(walked, materialize(ends), ["state"]).where("draw <= last_draw")
+
+    drawn = sample.groupBy(*_CANDIDACY).agg(F.count("*").alias("drawn"))
+    counted = join_null_safe(races, drawn, _CANDIDACY, "left").fillna({"drawn": 0})
+    size, valid_votes = F.col("size"), F.col("valid_votes")
+    is_recount = (size == 0) | (size == valid_votes)
+    return _weighed(counted, ["state"]).select(
+        "state",
+        "winner",
+        "valid_votes",
+        F.when(is_recount, valid_votes).otherwise(size).alias("ballots_to_check"),
+        F.when(is_recount, 0.0).otherwise(F.exp(-F.col("evidence"))).alias("risk"),
         is_recount.alias("full_recount"),
     )
-    return (
-        samples.where(is_recount | (F.col("risk") <= risk_limit))
-        .groupBy("state", "winner", "valid_votes")
-        .agg(F.min(plan).alias("plan"))
-        .select("state", "winner", "valid_votes", "plan.*")
-    )
 
 
-def _samples(tally: DataFrame) -> DataFrame:
-    """Per state and number of ``halvings``: the size of the sample and the risk that it leaves."""
+def _races(tally: DataFrame) -> DataFrame:
+    """Per rival: the ``gain`` in evidence from a winner's ballot, and the ``loss`` from its own.
+
+    Evidence is the log of how much likelier a sample is under the reported result than under a
+    tie. The winner's own row stands for a rival without votes, so one unopposed is checked too.
+    """
+    state = Window.partitionBy("state")
+    parties = tally.groupBy(*_CANDIDACY).agg(F.sum("votes").alias("votes"))
+    ranked = parties.withColumn("top", F.min_by(F.struct("party", "votes"), standing()).over(state))
+    is_winner = F.col("party").eqNullSafe(F.col("top.party"))
+    even = (F.col("top.votes") + F.when(is_winner, 0).otherwise(F.col("votes"))) / 2
+    return ranked.select(
+        *_CANDIDACY,
+        "votes",
+        F.col("top.party").alias("winner"),
+        is_winner.alias("is_winner"),
+        F.log(F.col("top.votes") / even).alias("gain"),
+        F.when(is_winner, 0.0).otherwise(-F.log(F.col("votes") / even)).alias("loss"),
+    ).withColumn("least_gain", F.min("gain").over(state))
+
+
+def _with_sufficient_sample(races: DataFrame, tally: DataFrame, needed: float) -> DataFrame:
+    """Add the most ``halvings`` of a state's ballots that leave a ``sufficient`` number."""
     halvings = F.sequence(F.lit(0), F.max("zero_bits").over(Window.partitionBy("state")))
     drawn = F.when(F.col("zero_bits") >= F.col("halvings"), F.col("votes")).otherwise(0)
-    parties = (
+    samples = (
         tally.withColumn("halvings", halvings)
         .withColumn("halvings", F.explode("halvings"))
-        .groupBy("state", "halvings", "party")
-        .agg(F.sum("votes").alias("votes"), F.sum(drawn).alias("drawn"))
+        .groupBy(*_CANDIDACY, "halvings")
+        .agg(F.sum(drawn).alias("drawn"))
     )
-    top = F.min_by(F.struct("party", "votes", "drawn"), standing())
-    rivals = parties.withColumn("top", top.over(Window.partitionBy("state", "halvings")))
-    return rivals.groupBy("state", "halvings", F.col("top.party").alias("winner")).agg(
-        F.sum("votes").alias("valid_votes"),
-        F.sum("drawn").alias("ballots_to_check"),
-        F.exp(-F.min(_evidence())).alias("risk"),
+    weighed = _weighed(join_null_safe(samples, races, _CANDIDACY, "inner"), ["state", "halvings"])
+    enough = weighed.where((F.col("evidence") >= needed) | (F.col("halvings") == 0))
+    smallest = enough.groupBy("state").agg(
+        F.max("halvings").alias("halvings"), F.min("size").alias("sufficient")
     )
+    return races.join(smallest, "state")
 
 
-def _evidence() -> Column:
-    """The log of how much likelier the sample is under the reported result than under a tie.
+def _weighed(parties: DataFrame, sample: list[str]) -> DataFrame:
+    """Each sample's ``size``, and its ``evidence`` against the most dangerous rival."""
+    for_winner = F.max(F.when(F.col("is_winner"), F.col("drawn"))).over(Window.partitionBy(*sample))
+    evidence = F.col("for_winner") * F.col("gain") - F.col("drawn") * F.col("loss")
+    return (
+        parties.withColumn("for_winner", for_winner)
+        .groupBy(*sample, "winner")
+        .agg(
+            F.sum("votes").alias("valid_votes"),
+            F.sum("drawn").alias("size"),
+            F.min(evidence).alias("evidence"),
+        )
+    )
 
-    The winner's own row stands for a rival without votes, so an unopposed winner is checked too.
+
+def _walk(ballots: DataFrame, needed: float, split: bool) -> DataFrame:
+    """Each ballot's ``draw`` number, and whether the sample that ends with it ``is_enough``.
+
+    Every ballot of a rival raises the number that the winner needs against that rival. A running
+    maximum of these numbers therefore covers all rivals at once, however many there are.
     """
-    is_rival = ~F.col("party").eqNullSafe(F.col("top.party"))
-    votes = F.when(is_rival, F.col("votes")).otherwise(0)
-    even = (F.col("top.votes") + votes) / 2
-    against = F.when(is_rival, F.col("drawn") * F.log(votes / even)).otherwise(0)
-    return F.col("top.drawn") * F.log(F.col("top.votes") / even) + against
+    one, is_winner = F.lit(1), F.col("is_winner")
+    counted = with_preceding(ballots, _CANDIDACY, ["ticket"], {"own": total(one)}, split)
+    running = {
+        "earlier": total(one),
+        "won": total(is_winner.cast("int")),
+        "bar": highest((needed + (F.col("own") + 1) * F.col("loss")) / F.col("gain")),
+    }
+    bar = F.greatest("bar", needed / F.col("least_gain"))
+    return with_preceding(counted, ["state"], ["ticket"], running, split).select(
+        "vote_id",
+        *_CANDIDACY,
+        (F.col("earlier") + 1).alias("draw"),
+        (is_winner & (F.col("won") + 1 >= bar)).alias("is_enough"),
+    )

@@ -1,30 +1,21 @@
-WITH drawn AS (
-    SELECT state, party, halvings, count(*) AS drawn
-    FROM (SELECT state, party, unnest(range(52)) AS halvings,
-                 CAST('0x' || sha256('42:' || vote_id)[:13] AS BIGINT) / 2 ** 52 AS fraction
-          FROM valid SEMI JOIN state_electors USING (state))
-    WHERE fraction < 1 / 2 ** halvings
-    GROUP BY ALL
+WITH pulled AS (
+    SELECT state, party,
+           row_number() OVER (PARTITION BY state ORDER BY sha256('42:' || vote_id)) AS size
+    FROM valid SEMI JOIN state_electors USING (state)
 ),
-samples AS (
-    SELECT state, halvings, winners.party AS winner, votes, total_votes,
-           CAST(sum(drawn) AS BIGINT) AS size,
-           coalesce(sum(drawn) FILTER (drawn.party IS NOT DISTINCT FROM winners.party), 0) AS agree
-    FROM drawn JOIN winners USING (state)
-    GROUP BY ALL
+evidence AS (
+    SELECT pulled.state, winners.party AS winner, winners.total_votes, size,
+           sum(CASE WHEN pulled.party IS NOT DISTINCT FROM winners.party
+                    THEN ln(2 * winners.votes / (winners.votes + coalesce(rival.votes, 0)))
+                    WHEN pulled.party IS NOT DISTINCT FROM rival.party
+                    THEN ln(2 * rival.votes / (winners.votes + rival.votes))
+                    ELSE 0 END) OVER (PARTITION BY pulled.state, place ORDER BY size) AS so_far
+    FROM pulled
+    JOIN winners USING (state)
+    LEFT JOIN ranked rival ON rival.state = pulled.state AND place > 1
 ),
 risks AS (
-    SELECT s.state, winner, s.total_votes, size,
-           exp(-coalesce(
-               min(agree * ln(2 * s.votes / (s.votes + rival.votes))
-                   + coalesce(drawn, 0) * ln(2 * rival.votes / (s.votes + rival.votes))),
-               agree * ln(2))) AS risk
-    FROM samples s
-    LEFT JOIN ranked rival ON rival.state = s.state AND place > 1
-    LEFT JOIN drawn d
-        ON d.state = s.state AND d.halvings = s.halvings
-        AND d.party IS NOT DISTINCT FROM rival.party
-    GROUP BY s.state, winner, s.total_votes, size, agree
+    SELECT state, winner, total_votes, size, exp(-min(so_far)) AS risk FROM evidence GROUP BY ALL
 )
 SELECT state, winner, total_votes AS valid_votes, size AS ballots_to_check,
        CASE WHEN size = total_votes THEN 0 ELSE risk END AS risk,

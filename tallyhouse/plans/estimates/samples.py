@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ballot import is_valid
 from tallyhouse.functions.draws import TICKET_BITS, audit_ticket, ticket_number, uniform
 from tallyhouse.operators.sampling import draw_lowest
+from tallyhouse.session import drops_spent_stages
 from tallyhouse.sources.inputs import read_ballots, read_electors
 from tallyhouse.sources.store import Location
 
 _MARGIN_AT_95_PERCENT = 196
 
 
+@drops_spent_stages
 def audit_sample(
     spark: SparkSession, source: Location, seed: str = "42", per_state: int = 60
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def audit_sample(
     return drawn.select("vote_id", "state", "party", "ticket", "draw_number", weight)
 
 
+@drops_spent_stages
 def quick_count(
     spark: SparkSession, source: Location, seed: str = "42", per_state: int = 1000
 ) -> DataFrame:

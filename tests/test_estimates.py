@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -21,6 +21,7 @@ from tallyhouse.plans.estimates.sketches import (
 from tallyhouse.sources.schemas import LEAF_PATHS
 from tallyhouse.sources.store import FolderStore
 from tests.support.compare import query, rows
+from tests.support.metrics import recorded_tasks
 from tests.support.tables import deliver, votes_for, write_election
 
 
@@ -134,3 +135,34 @@ def test_the_planned_audit_sample_confirms_the_winner(spark, tmp_path):
     assert clear.risk == pytest.approx(1 / (1.2 ** drawn["A"] * 0.8 ** drawn["B"]))
     assert clear.risk <= 0.01
     assert not clear.full_recount
+
+
+def walk_until_confirmed(parties, risk_limit):
+    """How many ballots a hand check in this order takes, updating each rival's odds as it goes."""
+    (winner, most), *rivals = Counter(parties).most_common()
+    shares = {rival: most / (most + votes) for rival, votes in rivals} or {"nobody": 1}
+    odds = dict.fromkeys(shares, 1.0)
+    for checked, party in enumerate(parties, 1):
+        for rival, share in shares.items():
+            odds[rival] *= {winner: 2 * share, rival: 2 - 2 * share}.get(party, 1)
+        if min(odds.values()) >= 1 / risk_limit:
+            return checked
+    return len(parties)
+
+
+def test_the_planned_audit_stops_at_the_first_ticket_that_is_enough(spark, large_election):
+    by_state = defaultdict(list)
+    in_ticket_order = """SELECT state, party FROM valid SEMI JOIN state_electors USING (state)
+                         ORDER BY sha256('42:' || vote_id)"""
+    for state, party in query(large_election, in_ticket_order):
+        by_state[state].append(party)
+    planned = dict(rows(risk_limiting_audit(spark, large_election), "state", "ballots_to_check"))
+    assert planned == {state: walk_until_confirmed(cast, 0.05) for state, cast in by_state.items()}
+
+
+def test_a_clear_or_tied_race_is_planned_without_sorting_its_ballots(spark, tmp_path):
+    tally = {("Alder", "A"): 7000, ("Alder", "B"): 3000, ("Birch", "A"): 5000, ("Birch", "B"): 5000}
+    source = write_election(tmp_path / "in", votes=votes_for(tally))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        risk_limiting_audit(spark, source).collect()
+    assert sum(task.rows_received for task in tasks) < 1000

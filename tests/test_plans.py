@@ -18,7 +18,6 @@ from tallyhouse.plans.demographics.breakdowns import (
     party_share_by_age_gender,
 )
 from tallyhouse.plans.demographics.statistics import voter_age
-from tallyhouse.plans.estimates.audit_plan import risk_limiting_audit
 from tallyhouse.plans.estimates.sketches import approx_frequent_values, approx_reporting_delays
 from tallyhouse.plans.ingest.extracts import ballot_secrecy_risks, votes_flat
 from tallyhouse.plans.models.projection import early_projection
@@ -83,7 +82,6 @@ def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, small_election
         proportional_electors,
         results_by_election,
         results_rollup,
-        risk_limiting_audit,
         state_margins,
         swing_from_weights,
     ],
