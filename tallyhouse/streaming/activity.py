@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import period_number, period_start, strict_time
+from tallyhouse.session import materialize
 from tallyhouse.sources.store import Location
-from tallyhouse.streaming.live import LARGE_STATE, LiveJob, with_each_total
+from tallyhouse.streaming.live import LiveJob, after_each_batch, with_each_total
 
 TURNOUT_WINDOWS = "turnout_windows"
 SET_ASIDE_VOTES = "set_aside_votes"
@@ -85,22 +86,37 @@ def stream_location_sessions(
 
     A pause of more than an hour ends a session, so outages show as gaps and bulk uploads as
     short, full sessions. Sessions are never closed for good: a late vote can join two into one.
-    Every open place extends one of its few sessions in every batch, so the table is written whole.
+    The table is bucketed by place. A batch forms its own sessions and merges them into the buckets
+    of the places that reported in it.
     """
     job = LiveJob(spark, "stream_location_sessions", source, output, every)
-    sessions = (
-        job.ballots("voting_location", "inserted_at")
-        .where(F.col("voting_location").isNotNull())
-        .groupBy("voting_location", F.session_window("inserted_at", _LONGEST_PAUSE))
-        .agg(
-            F.min("inserted_at").alias("session_start"),
-            F.max("inserted_at").alias("session_end"),
-            F.count("*").alias("ballots"),
+    sessions = job.keyed_table(job.output, LOCATION_SESSIONS, _SESSIONS_SCHEMA, "voting_location")
+
+    def merge(reports: DataFrame, batch: int) -> None:
+        arrived = materialize(
+            reports.groupBy("voting_location", F.session_window("inserted_at", _LONGEST_PAUSE))
+            .agg(
+                F.min("inserted_at").alias("session_start"),
+                F.max("inserted_at").alias("session_end"),
+                F.count("*").alias("ballots"),
+            )
+            .drop("session_window")
         )
+        sessions.update(batch, arrived, lambda stored: _joined(stored.unionByName(arrived)))
+
+    reports = job.ballots("voting_location", "inserted_at").where("voting_location IS NOT NULL")
+    job.run(_MERGE_BEFORE_SHUFFLE, sessions=after_each_batch(reports, "append", merge))
+    return sessions.read()
+
+
+def _joined(sessions: DataFrame) -> DataFrame:
+    """Sessions of a place that overlap, or have too short a pause between them, as one."""
+    in_order = Window.partitionBy("voting_location").orderBy("session_start", "session_end")
+    last_report = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("session_start") <= last_report + F.expr(f"INTERVAL {_LONGEST_PAUSE}")
+    return (
+        sessions.withColumn("opened", F.when(continues, None).otherwise(F.col("session_start")))
+        .withColumn("session_start", F.max("opened").over(in_order))
+        .groupBy("voting_location", "session_start")
+        .agg(F.max("session_end").alias("session_end"), F.sum("ballots").alias("ballots"))
     )
-
-    def publish(current: DataFrame) -> None:
-        job.output.overwrite(LOCATION_SESSIONS, current.drop("session_window"))
-
-    job.run(LARGE_STATE | _MERGE_BEFORE_SHUFFLE, sessions=with_each_total(sessions, publish))
-    return job.output.read_or_empty(LOCATION_SESSIONS, _SESSIONS_SCHEMA)

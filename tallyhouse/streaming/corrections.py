@@ -12,11 +12,12 @@ from tallyhouse.operators.changes import (
     latest_per_vote,
     leaves_valid_vote,
 )
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import sparse_join
 from tallyhouse.operators.tally import regroup
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
+from tallyhouse.streaming.keyed_table import KeyedTable
 from tallyhouse.streaming.live import BatchLog, LiveJob, after_each_batch
 
 CORRECTED_TALLY = "corrected_tally"
@@ -24,7 +25,9 @@ CORRECTED_TALLY = "corrected_tally"
 # Where a ballot counts; null if it does not.
 _CELL = "struct<state: string, party: string>"
 _COUNTED_SCHEMA = f"vote_id bigint, cell {_CELL}"
-_DECISION_SCHEMA = f"{_COUNTED_SCHEMA}, changed_at timestamp_ntz, change_id bigint, former {_CELL}"
+_DECISION_SCHEMA = f"""
+    {_COUNTED_SCHEMA}, changed_at timestamp_ntz, change_id bigint, former {_CELL}, batch bigint
+"""
 _TALLY_SCHEMA = "state string, party string, votes bigint"
 
 
@@ -34,18 +37,26 @@ def stream_corrected_tally(
     """Keep ``corrected_tally`` right as changes to the stored votes arrive in any order.
 
     The stored votes are counted once, when the job first starts. After that, a change that is
-    newer than all seen for its ballot is logged with the vote it takes back and the vote it gives,
-    and only these are added to the previous batch's tally. Deletions stay in the log, so an older
-    change cannot bring a withdrawn ballot back.
+    newer than all seen for its ballot is recorded with the vote it takes back and the one it gives,
+    and only these are added to the previous batch's tally. Deletions stay on record, so an older
+    change cannot bring a withdrawn ballot back. Votes and decisions are bucketed by vote_id, and a
+    batch reads only the buckets of the ballots that it changes.
     """
     job = LiveJob(spark, "stream_corrected_tally", source, output, every)
-    counted, opening_tally = _opening_count(job)
-    decisions = BatchLog(job.work, "decisions", _DECISION_SCHEMA)
+    counted = job.keyed_table(job.work, "counted_votes", _COUNTED_SCHEMA, "vote_id")
+    decisions = job.keyed_table(job.work, "decisions", _DECISION_SCHEMA, "vote_id")
+    opening_tally = _opening_count(job, counted)
     tallies = BatchLog(job.work, "tallies", _TALLY_SCHEMA)
 
     def correct(changes: DataFrame, batch: int) -> None:
-        earlier = decisions.read(before=batch).unionByName(counted, allowMissingColumns=True)
-        decided = decisions.write(_decide(changes, earlier), batch)
+        incoming = materialize(latest_per_vote(changes, ["cell"]))
+
+        def revise(decided: DataFrame) -> DataFrame:
+            stored = counted.read_around(incoming)
+            changed = sparse_join(stored, incoming.select("vote_id"), ["vote_id"], "left_semi")
+            return _decide(incoming, decided.unionByName(changed, allowMissingColumns=True), batch)
+
+        decided = decisions.update(batch, incoming, revise).where(F.col("batch") == batch)
         given = decided.where("cell IS NOT NULL").selectExpr("cell.*", "1 AS votes")
         taken_back = decided.where("former IS NOT NULL").selectExpr("former.*", "-1 AS votes")
         before = tallies.read_batch(batch - 1) if batch else opening_tally
@@ -61,37 +72,33 @@ def stream_corrected_tally(
     return job.output.read(CORRECTED_TALLY, _TALLY_SCHEMA)
 
 
-def _opening_count(job: LiveJob) -> tuple[DataFrame, DataFrame]:
-    """Where each valid stored vote counts, and their tally, fixed at the first start.
+def _opening_count(job: LiveJob, counted: KeyedTable) -> DataFrame:
+    """Record where each valid stored vote counts, once, and return their tally.
 
     Votes stored later must not be taken back from a tally that never held them.
     """
     if not job.work.is_complete("opening_tally"):
         valid = read_ballots(job.spark, job.source).where(is_valid())
-        cells = valid.select("vote_id", F.struct("state", "party").alias("cell"))
-        counted = job.work.overwrite("counted_votes", cells).groupBy("cell.state", "cell.party")
-        job.work.overwrite("opening_tally", counted.agg(F.count("*").alias("votes")))
-    return (
-        job.work.read("counted_votes", _COUNTED_SCHEMA),
-        job.work.read("opening_tally", _TALLY_SCHEMA),
-    )
+        cells = counted.create(valid.select("vote_id", F.struct("state", "party").alias("cell")))
+        tally = cells.groupBy("cell.state", "cell.party").agg(F.count("*").alias("votes"))
+        job.work.overwrite("opening_tally", tally)
+    return job.work.read("opening_tally", _TALLY_SCHEMA)
 
 
-def _decide(changes: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The changes of a batch that take effect, each with the ``former`` cell of its ballot.
+def _decide(incoming: DataFrame, earlier: DataFrame, batch: int) -> DataFrame:
+    """The latest decision on each ballot. One of this batch names the ``former`` cell.
 
     In ``earlier`` a stored vote has no change time, which sorts before that of any change.
     """
-    incoming = materialize(latest_per_vote(changes, ["cell"]))
-    touched = earlier.join(broadcast_if_small(incoming.select("vote_id")), "vote_id", "left_semi")
-    versions = touched.withColumn("is_new", F.lit(False)).unionByName(
-        incoming.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
-    version = F.struct(change_order().alias("order"), "cell")
+    flagged = incoming.withColumn("is_new", F.lit(True))
+    versions = earlier.unionByName(flagged, allowMissingColumns=True)
+    version = F.struct(change_order().alias("order"), "cell", "former", "batch")
     compared = versions.groupBy("vote_id").agg(
         F.max(F.when(F.col("is_new"), version)).alias("new"),
-        F.max(F.when(~F.col("is_new"), version)).alias("old"),
+        F.max(F.when(F.col("is_new").isNull(), version)).alias("old"),
     )
-    return compared.where("old IS NULL OR new.order > old.order").selectExpr(
-        "vote_id", "new.cell", "new.order.*", "old.cell AS former"
+    new = F.expr(f"struct(new.order, new.cell, old.cell AS former, {batch}L AS batch)")
+    latest = F.when(F.expr("old IS NULL OR new.order > old.order"), new).otherwise(F.col("old"))
+    return compared.select("vote_id", latest.alias("latest")).selectExpr(
+        "vote_id", "latest.cell", "latest.order.*", "latest.former", "latest.batch"
     )

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import materialize, temporary_stages
-from tallyhouse.sources.inputs import flatten
+from tallyhouse.session import bucket_rows, materialize, shuffle_partitions, temporary_stages
+from tallyhouse.sources.inputs import flatten, read_input
 from tallyhouse.sources.schemas import INPUT_TABLES, LEAF_PATHS, keep_leaves
 from tallyhouse.sources.store import FolderStore, Location, open_folder
+from tallyhouse.streaming.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,10 @@ _ROWS_PER_REPLAY_FILE = 50_000
 _POLL_SECONDS = 1
 
 
+class SourceRewritten(RuntimeError):
+    """A table that is a single file changed after a live job had begun to read it."""
+
+
 class LiveJob:
     """One streaming job between a source and an output folder."""
 
@@ -50,9 +55,11 @@ class LiveJob:
         self.output = open_folder(spark, output)
         self.work = self.output.private(name)
         self.every = every
+        self._followed: set[str] = set()
 
     def arrivals(self, table: str) -> DataFrame:
         """An input table as a stream under its declared schema, read where it lies."""
+        self._follow(table)
         return self._watch(self.source, table)
 
     def gradual_arrivals(self, table: str, paths: Sequence[str] | None = None) -> DataFrame:
@@ -63,6 +70,7 @@ class LiveJob:
         """
         if not self.source.is_single_file(table):
             return self.arrivals(table)
+        self._follow(table)
         schema = INPUT_TABLES[table]
         self._cut_into_files(table, keep_leaves(schema, paths) if paths else schema)
         return self._watch(self.work, table)
@@ -72,6 +80,18 @@ class LiveJob:
         paths = [LEAF_PATHS.get(column, column) for column in columns]
         return flatten(self.gradual_arrivals(table, paths)).select(*columns)
 
+    def keyed_table(self, store: FolderStore, name: str, schema: str, key: str) -> KeyedTable:
+        """A table for the job to keep current, in its output or among its bookkeeping.
+
+        The number of buckets is fixed at the job's first start: one per ``bucket_rows`` votes that
+        are there then, and one per shuffle partition at least.
+        """
+        if not self.work.read_note("buckets"):
+            votes = read_input(self.spark, self.source, "votes").count()
+            buckets = max(votes // bucket_rows(self.spark), shuffle_partitions(self.spark))
+            self.work.write_note("buckets", str(buckets))
+        return KeyedTable(store, self.work, name, schema, key, int(self.work.read_note("buckets")))
+
     def run(self, settings: Mapping[str, str] | None = None, **writers: DataStreamWriter) -> None:
         """Run the named writers side by side, each with its own saved progress.
 
@@ -87,10 +107,30 @@ class LiveJob:
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                self._check_unchanged()
         finally:
             for query in queries:
                 query.stop()
 
+    def _follow(self, table: str) -> None:
+        """Check an input's schema. If it is a single file, hold the job to that file as it is."""
+        read_input(self.spark, self.source, table)
+        note = f"{table}_version"
+        if not self.work.read_note(note) and self.source.is_single_file(table):
+            self.work.write_note(note, self.source.version(table))
+        if self.work.read_note(note):
+            self._followed.add(table)
+        self._check_unchanged()
+
+    def _check_unchanged(self) -> None:
+        """A stream reads each file once, so it would miss the new rows of a rewritten one."""
+        for table in self._followed:
+            if self.work.read_note(f"{table}_version") != self.source.version(table):
+                raise SourceRewritten(
+                    f"{self.source.path(table)} has changed since this job first read it;"
+                    " deliver new rows as new files in a folder, or start with a new output"
+                )
+
     def _watch(self, store: FolderStore, table: str) -> DataFrame:
         """A backlog is taken in a few batches, so that results appear before all of it is read."""
         schema, location = INPUT_TABLES[table], store.path(table)
@@ -161,11 +201,6 @@ class BatchLog:
     def __init__(self, store: FolderStore, name: str, schema: str) -> None:
         self._store, self._name, self._schema = store, name, schema
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows with their ``batch``: all of them, or those of the batches before one."""
-        rows = self._store.read_or_empty(self._name, f"{self._schema}, batch bigint")
-        return rows if before is None else rows.where(F.col("batch") < before)
-
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch, which must have been written. No other batch is even listed."""
         return self._store.read_partition(self._name, self._schema, "batch", batch)

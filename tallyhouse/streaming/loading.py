@@ -11,6 +11,7 @@ from tallyhouse.sources.store import Location
 from tallyhouse.streaming.live import LARGE_STATE, LiveJob, after_each_batch, batch_time
 
 _CONTENT = ("batch_id", "received_at", "payload")
+_INHERITED = "inherited_ids"
 
 
 def stream_load_votes(
@@ -23,18 +24,17 @@ def stream_load_votes(
     so other live jobs can follow the output. Returns what became of each delivered batch.
     """
     job = LiveJob(spark, "stream_load_votes", source, output, every)
-    took_over, may_be_replay = _took_over_tables(job), True
 
-    def load(deliveries: DataFrame, _batch: int) -> None:
-        nonlocal may_be_replay
+    def load(deliveries: DataFrame, batch: int) -> None:
         messages = _new_messages(deliveries)
-        # Only the first batch after a start can have been partly written before.
-        if may_be_replay or took_over:
+        # Only a batch that was begun before can have been partly written.
+        if job.work.read_note("begun") == str(batch):
             messages = not_yet_stored(messages, job.output)
+        else:
+            job.work.write_note("begun", str(batch))
         store_messages(messages, job.output)
-        may_be_replay = False
 
-    deliveries = _with_known_ids(job.gradual_arrivals("vote_feed"))
+    deliveries = _with_known_ids(job.gradual_arrivals("vote_feed"), _inherited_ids(job))
     job.run(LARGE_STATE, messages=after_each_batch(deliveries, "update", load))
 
     is_loaded = F.col("status") == "loaded"
@@ -46,21 +46,21 @@ def stream_load_votes(
     )
 
 
-def _took_over_tables(job: LiveJob) -> bool:
-    """Whether messages were stored before the job first started, so that its state lacks them."""
-    if not job.work.read_note("opening"):
-        is_empty = stored_messages(job.output).isEmpty()
-        job.work.write_note("opening", "empty" if is_empty else "filled")
-    return job.work.read_note("opening") != "empty"
+def _inherited_ids(job: LiveJob) -> DataFrame:
+    """The ids stored before the job first started, as a stream that its first batch takes whole."""
+    if not job.work.is_complete(_INHERITED):
+        job.work.overwrite(_INHERITED, stored_messages(job.output).select("message_id"))
+    return job.spark.readStream.schema("message_id bigint").parquet(job.work.path(_INHERITED))
 
 
-def _with_known_ids(feed: DataFrame) -> DataFrame:
+def _with_known_ids(feed: DataFrame, inherited: DataFrame) -> DataFrame:
     """Each batch's deliveries, and a row marked ``is_known`` for the ids that came before.
 
     A stream's ``dropDuplicates`` would send every copy of a message to one task. An aggregate
     combines them first, so a sender that repeats one message endlessly holds nothing up.
     """
-    ids = feed.withColumn("seen_at", batch_time()).groupBy("message_id")
+    long_ago = inherited.withColumn("seen_at", F.timestamp_seconds(F.lit(0)))
+    ids = long_ago.union(feed.select("message_id", batch_time())).groupBy("message_id")
     known = ids.agg((F.min("seen_at") < F.max("seen_at")).alias("is_known")).where("is_known")
     return feed.unionByName(known, allowMissingColumns=True)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ballot import has_well_formed_id, is_valid, voter_id_of, voter_number
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
-from tallyhouse.sources.store import FolderStore, Location
-from tallyhouse.streaming.live import LARGE_STATE, BatchLog, LiveJob, after_each_batch, batch_time
+from tallyhouse.sources.store import Location
+from tallyhouse.streaming.live import LARGE_STATE, LiveJob, after_each_batch, batch_time
 
 REPEAT_VOTE_ALERTS = "repeat_vote_alerts"
 
@@ -27,12 +27,13 @@ def stream_repeat_vote_alerts(
     """Flag every valid ballot that is not the first of its voter id, as votes arrive.
 
     The state store holds one entry of fixed size per voter id, so a batch looks up its own voters
-    and never reads the earlier ballots. Each batch adds its alerts to ``repeat_vote_alerts``. If a
-    voter's earliest ballot arrives late, the former first is flagged and the voter's earlier
-    alerts are issued again, corrected. ``current_alerts`` reads the table as it stands.
+    and never reads the earlier ballots. After each batch ``repeat_vote_alerts`` holds one row per
+    flagged ballot. If a voter's earliest ballot arrives late, the former first is flagged and the
+    voter's alerts are corrected. The table is bucketed by voter, and a batch reads and rewrites
+    only the buckets of those who voted again in it.
     """
     job = LiveJob(spark, "stream_repeat_vote_alerts", source, output, every)
-    alerts = BatchLog(job.output, REPEAT_VOTE_ALERTS, _ALERT_SCHEMA)
+    alerts = job.keyed_table(job.output, REPEAT_VOTE_ALERTS, _ALERT_SCHEMA, "voter_id")
     ballot = F.struct("inserted_at", "vote_id", "state", batch_time().alias("seen_at"))
     ballots = (
         job.ballots("voter_id", "inserted_at", "vote_id", "state", "vote_valid")
@@ -50,20 +51,20 @@ def stream_repeat_vote_alerts(
         news = materialize(news)
         arrived = news.where("ballots IS NULL").select("voter", "ballot")
         repeaters = news.where("ballots IS NOT NULL").drop("ballot")
-        suspects = arrived.union(_overtaken(repeaters, alerts.read(before=batch)))
-        alerts.write(_alerts(suspects, repeaters.select("voter", "first")), batch)
+
+        def revise(issued: DataFrame) -> DataFrame:
+            suspects = arrived.union(_overtaken(repeaters, issued))
+            current = _alerts(suspects, repeaters.select("voter", "first"))
+            # Of two alerts for one ballot, the one that knows the earlier first vote holds.
+            holding = F.min_by(F.struct(*issued.columns), "first").alias("alert")
+            return issued.unionByName(current).groupBy("vote_id").agg(holding).select("alert.*")
+
+        alerts.update(batch, repeaters.select(voter_id_of("voter").alias("voter_id")), revise)
 
     # Each batch yields its own ballots beside the updated entries of those who voted again.
     news = ballots.unionByName(voters.where("ballots > 1"), allowMissingColumns=True)
     job.run(LARGE_STATE, alerts=after_each_batch(news, "update", flag))
-    return current_alerts(job.output)
-
-
-def current_alerts(store: FolderStore) -> DataFrame:
-    """One row per flagged ballot, as last issued."""
-    issued = BatchLog(store, REPEAT_VOTE_ALERTS, _ALERT_SCHEMA).read()
-    latest = F.max_by(F.struct(*_ALERT), "batch").alias("latest")
-    return issued.groupBy("vote_id").agg(latest).select("latest.*")
+    return alerts.read().select(*_ALERT)
 
 
 def _overtaken(repeaters: DataFrame, issued: DataFrame) -> DataFrame:

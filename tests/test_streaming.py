@@ -16,11 +16,21 @@ from tallyhouse.sources.schemas import INPUT_TABLES
 from tallyhouse.sources.store import FolderStore
 from tallyhouse.streaming.activity import stream_location_sessions, stream_turnout_windows
 from tallyhouse.streaming.corrections import stream_corrected_tally
+from tallyhouse.streaming.live import SourceRewritten
 from tallyhouse.streaming.loading import stream_load_votes
 from tallyhouse.streaming.repeat_alerts import stream_repeat_vote_alerts
 from tallyhouse.streaming.results import stream_electoral_alerts, stream_state_results, stream_tally
 from tests.support.compare import assert_matches_definition, rows
-from tests.support.tables import change, deliver, document, message, minute, vote, votes_for
+from tests.support.tables import (
+    change,
+    deliver,
+    document,
+    message,
+    minute,
+    vote,
+    votes_for,
+    write_election,
+)
 
 STREAMED_TABLES = {
     stream_load_votes: "vote_feed",
@@ -95,6 +105,33 @@ def test_a_late_first_vote_corrects_the_earlier_alerts(spark, tmp_path):
     deliver(source, "votes", [vote(9, minute(0.51), voter_id="7", state=None)])
     alerts = stream_repeat_vote_alerts(spark, source, output)
     assert rows(alerts) == [(2, "7", 9, 89, True), (3, "7", 9, 149, True)]
+    table = spark.read.parquet(str(output / "repeat_vote_alerts.parquet"))
+    assert rows(table, "vote_id", "first_vote_id") == [(2, 9), (3, 9)]
+
+
+def test_a_rewritten_single_file_stops_the_job_instead_of_going_unseen(spark, tmp_path):
+    source, output = write_election(tmp_path / "in", votes=[vote(1)]), tmp_path / "out"
+    for _ in range(2):
+        assert rows(stream_tally(spark, source, output), "votes") == [(1,)]
+    write_election(source, votes=map(vote, range(6)))
+    with pytest.raises(SourceRewritten):
+        stream_tally(spark, source, output)
+
+
+def test_a_stop_while_buckets_are_replaced_loses_no_session(spark, tmp_path, monkeypatch):
+    source, output = tmp_path / "in", tmp_path / "out"
+    deliver(source, "votes", [vote(1)])
+    stream_location_sessions(spark, source, output)
+    deliver(source, "votes", [vote(2)])
+
+    def empty_and_crash(store, name, revised, column):
+        store.overwrite(name, revised.limit(0), folders_by=[column])
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(FolderStore, "upsert_partitions", empty_and_crash)
+        stream_location_sessions(spark, source, output)
+    assert rows(stream_location_sessions(spark, source, output), "ballots") == [(2,)]
 
 
 def test_a_lone_vote_is_flagged_when_earlier_and_later_ones_arrive_together(spark, tmp_path):
