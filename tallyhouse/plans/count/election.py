@@ -44,11 +44,12 @@ _SUMMARY_SCHEMA = """
 
 
 class Step(NamedTuple):
-    """One job of the count and the tables that it replaces."""
+    """One job of the count and the tables that it replaces or appends to."""
 
     name: str
     tables: tuple[str, ...]
     run: Callable[[], object]
+    appends: tuple[str, ...] = ()
 
 
 def election_run(
@@ -59,10 +60,10 @@ def election_run(
 ) -> DataFrame:
     """Publish all result tables and queue the announcement, resuming after an earlier stop.
 
-    A job is skipped only if it finished on the same input files and its tables are still whole,
-    so changed votes are always counted afresh. ``stop_after`` names a job whose phase is the last
-    to run, for example to inspect the totals before they are announced. Returns each table's row
-    count.
+    A job is skipped only if it finished on the same input files and its tables are still as it
+    left them, so changed votes and tables that another job replaced are always counted afresh.
+    ``stop_after`` names a job whose phase is the last to run, for example to inspect the totals
+    before they are announced. Returns each table's row count.
     """
     inputs, store = open_folder(spark, source), open_folder(spark, output)
     for table in _INPUTS:
@@ -128,7 +129,7 @@ def count_phases(
             Step("electoral_tally", ("election_results_out",), publish_totals),
             Step("map_table", ("map_table",), lambda: publish_map(regions, store)),
         ],
-        [Step("announcement", (), lambda: announce_totals(store))],
+        [Step("announcement", (), lambda: announce_totals(store), appends=(OUTBOX,))],
     ]
 
 
@@ -143,10 +144,15 @@ def row_counts(store: Store) -> DataFrame:
 
 
 def _run_unless_finished(step: Step, store: FolderStore, work: FolderStore, version: str) -> None:
-    if work.read_note(step.name) == version and all(map(store.is_complete, step.tables)):
+    def inputs_and_outputs() -> str:
+        written = filter(store.exists, (*step.tables, *step.appends))
+        return "\n".join([version, *map(store.version, written)])
+
+    is_whole = all(map(store.is_complete, step.tables))
+    if is_whole and work.read_note(step.name) == inputs_and_outputs():
         log.info("%s is up to date", step.name)
         return
     log.info("running %s", step.name)
     work.write_note(step.name, "started")
     step.run()
-    work.write_note(step.name, version)
+    work.write_note(step.name, inputs_and_outputs())

@@ -9,7 +9,7 @@ from tallyhouse.functions.shares import percentage
 from tallyhouse.operators.electors import award_with_tie_rule, elector_totals, winner_takes_all
 from tallyhouse.operators.tally import count_valid, leading_party, state_winners
 from tallyhouse.plans.count.states import state_results
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots, read_electors, read_result
 from tallyhouse.sources.outbox import DEFAULT_CHANNEL, latest_announcement, queue_announcement
 from tallyhouse.sources.store import Location, Store, open_store
@@ -66,6 +66,7 @@ def announce_totals(store: Store, channel: str = DEFAULT_CHANNEL) -> None:
     queue_announcement(store, totals, LETTER_OPENING, LETTER_CLOSING, channel)
 
 
+@drops_spent_stages
 def state_elector_awards(spark: SparkSession, source: Location) -> DataFrame:
     """Show who gets each state's electors when a tied state goes to the nationwide winner.
 
@@ -75,6 +76,7 @@ def state_elector_awards(spark: SparkSession, source: Location) -> DataFrame:
     return award_with_tie_rule(tally, read_electors(spark, source))
 
 
+@drops_spent_stages
 def electoral_tally_full(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:

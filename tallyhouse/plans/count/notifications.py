@@ -10,8 +10,8 @@ from tallyhouse.functions.text import party_label, plain_number
 from tallyhouse.operators.electors import winner_takes_all
 from tallyhouse.operators.joins import join_null_safe, lookup_join
 from tallyhouse.plans.count.states import state_results
-from tallyhouse.session import materialize, run_together
-from tallyhouse.sources.inputs import read_electors, read_input
+from tallyhouse.session import drops_spent_stages, materialize, run_together
+from tallyhouse.sources.inputs import read_electors, read_input, read_result
 from tallyhouse.sources.store import Location, Store, open_store
 
 NOTIFICATION_OUTBOX = "notification_outbox"
@@ -20,6 +20,7 @@ UNREACHED_RECIPIENTS = "unreached_recipients"
 _SUBSCRIPTION = ["phone", "state"]
 
 
+@drops_spent_stages
 def result_notifications(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:
@@ -30,10 +31,14 @@ def result_notifications(
     ``unreached_recipients`` lists everyone else with the reason. Nothing is sent.
     """
     store = open_store(spark, output)
-    results = state_results(spark, source, store)
-    outcomes = materialize(_outcomes(results, read_electors(spark, source)))
+    recipients, electors = read_input(spark, source, "recipients"), read_electors(spark, source)
+    state_results(spark, source, store)
+    return notify_recipients(recipients, electors, store)
 
-    recipients = read_input(spark, source, "recipients")
+
+def notify_recipients(recipients: DataFrame, electors: DataFrame, store: Store) -> DataFrame:
+    """Queue the messages about the stored ``election_results``, and return them."""
+    outcomes = materialize(_outcomes(read_result(store, "election_results"), electors))
     subscriptions = (
         recipients.withColumn("phone", _usable_phone())
         .where(F.col("phone").isNotNull())
@@ -43,7 +48,7 @@ def result_notifications(
     messages = materialize(lookup_join(subscriptions, outcomes, ["state"], spread_by="phone"))
     unreached = _unreached(recipients, messages, outcomes)
     run_together(
-        spark,
+        store.spark,
         [
             lambda: store.append(NOTIFICATION_OUTBOX, _not_yet_queued(messages, store)),
             lambda: store.overwrite(UNREACHED_RECIPIENTS, unreached),

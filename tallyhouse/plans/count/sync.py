@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.count.election import count_phases, row_counts, summarize
-from tallyhouse.session import materialize, run_together
+from tallyhouse.session import drops_spent_stages, materialize, run_together
 from tallyhouse.sources.documents import store_from_environment
 from tallyhouse.sources.inputs import flatten
 from tallyhouse.sources.schemas import DOCUMENT
 from tallyhouse.sources.store import Location, Store, open_store
 
 
+@drops_spent_stages
 def document_store_sync(spark: SparkSession, source: Location) -> DataFrame:
     """Count the ``votes`` collection of a document store and replace its result collections.
 
