@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.shares import percentage
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.feed import is_json_object, parse_payloads
 from tallyhouse.sources.inputs import flatten, read_ballots, read_input
 from tallyhouse.sources.store import Location
@@ -22,6 +22,7 @@ _STRING_VALUE = _AFTER_KEY + r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}
 _NUMBER_VALUE = _AFTER_KEY + r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?![0-9.])"
 
 
+@drops_spent_stages
 def feed_schema_inference(spark: SparkSession, source: Location) -> DataFrame:
     """Count the messages that hold each key path with each JSON type, at any depth.
 
@@ -48,7 +49,7 @@ def _typed_paths() -> Callable[[str], Column]:
     names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
     def walk(text: str) -> list[dict[str, str]]:
-        found, pending = set(), [("", json.loads(text))]
+        found, pending = set(), [("", json.loads(text, parse_int=float))]
         while pending:
             prefix, members = pending.pop()
             for key, value in members.items():

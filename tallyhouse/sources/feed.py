@@ -4,19 +4,41 @@ Spark's JSON reader stops after the first value, so it would accept a document f
 rubbish. Each payload is therefore read as the middle of three array items. The outer two are
 seals made from the payload's own hash: both come back in place only if the payload is exactly
 one JSON value.
+
+The reader also prints numbers anew, so that 1.50 would become 1.5, and it refuses very long numbers
+and keys. The few payloads that may hold these are rewritten first: such numbers become marked
+strings, whose marks are taken out of the leaves afterwards, and such keys, none known, are emptied.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tallyhouse.sources.schemas import DOCUMENT
 
 EMPTY_PAYLOAD = "empty payload"
 NOT_AN_OBJECT = "not one well-formed JSON object"
 WRONG_STRUCTURE = "a section of the document is not an object"
+BEYOND_LIMITS = "too deeply nested or too large to read"
+
+# What the JSON reader takes, less the two levels that the seals add.
+_DEEPEST_NESTING = 998
+_LONGEST_TEXT = 20_000_000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALUE_END = r"(?=[ \t\r\n]*+[,}\]])"
+_FRAGILE_NUMBER = (
+    r"(?<=[:,\[ \t\r\n])(?=-0|-?[0-9]++[.eE]|-?[0-9]{19})"
+    rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+{_VALUE_END}"
+)
+_END_OF_NUMBER = rf"[0-9]{_VALUE_END}"
+_LONG_KEY_CHARS = 20_000
+_LONG_KEY = (
+    rf'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{_LONG_KEY_CHARS},}}+"'
+    r"(?=[ \t\r\n]*+:)"
+)
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -29,11 +51,50 @@ def _seal(payload: Column) -> Column:
     return F.xxhash64(payload).cast("string")
 
 
+def _mark(payload: Column) -> Column:
+    return F.concat(F.lit("#"), _seal(payload), F.lit("#"))
+
+
+def _replace_tokens(text: Column, token: str, replacement: Column) -> Column:
+    """Replace a pattern, which is group 2, wherever it does not begin inside a string."""
+    pattern = rf'(?s)\G((?:(?!{token})(?:{_STRING}|[^"]))*+)({token})'
+    return F.regexp_replace(text, F.lit(pattern), F.concat(F.lit("$1"), replacement))
+
+
+def _within_limits(payload: Column) -> Column:
+    """The payload with long keys emptied and fragile numbers marked; as well-formed as before."""
+    shortened = _replace_tokens(payload, _LONG_KEY, F.lit('""'))
+    text = F.when(F.octet_length(payload) > _LONG_KEY_CHARS, shortened).otherwise(payload)
+    quoted = F.concat(F.lit('"'), _mark(payload), F.lit("$2"), _mark(payload), F.lit('"'))
+    marked = _replace_tokens(text, _FRAGILE_NUMBER, quoted)
+    return F.when(payload.rlike(_END_OF_NUMBER), marked).otherwise(text)
+
+
+def _unmarked(value: Column, kind: DataType, mark: Column) -> Column:
+    if not isinstance(kind, StructType):
+        bare = F.regexp_replace(value, F.concat(F.lit('"?'), mark, F.lit('"?')), "")
+        return F.when(value.contains(mark), bare).otherwise(value)
+    fields = [_unmarked(value[part.name], part.dataType, mark).alias(part.name) for part in kind]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def _is_beyond_limits(payload: Column) -> Column:
+    brackets = F.regexp_extract_all(F.regexp_replace(payload, _STRING, ""), F.lit(r"[\[\]{}]"), 0)
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        closes = bracket.isin("]", "}") & (depth <= _DEEPEST_NESTING)
+        return depth + F.when(closes, -1).otherwise(1)
+
+    too_deep = F.aggregate(brackets, F.lit(0), deeper) > _DEEPEST_NESTING
+    return (F.length(payload) > _LONGEST_TEXT) | too_deep
+
+
 def _read_sealed(payload: Column, document: StructType) -> Column:
     item = StructType(list(document)).add("_seal", "string")
     envelope = StructType().add("items", ArrayType(item)).add("rejected", "string")
     seal = F.concat(F.lit('{"_seal":"'), _seal(payload), F.lit('"}'))
-    text = F.concat(F.lit('{"items":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
+    items = F.concat(seal, F.lit(","), _within_limits(payload), F.lit(","), seal)
+    text = F.concat(F.lit('{"items":['), items, F.lit("]}"))
     return F.from_json(text, envelope, _STRICT_JSON)
 
 
@@ -68,8 +129,13 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
         F.when(_is_intact(envelope, payload), None)
         .when(payload.isNull() | (F.trim(payload) == ""), EMPTY_PAYLOAD)
         .when(is_json_object(payload), WRONG_STRUCTURE)
+        .when(_is_beyond_limits(payload), BEYOND_LIMITS)
         .otherwise(NOT_AN_OBJECT)
     )
     document = F.get(envelope["items"], 1)
-    sections = [document[name].alias(name) for name in DOCUMENT.names]
-    return parsed.select(*messages.columns, *sections, reason.alias("reason"))
+    sections = [
+        _unmarked(document[section.name], section.dataType, F.col("_mark")).alias(section.name)
+        for section in DOCUMENT
+    ]
+    marked = parsed.withColumn("_mark", _mark(payload))
+    return marked.select(*messages.columns, *sections, reason.alias("reason"))

@@ -8,13 +8,16 @@ from __future__ import annotations
 import json
 import random
 from collections import Counter
+from typing import NamedTuple
 
 import pytest
 
 from tallyhouse.plans.count.refresh import refresh_state_results
 from tallyhouse.plans.ingest.load import load_votes
 from tallyhouse.plans.quality.feed_checks import feed_schema_inference
+from tallyhouse.sources.feed import BEYOND_LIMITS
 from tallyhouse.sources.schemas import LEAF_PATHS
+from tallyhouse.sources.store import FolderStore
 from tests.support.compare import rows
 from tests.support.tables import document, message, write_election
 
@@ -23,9 +26,14 @@ TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", typ
 AWKWARD_VALUES = [
     *[None, True, 0, -12, 1.5, "", '":"', "a\\", 'a":1'],
     *[[], [{"b": "c"}], {}, {":": ","}],
+    *[1e22, -0.0, [2.5e-9, {"x": 1e16}], ": 1.5,"],
 ]
 
 
+class Number(NamedTuple):
+    text: str
+
+
 @pytest.fixture(scope="module")
 def payloads():
     draw = random.Random(8)
@@ -55,7 +63,7 @@ def objects(payloads):
     parsed = {}
     for n, payload in enumerate(payloads):
         try:
-            parsed[n] = json.loads(payload)
+            parsed[n] = json.loads(payload, parse_float=Number, parse_int=Number)
         except ValueError:
             continue
     return {n: value for n, value in parsed.items() if isinstance(value, dict)}
@@ -69,9 +77,15 @@ def at(value, keys):
 
 def leaf(nested, name):
     value = at(nested, LEAF_PATHS[name].split("."))
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return value if value is None or isinstance(value, str) else json_text(value)
+
+
+def json_text(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(k)}:{json_text(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    return value.text if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
 def test_exactly_the_well_formed_documents_load_with_all_their_leaves(spark, feed, objects):
@@ -101,3 +115,17 @@ def test_a_vote_counts_even_if_another_section_has_the_wrong_shape(spark, feed,
     expected = Counter(leaf(nested, "state") for nested in valid)
     del expected[None]
     assert dict(rows(refresh_state_results(spark, feed), "state", "added_votes")) == expected
+
+
+def test_numbers_keep_their_text_and_long_unknown_keys_do_no_harm(spark, tmp_path):
+    values = ["1.50", "1e3", "123456789.0", "1e999", "-0", "9" * 5000, '[1.50,{"a":1E+2}]']
+    texts = [f'{{"voter": {{"voter_id": {value} }} }}' for value in values]
+    texts += [f'{{"{"k" * 60_000}": 1.0, "voter": {{"voter_id": "7"}} }}']
+    texts += ['{"unknown": ' + "[" * depth + "]" * depth + "}" for depth in (997, 998)]
+    source = write_election(tmp_path / "in", vote_feed=map(message, range(len(texts)), texts))
+    output = FolderStore(spark, tmp_path / "out")
+    loaded = load_votes(spark, source, output).where("status = 'loaded'")
+    assert rows(loaded, "message_id", "voter_id") == list(enumerate([*values, "7", None]))
+    assert rows(output.read("quarantined_messages", "reason string")) == [(BEYOND_LIMITS,)]
+    found = rows(feed_schema_inference(spark, source), "path", "json_type", "messages")
+    assert {("k" * 60_000, "number", 1), ("voter.voter_id", "number", 6)} < set(found)
