@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.changes import DELETE, is_known_operation
 from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.running import has_hot_group, lowest, total, with_preceding
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import flatten, read_ballots, read_input
 from tallyhouse.sources.store import Location, open_store
 
@@ -16,6 +16,7 @@ _TRACKED = ("state", "party", "vote_valid")
 _ORDER = ("is_change", "valid_from", "change_id")
 
 
+@drops_spent_stages
 def vote_history(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:

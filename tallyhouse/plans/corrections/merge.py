@@ -13,8 +13,8 @@ from tallyhouse.operators.changes import (
     latest_per_vote,
     leaves_valid_vote,
 )
-from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.session import materialize
+from tallyhouse.operators.joins import broadcast_if_small, sparse_join
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import flatten, read_ballots, read_input
 from tallyhouse.sources.schemas import DOCUMENT
 from tallyhouse.sources.store import Location, open_apart
@@ -22,6 +22,7 @@ from tallyhouse.sources.store import Location, open_apart
 IGNORED_CHANGES = "ignored_changes"
 
 
+@drops_spent_stages
 def apply_vote_changes(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:
@@ -38,10 +39,10 @@ def apply_vote_changes(
         latest_per_vote(changes.where(is_known_operation()), ["op", *DOCUMENT.names])
     )
 
-    # Only the changed ids meet the vote table; while they are few, its documents stay in place.
-    changed_ids = broadcast_if_small(latest.select("vote_id"))
-    untouched = votes.join(changed_ids, "vote_id", "left_anti")
-    stored_at = votes.select("vote_id", "inserted_at").join(changed_ids, "vote_id", "left_semi")
+    # Only the changed ids meet the vote table, whose untouched documents go straight to the writer.
+    changed_ids, times = latest.select("vote_id"), votes.select("vote_id", "inserted_at")
+    untouched = sparse_join(votes, changed_ids, ["vote_id"], "left_anti")
+    stored_at = sparse_join(times, changed_ids, ["vote_id"], "left_semi")
     rewritten = (
         latest.where(F.col("op") != DELETE)
         .join(stored_at, "vote_id", "left")
@@ -58,6 +59,7 @@ def apply_vote_changes(
     return merged.select("vote_id", "change_id", "voter_id", "state", "party", "vote_valid")
 
 
+@drops_spent_stages
 def recount_results(spark: SparkSession, source: Location) -> DataFrame:
     """Compare each state's winner before and after the corrections, and mark those that flipped.
 
@@ -82,6 +84,7 @@ def recount_results(spark: SparkSession, source: Location) -> DataFrame:
     return results.withColumn("flipped", ~F.col("party_before").eqNullSafe(F.col("party_after")))
 
 
+@drops_spent_stages
 def correction_flows(spark: SparkSession, source: Location) -> DataFrame:
     """Show where the corrections moved ballots: from which status and party to which.
 

@@ -1,5 +1,5 @@
-SELECT state, voting_location, min(party) AS party, count(*) AS ballots
-FROM leaves
-WHERE trim(party, ' ') <> ''
+SELECT state, voting_location, min(named) AS party, count(named) AS ballots,
+       count(*) AS all_ballots
+FROM (SELECT *, CASE WHEN trim(party, ' ') <> '' THEN party END AS named FROM leaves)
 GROUP BY state, voting_location
-HAVING count(DISTINCT party) = 1
+HAVING count(DISTINCT named) = 1

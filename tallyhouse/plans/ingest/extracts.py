@@ -16,6 +16,7 @@ PUBLIC_BALLOTS = "public_ballots"
 
 _PUBLIC_FIELDS = ("state", "voting_location", "vote_valid", "party")
 _FOLDER_NAME_LENGTH = 40
+_LINES_PER_CHUNK = 256
 
 
 def votes_flat(spark: SparkSession, source: Location) -> DataFrame:
@@ -35,16 +36,19 @@ def export_public_ballots(
 ) -> DataFrame:
     """Publish every ballot without personal fields as JSON lines, one folder per state.
 
-    Lines are sorted, because the order of arrival could betray who cast which ballot. Returns a
-    recount of the written files, which is what an outsider would get.
+    Lines are sorted, because the order of arrival could betray who cast which ballot. Equal lines
+    cross the shuffle as a count and are written out only after it. Returns a recount of the written
+    files, which is what an outsider would get.
     """
     export = FolderStore(spark, open_folder(spark, output).root, "json")
+    counts = read_ballots(spark, source).groupBy(*_PUBLIC_FIELDS).count()
+    in_chunk = F.least(F.col("count") - F.col("chunk"), F.lit(_LINES_PER_CHUNK))
     lines = (
-        read_ballots(spark, source)
-        .select(*_PUBLIC_FIELDS, F.hash("vote_id").alias("spread"))
+        counts.withColumn("chunk", F.explode(F.expr(f"sequence(0, count - 1, {_LINES_PER_CHUNK})")))
         # Even ranges keep small states in one file and cut large ones, and large places, apart.
-        .repartitionByRange(shuffle_partitions(spark), *_PUBLIC_FIELDS, "spread")
-        .drop("spread")
+        .repartitionByRange(shuffle_partitions(spark), *_PUBLIC_FIELDS, "chunk")
+        .withColumn("line", F.explode(F.sequence(F.lit(1), in_chunk)))
+        .select(*_PUBLIC_FIELDS)
         .withColumn("folder", _folder_name())
         .sortWithinPartitions("folder", *_PUBLIC_FIELDS)
     )
@@ -55,14 +59,18 @@ def export_public_ballots(
 def ballot_secrecy_risks(spark: SparkSession, source: Location) -> DataFrame:
     """List the parts of the public export that would give away how someone voted.
 
-    The export shows each ballot's state and polling place. If all ballots that share the two name
-    the same party, anyone who knows that a neighbour voted there knows their choice. Ballots
-    without a party offer no cover, since they hide no other choice.
+    The export shows each ballot's state and polling place. If only one party is named on the
+    ballots that share the two, anyone who knows that a neighbour voted there knows that they chose
+    no other. ``ballots`` counts those that name the party, and ``all_ballots`` the whole group,
+    with its blank ballots.
     """
-    chosen = read_ballots(spark, source).where(is_filled("party"))
-    groups = chosen.groupBy("state", "voting_location", "party").agg(F.count("*").alias("ballots"))
-    parties = F.count("*").over(Window.partitionBy("state", "voting_location"))
-    return groups.withColumn("parties", parties).where("parties = 1").drop("parties")
+    named = F.when(is_filled("party"), F.col("party"))
+    groups = read_ballots(spark, source).groupBy("state", "voting_location", named.alias("party"))
+    place = Window.partitionBy("state", "voting_location")
+    counted = groups.agg(F.count("*").alias("ballots")).withColumns(
+        {"all_ballots": F.sum("ballots").over(place), "parties": F.count("party").over(place)}
+    )
+    return counted.where("parties = 1 AND party IS NOT NULL").drop("parties")
 
 
 def _folder_name() -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import has_well_formed_id, voter_number
@@ -13,7 +13,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.frequent import shared_keys
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.names import misspelt_names, names_a_person, possible_namesakes
-from tallyhouse.session import materialize, run_together, shuffle_partitions
+from tallyhouse.session import drops_spent_stages, materialize, run_together, shuffle_partitions
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
@@ -21,6 +21,7 @@ _SPELLING = ["birth_date", "name"]
 _IDS_PER_TILE = 256
 
 
+@drops_spent_stages
 def similar_voter_pairs(spark: SparkSession, source: Location) -> DataFrame:
     """Find every pair of voter ids with the same birth date and names at most one edit apart.
 
@@ -30,18 +31,19 @@ def similar_voter_pairs(spark: SparkSession, source: Location) -> DataFrame:
     name = F.lower(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))
     ballots = read_ballots(spark, source).where(has_well_formed_id() & names_a_person())
     people = ballots.select("vote_id", "voter_id", "birth_date", name.alias("name"))
-    members = possible_namesakes(people, voter_number()).select(*_SPELLING, "voter_id").distinct()
+    suspects = possible_namesakes(people, voter_number())
+    members = materialize(suspects.select(*_SPELLING, "voter_id").distinct())
+    spellings = materialize(members.groupBy(*_SPELLING).count())
 
     # The pairs of a spelling grow with the square of its ids. Tiles of bounded size let many
-    # tasks share the writing of them.
-    position = F.row_number().over(Window.partitionBy(*_SPELLING).orderBy("voter_id"))
+    # tasks share the writing of them, and a hash fills the tiles without sorting the ids.
+    tile = F.pmod(F.xxhash64("voter_id"), F.ceil(F.col("count") / _IDS_PER_TILE))
     tiles = materialize(
-        members.withColumn("tile", F.floor((position - 1) / _IDS_PER_TILE))
-        .groupBy(*_SPELLING, "tile")
+        lookup_join(members, spellings, _SPELLING, spread_by="voter_id")
+        .groupBy(*_SPELLING, tile.alias("tile"))
         .agg(F.collect_list("voter_id").alias("ids"))
     )
-    spellings = tiles.where("tile = 0")
-    same = spellings.where(F.size("ids") > 1).selectExpr(
+    same = spellings.where("count > 1").selectExpr(
         "birth_date", "name AS name_a", "name AS name_b", "0 AS distance"
     )
     matches = same.unionByName(misspelt_names(spellings).withColumn("distance", F.lit(1)))
@@ -64,6 +66,7 @@ def _id_pairs(matches: DataFrame, tiles: DataFrame) -> DataFrame:
     ).agg(F.min("distance").alias("distance"))
 
 
+@drops_spent_stages
 def voter_identity_clusters(spark: SparkSession, source: Location) -> DataFrame:
     """Group the ballots that are chained together by a shared voter id or name and birth date.
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import digest
-from tallyhouse.operators.joins import broadcast_if_small, lookup_join
-from tallyhouse.session import materialize
+from tallyhouse.operators.joins import sparse_join
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import flatten, read_input
 from tallyhouse.sources.schemas import LEAF_PATHS
 from tallyhouse.sources.store import Location, open_apart
 
 
+@drops_spent_stages
 def reloaded_votes(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:
@@ -29,10 +30,10 @@ def reloaded_votes(
         F.min(F.struct("inserted_at", "vote_id"))["vote_id"].alias("kept_vote_id"),
         F.count("*").alias("copies"),
     )
-    members = lookup_join(digests, materialize(groups.where("copies > 1")), ["digest"])
+    members = sparse_join(digests, materialize(groups.where("copies > 1")), ["digest"])
     removed = materialize(
         members.where("vote_id != kept_vote_id").select("vote_id", "kept_vote_id", "copies")
     )
-    removed_ids = broadcast_if_small(removed.select("vote_id"))
-    store.overwrite("votes", votes.join(removed_ids, "vote_id", "left_anti"))
+    removed_ids = removed.select("vote_id")
+    store.overwrite("votes", sparse_join(votes, removed_ids, ["vote_id"], "left_anti"))
     return removed

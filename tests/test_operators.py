@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.edits import one_edit_apart, with_outline
-from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join, sparse_join
 from tallyhouse.operators.medians import exact_median
 from tallyhouse.operators.running import has_hot_group, highest, lowest, total, with_preceding
 from tallyhouse.operators.sampling import draw_lowest
@@ -27,7 +27,8 @@ def any_spark(request):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join_in_which_nulls_match(any_spark, how):
+@pytest.mark.parametrize("join", [lookup_join, sparse_join])
+def test_lookup_join_equals_a_plain_join_in_which_nulls_match(any_spark, join, how):
     keys = ["hot"] * 40 + [None] * 30 + ["absent"] * 20 + list("abcdefghij")
     lookup = {"hot": 1, None: 2, "a": 3, "j": 4, "unused": 5}
     expected = {
@@ -38,7 +39,7 @@ def test_lookup_join_equals_a_plain_join_in_which_nulls_match(any_spark, how):
     }
     left = literal_frame(any_spark, enumerate(keys), "vote_id long, key string")
     right = literal_frame(any_spark, lookup.items(), "key string, value int")
-    assert rows(lookup_join(left, right, ["key"], how)) == expected[how]
+    assert rows(join(left, right, ["key"], how)) == expected[how]
 
 
 def test_lookup_join_spreads_a_hot_key_when_it_cannot_broadcast(spark):
