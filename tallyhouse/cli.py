@@ -19,6 +19,7 @@ from tallyhouse.plans.count import (
     election,
     electoral,
     notifications,
+    publication,
     refresh,
     results_map,
     states,
@@ -26,8 +27,8 @@ from tallyhouse.plans.count import (
 )
 from tallyhouse.plans.demographics import breakdowns, statistics
 from tallyhouse.plans.estimates import audit_plan, samples, sketches
-from tallyhouse.plans.ingest import extracts, load, rehearsal
-from tallyhouse.plans.integrity import identities, polling_places, repeats
+from tallyhouse.plans.ingest import dumps, extracts, load, rehearsal
+from tallyhouse.plans.integrity import identities, polling_places, repeats, roll
 from tallyhouse.plans.models import (
     classifiers,
     effects,
@@ -62,6 +63,7 @@ JOBS: tuple[Job, ...] = (
     notifications.result_notifications,
     results_map.map_table,
     refresh.refresh_state_results,
+    publication.publish_stored_results,
     sync.document_store_sync,
     statistics.voter_age,
     statistics.age_statistics,
@@ -70,6 +72,7 @@ JOBS: tuple[Job, ...] = (
     breakdowns.party_share_by_age_gender,
     breakdowns.electors_by_voter_group,
     load.load_votes,
+    dumps.import_store_documents,
     extracts.votes_flat,
     extracts.export_public_ballots,
     extracts.ballot_secrecy_risks,
@@ -97,6 +100,8 @@ JOBS: tuple[Job, ...] = (
     hours.electoral_timeline,
     turning_points.lead_changes,
     turning_points.state_decision_points,
+    roll.check_against_roll,
+    roll.turnout_rates,
     repeats.repeat_voters,
     repeats.one_vote_per_voter_tally,
     repeats.crowded_addresses,

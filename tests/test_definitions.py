@@ -14,6 +14,7 @@ JOB_BY_NAME = {job.__name__: job for job in JOBS}
 SIZE_AWARE_JOBS = [
     "apply_vote_changes",
     "audit_sample",
+    "check_against_roll",
     "correction_flows",
     "crowded_addresses",
     "lead_changes",
@@ -24,10 +25,12 @@ SIZE_AWARE_JOBS = [
     "repair_state_names",
     "repeat_voters",
     "result_notifications",
+    "risk_limiting_audit",
     "similar_voter_pairs",
     "state_decision_points",
     "stream_corrected_tally",
     "stream_repeat_vote_alerts",
+    "turnout_rates",
     "validate_votes",
     "vote_history",
     "voter_identity_clusters",
