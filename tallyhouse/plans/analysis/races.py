@@ -10,7 +10,7 @@ from tallyhouse.functions.shares import percentage, standing
 from tallyhouse.operators.electors import winner_takes_all
 from tallyhouse.operators.swing import with_expected_share
 from tallyhouse.operators.tally import count_valid, leading_party, winners
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots, read_electors, read_weights
 from tallyhouse.sources.store import Location
 
@@ -35,6 +35,7 @@ def state_margins(spark: SparkSession, source: Location) -> DataFrame:
     return margins.withColumn("closeness", F.rank().over(Window.orderBy("margin_percentage")))
 
 
+@drops_spent_stages
 def tipping_point(spark: SparkSession, source: Location) -> DataFrame:
     """Order the states from the leading party's best to its worst and mark the tipping point.
 

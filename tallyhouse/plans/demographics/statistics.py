@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import age
 from tallyhouse.functions.shares import percentage
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location, Store, open_store
 
@@ -28,6 +28,7 @@ def voter_age(spark: SparkSession, source: Location) -> DataFrame:
     return read_ballots(spark, source).select("vote_id", age().alias("age"))
 
 
+@drops_spent_stages
 def age_statistics(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:
@@ -41,6 +42,7 @@ def age_statistics(
     return _stacked({name: table.withColumnsRenamed(one_name) for name, table in tables.items()})
 
 
+@drops_spent_stages
 def gender_statistics(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.medians import exact_median
 from tallyhouse.operators.running import has_hot_group
 from tallyhouse.operators.tally import count_valid, regroup, winners
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
@@ -26,6 +26,7 @@ _TICK_MICROS = 5 * MICROS_PER_SECOND
 _TICKS_PER_SPAN = 60
 
 
+@drops_spent_stages
 def location_outliers(spark: SparkSession, source: Location, min_votes: int = 20) -> DataFrame:
     """Score how far the state winner's share at each polling place lies from the state's norm.
 
@@ -73,6 +74,7 @@ def location_outliers(spark: SparkSession, source: Location, min_votes: int = 20
     )
 
 
+@drops_spent_stages
 def location_peak_rates(spark: SparkSession, source: Location) -> DataFrame:
     """Find each polling place's busiest five minutes and the most ballots one party got in them.
 

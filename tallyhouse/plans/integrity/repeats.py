@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ballot import has_well_formed_id, is_valid, voter_number
 from tallyhouse.functions.text import fold, fold_or_null, is_filled
 from tallyhouse.operators.frequent import in_busy_groups
+from tallyhouse.session import drops_spent_stages
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
 _HOME = ("state", "city", "street")
 
 
+@drops_spent_stages
 def repeat_voters(spark: SparkSession, source: Location) -> DataFrame:
     """List the well-formed voter ids that appear on two or more ballots.
 
@@ -59,6 +61,7 @@ def one_vote_per_voter_tally(spark: SparkSession, source: Location) -> DataFrame
     return tally.withColumn("removed_votes", F.col("votes") - F.col("kept_votes"))
 
 
+@drops_spent_stages
 def crowded_addresses(spark: SparkSession, source: Location, min_voters: int = 10) -> DataFrame:
     """List the home addresses from which at least ``min_voters`` different voters cast ballots.
 

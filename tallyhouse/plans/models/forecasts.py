@@ -10,7 +10,7 @@ from tallyhouse.functions.draws import normal
 from tallyhouse.functions.shares import standing
 from tallyhouse.operators.progress import at_every_hour, hourly_tally
 from tallyhouse.operators.swing import VOTE_VARIANCE, clamp_share, project_shares
-from tallyhouse.session import materialize, shuffle_partitions
+from tallyhouse.session import drops_spent_stages, materialize, shuffle_partitions
 from tallyhouse.sources.inputs import read_ballots, read_electors, read_weights
 from tallyhouse.sources.store import Location
 
@@ -19,6 +19,7 @@ from tallyhouse.sources.store import Location
 _LATE_DRIFT = 0.04
 
 
+@drops_spent_stages
 def win_probabilities(
     spark: SparkSession, source: Location, scenarios: int = 1000, seed: int = 0
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import REJECTED, has_verdict
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
@@ -21,6 +21,7 @@ _GOLDEN_STEPS = 24
 _GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
 
 
+@drops_spent_stages
 def smoothed_rejection_rates(spark: SparkSession, source: Location) -> DataFrame:
     """Estimate each polling place's rate of rejected ballots, pulled toward the common rate.
 

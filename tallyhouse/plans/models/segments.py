@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import FEMALE, REPUBLICAN, age
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
@@ -21,6 +21,7 @@ _PLACES_PER_TASK = 100_000
 _ATTEMPTS = 10
 
 
+@drops_spent_stages
 def location_segments(
     spark: SparkSession, source: Location, segments: int = 4, min_ages: int = 10
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.functions.ballot import is_valid
 from tallyhouse.functions.text import fold
 from tallyhouse.operators.edits import one_edit_apart
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots, read_electors, read_input
 from tallyhouse.sources.schemas import LEAF_PATHS
 from tallyhouse.sources.store import Location, open_apart
@@ -35,6 +35,7 @@ def states_unmatched(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@drops_spent_stages
 def repair_state_names(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:

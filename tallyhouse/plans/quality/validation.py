@@ -9,6 +9,7 @@ from tallyhouse.functions.ballot import DAYS_PER_YEAR, VOTING_AGE, has_verdict,
 from tallyhouse.functions.dates import strict_date, strict_time
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.session import drops_spent_stages
 from tallyhouse.sources.frames import literal_frame
 from tallyhouse.sources.inputs import read_ballots, read_electors, read_input
 from tallyhouse.sources.schemas import LEAF_PATHS
@@ -17,6 +18,7 @@ from tallyhouse.sources.store import Location, open_apart
 QUARANTINED_VOTES = "quarantined_votes"
 
 
+@drops_spent_stages
 def validate_votes(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyhouse.functions.ballot import is_valid
 from tallyhouse.functions.dates import HOUR, period_number, period_start, strict_time
 from tallyhouse.functions.shares import percentage, standing
 from tallyhouse.operators.progress import at_every_hour, hourly_tally
+from tallyhouse.session import drops_spent_stages
 from tallyhouse.sources.inputs import read_ballots, read_electors
 from tallyhouse.sources.store import Location
 
@@ -38,6 +39,7 @@ def hourly_turnout(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@drops_spent_stages
 def electoral_timeline(spark: SparkSession, source: Location) -> DataFrame:
     """Replay the count: the states and electors each party led in at the end of every hour.
 

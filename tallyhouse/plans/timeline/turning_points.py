@@ -18,7 +18,7 @@ from tallyhouse.functions.dates import period_number
 from tallyhouse.functions.shares import best_party
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running import has_hot_group, highest, lowest, total, with_preceding
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
@@ -27,6 +27,7 @@ _SLOT = ["state", "slot"]
 _ARRIVAL = ["inserted_at", "vote_id"]
 
 
+@drops_spent_stages
 def lead_changes(spark: SparkSession, source: Location) -> DataFrame:
     """Find every valid ballot with which the lead in a state passed to another party.
 
@@ -65,6 +66,7 @@ def lead_changes(spark: SparkSession, source: Location) -> DataFrame:
     )
 
 
+@drops_spent_stages
 def state_decision_points(spark: SparkSession, source: Location) -> DataFrame:
     """Find the ballot in each state after which those still out could not change the winner.
 
