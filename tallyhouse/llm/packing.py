@@ -30,7 +30,7 @@ from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.vocabularies import JsonVocabulary, broadcast_vocabulary, split_safely
 
 # The larger a batch, the smaller the share of its words that are distinct and need encoding.
-_BATCH_BYTES = 20 << 20
+_BATCH_BYTES = 12 << 20
 _ENCODED_AT_ONCE = 1 << 16
 _SEQUENCE_BITS_PER_TASK = 36
 

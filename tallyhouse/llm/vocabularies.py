@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 from collections.abc import Sized
 from pathlib import Path
 
@@ -26,6 +28,17 @@ _MAY_END_SPACE = np.zeros(256, bool)
 _MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
 _MAY_END_SPACE[SPACE_MARK.encode()[-1]] = True
 
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+# Byte-level BPE writes a printable byte as that character, and the others from U+0100 upwards.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_ALPHABET = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
+# Words in the common alphabets, which byte-level BPE never splits before merging.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſΑ-Ρα-ωА-я]+")
+
 
 def vocabulary_path(name: str, folder: str | os.PathLike | None = None) -> Path:
     """A tokenizer file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
@@ -40,8 +53,8 @@ def broadcast_vocabulary(spark: SparkSession, path: str | os.PathLike) -> Broadc
 class JsonVocabulary:
     """A ``tokenizers`` file, set to encode whole texts without added tokens.
 
-    ``cut_before`` holds the bytes before which a text may be cut when no white space precedes
-    them. It is empty, and texts stay whole, unless the file is plain byte-level BPE.
+    ``cut_before`` holds the bytes before which a text may be cut (see ``split_safely``). It is
+    empty, and texts stay whole, unless the file is plain byte-level BPE.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -56,19 +69,25 @@ class JsonVocabulary:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(token.content.split() == [token.content] for token in added)
-            and not any(token.rstrip for token in added)
+            and not any(token.rstrip or re.search(r"[\s.,]", token.content) for token in added)
         )
-        self.cut_before = b" \n" if plain else b""
+        self.cut_before = b" \n.," if plain else b""
 
     def encode(self, fragments: list[str], continued: np.ndarray) -> list[Sized]:
         """The encoding of each fragment; ``continued`` marks those that begin at a cut."""
         return self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
 
     def ids(self, fragments: list[str]) -> list[list[int]]:
-        """The token ids of each fragment."""
-        encodings = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        """The token ids of each fragment. A plain word skips the steps that cannot change it."""
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+
+        def ids_of(fragment: str) -> list[int]:
+            if not (self.cut_before and _PLAIN_WORD.fullmatch(fragment)):
+                return encode(fragment, add_special_tokens=False).ids
+            spelt, _ = codecs.charmap_decode(fragment.encode(), "strict", _BYTE_ALPHABET)
+            return [token.id for token in merge(spelt)]
+
+        return [ids_of(fragment) for fragment in fragments]
 
 
 class PieceVocabulary:
@@ -94,6 +113,9 @@ def stay_within_words(pieces: list[str]) -> bool:
 def split_safely(texts: pa.Array, cut_before: bytes, spacing: int) -> tuple[pa.Array, np.ndarray]:
     """Cut texts at the first safe place in every ``spacing`` bytes but their first.
 
+    A place before a byte of ``cut_before`` is safe after an ASCII letter; if that byte is white
+    space, it is safe after anything but white space.
+
     Returns the fragments and the offsets among them at which the texts begin. Every text has a
     fragment, even an empty one. A stretch without a safe place stays whole.
     """
@@ -104,7 +126,8 @@ def split_safely(texts: pa.Array, cut_before: bytes, spacing: int) -> tuple[pa.A
     filled = np.diff(offsets) > 0
     separators[offsets[:-1][filled]] = separators[offsets[1:][filled] - 1] = False
     cuts = np.flatnonzero(separators)
-    cuts = cuts[~_MAY_END_SPACE[data[cuts - 1]]]
+    before = data[cuts - 1]
+    cuts = cuts[_IS_ASCII_LETTER[before] | (_MAY_END_SPACE[data[cuts]] & ~_MAY_END_SPACE[before])]
     if spacing > 1:
         origins = np.repeat(offsets[:-1], np.diff(np.searchsorted(cuts, offsets)))
         stretch = (cuts - origins) // spacing
