@@ -15,11 +15,10 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from functools import partial
 from itertools import pairwise
 from math import inf
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,9 +30,10 @@ from tallyhouse.llm.corpus import restore, whole_text
 from tallyhouse.llm.vocabularies import SPACE_MARK, broadcast_vocabulary, stay_within_words
 
 _BATCH_SIZE = 1 << 20
-_REMEMBERED_WORDS = 1 << 17
-_REMEMBERED_PAIRS = 1 << 17
-_LONGEST_REMEMBERED_WORD = 256
+_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_NEIGHBORS = 1 << 10
+_REMEMBERED_TRANSITIONS = 40
+_LONGEST_REMEMBERED = 64
 
 # A unigram model scores an unknown character so much below its worst piece.
 _UNKNOWN_PENALTY = 10.0
@@ -42,47 +42,119 @@ _UNKNOWN_PENALTY = 10.0
 _STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
 
 
+class _Memo(dict):
+    """The results of a function of a text, faster to look up than a call. It empties when full."""
+
+    __slots__ = ("_compute", "_limit")
+
+    def __init__(self, compute: Callable[[str], object], limit: int) -> None:
+        self._compute, self._limit = compute, limit
+
+    def __missing__(self, text: str) -> object:
+        if len(self) >= self._limit:
+            self.clear()
+        result = self._compute(text)
+        if len(text) <= _LONGEST_REMEMBERED:
+            self[text] = result
+        return result
+
+
+class _State(dict):
+    """A state of the automaton, which maps the next character to the next state.
+
+    ``outputs`` is what its chain of output links leads through: the step for every piece that ends
+    here, longest first.
+    """
+
+    __slots__ = ("failure", "outputs")
+
+    def __missing__(self, character: str) -> _State:
+        following = self if self.failure is None else self.failure[character]
+        if len(self) < _REMEMBERED_TRANSITIONS:
+            self[character] = following
+        return following
+
+
+def _automaton(steps: Mapping[str, tuple]) -> _State:
+    """The start state. There is a state per prefix of a piece; shorter ones are linked first."""
+    start = _State()
+    start.failure, start.outputs = None, ()
+    states = {"": start}
+    prefixes = {piece[:end] for piece in steps for end in range(1, len(piece) + 1)}
+    for prefix in sorted(prefixes, key=len):
+        parent, state = states[prefix[:-1]], _State()
+        state.failure = start if parent is start else parent.failure[prefix[-1]]
+        own = (steps[prefix],) if prefix in steps else ()
+        state.outputs = own + state.failure.outputs
+        states[prefix] = parent[prefix[-1]] = state
+    return start
+
+
 class Segmenter:
     """Splits normalized text into the pieces of a vocabulary and single unknown characters."""
 
     def __init__(self, scores: Mapping[str, float], by_merging: bool) -> None:
         self._scores, self._by_merging = scores, by_merging
-        self._unknown_score = 0.0 if by_merging else min(scores.values()) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), 0.0 if by_merging else score))
+        self._histories = _Memo(self._history, len(scores))
         # An unknown character inside some longer piece still has to be a step of its own.
-        for character in set("".join(scores)) - set(scores):
-            self._automaton.add_word(character, (character, 1, self._unknown_score))
-        self._automaton.make_automaton()
+        unknown = dict.fromkeys("".join(scores), min(scores.values()) - _UNKNOWN_PENALTY)
+        steps = {}
+        for piece, score in (unknown | dict(scores)).items():
+            may_follow = _Memo(partial(self._may_follow, piece), _REMEMBERED_NEIGHBORS)
+            steps[piece] = piece, len(piece), score, may_follow
+        self._start = _automaton(steps)
 
     def split(self, text: str) -> list[str]:
         """The best path through the text. Of equally good ones, that with longer last pieces."""
-        best, last = [0.0] + [-inf] * len(text), [""] * (len(text) + 1)
-        by_merging, may_follow = self._by_merging, self._may_follow
-        for end, (piece, length, score) in self._automaton.iter(text):
-            end += 1
-            start = end - length
+        by_merging, state, best, last = self._by_merging, self._start, [0.0], [""]
+        for character in text:
+            state = state[character]
             # No piece ends at a character that none contains; all paths start afresh after it.
-            reached = score + best[start] if last[start] else score
-            if reached > best[end] and (not by_merging or may_follow(last[start], piece)):
-                best[end], last[end] = reached, piece
+            highest, chosen = 0.0, ""
+            for piece, length, score, may_follow in state.outputs:
+                if by_merging:
+                    if may_follow[last[-length]]:
+                        chosen = piece
+                        break
+                elif not chosen or best[-length] + score > highest:
+                    highest, chosen = best[-length] + score, piece
+            best.append(highest)
+            last.append(chosen)
         path, end = [], len(text)
         while end:
-            path.append(last[end] or text[end - 1])
-            end -= len(path[-1])
+            piece = last[end] or text[end - 1]
+            path.append(piece)
+            end -= len(piece)
         return path[::-1]
 
-    def _survive_merging(self, before: str, piece: str) -> bool:
-        parts = list(before + piece)
-        while len(parts) > 1:
+    def _history(self, piece: str) -> list[tuple[str, str, float]]:
+        """For each merge within a piece: the first and last parts before it, and its score."""
+        parts, history = list(piece), []
+        while True:
             ranks = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
-            at = ranks.index(max(ranks))
-            if ranks[at] == -inf:
-                break
+            top = max(ranks, default=-inf)
+            history.append((parts[0], parts[-1], top))
+            if top == -inf:
+                return history
+            at = ranks.index(top)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([before, piece] if before else [piece])
+
+    def _may_follow(self, piece: str, before: str) -> bool:
+        """Whether merging gives the two pieces back: replay both until a merge across them wins."""
+        right = self._histories[piece]
+        if right[-1][0] != piece or not before:
+            return right[-1][0] == piece
+        left, done_left, done_right = self._histories[before], 0, 0
+        while True:
+            (_, tail, next_left), (head, _, next_right) = left[done_left], right[done_right]
+            if next_left < self._scores.get(tail + head, -inf) >= next_right:
+                return False
+            if next_left == next_right == -inf:
+                return True
+            if next_left >= next_right:
+                done_left += 1
+            else:
+                done_right += 1
 
 
 def encode_pieces(docs: DataFrame, model: str | os.PathLike) -> DataFrame:
@@ -136,6 +208,16 @@ def _all_but(consumed: str) -> Column:
     return F.struct("*").dropFields(consumed).alias("original")
 
 
+def _word_pattern(pieces: list[str]) -> str:
+    """A pattern that cuts a text only where no piece can reach across."""
+    if not stay_within_words(pieces):
+        return "(?s).+"
+    spaced = f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+"
+    if any(re.search(r"[^\W_][.,]", piece) for piece in pieces):
+        return spaced
+    return rf"{SPACE_MARK}*+[^\W_]++(?=[.,{SPACE_MARK}])|{spaced}"
+
+
 def _encoder(model: SentencePieceProcessor) -> Callable[[str], bytes]:
     """A function from a text to its ids as packed 32-bit numbers, which remembers recent words."""
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
@@ -148,10 +230,8 @@ def _encoder(model: SentencePieceProcessor) -> Callable[[str], bytes]:
     segmenter = Segmenter(dict(zip(pieces, scores, strict=True)), by_merging)
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     unknown = model.unk_id()
-    word = f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+" if stay_within_words(pieces) else "(?s).+"
-    words = re.compile(word).findall
+    words = re.compile(_word_pattern(pieces)).findall
 
-    @lru_cache(_REMEMBERED_WORDS)
     def word_ids(text: str) -> bytes:
         ids = array("i")
         for piece in segmenter.split(text):
@@ -163,12 +243,8 @@ def _encoder(model: SentencePieceProcessor) -> Callable[[str], bytes]:
                 ids.append(unknown)
         return ids.tobytes()
 
-    def packed_ids(text: str) -> bytes:
-        found = words(model.normalize(text))
-        remember = max(map(len, found), default=0) <= _LONGEST_REMEMBERED_WORD
-        return b"".join(map(word_ids if remember else word_ids.__wrapped__, found))
-
-    return packed_ids
+    remembered = _Memo(word_ids, _REMEMBERED_WORDS).__getitem__
+    return lambda text: b"".join(map(remembered, words(model.normalize(text))))
 
 
 def _decoder(model: SentencePieceProcessor) -> Callable[[np.ndarray], str]:
