@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import WORD, bind, indexes, restore, set_aside, whole_text
 
 # Runs of letters and digits, or of punctuation: junk shows most in the second kind.
-_TOKEN = r"[a-z\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _SYMBOLS = "[#*$%&|<>]+"
 
 # Added to the observed and to the expected count of a bucket, so that rare buckets say little.
@@ -35,7 +35,10 @@ def fit_log_ratios(
     ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
     flags = F.broadcast(ids.withColumn("trusted", F.lit(True)))
     flagged = docs.select("doc_id", whole_text()).join(flags, "doc_id", "left")
-    grams = _with_grams(flagged, buckets).select("trusted", F.explode("grams").alias("bucket"))
+    tokens = bind(flagged, tokens=_tokens()).select("*", F.posexplode("tokens"))
+    successor = F.hash(F.get("tokens", F.col("pos") + 1))
+    both = F.array(*_gram_buckets(F.hash("col"), successor, buckets))
+    grams = tokens.select("trusted", F.explode(both).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*"), F.count("trusted")).collect()
 
     ratios = [0.0] * buckets
@@ -87,27 +90,32 @@ def assess_quality(
 
     # One literal that the optimizer folds into an array, instead of an expression per bucket.
     ratios = F.split(F.lit(",".join(map(repr, log_ratios))), ",").cast("array<double>")
-    total = F.aggregate("grams", F.lit(0.0), lambda summed, bucket: summed + F.get(ratios, bucket))
+
+    def ratios_at(token: Column, at: Column) -> Column:
+        successor = F.coalesce(F.get("hashes", at + 1), F.hash(F.lit(None)))
+        unigram, bigram = _gram_buckets(token, successor, len(log_ratios))
+        return F.get(ratios, unigram) + F.get(ratios, bigram)
+
+    total = F.aggregate(F.transform("hashes", ratios_at), F.lit(0.0), lambda a, b: a + b)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    work = _with_grams(work, len(log_ratios)).withColumns(
+    work = bind(work, hashes=F.transform(_tokens(), lambda token: F.hash(token))).withColumns(
         {
             "base_failed": (F.col("n_words") < min_words) | repetitive,
-            "score": total / F.greatest(F.size("grams"), F.lit(1)),
+            "score": total / F.greatest(2 * F.size("hashes"), F.lit(1)),
         }
     )
     work = work.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
     return restore(work, {name: F.col(name) for name in (*counts, "base_failed", "kept", "score")})
 
 
-def _with_grams(work: DataFrame, buckets: int) -> DataFrame:
-    """Replace ``text`` by ``grams``: the bucket of each token, and of each with its successor."""
-    tokens = F.col("tokens")
-    work = bind(work, tokens=F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    unigrams = F.transform(tokens, lambda token: F.pmod(F.hash(token), F.lit(buckets)))
-    bigrams = F.transform(
-        tokens, lambda token, at: F.pmod(F.hash(token, F.get(tokens, at + 1)), F.lit(buckets))
-    )
-    return work.withColumn("grams", F.concat(unigrams, bigrams)).drop("tokens", "text")
+def _tokens() -> Column:
+    return F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+
+
+def _gram_buckets(token: Column, successor: Column, buckets: int) -> tuple[Column, Column]:
+    """From the hashes of a token and of the next, the buckets of the unigram and of the bigram."""
+    pair = token.bitwiseXOR(F.shiftleft(successor, 1))
+    return F.pmod(token, F.lit(buckets)), F.pmod(pair, F.lit(buckets))
 
 
 def _with_repeat_words(work: DataFrame) -> DataFrame:
@@ -122,7 +130,10 @@ def _with_repeat_words(work: DataFrame) -> DataFrame:
         return [F.get(words, at + step) for step in range(3)]
 
     def numbered(at: Column) -> Column:
-        return F.xxhash64(*window(at)).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(at)
+        second, third = (F.shiftleft(F.get("hashes", at + step), step) for step in (1, 2))
+        mixed = F.get("hashes", at).bitwiseXOR(second).bitwiseXOR(third)
+        # Numbers that cannot be null are sorted several times faster.
+        return F.coalesce(mixed.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(at), F.lit(0))
 
     def position(rank: Column) -> Column:
         return F.get(windows, rank).bitwiseAND(mask).cast("int")
@@ -135,7 +146,11 @@ def _with_repeat_words(work: DataFrame) -> DataFrame:
     def covered(rank: Column) -> Column:
         return F.array(*(position(rank + side) + step for side in (0, 1) for step in range(3)))
 
-    work = bind(work, mask=F.pow(2, F.ceil(F.log2(F.size(words) + 1))).cast("long") - 1)
+    work = bind(
+        work,
+        hashes=F.transform(words, lambda word: F.xxhash64(word)),
+        mask=F.pow(2, F.ceil(F.log2(F.size(words) + 1))).cast("long") - 1,
+    )
     work = bind(work, windows=F.sort_array(F.transform(indexes(F.size(words) - 2), numbered)))
     repeats = F.filter(indexes(F.size(windows) - 1), equals_next)
     count = F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
