@@ -17,6 +17,9 @@ from tallyhouse.llm.buffers import changes, flat_bytes, mix, offsets_of, ranges,
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_BITS = 24
 
+# Periodic text is cut after so many periods, which makes its segments short copies of each other.
+_MOST_RECURRENCES = 32
+
 
 class Segments(NamedTuple):
     """Runs of windows with one key. ``recurs`` marks those that hold their gram more than once."""
@@ -49,6 +52,9 @@ def cut_segments(texts: pa.Array, width: int, gram: int) -> Iterator[Segments]:
         piece_starts = offsets_of(sizes[chunk])[:-1]
         begins = changes(keys) | (gram == width)
         begins[piece_starts] = True
+        moves = np.flatnonzero(begins | changes(anchors))
+        _, per_run = runs(begins[moves])
+        begins[moves] = ranges(np.zeros_like(per_run), per_run) % _MOST_RECURRENCES == 0
         at, lengths = runs(begins)
         row = rows[chunk][np.searchsorted(piece_starts, at, side="right") - 1]
         recurs = anchors[at] != anchors[at + lengths - 1]

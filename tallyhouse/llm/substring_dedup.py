@@ -38,6 +38,9 @@ from tallyhouse.session import drops_spent_stages, materialize, shuffle_partitio
 
 _BATCH_BYTES = 1 << 19
 
+# Added to each segment's suffixes when buckets are weighed, for the memory that its text takes.
+_SUFFIXES_PER_SEGMENT = 16
+
 # Minimizer lengths as fractions of the width, for successive splits of crowded buckets. At the
 # full width a bucket holds copies of one string, which the last step folds into one.
 _GRAM_FRACTIONS = (0.32, 0.8, 1, 1)
@@ -111,7 +114,7 @@ def _repeated_windows(
 ) -> DataFrame:
     """(digest, first, after): runs of positions in a text at which repeated strings start."""
     segments = materialize(_segments(texts, width, grams[0]))
-    suffixes = F.sum(F.length("content") - width + 1).alias("suffixes")
+    suffixes = F.sum(F.length("content") - width + _SUFFIXES_PER_SEGMENT).alias("suffixes")
     sizes = segments.groupBy("bucket").agg(suffixes)
     crowded = materialize(sizes.where(F.col("suffixes") > bucket_suffixes).select("bucket"))
     if len(grams) == 1 or crowded.isEmpty():
