@@ -1,8 +1,9 @@
 """Splitting vectors into overlapping shards of bounded size, by k-means upon k-means.
 
 A vector goes to its nearest centroid, and also to the next ones if it lies so near the border that
-a partner could be on the other side. Centroids are kept well apart, so a tight group of near
-copies is not torn up; such a shard stops shrinking and is left for the caller to tile.
+a partner could be on the other side. A large group of near copies is never torn up: its centroid is
+*tight*, and its shard takes exactly the vectors around it. That shard stops shrinking and is left
+for the caller to tile, while everything else goes on being split.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.buffers import mix
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
 
@@ -24,7 +24,7 @@ _MOST_CENTROIDS = 64
 _CENTROIDS_PER_FULL_SHARD = 3
 _MOST_SHARDS_PER_SPLIT = 3
 _KMEANS_STEPS = 6
-_ASSIGNED_AT_ONCE = 8192
+_ASSIGNED_AT_ONCE = 1024
 
 # A shard that keeps more than this share of its parent is not split again.
 _STALLED_SHARE = 0.95
@@ -65,24 +65,32 @@ def overlapping_shards(
             return reduce(DataFrame.unionByName, finished, pending)
         finished.append(lookup_join(pending, large, ["shard"], "left_anti", spread_by="digest"))
         members = lookup_join(pending, large, ["shard"], spread_by="digest")
-        centroids = materialize(_centroids(members, threshold, shard_size, sample_size))
+        centroids = materialize(_centroids(members, threshold, shard_size, sample_size).distinct())
         pending = materialize(_assigned(members, centroids, threshold, overlap))
 
 
 def _centroids(
     members: DataFrame, threshold: float, shard_size: int, sample_size: int
 ) -> DataFrame:
-    """(shard, size, centroids) with the centroids end to end in one array."""
+    """(shard, size, centroid, tight), where each shard has a centroid that is not tight."""
 
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("digest")
+        vectors = unit_vectors(sample["vector"])
         wanted = math.ceil(_CENTROIDS_PER_FULL_SHARD * sample["size"][0].as_py() / shard_size)
-        found = _kmeans(unit_vectors(sample["vector"]), min(wanted, _MOST_CENTROIDS), threshold)
-        return sample.select(["shard", "size"])[:1].append_column("centroids", [[found.ravel()]])
+        centroids = _kmeans(vectors, min(wanted, _MOST_CENTROIDS), threshold)
+        around = centroids @ vectors.T >= threshold
+        tight = around.sum(axis=1) > len(vectors) / min(wanted, _MOST_CENTROIDS)
+        centroids[tight] = _directions(around[tight] @ vectors)
+        if tight.all():
+            centroids, tight = np.vstack([centroids, -centroids[0]]), np.append(tight, False)
+        fitted = sample.select(["shard", "size"]).take([0] * len(tight))
+        return fitted.append_column("centroid", [list(centroids)]).append_column("tight", [tight])
 
     drawn = members.where(F.pmod(F.xxhash64("digest", "shard"), F.col("size")) < sample_size)
     by_shard = drawn.select("shard", "size", "digest", "vector").groupBy("shard")
-    return by_shard.applyInArrow(fit, "shard long, size long, centroids array<double>")
+    schema = "shard long, size long, centroid array<double>, tight boolean"
+    return by_shard.applyInArrow(fit, schema)
 
 
 def _kmeans(vectors: np.ndarray, count: int, threshold: float) -> np.ndarray:
@@ -92,11 +100,33 @@ def _kmeans(vectors: np.ndarray, count: int, threshold: float) -> np.ndarray:
         crowding = np.tril(centroids @ centroids.T >= 2 * threshold**2 - 1, -1)
         centroids = centroids[~crowding.any(axis=1)]
         nearest = (vectors @ centroids.T).argmax(axis=1)
-        sums = (nearest == np.unique(nearest)[:, None]) @ vectors
-        centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-300)
+        centroids = _directions((nearest == np.unique(nearest)[:, None]) @ vectors)
     return centroids
 
 
+def _directions(sums: np.ndarray) -> np.ndarray:
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
+def _memberships(
+    cosines: np.ndarray, centroids: np.ndarray, tight: np.ndarray, threshold: float, overlap: float
+) -> np.ndarray:
+    """Which centroids each vector joins, given its cosines with all of them.
+
+    A tight centroid takes everything within twice the threshold's angle. That includes all the
+    partners of a vector within one such angle, which therefore needs no other shard.
+    """
+    joins = tight & (cosines >= 2 * threshold**2 - 1)
+    rows = np.flatnonzero(~(tight & (cosines >= threshold)).any(axis=1))[:, None]
+    loose = np.flatnonzero(~tight)
+    ranked = loose[np.argsort(-cosines[rows, loose], kind="stable")[:, :_MOST_SHARDS_PER_SPLIT]]
+    apart = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 0))[ranked[:, :1], ranked]
+    step = math.sqrt((2 - 2 * threshold) / min(centroids.shape[1], _EFFECTIVE_DIMENSIONS))
+    behind = cosines[rows, ranked[:, :1]] - cosines[rows, ranked]
+    joins[rows, ranked] = behind <= overlap * step * apart
+    return joins
+
+
 def _assigned(
     members: DataFrame, centroids: DataFrame, threshold: float, overlap: float
 ) -> DataFrame:
@@ -106,19 +136,14 @@ def _assigned(
         chunk = chunk.drop_columns("chunk")
         if not len(chunk) or not len(fitted):
             return chunk
-        vectors = unit_vectors(chunk["vector"])
-        centres = fitted["centroids"][0].values.to_numpy().reshape(-1, vectors.shape[1])
-        cosines = vectors @ centres.T
-        ranked = np.argsort(-cosines, axis=1, kind="stable")[:, :_MOST_SHARDS_PER_SPLIT]
-        closeness = np.take_along_axis(cosines, ranked, axis=1)
-        apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[ranked[:, :1], ranked]
-        step = math.sqrt((2 - 2 * threshold) / min(vectors.shape[1], _EFFECTIVE_DIMENSIONS))
-        joins = closeness[:, :1] - closeness <= overlap * step * apart
+        fitted = fitted.sort_by("child")
+        centres = np.array(fitted["centroid"].to_pylist())
+        cosines = unit_vectors(chunk["vector"]) @ centres.T
+        joins = _memberships(cosines, centres, fitted["tight"].to_numpy(), threshold, overlap)
         rows, places = np.nonzero(joins)
-        parent = mix(chunk["shard"].to_numpy()[rows].view(np.uint64))
         changed = {
-            "shard": mix(parent + ranked[rows, places].astype(np.uint64)).view(np.int64),
-            "closeness": closeness[rows, places],
+            "shard": fitted["child"].take(places),
+            "closeness": cosines[rows, places],
             "shared": (chunk["shared"].to_numpy() | (joins.sum(axis=1) > 1))[rows],
         }
         copied = chunk.take(rows)
@@ -127,5 +152,6 @@ def _assigned(
     chunks = F.ceil(F.col("size") / _ASSIGNED_AT_ONCE)
     chunked = members.withColumn("chunk", F.pmod(F.xxhash64("digest"), chunks))
     copies = centroids.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    copies = copies.withColumn("child", F.xxhash64("shard", "centroid", "tight"))
     paired = chunked.groupBy("shard", "chunk").cogroup(copies.groupBy("shard", "chunk"))
     return paired.applyInArrow(assign, members.schema)

@@ -39,7 +39,7 @@ class GraphSettings(NamedTuple):
     """How hard the search works. These settings trade time for recall, never for precision.
 
     Centroids are fitted on about ``sample_size`` vectors per split, and every vector is indexed.
-    Recall is measured on ``audit_size`` vectors, chosen by hash, each against all rows.
+    Recall is measured on about ``audit_size`` vectors, chosen by hash, each against all rows.
     """
 
     shard_size: int = 1024
@@ -230,7 +230,8 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
 
 def _true_links(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
     """(digest, due): the rows that brute force links with each audited node, copies aside."""
-    drawn = nodes.select("digest", "shard", "vector").orderBy("digest").limit(audit_size)
+    is_drawn = F.pmod(F.xxhash64("digest"), F.lit(max(nodes.count(), 1))) < audit_size
+    drawn = nodes.where(is_drawn).select("digest", "shard", "vector")
     audited = nodes.sparkSession.sparkContext.broadcast(drawn.toArrow())
 
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyhouse.llm.cluster_shards import overlapping_shards
 from tallyhouse.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from tallyhouse.llm.proximity_graph import build_graph, greedy_search, medoid, robust_prune
 from tallyhouse.llm.queries import near_duplicate_embeddings
@@ -81,6 +82,14 @@ def test_a_group_far_larger_than_a_shard_is_counted_whole(spark):
     assert component.tolist() == true_component.tolist()
 
 
+def test_a_dominant_group_drags_no_outsiders_into_its_shard(spark):
+    vectors = planted(150, [(4000, 0.05)])
+    nodes = literal_frame(spark, enumerate(vectors.tolist()), "digest long, vector array<float>")
+    shards = overlapping_shards(nodes.selectExpr("*", "0L AS shard"), 0.98, 50, 500, overlap=1)
+    *others, largest = rows(shards.groupBy("shard").count(), "count")
+    assert largest == (4000,) and max(others) <= (50,)
+
+
 def test_a_poor_audit_widens_the_search(spark):
     vectors = planted(0, [(2, 0.2)] * 300)
     labels = np.zeros(len(vectors), int)
