@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import WORD, bind, indexes, restore, set_aside, whole_text
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.session import materialize
 
 # Runs of letters and digits, or of punctuation: junk shows most in the second kind.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
@@ -28,13 +30,14 @@ def fit_log_ratios(
 ) -> list[float]:
     """For each bucket, the smoothed log of its probability in trusted text over that in ``docs``.
 
-    ``trusted`` lists doc_ids of ``docs``. The corpus is counted whole; the target is fitted on at
-    most ``max_trusted`` of these ids, chosen by hash. Null and unknown ids are ignored. Without
-    any trusted text all ratios are zero, so that the model rejects nothing.
+    ``trusted`` lists doc_ids of ``docs``. The corpus is counted whole; the target is fitted on all
+    of these ids or, beyond ``max_trusted``, on about that many, chosen by hash. Null and unknown
+    ids are ignored. Without any trusted text all ratios are zero, and the model rejects nothing.
     """
-    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
-    flags = F.broadcast(ids.withColumn("trusted", F.lit(True)))
-    flagged = docs.select("doc_id", whole_text()).join(flags, "doc_id", "left")
+    ids = trusted.select("doc_id").dropna()
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(ids.count(), 1))) < max_trusted
+    flags = materialize(ids.where(is_drawn).distinct().withColumn("trusted", F.lit(True)))
+    flagged = lookup_join(docs.select("doc_id", whole_text()), flags, ["doc_id"], "left", "text")
     tokens = bind(flagged, tokens=_tokens()).select("*", F.posexplode("tokens"))
     successor = F.hash(F.get("tokens", F.col("pos") + 1))
     both = F.array(*_gram_buckets(F.hash("col"), successor, buckets))
