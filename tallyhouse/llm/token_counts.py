@@ -1,8 +1,8 @@
 """Counting tokens without keeping them.
 
-An Arrow function cuts long texts at places that cannot change their tokens, and hands the
-fragments to the tokenizer in batches of equal size in bytes. Its memory therefore depends neither
-on the number of rows in a batch nor on the longest text. Only lengths leave Python.
+An Arrow function takes texts in batches of equal size in bytes and cuts them at places that cannot
+change their tokens, so the tokenizer never sees a long text at once. The fragments that a task
+has not met yet are encoded, again in batches by bytes. Only lengths leave Python.
 """
 
 from __future__ import annotations
@@ -19,27 +19,24 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.buffers import balanced_slices, byte_lengths
 from tallyhouse.llm.corpus import restore, set_aside
 from tallyhouse.llm.vocabularies import (
+    FragmentMemo,
     JsonVocabulary,
     PieceVocabulary,
     broadcast_vocabulary,
-    split_safely,
 )
 
 _READERS = {".json": JsonVocabulary, ".model": PieceVocabulary}
 
 
 def count_tokens(
-    docs: DataFrame,
-    vocabulary: str | os.PathLike,
-    batch_bytes: int = 1 << 18,
-    fragment_bytes: int = 1 << 14,
+    docs: DataFrame, vocabulary: str | os.PathLike, batch_bytes: int = 16 << 20
 ) -> DataFrame:
     """The rows of ``docs`` with ``n_bytes`` (UTF-8) and ``n_tokens``, replacing their namesakes.
 
     ``vocabulary`` is a ``tokenizers`` .json file or a SentencePiece .model file. The count is that
     library's for the whole text, without begin or end tokens, truncation or padding; special
-    strings in a text are treated as the library does by default. The two sizes bound memory and
-    do not change the result.
+    strings in a text are treated as the library does by default. ``batch_bytes`` bounds memory and
+    does not change the result.
 
     A null text is empty and has no tokens. Each row is counted alone, so ids may be null and rows
     may repeat. An empty table gives no rows.
@@ -52,24 +49,13 @@ def count_tokens(
     @F.arrow_udf("long")
     def token_count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = reader(content.value)
+        lengths_of = FragmentMemo(encoder.lengths, pa.int32())
         for texts in columns:
             counts = np.zeros(len(texts), np.int64)
             for rows in balanced_slices(byte_lengths(texts), batch_bytes):
-                counts[rows] = _lengths(encoder, texts[rows], batch_bytes, fragment_bytes)
+                fragments, firsts = encoder.split(texts[rows])
+                counts[rows] = np.add.reduceat(lengths_of(fragments).to_numpy(), firsts[:-1])
             yield pa.array(counts)
 
     results = {"n_bytes": F.octet_length("text").cast("long"), "n_tokens": token_count("text")}
     return restore(set_aside(docs), results)
-
-
-def _lengths(
-    encoder: JsonVocabulary | PieceVocabulary, texts: pa.Array, batch_bytes: int, spacing: int
-) -> np.ndarray:
-    fragments, firsts = split_safely(texts, encoder.cut_before, spacing)
-    continued = np.ones(len(fragments), bool)
-    continued[firsts[:-1]] = False
-    lengths = np.zeros(len(fragments), np.int64)
-    for batch in balanced_slices(byte_lengths(fragments), batch_bytes):
-        encodings = encoder.encode(fragments[batch].to_pylist(), continued[batch])
-        lengths[batch] = [len(encoding) for encoding in encodings]
-    return np.add.reduceat(lengths, firsts[:-1])

@@ -5,21 +5,26 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from collections.abc import Sized
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.buffers import changes, cut_bytes, flat_bytes
+from tallyhouse.llm.buffers import balanced_slices, byte_lengths, cut_bytes, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+_ENCODED_AT_ONCE = 1 << 14
+_REMEMBERED_FRAGMENTS = 1 << 20
+
 # What SentencePiece writes for a space.
 SPACE_MARK = "▁"
 
@@ -53,8 +58,7 @@ def broadcast_vocabulary(spark: SparkSession, path: str | os.PathLike) -> Broadc
 class JsonVocabulary:
     """A ``tokenizers`` file, set to encode whole texts without added tokens.
 
-    ``cut_before`` holds the bytes before which a text may be cut (see ``split_safely``). It is
-    empty, and texts stay whole, unless the file is plain byte-level BPE.
+    Texts are cut only if the file is plain byte-level BPE; under any other they stay whole.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -69,20 +73,28 @@ class JsonVocabulary:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or re.search(r"[\s.,]", token.content) for token in added)
+            and not any(token.rstrip or token.single_word for token in added)
+            and not any(token.content.strip().isalpha() for token in added)
         )
-        self.cut_before = b" \n.," if plain else b""
+        uncut = "".join(token.content for token in added)
+        separators = set(f" \n{string.punctuation}") - set(uncut) if plain else ()
+        self._cut_before = "".join(separators).encode()
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Fragments that can be encoded apart, as in ``split_safely``."""
+        return split_safely(texts, self._cut_before)
 
-    def encode(self, fragments: list[str], continued: np.ndarray) -> list[Sized]:
-        """The encoding of each fragment; ``continued`` marks those that begin at a cut."""
-        return self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
+    def lengths(self, fragments: list[str]) -> list[int]:
+        """The number of tokens of each fragment."""
+        encodings = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
+        return [len(encoding) for encoding in encodings]
 
     def ids(self, fragments: list[str]) -> list[list[int]]:
         """The token ids of each fragment. A plain word skips the steps that cannot change it."""
         merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
 
         def ids_of(fragment: str) -> list[int]:
-            if not (self.cut_before and _PLAIN_WORD.fullmatch(fragment)):
+            if not (self._cut_before and _PLAIN_WORD.fullmatch(fragment)):
                 return encode(fragment, add_special_tokens=False).ids
             spelt, _ = codecs.charmap_decode(fragment.encode(), "strict", _BYTE_ALPHABET)
             return [token.id for token in merge(spelt)]
@@ -97,21 +109,51 @@ class PieceVocabulary:
         self._processor = processor = SentencePieceProcessor(model_proto=content)
         pieces = processor.id_to_piece(list(range(len(processor))))
         restores_space = processor.normalize("a") == SPACE_MARK + "a"
-        self.cut_before = b" " if restores_space and stay_within_words(pieces) else b""
+        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
+        self._cut_before = b" " if restores_space and not spans_words else b""
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Like ``split_safely``, but without the space at each cut, which the model puts back."""
+        fragments, firsts = split_safely(texts, self._cut_before)
+        is_first = np.zeros(len(fragments), bool)
+        is_first[firsts[:-1]] = True
+        return pc.if_else(is_first, fragments, pc.utf8_slice_codeunits(fragments, 1)), firsts
 
-    def encode(self, fragments: list[str], continued: np.ndarray) -> list[Sized]:
-        """The encoding of each fragment; the model itself puts back the space at a cut."""
-        bare = [text[skip:] for text, skip in zip(fragments, continued.tolist(), strict=True)]
-        return self._processor.encode(bare, num_threads=1)
+    def lengths(self, fragments: list[str]) -> list[int]:
+        """The number of tokens of each fragment."""
+        return [len(ids) for ids in self._processor.encode(fragments, num_threads=1)]
 
 
-def stay_within_words(pieces: list[str]) -> bool:
-    """Whether spaces occur in SentencePiece pieces only at the start."""
-    return not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
+class FragmentMemo:
+    """Applies a function of fragments only to those that a task has not met, in batches by bytes.
 
+    The function gets them in sorted order. The first ``_REMEMBERED_FRAGMENTS`` distinct ones are
+    remembered, the common words among them.
+    """
 
-def split_safely(texts: pa.Array, cut_before: bytes, spacing: int) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts at the first safe place in every ``spacing`` bytes but their first.
+    def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType) -> None:
+        self._compute = compute
+        self._known, self._results = pa.array([], pa.string()), pa.array([], kind)
+
+    def __call__(self, fragments: pa.Array) -> pa.Array:
+        """The result for each fragment."""
+        known = len(self._known)
+        numbered = pa.concat_arrays([self._known, fragments]).dictionary_encode()
+        order = pc.sort_indices(numbered.dictionary[known:]).to_numpy()
+        new = numbered.dictionary[known:].take(order)
+        computed = [
+            pa.array(self._compute(new[batch].to_pylist()), self._results.type)
+            for batch in balanced_slices(byte_lengths(new), _ENCODED_AT_ONCE)
+        ]
+        added = pa.concat_arrays([self._results[:0], *computed]).take(np.argsort(order))
+        results = pa.concat_arrays([self._results, added])
+        self._known = numbered.dictionary[:_REMEMBERED_FRAGMENTS]
+        self._results = results[:_REMEMBERED_FRAGMENTS]
+        return results.take(numbered.indices[known:])
+
+
+def split_safely(texts: pa.Array, cut_before: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts wherever that cannot change their tokens.
 
     A place before a byte of ``cut_before`` is safe after an ASCII letter; if that byte is white
     space, it is safe after anything but white space.
@@ -120,18 +162,20 @@ def split_safely(texts: pa.Array, cut_before: bytes, spacing: int) -> tuple[pa.A
     fragment, even an empty one. A stretch without a safe place stays whole.
     """
     data, offsets = flat_bytes(texts)
-    separators = np.zeros(len(data), bool)
-    for byte in cut_before:
-        separators |= data == byte
+    is_separator = bytes(byte in cut_before for byte in range(256))
+    separators = np.frombuffer(bytearray(data).translate(is_separator), bool)
     filled = np.diff(offsets) > 0
     separators[offsets[:-1][filled]] = separators[offsets[1:][filled] - 1] = False
     cuts = np.flatnonzero(separators)
     before = data[cuts - 1]
     cuts = cuts[_IS_ASCII_LETTER[before] | (_MAY_END_SPACE[data[cuts]] & ~_MAY_END_SPACE[before])]
-    if spacing > 1:
-        origins = np.repeat(offsets[:-1], np.diff(np.searchsorted(cuts, offsets)))
-        stretch = (cuts - origins) // spacing
-        cuts = cuts[(changes(stretch) | changes(origins)) & (stretch > 0)]
+    return fragments_at(data, offsets, cuts)
+
+
+def fragments_at(
+    data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Flat texts cut at further places, and the offsets of the texts among the fragments."""
     earlier_cuts = np.searchsorted(cuts, offsets)
     fragments = cut_bytes(data, np.insert(cuts, earlier_cuts, offsets), pa.string())
     return fragments, earlier_cuts + np.arange(len(offsets))

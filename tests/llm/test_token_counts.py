@@ -25,23 +25,21 @@ def library_counter(name):
 
 
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, "word_bpe_49k.json", PIECE_MODEL])
-@pytest.mark.parametrize("fragment_bytes", [1, 50])
-def test_counts_equal_the_library_however_texts_are_cut(spark, name, fragment_bytes):
+@pytest.mark.parametrize("batch_bytes", [1, 1 << 20])
+def test_counts_equal_the_library_however_texts_are_cut(spark, name, batch_bytes):
     texts = [*ODD_TEXTS, *awkward_texts(300), prose(random.Random(1), 30_000)]
     docs = [*enumerate(texts), (None, "no id"), (4, "one")]
     frame = with_clashes(documents(spark, docs)).coalesce(2)
-    counted = count_tokens(frame, vocabulary_path(name), 500, fragment_bytes)
+    counted = count_tokens(frame, vocabulary_path(name), batch_bytes)
     count = library_counter(name)
     expected = Counter((n, len((text or "").encode()), count(text or "")) for n, text in docs)
     assert Counter(rows(counted, "doc_id", "n_bytes", "n_tokens")) == expected
 
 
-def test_only_long_texts_are_cut_and_into_fragments_of_bounded_size():
-    long = prose(random.Random(2), 2000)
-    fragments, firsts = split_safely(pa.array(["a short text", "", long]), b" ", spacing=100)
-    assert firsts.tolist() == [0, 1, 2, len(fragments)]
-    assert "".join(fragments[2:].to_pylist()) == long
-    assert max(map(len, fragments.to_pylist())) <= 110
+def test_texts_are_cut_after_words_but_never_within_white_space_or_punctuation():
+    fragments, firsts = split_safely(pa.array([" one,  two... 3.5\xa0 x ", "", "end."]), b" .,")
+    assert fragments.to_pylist() == [" one", ",", "  two", "...", " 3.5\xa0 x ", "", "end."]
+    assert firsts.tolist() == [0, 5, 6, 7]
 
 
 def test_an_empty_table_gives_no_rows(spark):
