@@ -17,21 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.buffers import (
-    Batches,
-    balanced_batches,
-    balanced_slices,
-    byte_lengths,
-    cut_bytes,
-    offsets_of,
-    ranges,
-)
+from tallyhouse.llm.buffers import Batches, balanced_batches, cut_bytes, offsets_of, ranges
 from tallyhouse.llm.corpus import whole_text
-from tallyhouse.llm.vocabularies import JsonVocabulary, broadcast_vocabulary, split_safely
+from tallyhouse.llm.vocabularies import FragmentMemo, JsonVocabulary, broadcast_vocabulary
 
-# The larger a batch, the smaller the share of its words that are distinct and need encoding.
 _BATCH_BYTES = 12 << 20
-_ENCODED_AT_ONCE = 1 << 16
 _SEQUENCE_BITS_PER_TASK = 36
 
 _PIECES = (
@@ -103,9 +93,11 @@ def pack_documents(
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder, bins = JsonVocabulary(content.value), OpenBins(capacity, open_bins)
+        ids_of = FragmentMemo(encoder.ids, pa.list_(pa.uint32()))
         first_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK
         for batch in balanced_batches(batches, "text", _BATCH_BYTES):
-            ids, totals = _token_ids(encoder, batch["text"], end_id)
+            fragments, firsts = encoder.split(batch["text"])
+            ids, totals = _token_ids(ids_of(fragments), firsts, end_id)
             counts = -(-totals // capacity)
             rows = np.repeat(np.arange(len(batch)), counts)
             piece = ranges(np.zeros_like(counts), counts)
@@ -144,17 +136,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _token_ids(
-    encoder: JsonVocabulary, texts: pa.Array, end_id: int
+    encoded: pa.ListArray, firsts: np.ndarray, end_id: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all the texts end to end, and how many each has. Equal words are encoded once."""
-    fragments, firsts = split_safely(texts, encoder.cut_before, spacing=1)
-    words = fragments.dictionary_encode()
-    encoded = pa.concat_arrays(
-        [
-            pa.array(encoder.ids(words.dictionary[batch].to_pylist()), pa.list_(pa.uint32()))
-            for batch in balanced_slices(byte_lengths(words.dictionary), _ENCODED_AT_ONCE)
-        ]
-    ).take(words.indices)
+    """From the ids of fragments, those of their documents end to end and how many each has."""
     bounds = encoded.offsets.to_numpy()[firsts].astype(np.int64)
     ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
     return ids.astype("<u4", copy=False), np.diff(bounds) + 1
