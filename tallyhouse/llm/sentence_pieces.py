@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
@@ -25,12 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.buffers import Batches, balanced_batches, balanced_slices, offsets_of
+from tallyhouse.llm.buffers import Batches, balanced_batches, balanced_slices, flat_bytes
 from tallyhouse.llm.corpus import restore, whole_text
-from tallyhouse.llm.vocabularies import SPACE_MARK, broadcast_vocabulary, stay_within_words
+from tallyhouse.llm.vocabularies import SPACE_MARK, FragmentMemo, broadcast_vocabulary, fragments_at
 
-_BATCH_SIZE = 1 << 20
-_REMEMBERED_WORDS = 1 << 19
+_BATCH_BYTES = 8 << 20
+_DECODED_AT_ONCE = 1 << 20
 _REMEMBERED_NEIGHBORS = 1 << 10
 _REMEMBERED_TRANSITIONS = 40
 _LONGEST_REMEMBERED = 64
@@ -38,6 +37,8 @@ _LONGEST_REMEMBERED = 64
 # A unigram model scores an unknown character so much below its worst piece.
 _UNKNOWN_PENALTY = 10.0
 
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+
 # What Python's "surrogateescape" makes of each byte that belongs to no character.
 _STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
 
@@ -47,7 +48,7 @@ class _Memo(dict):
 
     __slots__ = ("_compute", "_limit")
 
-    def __init__(self, compute: Callable[[str], object], limit: int) -> None:
+    def __init__(self, compute: Callable[[str], object], limit: float) -> None:
         self._compute, self._limit = compute, limit
 
     def __missing__(self, text: str) -> object:
@@ -102,12 +103,22 @@ class Segmenter:
         for piece, score in (unknown | dict(scores)).items():
             may_follow = _Memo(partial(self._may_follow, piece), _REMEMBERED_NEIGHBORS)
             steps[piece] = piece, len(piece), score, may_follow
-        self._start = _automaton(steps)
+        self._text, self._states, self._best, self._last = "", [_automaton(steps)], [0.0], [""]
 
     def split(self, text: str) -> list[str]:
-        """The best path through the text. Of equally good ones, that with longer last pieces."""
-        by_merging, state, best, last = self._by_merging, self._start, [0.0], [""]
-        for character in text:
+        """The best path through the text. Of equally good ones, that with longer last pieces.
+
+        The pass resumes where the text parts from the one before, so sorted texts cost least.
+        """
+        by_merging, states, best, last = self._by_merging, self._states, self._best, self._last
+        shared = 0
+        for own, earlier in zip(text, self._text, strict=False):
+            if own != earlier:
+                break
+            shared += 1
+        del states[shared + 1 :], best[shared + 1 :], last[shared + 1 :]
+        self._text, state = text, states[-1]
+        for character in text[shared:]:
             state = state[character]
             # No piece ends at a character that none contains; all paths start afresh after it.
             highest, chosen = 0.0, ""
@@ -118,6 +129,7 @@ class Segmenter:
                         break
                 elif not chosen or best[-length] + score > highest:
                     highest, chosen = best[-length] + score, piece
+            states.append(state)
             best.append(highest)
             last.append(chosen)
         path, end = [], len(text)
@@ -169,13 +181,9 @@ def encode_pieces(docs: DataFrame, model: str | os.PathLike) -> DataFrame:
     content = broadcast_vocabulary(docs.sparkSession, model)
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        packed_ids = _encoder(SentencePieceProcessor(model_proto=content.value))
-        for batch in balanced_batches(batches, "text", _BATCH_SIZE):
-            packed = [packed_ids(text) for text in batch["text"].to_pylist()]
-            values = np.frombuffer(b"".join(packed), np.int32)
-            offsets = offsets_of([len(ids) // values.itemsize for ids in packed])
-            ids = pa.ListArray.from_arrays(offsets.astype(np.int32), values)
-            yield pa.record_batch({"original": batch["original"], "ids": ids})
+        ids_of = _encoder(SentencePieceProcessor(model_proto=content.value))
+        for batch in balanced_batches(batches, "text", _BATCH_BYTES):
+            yield pa.record_batch({"original": batch["original"], "ids": ids_of(batch["text"])})
 
     work = docs.select(_all_but("text"), whole_text())
     schema = work.select("original", F.array().cast("array<int>").alias("ids")).schema
@@ -194,7 +202,7 @@ def decode_pieces(encoded: DataFrame, model: str | os.PathLike) -> DataFrame:
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
         text_of = _decoder(SentencePieceProcessor(model_proto=content.value))
         for batch in batches:
-            for rows in balanced_slices(batch["ids"].value_lengths().to_numpy(), _BATCH_SIZE):
+            for rows in balanced_slices(batch["ids"].value_lengths().to_numpy(), _DECODED_AT_ONCE):
                 texts = [text_of(ids.values.fill_null(-1).to_numpy()) for ids in batch["ids"][rows]]
                 yield batch[rows].append_column("text", pa.array(texts, pa.string()))
 
@@ -208,43 +216,47 @@ def _all_but(consumed: str) -> Column:
     return F.struct("*").dropFields(consumed).alias("original")
 
 
-def _word_pattern(pieces: list[str]) -> str:
-    """A pattern that cuts a text only where no piece can reach across."""
-    if not stay_within_words(pieces):
-        return "(?s).+"
-    spaced = f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+"
-    if any(re.search(r"[^\W_][.,]", piece) for piece in pieces):
-        return spaced
-    return rf"{SPACE_MARK}*+[^\W_]++(?=[.,{SPACE_MARK}])|{spaced}"
-
+def _encoder(model: SentencePieceProcessor) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from texts to their ids.
 
-def _encoder(model: SentencePieceProcessor) -> Callable[[str], bytes]:
-    """A function from a text to its ids as packed 32-bit numbers, which remembers recent words."""
+    Texts are cut between any two bytes that no piece joins, and each fragment is segmented once.
+    """
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     every = list(range(len(model)))
     ordinary = np.flatnonzero(~np.any([test(every) for test in special], axis=0)).tolist()
-    pieces, scores = model.id_to_piece(ordinary), model.get_score(ordinary)
-    numbers = dict(zip(pieces, ordinary, strict=True))
+    pieces = [piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ordinary)]
+    scores = model.get_score(ordinary)
     # Merge ranks are whole numbers, which log probabilities are not.
     by_merging = all(score.is_integer() for score in scores)
     segmenter = Segmenter(dict(zip(pieces, scores, strict=True)), by_merging)
-    byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    unknown = model.unk_id()
-    words = re.compile(_word_pattern(pieces)).findall
-
-    def word_ids(text: str) -> bytes:
-        ids = array("i")
-        for piece in segmenter.split(text):
-            if piece in numbers:
-                ids.append(numbers[piece])
-            elif byte_ids[0] != unknown:
-                ids.extend(byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != unknown:
-                ids.append(unknown)
-        return ids.tobytes()
-
-    remembered = _Memo(word_ids, _REMEMBERED_WORDS).__getitem__
-    return lambda text: b"".join(map(remembered, words(model.normalize(text))))
+
+    unknown, byte_ids = model.unk_id(), [model.piece_to_id(f"<0x{n:02X}>") for n in range(256)]
+    numbers = _Memo(lambda character: [byte_ids[byte] for byte in character.encode()], inf)
+    numbers.update((piece, [number]) for piece, number in zip(pieces, ordinary, strict=True))
+
+    def numbered(texts: list[str]) -> list[list[int]]:
+        return [[n for piece in segmenter.split(text) for n in numbers[piece]] for text in texts]
+
+    ids_of = FragmentMemo(numbered, pa.list_(pa.int32()))
+    joined = np.zeros((256, 256), bool)
+    joined[:, _CONTINUATION_BYTES] = True
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        joined[pair] = True
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        normal = [model.normalize(text.as_py()).replace(SPACE_MARK, " ") for text in texts]
+        data, offsets = flat_bytes(pa.array(normal, pa.string()))
+        cuts = np.flatnonzero(~joined[data[:-1], data[1:]]) + 1
+        fragments, firsts = fragments_at(data, offsets, cuts)
+        encoded = ids_of(fragments)
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts]
+        # In a model without byte pieces, a whole run of unknown characters is one piece.
+        again = np.flatnonzero((ids[1:] == unknown) & (ids[:-1] == unknown)) + 1
+        surplus = np.setdiff1d(again, bounds)
+        bounds = bounds - np.searchsorted(surplus, bounds).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, np.delete(ids, surplus))
+
+    return encode
 
 
 def _decoder(model: SentencePieceProcessor) -> Callable[[np.ndarray], str]:
