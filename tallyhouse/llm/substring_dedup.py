@@ -11,6 +11,7 @@ problem: its distinct segments are treated as texts and dealt again by a longer
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -34,7 +35,7 @@ from tallyhouse.llm.repeated_keys import Records, repeated_keys
 from tallyhouse.llm.segments import Segments, cut_segments
 from tallyhouse.llm.suffix_sort import sort_suffixes
 from tallyhouse.operators.joins import lookup_join, sparse_join
-from tallyhouse.session import drops_spent_stages, materialize, shuffle_partitions
+from tallyhouse.session import drops_spent_stages, hot_key_rows, materialize, shuffle_partitions
 
 _BATCH_BYTES = 1 << 19
 
@@ -115,8 +116,10 @@ def _repeated_windows(
     """(digest, first, after): runs of positions in a text at which repeated strings start."""
     segments = materialize(_segments(texts, width, grams[0]))
     suffixes = F.sum(F.length("content") - width + _SUFFIXES_PER_SEGMENT).alias("suffixes")
-    sizes = segments.groupBy("bucket").agg(suffixes)
-    crowded = materialize(sizes.where(F.col("suffixes") > bucket_suffixes).select("bucket"))
+    sizes = segments.groupBy("bucket").agg(suffixes, F.count("*").alias("rows"))
+    most_rows = hot_key_rows(texts.sparkSession)
+    is_crowded = (F.col("suffixes") > bucket_suffixes) | (F.col("rows") > most_rows)
+    crowded = materialize(sizes.where(is_crowded).select("bucket"))
     if len(grams) == 1 or crowded.isEmpty():
         return _sorted_repeats(segments, width)
 
@@ -132,10 +135,14 @@ def _repeated_windows(
 
 
 def _segments(texts: DataFrame, width: int, gram: int) -> DataFrame:
-    """The segments of the texts; if these have a column ``wanted``, only those that it lists."""
+    """The segments of the texts; if these have a column ``wanted``, only those that it lists.
+
+    Repeats are reported by digest, and two copies of a text prove as much as any number of them.
+    So a task cuts only the first two that it meets.
+    """
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in balanced_batches(batches, "content", _BATCH_BYTES):
+        for batch in balanced_batches(_two_of_each(batches), "content", _BATCH_BYTES):
             data, offsets = flat_bytes(batch["content"])
             selective = "wanted" in batch.schema.names
             wanted = np.sort(batch["wanted"].flatten().to_numpy()) if selective else None
@@ -160,6 +167,17 @@ def _segments(texts: DataFrame, width: int, gram: int) -> DataFrame:
     return texts.withColumn("digest", digest("content")).mapInArrow(cut, schema)
 
 
+def _two_of_each(batches: Batches) -> Iterator[pa.RecordBatch]:
+    met: Counter[bytes] = Counter()
+
+    def is_needed(text: bytes) -> bool:
+        met[text] += 1
+        return met[text] <= 2
+
+    for batch in batches:
+        yield batch.filter(np.fromiter(map(is_needed, batch["digest"].to_pylist()), bool))
+
+
 def _sorted_repeats(segments: DataFrame, width: int) -> DataFrame:
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket", "content", _BATCH_BYTES):
