@@ -22,13 +22,19 @@ def read_table(spark: SparkSession, source: Location, name: str) -> DataFrame:
     return spark.read.format(store.file_format).load(store.path(name))
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads, or a huge number if the planner cannot tell."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a table over the cores if it is too small for its scan to occupy them.
 
     This changes the layout only, and never shuffles more than a few megabytes per core.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = input_bytes(docs)
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     if tasks < 2 or size > cores * _SMALL_BYTES_PER_CORE:
         return docs

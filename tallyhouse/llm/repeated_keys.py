@@ -14,11 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.buffers import Batches, changes, cut_bytes, flat_bytes, runs, whole_groups
+from tallyhouse.llm.corpus import input_bytes
 from tallyhouse.session import shuffle_partitions
 
 Records = tuple[np.ndarray, np.ndarray]
 
 _BUCKETS_PER_PARTITION = 8
+_INPUT_BYTES_PER_BUCKET = 1 << 22
+_MOST_BUCKETS = 1 << 30
 _BUFFERED_RECORDS = 1 << 20
 _SETTLED_PER_PACK = 1 << 14
 
@@ -35,7 +38,9 @@ def repeated_keys(
     odd. Unless ``within_owner``, only records of different owners count as repeats.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    buckets = partitions * _BUCKETS_PER_PARTITION
+    # A task holds one bucket at a time, so their number follows the input whatever the settings.
+    needed = min(input_bytes(rows) // _INPUT_BYTES_PER_BUCKET, _MOST_BUCKETS)
+    buckets = max(needed, partitions * _BUCKETS_PER_PARTITION)
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for buffered in _buffered(records(batches)):
