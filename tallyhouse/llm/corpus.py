@@ -12,6 +12,8 @@ from tallyhouse.sources.store import Location, open_folder
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 * 1024 * 1024
 _LEAST_TASK_BYTES = 1536 * 1024
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 
@@ -41,6 +43,16 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make the session send Python a few megabytes at a time, unless it has a limit of its own.
+
+    By default a batch of texts is tens of megabytes, and a task holds several copies of it outside
+    the heap. The setting has to stay, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, _ARROW_BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The text of a document, with null read as empty."""
     return F.coalesce("text", F.lit("")).alias("text")

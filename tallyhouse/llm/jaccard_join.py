@@ -31,7 +31,7 @@ from tallyhouse.llm.buffers import (
     offsets_of,
     whole_groups,
 )
-from tallyhouse.llm.corpus import digest, restore, set_aside, whole_text
+from tallyhouse.llm.corpus import digest, limit_arrow_batches, restore, set_aside, whole_text
 from tallyhouse.llm.parity_sketch import ShingleSets, block_keys, merged_labels, shingle_sets
 from tallyhouse.llm.repeated_keys import Records, repeated_keys
 from tallyhouse.llm.tiles import with_parts, with_tiles
@@ -63,6 +63,7 @@ def jaccard_components(
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word at least, and the threshold must be in (0, 1]")
+    limit_arrow_batches(docs.sparkSession)
     least = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).withColumns(
         {"digest": digest("text"), "owner": F.xxhash64("text").bitwiseOR(3)}

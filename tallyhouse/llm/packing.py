@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.buffers import Batches, balanced_batches, cut_bytes, offsets_of, ranges
-from tallyhouse.llm.corpus import whole_text
+from tallyhouse.llm.corpus import limit_arrow_batches, whole_text
 from tallyhouse.llm.vocabularies import FragmentMemo, JsonVocabulary, broadcast_vocabulary
 
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 6 << 20
 _SEQUENCE_BITS_PER_TASK = 36
 
 _PIECES = (
@@ -89,6 +89,7 @@ def pack_documents(
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("packing needs room for a token and at least one open bin")
+    limit_arrow_batches(docs.sparkSession)
     content = broadcast_vocabulary(docs.sparkSession, vocabulary)
 
     def pack(batches: Batches) -> Iterator[pa.RecordBatch]:

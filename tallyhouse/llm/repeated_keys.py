@@ -22,7 +22,7 @@ Records = tuple[np.ndarray, np.ndarray]
 _BUCKETS_PER_PARTITION = 8
 _INPUT_BYTES_PER_BUCKET = 1 << 22
 _MOST_BUCKETS = 1 << 30
-_BUFFERED_RECORDS = 1 << 20
+_BUFFERED_RECORDS = 1 << 19
 _SETTLED_PER_PACK = 1 << 14
 
 # Owners are odd, which leaves an even value to stand for "someone else has this key too".

@@ -30,7 +30,7 @@ from tallyhouse.llm.buffers import (
     runs,
     whole_groups,
 )
-from tallyhouse.llm.corpus import bind, digest, restore, set_aside
+from tallyhouse.llm.corpus import bind, digest, limit_arrow_batches, restore, set_aside
 from tallyhouse.llm.repeated_keys import Records, repeated_keys
 from tallyhouse.llm.segments import Segments, cut_segments
 from tallyhouse.llm.suffix_sort import sort_suffixes
@@ -69,6 +69,7 @@ def remove_repeats(
     """
     if not 1 <= width <= 1 << 20:
         raise ValueError("the width must be between one byte and a mebibyte")
+    limit_arrow_batches(docs.sparkSession)
     grams = [max(1, int(width * fraction)) for fraction in _GRAM_FRACTIONS]
     rows = set_aside(docs).select(
         "original", "original.doc_id", F.col("text").cast("binary").alias("content")

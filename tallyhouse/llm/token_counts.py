@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.buffers import balanced_slices, byte_lengths
-from tallyhouse.llm.corpus import restore, set_aside
+from tallyhouse.llm.corpus import limit_arrow_batches, restore, set_aside
 from tallyhouse.llm.vocabularies import (
     FragmentMemo,
     JsonVocabulary,
@@ -29,7 +29,7 @@ _READERS = {".json": JsonVocabulary, ".model": PieceVocabulary}
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: str | os.PathLike, batch_bytes: int = 16 << 20
+    docs: DataFrame, vocabulary: str | os.PathLike, batch_bytes: int = 6 << 20
 ) -> DataFrame:
     """The rows of ``docs`` with ``n_bytes`` (UTF-8) and ``n_tokens``, replacing their namesakes.
 
@@ -44,6 +44,7 @@ def count_tokens(
     reader = _READERS.get(Path(vocabulary).suffix)
     if reader is None:
         raise ValueError(f"{vocabulary} is neither a .json nor a .model file")
+    limit_arrow_batches(docs.sparkSession)
     content = broadcast_vocabulary(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("long")

@@ -23,7 +23,7 @@ from tallyhouse.llm.buffers import balanced_slices, byte_lengths, cut_bytes, fla
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _ENCODED_AT_ONCE = 1 << 14
-_REMEMBERED_FRAGMENTS = 1 << 20
+_REMEMBERED_FRAGMENTS = 400_000
 
 # What SentencePiece writes for a space.
 SPACE_MARK = "▁"
@@ -137,6 +137,8 @@ class FragmentMemo:
 
     def __call__(self, fragments: pa.Array) -> pa.Array:
         """The result for each fragment."""
+        # Arrow's allocator would otherwise hold on to the tables of several earlier calls.
+        pa.default_memory_pool().release_unused()
         known = len(self._known)
         numbered = pa.concat_arrays([self._known, fragments]).dictionary_encode()
         order = pc.sort_indices(numbered.dictionary[known:]).to_numpy()
