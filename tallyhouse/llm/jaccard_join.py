@@ -54,7 +54,8 @@ def jaccard_components(
     A text's set holds its distinct runs of ``words`` words, with A-Z in lower case; a shorter text
     is one shingle. Two documents link when the Jaccard similarity of their sets is ``threshold``
     or more. ``component_id`` is the smallest doc_id that links reach. ``tile_bytes`` bounds the
-    text that a task compares at once and does not change the result.
+    text that a task compares at once and does not change the result. ``docs`` is read three times
+    and must come in the same order on a retry, so pass a stored or materialized table.
 
     A null or wordless text has no shingles and links with nothing. A row without a doc_id links
     with nothing and has a null component. Repeated rows are all returned. Ids name components, so

@@ -35,7 +35,8 @@ def repeated_keys(
     """(key, owner) for every record whose key is in another record too, each at least once.
 
     ``records`` turns a task's rows into int64 arrays of keys and of their owners, which must be
-    odd. Unless ``within_owner``, only records of different owners count as repeats.
+    odd. Unless ``within_owner``, only records of different owners count as repeats. Packs follow
+    the order of the rows, which must therefore be the same on a retry, as a stored table's is.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     # A task holds one bucket at a time, so their number follows the input whatever the settings.

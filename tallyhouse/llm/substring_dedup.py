@@ -56,6 +56,8 @@ def remove_repeats(
     A string is repeated if it also starts anywhere else in the input, be it overlapping or in the
     same text; all its occurrences go. Texts are UTF-8 bytes, and strings never cross documents.
     ``bucket_suffixes`` bounds what a task sorts at once and does not change the result.
+    ``docs`` is read three times and must come in the same order on a retry, so pass a stored or
+    materialized table.
 
     Adds, replacing columns of the same names:
 
