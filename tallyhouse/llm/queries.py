@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import digest, read_table, spread, whole_text
+from tallyhouse.llm.corpus import read_table, spread, whole_text
 from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
 from tallyhouse.llm.jaccard_join import jaccard_components
 from tallyhouse.llm.language_id import fit_prototypes, predict_languages
@@ -16,7 +16,7 @@ from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.personal_data import default_span_model, find_personal_data
 from tallyhouse.llm.quality import assess_quality, fit_log_ratios
-from tallyhouse.llm.sentence_pieces import decode_pieces, encode_pieces
+from tallyhouse.llm.sentence_pieces import encode_pieces
 from tallyhouse.llm.span_candidates import CERTAIN
 from tallyhouse.llm.substring_dedup import remove_repeats
 from tallyhouse.llm.token_counts import count_tokens
@@ -111,14 +111,9 @@ def sentence_piece_ids(
 ) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
     model = vocabulary_path(PIECE_MODEL, tokenizer_dir)
-    docs = _documents(spark, source).select("doc_id", "text", digest(whole_text()).alias("digest"))
-    encoded = encode_pieces(docs, model)
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (digest("text") == F.col("digest")).alias("round_trip"),
-    )
+    encoded = encode_pieces(_documents(spark, source).select("doc_id", "text"), model, verify=True)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def repeated_substrings(spark: SparkSession, source: Location) -> DataFrame:

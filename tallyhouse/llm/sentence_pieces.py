@@ -20,15 +20,16 @@ from math import inf
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.buffers import Batches, balanced_batches, balanced_slices, flat_bytes
-from tallyhouse.llm.corpus import restore, whole_text
+from tallyhouse.llm.corpus import limit_arrow_batches, restore, whole_text
 from tallyhouse.llm.vocabularies import SPACE_MARK, FragmentMemo, broadcast_vocabulary, fragments_at
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 6 << 20
 _DECODED_AT_ONCE = 1 << 20
 _REMEMBERED_NEIGHBORS = 1 << 10
 _REMEMBERED_TRANSITIONS = 40
@@ -169,25 +170,35 @@ class Segmenter:
                 done_right += 1
 
 
-def encode_pieces(docs: DataFrame, model: str | os.PathLike) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str | os.PathLike, verify: bool = False) -> DataFrame:
     """The rows of ``docs`` with ``ids``, an array of the model's piece ids, in place of ``text``.
 
     The ids are those of the SentencePiece library, without begin or end tokens. That library only
     reads the ``model`` file and normalizes. Models with user-defined symbols are not supported.
+    With ``verify`` the task decodes the ids again, and ``round_trip`` tells whether that gives the
+    text back.
 
     A null or empty text has no ids. Each row is encoded whole and alone, so other columns may hold
-    anything and rows may repeat; a column ``ids`` is replaced. An empty table gives no rows.
+    anything and rows may repeat; the new columns replace their namesakes. An empty table gives no
+    rows.
     """
+    limit_arrow_batches(docs.sparkSession)
     content = broadcast_vocabulary(docs.sparkSession, model)
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        ids_of = _encoder(SentencePieceProcessor(model_proto=content.value))
+        processor = SentencePieceProcessor(model_proto=content.value)
+        ids_of, texts_of = _encoder(processor), _decoder(processor)
         for batch in balanced_batches(batches, "text", _BATCH_BYTES):
-            yield pa.record_batch({"original": batch["original"], "ids": ids_of(batch["text"])})
+            columns = {"original": batch["original"], "ids": ids_of(batch["text"])}
+            if verify:
+                columns["round_trip"] = pc.equal(texts_of(columns["ids"]), batch["text"])
+            yield pa.record_batch(columns)
 
+    added = {"ids": "array<int>"} | ({"round_trip": "boolean"} if verify else {})
     work = docs.select(_all_but("text"), whole_text())
-    schema = work.select("original", F.array().cast("array<int>").alias("ids")).schema
-    return restore(work.mapInArrow(encode, schema), {"ids": F.col("ids")})
+    typed = (F.lit(None).cast(kind).alias(name) for name, kind in added.items())
+    encoded = work.mapInArrow(encode, work.select("original", *typed).schema)
+    return restore(encoded, {name: F.col(name) for name in added})
 
 
 def decode_pieces(encoded: DataFrame, model: str | os.PathLike) -> DataFrame:
@@ -197,14 +208,14 @@ def decode_pieces(encoded: DataFrame, model: str | os.PathLike) -> DataFrame:
     and each byte that is no part of a character as U+FFFD. A null array gives an empty text. A
     column ``text`` is replaced, and an empty table gives no rows.
     """
+    limit_arrow_batches(encoded.sparkSession)
     content = broadcast_vocabulary(encoded.sparkSession, model)
 
     def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
-        text_of = _decoder(SentencePieceProcessor(model_proto=content.value))
+        texts_of = _decoder(SentencePieceProcessor(model_proto=content.value))
         for batch in batches:
             for rows in balanced_slices(batch["ids"].value_lengths().to_numpy(), _DECODED_AT_ONCE):
-                texts = [text_of(ids.values.fill_null(-1).to_numpy()) for ids in batch["ids"][rows]]
-                yield batch[rows].append_column("text", pa.array(texts, pa.string()))
+                yield batch[rows].append_column("text", texts_of(batch["ids"][rows]))
 
     ids = F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
     work = encoded.select(_all_but("ids"), ids)
@@ -259,7 +270,8 @@ def _encoder(model: SentencePieceProcessor) -> Callable[[pa.Array], pa.ListArray
     return encode
 
 
-def _decoder(model: SentencePieceProcessor) -> Callable[[np.ndarray], str]:
+def _decoder(model: SentencePieceProcessor) -> Callable[[pa.ListArray], pa.Array]:
+    """A function from arrays of ids to their texts."""
     every = list(range(len(model)))
     pieces, unknown = model.id_to_piece(every), model.unk_id()
     surfaces = np.array([piece.replace(SPACE_MARK, " ").encode() for piece in pieces], object)
@@ -279,4 +291,7 @@ def _decoder(model: SentencePieceProcessor) -> Callable[[np.ndarray], str]:
         text = "".join(b"".join(run.tolist()).decode(errors="surrogateescape") for run in stretches)
         return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", text[added:])
 
-    return text_of
+    def decode(arrays: pa.ListArray) -> pa.Array:
+        return pa.array([text_of(ids.values.fill_null(-1).to_numpy()) for ids in arrays], "string")
+
+    return decode

@@ -75,6 +75,12 @@ def test_any_ids_decode_as_in_the_library(spark, model, library):
     assert rows(decoded, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_verifying_shows_the_texts_that_do_not_come_back(spark, model):
+    docs = documents(spark, [(1, " a  b\n"), (2, "a▁b"), (3, None)])
+    verified = rows(encode_pieces(docs, model, verify=True), "doc_id", "round_trip")
+    assert verified == [(1, True), (2, False), (3, True)]
+
+
 def test_an_empty_table_gives_no_rows(spark, model):
     assert rows(decode_pieces(encode_pieces(documents(spark, []), model), model)) == []
 
