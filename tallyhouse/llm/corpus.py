@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 4 * 1024 * 1024
-_LEAST_TASK_BYTES = 1536 * 1024
+_LEAST_SPREAD_BYTES = 3 * 1024 * 1024
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
@@ -36,11 +36,9 @@ def spread(docs: DataFrame) -> DataFrame:
     This changes the layout only, and never shuffles more than a few megabytes per core.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(docs)
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    if tasks < 2 or size > cores * _SMALL_BYTES_PER_CORE:
+    if not _LEAST_SPREAD_BYTES <= input_bytes(docs) <= cores * _SMALL_BYTES_PER_CORE:
         return docs
-    return docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
+    return docs.repartition(cores, "doc_id").sortWithinPartitions("doc_id", "text")
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
