@@ -3,7 +3,8 @@
 Texts and templates are cut into overlapping windows of word shingles. MinHash bands of the text's
 windows look up the templates' windows in a broadcast index. Each hit proposes a template and the
 place where it would begin, and the exact share of the template's shingles in that passage decides.
-Only those short passages are ever shuffled.
+Only those short passages are ever shuffled. An index has a bounded number of rows; templates that
+need more are divided over several indexes, and the texts are scanned once for each.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import json
 import math
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import indexes
 from tallyhouse.llm.license_templates import CATEGORIES, COMMON_LICENSES, Template
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.session import materialize
+from tallyhouse.session import drops_spent_stages, materialize
 
 _TOKEN = r"[a-z\p{L}\p{N}]+"
 
@@ -52,6 +54,7 @@ def find_licenses(
     templates: Sequence[Template] = COMMON_LICENSES,
     min_containment: float = 0.85,
     miss_probability: float = 0.001,
+    index_rows: int = 300_000,
 ) -> DataFrame:
     """One row per match: doc_id, text_hash, license, category, start_word, end_word, containment.
 
@@ -60,12 +63,66 @@ def find_licenses(
     one is overlooked with ``miss_probability`` at most. Of matches that overlap, the best
     contained stays, then the longest, then the first by license name.
 
+    ``index_rows`` bounds what is broadcast at once, at some 100 bytes a row, and does not change
+    the result. A template takes a row per word and band, and is refused if it alone needs more.
+    A match costs the square of its template's length, so prefer telling paragraphs to whole texts.
+
     Texts are read whole; null and empty ones have no matches. Rows with the same id, which may be
     null, and the same text count once. Other columns are ignored.
     """
     if not _LEAST_CONTAINMENT <= min_containment <= 1:
         raise ValueError(f"the containment must be between {_LEAST_CONTAINMENT} and 1")
     bands = bands_needed(_WINDOW_SIMILARITY, _ROWS_PER_BAND, miss_probability)
+    *earlier, last = [
+        _scored_passages(docs, group, bands).where(F.col("containment") >= min_containment)
+        for group in _groups(templates, index_rows // bands)
+    ]
+    return _best_of_overlapping(reduce(DataFrame.union, map(materialize, earlier), last))
+
+
+@drops_spent_stages
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = COMMON_LICENSES) -> DataFrame:
+    """(doc_id, n_matches, licenses, category) for every row of ``docs``, from ``find_licenses``.
+
+    ``licenses`` joins their sorted names by commas, and ``category`` is the most restrictive among
+    them. A text without a match, such as a null one, has no names and a null category. Each row
+    gets the result of its own text, also if ids are null or repeated. An empty table gives no rows.
+    """
+    identity = ["doc_id", "text_hash"]
+    strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
+    summary = (
+        find_licenses(docs, templates)
+        .groupBy(*identity)
+        .agg(
+            F.count("*").alias("n_matches"),
+            F.array_join(F.sort_array(F.collect_set("license")), ",").alias("licenses"),
+            F.max_by("category", strictness).alias("category"),
+        )
+    )
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = lookup_join(rows, materialize(summary), identity, "left", spread_by="doc_id")
+    return found.drop("text_hash").fillna({"n_matches": 0, "licenses": ""})
+
+
+def _groups(templates: Sequence[Template], most_words: int) -> Iterator[list[Template]]:
+    """The templates in one group or more, none of which exceeds ``most_words``."""
+    group, held = [], 0
+    for template in templates:
+        words = len(re.findall(r"[^\W_]+", template.text))
+        if words <= _LEAST_SHARED:
+            raise ValueError(f"a template needs three words at least: {template.text!r}")
+        if words > most_words:
+            raise ValueError(f"a template of {template.license} has over {most_words} words")
+        if held + words > most_words:
+            yield group
+            group, held = [], 0
+        group.append(template)
+        held += words
+    yield group
+
+
+def _scored_passages(docs: DataFrame, templates: Sequence[Template], bands: int) -> DataFrame:
+    """Every passage that the bands propose, with the share of its template that it contains."""
     known = _template_table(docs.sparkSession, templates)
     index = _banded_windows(known, bands, 1, last_holds=_WINDOW).select(
         "band_key",
@@ -101,39 +158,12 @@ def find_licenses(
     wanted = known.select("template", "license", "category", _shingles("words").alias("wanted"))
     containment = F.size(F.array_intersect("wanted", _shingles("passage"))) / F.size("wanted")
     scored = proposals.join(F.broadcast(wanted), "template").withColumn("containment", containment)
-    matches = scored.where(F.col("containment") >= min_containment).select(
+    return scored.select(
         "doc_id", "text_hash", "license", "category", "start_word", "end_word", "containment"
     )
-    return _best_of_overlapping(matches)
-
-
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = COMMON_LICENSES) -> DataFrame:
-    """(doc_id, n_matches, licenses, category) for every row of ``docs``, from ``find_licenses``.
-
-    ``licenses`` joins their sorted names by commas, and ``category`` is the most restrictive among
-    them. A text without a match, such as a null one, has no names and a null category. Each row
-    gets the result of its own text, also if ids are null or repeated. An empty table gives no rows.
-    """
-    identity = ["doc_id", "text_hash"]
-    strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
-    summary = (
-        find_licenses(docs, templates)
-        .groupBy(*identity)
-        .agg(
-            F.count("*").alias("n_matches"),
-            F.array_join(F.sort_array(F.collect_set("license")), ",").alias("licenses"),
-            F.max_by("category", strictness).alias("category"),
-        )
-    )
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
-    found = lookup_join(rows, materialize(summary), identity, "left", spread_by="doc_id")
-    return found.drop("text_hash").fillna({"n_matches": 0, "licenses": ""})
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    for template in templates:
-        if len(re.findall(r"[^\W_]+", template.text)) <= _LEAST_SHARED:
-            raise ValueError(f"a template needs three words at least: {template.text!r}")
     listed = F.lit(json.dumps([template._asdict() for template in templates]))
     parsed = F.from_json(listed, "array<struct<license: string, category: string, text: string>>")
     rows = spark.range(1, numPartitions=1).select(F.posexplode(parsed).alias("template", "fields"))

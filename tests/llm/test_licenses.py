@@ -74,6 +74,23 @@ def test_a_template_too_short_for_the_guarantee_is_refused(spark):
         find_licenses(documents(spark, []), [Template("Own", "restricted", "Too short")])
 
 
+def test_templates_divided_over_several_indexes_give_the_same_matches(spark):
+    docs = documents(spark, enumerate(f"see {known.text} here" for known in COMMON_LICENSES))
+    divided = find_licenses(docs, index_rows=4000)
+    assert divided.inputFiles()
+    assert rows(divided) == rows(find_licenses(docs))
+
+
+def test_a_template_too_long_for_an_index_is_refused(spark):
+    own = [Template("Own", "restricted", prose(random.Random(4), 12_001))]
+    with pytest.raises(ValueError, match="over 12000 words"):
+        find_licenses(documents(spark, []), own)
+
+
+def test_without_templates_nothing_matches(spark):
+    assert rows(scan_licenses(documents(spark, [(1, "CC0 1.0")]), [])) == [(1, 0, "", None)]
+
+
 def test_the_query_finds_what_a_plain_search_finds(spark, medium_election):
     def named(text):
         found = {known.license for known in COMMON_LICENSES if known.text.lower() in text.lower()}
