@@ -2,24 +2,30 @@
 
 Every stage takes the session, the documents that the stage before it kept and the source folder.
 All but the last return the columns of ``documents``.
+
+As a script, ``corpus_pipeline.py --source FOLDER --output FOLDER`` keeps every stage's table in the
+output, and the same command resumes after a stop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import bind, read_table, restore, set_aside, spread
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
-from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.personal_data import default_span_model, find_personal_data
 from tallyhouse.llm.quality import assess_quality, fit_log_ratios
 from tallyhouse.llm.queries import BYTE_VOCABULARY, CONTEXT_TOKENS, END_OF_DOCUMENT, trusted_ids
 from tallyhouse.llm.substring_dedup import remove_repeats
 from tallyhouse.llm.vocabularies import vocabulary_path
-from tallyhouse.session import drops_spent_stages, materialize
+from tallyhouse.session import build_session, drops_spent_stages, materialize, temporary_stages
+from tallyhouse.sources.frames import literal_frame
+from tallyhouse.sources.store import FolderStore
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -73,6 +79,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write each stage's result to ``output`` under its name, and then the joined ``sequences``.
+
+    A table is not computed again if it was written in full and neither it, the source's tables nor
+    the table before it have changed since. After a change of code or tokenizer, take a new output.
+    Returns (step, table, rows, resumed), which shows how much each stage let through.
+    """
+    origin, store = FolderStore(spark, source), FolderStore(spark, output)
+    progress = store.private("corpus_pipeline")
+    versions = [origin.version(table) for table in ("documents", "labels") if origin.exists(table)]
+    docs, report = read_table(spark, source, "documents"), []
+    for step, (table, stage) in enumerate([*STAGES, ("sequences", _join_pieces)], 1):
+        resumed = store.is_complete(table) and (
+            progress.read_note(table) == "\n".join([*versions, store.version(table)])
+        )
+        if not resumed:
+            with temporary_stages(spark):
+                store.overwrite(table, stage(spark, docs, source))
+        versions.append(store.version(table))
+        progress.write_note(table, "\n".join(versions))
+        docs = read_table(spark, store, table)
+        report.append((step, table, docs.count(), resumed))
+    return literal_frame(spark, report, "step int, table string, rows long, resumed boolean")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare the corpus named on the command line and print what each stage let through."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--source", required=True, help="folder of documents and, if any, labels")
+    parser.add_argument("--output", required=True, help="folder for the written tables")
+    parser.add_argument("--master", help="Spark master, if not run through spark-submit")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline", options.master)
+    prepare(spark, options.source, options.output).show(truncate=False)
+
+
+def _join_pieces(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return assemble_sequences(pieces)
+
+
 @drops_spent_stages
 def _stored(stage: Stage, spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return materialize(stage(spark, docs, sf_dir))
@@ -94,3 +140,7 @@ def _with_new_text(work: DataFrame, column: str) -> DataFrame:
             value = F.when(changed, updates[name]).otherwise(value)
         columns.append(value.alias(name))
     return work.select(*columns)
+
+
+if __name__ == "__main__":
+    main()

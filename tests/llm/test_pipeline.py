@@ -79,5 +79,30 @@ def test_the_length_follows_a_changed_text(spark, tmp_path):
     assert rows(_STAGES["pii"](spark, docs, str(tmp_path))) == [(1, "é [EMAIL]", 9)]
 
 
+def test_a_stopped_run_resumes_and_a_changed_table_is_not_trusted(spark, tmp_path, monkeypatch):
+    def drop_first(spark, docs, sf_dir):
+        return docs.where(F.col("doc_id") > docs.agg(F.min("doc_id")).scalar())
+
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    def prepare(second_stage):
+        stages = [("one", drop_first), ("two", second_stage), ("pack", _STAGES["best_fit_packing"])]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        report = rows(corpus_pipeline.prepare(spark, str(tmp_path), str(tmp_path / "out")))
+        return [(count, resumed) for _, _, count, resumed in report]
+
+    write_documents(tmp_path, ["a", "b", "c", "d"])
+    with pytest.raises(InterruptedError):
+        prepare(stop)
+    assert prepare(drop_first) == [(3, True), (2, False), (2, False), (1, False)]
+    assert prepare(stop) == [(3, True), (2, True), (2, True), (1, True)]
+
+    documents(spark, []).write.parquet(str(tmp_path / "out" / "two.parquet"), mode="overwrite")
+    assert prepare(drop_first) == [(3, True), (2, False), (2, False), (1, False)]
+    write_documents(tmp_path, ["a", "b", "c", "d", "e"])
+    assert prepare(drop_first) == [(4, False), (3, False), (3, False), (1, False)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_documents(tmp_path, []))) == []
