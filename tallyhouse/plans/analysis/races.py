@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.ballot import REPUBLICAN, is_two_party_vote
 from tallyhouse.functions.shares import percentage, standing
 from tallyhouse.operators.electors import winner_takes_all
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.running import total, with_preceding
 from tallyhouse.operators.swing import with_expected_share
 from tallyhouse.operators.tally import count_valid, leading_party, winners
 from tallyhouse.session import drops_spent_stages, materialize
@@ -15,8 +17,21 @@ from tallyhouse.sources.inputs import read_ballots, read_electors, read_weights
 from tallyhouse.sources.store import Location
 
 
+@drops_spent_stages
 def state_margins(spark: SparkSession, source: Location) -> DataFrame:
     """Give each state's winning margin over the runner-up; ``closeness`` 1 is the tightest race."""
+    margins = materialize(unranked_margins(spark, source))
+    # Every misspelling is a state of its own, so there may be too many to sort in one task.
+    key = ["margin_percentage"]
+    levels = with_preceding(
+        margins.groupBy(*key).count(), [], key, {"closer": total(F.col("count"))}, split=True
+    )
+    ranks = levels.select(*key, (F.col("closer") + 1).cast("int").alias("closeness"))
+    return lookup_join(margins, materialize(ranks), key, spread_by="state")
+
+
+def unranked_margins(spark: SparkSession, source: Location) -> DataFrame:
+    """Each state's first two parties and the margin between them, in percent of its votes."""
     tally = count_valid(read_ballots(spark, source).where(F.col("state").isNotNull()))
     state = Window.partitionBy("state")
     ranked = state.orderBy(standing())
@@ -30,9 +45,7 @@ def state_margins(spark: SparkSession, source: Location) -> DataFrame:
         F.row_number().over(ranked).alias("place"),
     )
     margin = percentage(F.col("winner_votes") - F.col("runner_up_votes"), "total_votes")
-    margins = races.where("place = 1").drop("place").withColumn("margin_percentage", margin)
-    # The national ranking sorts one row per state.
-    return margins.withColumn("closeness", F.rank().over(Window.orderBy("margin_percentage")))
+    return races.where("place = 1").drop("place").withColumn("margin_percentage", margin)
 
 
 @drops_spent_stages

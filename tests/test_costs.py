@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.plans.analysis.races import state_margins
 from tallyhouse.plans.corrections.merge import apply_vote_changes
 from tallyhouse.plans.ingest.extracts import export_public_ballots
 from tallyhouse.plans.ingest.load import load_votes
@@ -76,6 +77,19 @@ def test_equal_lines_of_the_export_are_shuffled_as_a_count(large_scale_spark, tm
     assert rows(recount, "ballots") == [(5000,)]
 
 
+def test_many_spellings_of_states_are_not_ranked_in_one_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lone = [vote(n, state=f"State {n}") for n in range(4000)]
+    rivals = [vote(4000 + n, state=f"State {n}", party="B") for n in range(10)]
+    source = write_election(tmp_path / "in", votes=lone + rivals)
+    with recorded_tasks(spark, tmp_path) as tasks:
+        ranks = rows(state_margins(session, source), "closeness")
+    assert ranks == [(1,)] * 10 + [(11,)] * 3990
+    assert max(task.rows_received for task in tasks) < 1000
+    assert [task.rows_read for task in tasks].count(len(lone + rivals)) == 1
+
+
 def test_a_finished_job_keeps_only_the_table_that_its_result_reads(spark, messy_election):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

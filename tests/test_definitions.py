@@ -28,6 +28,7 @@ SIZE_AWARE_JOBS = [
     "risk_limiting_audit",
     "similar_voter_pairs",
     "state_decision_points",
+    "state_margins",
     "stream_corrected_tally",
     "stream_repeat_vote_alerts",
     "turnout_rates",

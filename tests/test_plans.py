@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.operators.tally import count_valid, state_winners
 from tallyhouse.plans.analysis.allocations import proportional_electors, results_by_election
 from tallyhouse.plans.analysis.geography import results_rollup
-from tallyhouse.plans.analysis.races import state_margins, swing_from_weights
+from tallyhouse.plans.analysis.races import swing_from_weights, unranked_margins
 from tallyhouse.plans.count.election import summarize
 from tallyhouse.plans.count.states import party_shares_by_state
 from tallyhouse.plans.demographics.breakdowns import (
@@ -82,8 +82,8 @@ def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, small_election
         proportional_electors,
         results_by_election,
         results_rollup,
-        state_margins,
         swing_from_weights,
+        unranked_margins,
     ],
 )
 def test_ballots_are_scanned_once_and_counted_before_any_shuffle(spark, small_election, plan, job):
