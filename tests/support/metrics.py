@@ -14,10 +14,11 @@ from pyspark.sql import SparkSession
 
 class Task(NamedTuple):
     stage: int
-    rows_read: int
-    rows_written: int
-    rows_received: int
-    bytes_shuffled: int
+    rows_read: int = 0
+    rows_written: int = 0
+    rows_received: int = 0
+    bytes_shuffled: int = 0
+    lost_input: bool = False
 
 
 @contextmanager
@@ -46,11 +47,13 @@ def recorded_tasks(spark: SparkSession, scratch: Path) -> Iterator[list[Task]]:
         listener.stop()
     with (folder / "tasks").open() as log:
         ended = (json.loads(line) for line in log if '"SparkListenerTaskEnd"' in line[:40])
-        tasks.extend(_task(event) for event in ended if event.get("Task Metrics"))
+        tasks.extend(map(_task, ended))
 
 
 def _task(event: dict) -> Task:
-    metrics = event["Task Metrics"]
+    metrics, outcome = event.get("Task Metrics"), event["Task End Reason"]["Reason"]
+    if not metrics:
+        return Task(event["Stage ID"], lost_input=outcome == "FetchFailed")
     return Task(
         event["Stage ID"],
         metrics["Input Metrics"]["Records Read"],
