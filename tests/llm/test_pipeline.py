@@ -14,6 +14,8 @@ from tallyhouse.llm.queries import BYTE_VOCABULARY
 from tallyhouse.llm.vocabularies import vocabulary_path
 from tests.llm.support import documents, edited, prose, with_clashes
 from tests.support.compare import rows
+from tests.support.failures import losing_shuffles
+from tests.support.metrics import recorded_tasks
 
 _STAGES = dict(corpus_pipeline.STAGES)
 
@@ -25,7 +27,7 @@ def write_documents(folder, texts):
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect_even_if_shuffles_are_lost(spark, tmp_path):
     draws = random.Random(1)
     clean, copied, left, right, private = (prose(draws, 400) for _ in range(5))
     passage = prose(draws, 60)
@@ -42,7 +44,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
         None,
     ]
     source = write_documents(tmp_path, texts)
-    pieces = rows(corpus_pipeline.run(spark, source), "doc_id", "piece", "ids")
+    with recorded_tasks(spark, tmp_path) as tasks, losing_shuffles(spark):
+        pieces = rows(corpus_pipeline.run(spark, source), "doc_id", "piece", "ids")
+    assert any(task.lost_input for task in tasks)
     tokenizer = Tokenizer.from_file(str(vocabulary_path(BYTE_VOCABULARY)))
 
     def unpacked(doc_id):
