@@ -60,7 +60,8 @@ def near_duplicate_vectors(
     Two rows link if their ``label`` is equal and the cosine of their ``embedding`` is at least
     ``threshold``. ``n_links`` counts the other rows found to link with a row, ``component_id`` is
     the smallest vec_id that links reach, and the row with that id is ``kept``. ``audited_recall``,
-    the same on all rows, is the share found of the audited links between different vectors.
+    the same on all rows, is the share found of the audited links between different vectors. If
+    the third and widest search still misses ``min_recall``, its result is returned with that share.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty or zero
     or has a null or non-finite component; without an id it has no component and is not kept.
