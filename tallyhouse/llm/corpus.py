@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +86,11 @@ def bind(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def indexes(count: Column, step: int = 1) -> Column:
     """0, step, 2 * step and so on below ``count``; empty if ``count`` is not positive."""
     counted = F.sequence(F.lit(0), count - 1, F.lit(step))

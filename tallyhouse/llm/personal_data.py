@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.boosting import Tree, fit_calibration, fit_trees, logistic, margin_sql, margins
-from tallyhouse.llm.corpus import bind, restore, set_aside, whole_text
+from tallyhouse.llm.corpus import bind, let, restore, set_aside, whole_text
 from tallyhouse.llm.span_candidates import (
     GENERATORS,
     KINDS,
     candidate_spans,
     certain_spans,
-    let,
     running,
 )
 from tallyhouse.llm.span_examples import made_up_examples

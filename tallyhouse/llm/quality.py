@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.copy_weights import FULL_WEIGHT, copy_weight
 from tallyhouse.llm.corpus import WORD, bind, indexes, restore, set_aside, whole_text
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
@@ -22,27 +23,36 @@ _TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 _SYMBOLS = "[#*$%&|<>]+"
 
 # Added to the observed and to the expected count of a bucket, so that rare buckets say little.
-_PRIOR_COUNT = 2.0
+_PRIOR_COUNT = 2 * FULL_WEIGHT
 
 
 def fit_log_ratios(
-    docs: DataFrame, trusted: DataFrame, buckets: int = 10_000, max_trusted: int = 500_000
+    docs: DataFrame,
+    trusted: DataFrame,
+    buckets: int = 10_000,
+    max_trusted: int = 500_000,
+    max_copy_share: float = 0.01,
 ) -> list[float]:
     """For each bucket, the smoothed log of its probability in trusted text over that in ``docs``.
 
     ``trusted`` lists doc_ids of ``docs``. The corpus is counted whole; the target is fitted on all
     of these ids or, beyond ``max_trusted``, on about that many, chosen by hash. Null and unknown
     ids are ignored. Without any trusted text all ratios are zero, and the model rejects nothing.
+
+    A group of exact or near copies counts for about ``max_copy_share`` of the corpus at most.
+    Otherwise it would make its own n-grams look like junk, and all other junk look better.
     """
     ids = trusted.select("doc_id").dropna()
     is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(ids.count(), 1))) < max_trusted
     flags = materialize(ids.where(is_drawn).distinct().withColumn("trusted", F.lit(True)))
     flagged = lookup_join(docs.select("doc_id", whole_text()), flags, ["doc_id"], "left", "text")
-    tokens = bind(flagged, tokens=_tokens()).select("*", F.posexplode("tokens"))
+    weighed = bind(flagged, tokens=_tokens(), weight=copy_weight(docs, max_copy_share))
+    tokens = weighed.select("*", F.posexplode("tokens"))
     successor = F.hash(F.get("tokens", F.col("pos") + 1))
     both = F.array(*_gram_buckets(F.hash("col"), successor, buckets))
-    grams = tokens.select("trusted", F.explode(both).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count("*"), F.count("trusted")).collect()
+    grams = tokens.select("trusted", "weight", F.explode(both).alias("bucket"))
+    if_trusted = F.when(F.col("trusted"), F.col("weight")).otherwise(0)
+    counts = grams.groupBy("bucket").agg(F.sum("weight"), F.sum(if_trusted)).collect()
 
     ratios = [0.0] * buckets
     share = sum(target for _, _, target in counts) / max(1, sum(raw for _, raw, _ in counts))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import indexes
+from tallyhouse.llm.corpus import indexes, let
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _HOST = "[A-Za-z0-9-]++"
@@ -95,11 +95,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, swept)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def certain_spans(text: Column) -> Column:
     """The leftmost matches of each ``CERTAIN`` format that pass its check, as spans."""
     return F.concat(

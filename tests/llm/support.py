@@ -41,6 +41,11 @@ def prose(draws: random.Random, words: int, letters: str = "abcdefghijklmnop") -
     return " ".join("".join(draws.choices(letters, k=draws.randint(2, 9))) for _ in range(words))
 
 
+def sentences(draws: random.Random, vocabulary: list[str], count: int) -> str:
+    """Sentences of ten words each."""
+    return " ".join(" ".join(draws.choices(vocabulary, k=10)) + "." for _ in range(count))
+
+
 def edited(draws: random.Random, text: str, edits: int) -> str:
     """A text with some words replaced, dropped or added."""
     words = text.split(" ")

@@ -12,7 +12,9 @@ from tests.llm.support import (
     ODD_TEXTS,
     assert_built_in_only,
     documents,
+    edited,
     prose,
+    sentences,
     stored,
     with_clashes,
 )
@@ -62,6 +64,19 @@ def test_text_unlike_the_trusted_kind_is_rejected_whatever_its_length(spark):
     assert rows(assessed, "doc_id", "kept") == [(n, n < 60) for n in range(66)]
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_a_third_of_the_corpus_in_copies_of_a_good_text_changes_no_verdict(spark, edits):
+    draws = random.Random(4)
+    good, bad = prose(draws, 1500).split(), prose(draws, 40).split()
+    copied = sentences(draws, good, 20)
+    texts = [sentences(draws, bad, 20) for _ in range(40)]
+    texts += [sentences(draws, good, 20) for _ in range(760)]
+    texts += [edited(draws, copied, edits) for _ in range(400)]
+    docs = documents(spark, enumerate(texts))
+    assessed = assess_quality(docs, fit_log_ratios(docs, docs.where("doc_id BETWEEN 40 AND 600")))
+    assert rows(assessed, "doc_id", "kept") == [(n, n >= 40) for n in range(1200)]
+
+
 def test_the_score_is_the_mean_ratio_and_a_tie_is_kept(spark):
     docs = documents(spark, [(1, prose(random.Random(3), 64)), (2, None)])
     assessed = assess_quality(docs, [-0.5] * 4, min_score=-0.5)
