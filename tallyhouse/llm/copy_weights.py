@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import let, whole_text
+from tallyhouse.llm.corpus import let, literal_array, whole_text
 
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
 FULL_WEIGHT = 1000
@@ -44,7 +44,9 @@ def copy_weight(docs: DataFrame, max_share: float) -> Column:
     }
     if not crowded:
         return F.lit(FULL_WEIGHT)
-    by_mark = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
+    by_mark = F.map_from_arrays(
+        literal_array(crowded.keys(), "long"), literal_array(crowded.values(), "int")
+    )
     weights = F.transform(_marks(), lambda mark: F.coalesce(by_mark[mark], F.lit(FULL_WEIGHT)))
     return let(F.sort_array(weights), lambda found: F.get(found, F.shiftright(F.size(found), 1)))
 

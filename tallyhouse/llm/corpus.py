@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +86,11 @@ def bind(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
+def literal_array(numbers: Iterable[float], kind: str) -> Column:
+    """One literal that the optimizer folds into an array, instead of an expression per number."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{kind}>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
     return F.get(F.transform(F.array(value), body), 0)

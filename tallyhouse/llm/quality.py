@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.copy_weights import FULL_WEIGHT, copy_weight
-from tallyhouse.llm.corpus import WORD, bind, indexes, restore, set_aside, whole_text
+from tallyhouse.llm.corpus import WORD, bind, indexes, literal_array, restore, set_aside, whole_text
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize
 
@@ -31,7 +31,7 @@ def fit_log_ratios(
     trusted: DataFrame,
     buckets: int = 10_000,
     max_trusted: int = 500_000,
-    max_copy_share: float = 0.01,
+    max_copy_share: float = 0.002,
 ) -> list[float]:
     """For each bucket, the smoothed log of its probability in trusted text over that in ``docs``.
 
@@ -40,7 +40,9 @@ def fit_log_ratios(
     ids are ignored. Without any trusted text all ratios are zero, and the model rejects nothing.
 
     A group of exact or near copies counts for about ``max_copy_share`` of the corpus at most.
-    Otherwise it would make its own n-grams look like junk, and all other junk look better.
+    Otherwise it would make its own n-grams look like junk, and all other junk look better. The
+    default is sized for a text of fifty words, whose weight falls on a hundredth of the buckets
+    and raises them by a fifth.
     """
     ids = trusted.select("doc_id").dropna()
     is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(ids.count(), 1))) < max_trusted
@@ -101,8 +103,7 @@ def assess_quality(
         "original", "text", *(count.cast("long").alias(name) for name, count in counts.items())
     )
 
-    # One literal that the optimizer folds into an array, instead of an expression per bucket.
-    ratios = F.split(F.lit(",".join(map(repr, log_ratios))), ",").cast("array<double>")
+    ratios = literal_array(log_ratios, "double")
 
     def ratios_at(token: Column, at: Column) -> Column:
         successor = F.coalesce(F.get("hashes", at + 1), F.hash(F.lit(None)))

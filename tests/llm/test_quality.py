@@ -64,11 +64,11 @@ def test_text_unlike_the_trusted_kind_is_rejected_whatever_its_length(spark):
     assert rows(assessed, "doc_id", "kept") == [(n, n < 60) for n in range(66)]
 
 
-@pytest.mark.parametrize("edits", [0, 3])
-def test_a_third_of_the_corpus_in_copies_of_a_good_text_changes_no_verdict(spark, edits):
+@pytest.mark.parametrize("length, edits", [(20, 0), (20, 3), (5, 0)])
+def test_a_third_of_the_corpus_in_copies_of_a_good_text_changes_no_verdict(spark, length, edits):
     draws = random.Random(4)
     good, bad = prose(draws, 1500).split(), prose(draws, 40).split()
-    copied = sentences(draws, good, 20)
+    copied = sentences(draws, good, length)
     texts = [sentences(draws, bad, 20) for _ in range(40)]
     texts += [sentences(draws, good, 20) for _ in range(760)]
     texts += [edited(draws, copied, edits) for _ in range(400)]
