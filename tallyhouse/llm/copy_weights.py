@@ -18,7 +18,8 @@ from tallyhouse.llm.corpus import let, literal_array, whole_text
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
 FULL_WEIGHT = 1000
 
-_CLAUSE = r"[^.,;:!?\n\u3001\u3002\uff0c]{24,}+"
+_OTHER_CLAUSE_ENDS = ",\n。"
+_LEAST_CLAUSE_BYTES = 24
 _MARKS = 5
 
 
@@ -53,6 +54,12 @@ def copy_weight(docs: DataFrame, max_share: float) -> Column:
 
 def _marks() -> Column:
     """The whole text counts as a clause too, so that every text has a mark."""
-    clauses = F.array_append(F.regexp_extract_all(whole_text(), F.lit(_CLAUSE), 0), whole_text())
-    hashes = F.array_distinct(F.transform(clauses, lambda clause: F.xxhash64(clause)))
-    return F.slice(F.sort_array(hashes), 1, _MARKS)
+    # Splitting at a single character needs no regular expression, which would cost far more.
+    stopped = whole_text()
+    for end in _OTHER_CLAUSE_ENDS:
+        stopped = F.replace(stopped, F.lit(end), F.lit("."))
+    clauses = F.filter(
+        F.split(stopped, r"\."), lambda clause: F.octet_length(clause) >= _LEAST_CLAUSE_BYTES
+    )
+    hashes = F.transform(F.array_append(clauses, whole_text()), lambda clause: F.xxhash64(clause))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _MARKS)
