@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import clock_time
+from tallyhouse.operators.joins import sparse_join
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.schemas import DOCUMENT, INPUT_TABLES
 from tallyhouse.sources.store import FolderStore, Location, open_apart, open_store
 
@@ -23,6 +25,7 @@ _OBJECT_ID = r'\A(?:\{\s*"\$oid"\s*:\s*")?(\p{XDigit}{24})(?:"\s*\})?\z'
 _TIME_DIGITS = 8
 
 
+@drops_spent_stages
 def import_store_documents(
     spark: SparkSession, source: Location, output: Location | None = None
 ) -> DataFrame:
@@ -45,9 +48,7 @@ def import_store_documents(
     next_id = (stored.agg(F.max("vote_id")).first()[0] or 0) + 1
     seconds = F.conv(F.substring("object_id", 1, _TIME_DIGITS), 16, 10).cast("long")
     new = (
-        documents.where(is_identified)
-        .dropDuplicates(["object_id"])
-        .join(stored.select("object_id"), "object_id", "left_anti")
+        _new_documents(documents.where(is_identified), stored)
         .withColumn("vote_id", next_id + F.monotonically_increasing_id())
         .withColumn("inserted_at", clock_time("1970-01-01") + F.lit(timedelta(seconds=1)) * seconds)
     )
@@ -60,3 +61,35 @@ def import_store_documents(
     set_aside = store.read_or_empty(UNIDENTIFIED_DOCUMENTS, _UNIDENTIFIED_SCHEMA)
     store.append(UNIDENTIFIED_DOCUMENTS, unidentified.exceptAll(set_aside))
     return store.read("votes", _IMPORTED_SCHEMA)
+
+
+def _new_documents(documents: DataFrame, stored: DataFrame) -> DataFrame:
+    """One document for each object id that is not stored yet.
+
+    The twelve bytes of the ids settle which those are. Documents are then sifted by the ids to
+    take or by the ids to hold back, whichever are fewer, so that neither a fresh dump nor a
+    repeated one is shuffled whole.
+    """
+    key = F.unhex("object_id").alias("key")
+    seen = documents.select(key, F.lit(False).alias("is_stored")).union(
+        stored.select(key, F.lit(True))
+    )
+    ids = materialize(
+        seen.groupBy("key")
+        .agg(F.count_if(~F.col("is_stored")).alias("copies"), F.max("is_stored").alias("is_stored"))
+        .where("copies > 0")
+    )
+    # Copies of an id may be alike in every field; only their place can deal them over tasks.
+    keyed = documents.select("*", key, F.monotonically_increasing_id().alias("place"))
+
+    def sifted(how: str, chosen: Column) -> DataFrame:
+        found = sparse_join(keyed, ids.where(chosen).select("key"), ["key"], how, spread_by="place")
+        return found.select(*documents.columns)
+
+    is_new, is_single = ~F.col("is_stored"), F.col("copies") == 1
+    is_held_back = ~(is_new & is_single)
+    new, held_back = ids.agg(F.count_if(is_new), F.count_if(is_held_back)).first()
+    if new <= held_back:
+        return sifted("left_semi", is_new).dropDuplicates(["object_id"])
+    repeated = sifted("left_semi", is_new & ~is_single).dropDuplicates(["object_id"])
+    return sifted("left_anti", is_held_back).unionByName(repeated)

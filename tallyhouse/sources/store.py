@@ -59,12 +59,20 @@ class FolderStore(Store):
     """Tables kept as ``ROOT/NAME.FORMAT`` on any file system that Spark can reach.
 
     Inputs and outputs share this layout, so one job's output folder can be another's source.
+    ``compression`` names a codec for the files written; reading recognizes it by itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str | os.PathLike, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | os.PathLike,
+        file_format: str = "parquet",
+        compression: str | None = None,
+    ):
         super().__init__(spark)
         self.root = os.fspath(root).rstrip("/")
         self.file_format = file_format
+        self.compression = compression
 
     def path(self, name: str) -> str:
         """Where the table lies: a single file or a folder of files."""
@@ -192,7 +200,8 @@ class FolderStore(Store):
         return bool(files.globStatus(pattern))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**_LOSSLESS_JSON)
+        writer = rows.write.format(self.file_format).options(**_LOSSLESS_JSON)
+        return writer.option("compression", self.compression) if self.compression else writer
 
     def _load(self, location: str | list[str], schema: StructType | str) -> DataFrame:
         struct = as_struct(schema)
