@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import strict_date
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.edits import one_edit_apart, with_outline
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.session import materialize
+from tallyhouse.operators.joins import join_null_safe, lookup_join
+from tallyhouse.session import hot_key_rows, materialize, shuffle_partitions
+
+# Few enough for a task to sort their outlines in memory.
+_BALLOTS_PER_TASK = 200_000
+_LARGEST_COMPARED_BLOCK = 100
 
 
 def names_a_person() -> Column:
@@ -18,12 +22,64 @@ def names_a_person() -> Column:
 
 
 def possible_namesakes(people: DataFrame, identity: Column) -> DataFrame:
-    """The ballots that share their birth date and two thirds of ``name`` with someone else.
+    """The ballots that may have someone else's birth date and, within one edit, their ``name``.
 
     No pair within one edit is lost, while nearly everyone else drops out before the costlier
     comparison, however common their first or last name. ``identity`` is a number that tells people
     apart. A ballot may be returned several times.
+
+    Each ballot is shuffled once, to the task of its birth date. A date with too many ballots for
+    one task, such as a placeholder, is spread by the outlines of its names instead.
+    """
+    spark = people.sparkSession
+    dates = materialize(people.groupBy("birth_date").count())
+    ballots = dates.agg(F.sum("count")).first()[0] or 0
+    tasks = max(shuffle_partitions(spark), ballots // _BALLOTS_PER_TASK)
+    most = min(hot_key_rows(spark), ballots // tasks)
+    crowded = dates.where(F.col("count") > most).select("birth_date")
+    if crowded.isEmpty():
+        return _namesakes_by_date(people, identity, tasks)
+    # Only a few dates per task can be that crowded, so they always fit a broadcast.
+    usual, rest = (
+        join_null_safe(people, F.broadcast(crowded), ["birth_date"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return _namesakes_by_date(usual, identity, tasks).unionByName(
+        _namesakes_by_outline(materialize(rest), identity)
+    )
+
+
+def _namesakes_by_date(people: DataFrame, identity: Column, tasks: int) -> DataFrame:
+    """Compare the names that share an outline, within the task that holds their birth date.
+
+    The more people share a date, the more share an outline by chance, so that alone would let
+    most of a large table through. A block too large to compare name by name is passed on whole.
     """
+    dealt = people.repartition(tasks, "birth_date").withColumn("_identity", identity)
+    block = Window.partitionBy("_block", "birth_date")
+    shared = (
+        with_outline(dealt, "name", "_block", on=["birth_date"])
+        .select(
+            "*",
+            (F.min("_identity").over(block) < F.max("_identity").over(block)).alias("_is_shared"),
+            (F.count("*").over(block) > _LARGEST_COMPARED_BLOCK).alias("_is_large"),
+        )
+        .where("_is_shared")
+    )
+    others = F.collect_list(F.when(~F.col("_is_large"), F.struct("_identity", "name"))).over(block)
+
+    def is_namesake(other: Column) -> Column:
+        is_close = F.levenshtein(other["name"], "name", 1) >= 0
+        return (other["_identity"] != F.col("_identity")) & is_close
+
+    compared = shared.withColumn("_others", others)
+    return compared.where(F.col("_is_large") | F.exists("_others", is_namesake)).select(
+        *people.columns
+    )
+
+
+def _namesakes_by_outline(people: DataFrame, identity: Column) -> DataFrame:
+    """The ballots that share their birth date and two thirds of ``name`` with someone else."""
     blocked = with_outline(people, "name", "_block", on=["birth_date"])
     shared = (
         blocked.select("_block", identity.alias("identity"))
