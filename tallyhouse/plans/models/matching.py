@@ -80,15 +80,23 @@ def _has_all(rule: tuple[str, ...]) -> Column:
 def _copies(records: DataFrame) -> DataFrame:
     """Each ballot with the first that has the same record, if that record says enough to match."""
     telling = records.where(F.greatest(*map(_has_all, _RULES)))
-    as_text = telling.withColumn("voter_id", F.col("voter_id").cast("string"))
-    hashed = as_text.select("vote_id", digest(*_FIELDS, "town").alias("record"))
+    # A short hash rules out most records, so only likely copies are shuffled with a full digest.
+    keyed = telling.withColumn("key", F.xxhash64(*_FIELDS, "town"))
+    repeated = materialize(keyed.groupBy("key").count().where("count > 1").select("key"))
+    likely = sparse_join(keyed, repeated, ["key"], "left_semi")
+    as_text = likely.withColumn("voter_id", F.col("voter_id").cast("string"))
+    hashed = materialize(as_text.select("vote_id", digest(*_FIELDS, "town").alias("record")))
     linked = lookup_join(hashed, shared_keys(hashed, "record", "vote_id_a"), ["record"])
     return linked.where("vote_id_a < vote_id").selectExpr("vote_id_a", "vote_id AS vote_id_b")
 
 
+def _hash_or_null(field: str) -> Column:
+    return F.when(F.isnotnull(field), F.xxhash64(field))
+
+
 def _members(records: DataFrame, family: Column, agree: Column) -> DataFrame:
     """Rows for ``pairs_in_blocks``, with hashes standing in for the fields."""
-    hashes = [F.when(F.isnotnull(field), F.xxhash64(field)).alias(field) for field in _FIELDS]
+    hashes = [_hash_or_null(field).alias(field) for field in _FIELDS]
     members = records.select("vote_id", *hashes, family.alias("family"), agree.alias("agree"))
     return members.where("agree IS NOT NULL")
 
@@ -125,11 +133,16 @@ def _with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _random_pairs(records: DataFrame, ballots: int) -> DataFrame:
-    """Each record beside its neighbor after the ballots are shuffled into small piles."""
+    """Each record beside its neighbor after the ballots are shuffled into small piles.
+
+    Addresses and towns are only ever tested for equality, so they travel as hashes.
+    """
     ticket = F.xxhash64("vote_id")
     pile = F.pmod(ticket, F.lit(ballots // _BALLOTS_PER_SHUFFLED_PILE + 1))
-    neighbor = F.lag("a").over(Window.partitionBy(pile).orderBy(ticket, "vote_id"))
-    paired = records.select("vote_id", F.struct("*").alias("a")).withColumn("b", neighbor)
+    narrow = records.withColumns({field: _hash_or_null(field) for field in ("address", "town")})
+    piled = narrow.withColumn("pile", pile).repartition("pile")
+    neighbor = F.lag("a").over(Window.partitionBy("pile").orderBy(ticket, "vote_id"))
+    paired = piled.withColumn("a", F.struct(*records.columns)).withColumn("b", neighbor)
     return paired.where(F.col("b").isNotNull())
 
 
