@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ballot import REPUBLICAN, is_two_party_vote
-from tallyhouse.functions.shares import percentage, standing
+from tallyhouse.functions.shares import percentage
 from tallyhouse.operators.electors import winner_takes_all
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.margins import unranked_margins
 from tallyhouse.operators.running import total, with_preceding
 from tallyhouse.operators.swing import with_expected_share
 from tallyhouse.operators.tally import count_valid, leading_party, winners
@@ -30,24 +31,6 @@ def state_margins(spark: SparkSession, source: Location) -> DataFrame:
     return lookup_join(margins, materialize(ranks), key, spread_by="state")
 
 
-def unranked_margins(spark: SparkSession, source: Location) -> DataFrame:
-    """Each state's first two parties and the margin between them, in percent of its votes."""
-    tally = count_valid(read_ballots(spark, source).where(F.col("state").isNotNull()))
-    state = Window.partitionBy("state")
-    ranked = state.orderBy(standing())
-    races = tally.select(
-        "state",
-        F.col("party").alias("winner"),
-        F.col("votes").alias("winner_votes"),
-        F.lead("party").over(ranked).alias("runner_up"),
-        F.lead("votes", default=0).over(ranked).alias("runner_up_votes"),
-        F.sum("votes").over(state).alias("total_votes"),
-        F.row_number().over(ranked).alias("place"),
-    )
-    margin = percentage(F.col("winner_votes") - F.col("runner_up_votes"), "total_votes")
-    return races.where("place = 1").drop("place").withColumn("margin_percentage", margin)
-
-
 @drops_spent_stages
 def tipping_point(spark: SparkSession, source: Location) -> DataFrame:
     """Order the states from the leading party's best to its worst and mark the tipping point.
