import_store_documents: list the dump's contents in one read

Symptom: Every import parsed the whole dump once more just to find documents without an id, and reread the listed ids and the stored votes for a few totals.
Evidence: Importing 1.5 million votes twice read 16,500,000 rows in 29 stages, with five passes over the JSON dump.
Fix: One pass lists the ids and the unidentified documents together, and the totals are counted as that list is written. The last vote_id is looked up only if something is new.
Effect: at 1 GB of input CPU 1131 -> 1203 s, shuffle 0.63 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 5.98 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6874 -> 6298 s, shuffle 3.79 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 53.02 -> 35.87 GB, longest task 51 -> 57 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1227 -> 1194 s, shuffle 0.63 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 5.98 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,8 @@ _IMPORTED_SCHEMA = StructType(list(INPUT_TABLES["votes"])).add("object_id", "str
 
 # Twenty-four hexadecimal digits, bare or as extended JSON. The first eight are seconds since 1970.
 _OBJECT_ID = r'\A(?:\{\s*"\$oid"\s*:\s*")?(\p{XDigit}{24})(?:"\s*\})?\z'
-_TIME_DIGITS = 8
+_TIME_DIGITS, _SERIAL_DIGITS = 8, 16
+_KEY = ["serial", "seconds"]
 
 
 @drops_spent_stages
@@ -42,54 +43,104 @@ def import_store_documents(
     store = open_apart(spark, dump, output)
     object_id = F.lower(F.regexp_extract("_id", _OBJECT_ID, 1))
     documents = dump.read("votes", _DUMP_SCHEMA).withColumn("object_id", object_id)
-    is_identified = F.coalesce(F.col("object_id") != "", F.lit(False))
 
     stored = store.read_or_empty("votes", _IMPORTED_SCHEMA)
-    next_id = (stored.agg(F.max("vote_id")).first()[0] or 0) + 1
-    seconds = F.conv(F.substring("object_id", 1, _TIME_DIGITS), 16, 10).cast("long")
+    set_aside = store.read_or_empty(UNIDENTIFIED_DOCUMENTS, _UNIDENTIFIED_SCHEMA)
+    inventory, id_counts = _take_inventory(documents, stored, set_aside)
+
+    last_id = stored.agg(F.max("vote_id")).first()[0] if id_counts["new"] else None
+    next_id = (last_id or 0) + 1
+    seconds = _id_parts()["seconds"]
     new = (
-        _new_documents(documents.where(is_identified), stored)
+        _new_documents(documents.where(_is_identified()), inventory, id_counts)
         .withColumn("vote_id", next_id + F.monotonically_increasing_id())
         .withColumn("inserted_at", clock_time("1970-01-01") + F.lit(timedelta(seconds=1)) * seconds)
     )
     store.append("votes", new.select(*_IMPORTED_SCHEMA.names))
 
-    reason = F.when(F.col("_id").isNull(), "no _id").otherwise("_id is not an object id")
-    unidentified = documents.where(~is_identified).select(
-        *DOCUMENT.names, F.col("_id").alias("given_id"), reason.alias("reason")
-    )
-    set_aside = store.read_or_empty(UNIDENTIFIED_DOCUMENTS, _UNIDENTIFIED_SCHEMA)
-    store.append(UNIDENTIFIED_DOCUMENTS, unidentified.exceptAll(set_aside))
+    unidentified = inventory.where("serial IS NULL AND copies > stored")
+    further_copies = F.array_repeat("unidentified", (F.col("copies") - F.col("stored")).cast("int"))
+    store.append(UNIDENTIFIED_DOCUMENTS, unidentified.select(F.inline(further_copies)))
     return store.read("votes", _IMPORTED_SCHEMA)
 
 
-def _new_documents(documents: DataFrame, stored: DataFrame) -> DataFrame:
-    """One document for each object id that is not stored yet.
+def _is_identified() -> Column:
+    return F.coalesce(F.col("object_id") != "", F.lit(False))
+
+
+def _id_parts() -> dict[str, Column]:
+    """The whole object id as two numbers, its time and the signed rest; both null without an id."""
+    time = F.substring("object_id", 1, _TIME_DIGITS)
+    rest = F.substring("object_id", _TIME_DIGITS + 1, _SERIAL_DIGITS)
+    return {
+        "seconds": F.conv(time, 16, 10).cast("long"),
+        "serial": F.conv(rest, 16, -10).cast("long"),
+    }
+
+
+def _kinds_of_ids() -> dict[str, Column]:
+    """Conditions on the inventory. An id is held back if it is stored already or repeated."""
+    is_id = F.col("serial").isNotNull()
+    is_new, is_single = F.col("stored") == 0, F.col("copies") == 1
+    return {
+        "new": is_id & is_new,
+        "new_repeated": is_id & is_new & ~is_single,
+        "held_back": is_id & ~(is_new & is_single),
+    }
 
-    The twelve bytes of the ids settle which those are. Documents are then sifted by the ids to
-    take or by the ids to hold back, whichever are fewer, so that neither a fresh dump nor a
-    repeated one is shuffled whole.
+
+def _take_inventory(
+    documents: DataFrame, stored: DataFrame, set_aside: DataFrame
+) -> tuple[DataFrame, dict[str, int]]:
+    """List what the dump holds from one read of it, and count each kind of id on the way.
+
+    A row gives the ``copies`` of an object id in the dump and how many are ``stored``. A document
+    without an id is listed whole, as ``unidentified``, so it can be set aside from this list.
     """
-    key = F.unhex("object_id").alias("key")
-    seen = documents.select(key, F.lit(False).alias("is_stored")).union(
-        stored.select(key, F.lit(True))
+    reason = F.when(F.col("_id").isNull(), "no _id").otherwise("_id is not an object id")
+    whole = F.struct(*_UNIDENTIFIED_SCHEMA.names)
+    dumped = documents.withColumns({**_id_parts(), "given_id": F.col("_id"), "reason": reason})
+    in_dump = dumped.select(*_KEY, F.when(~_is_identified(), whole).alias("unidentified"))
+    in_store = (
+        stored.withColumns(_id_parts())
+        .select(*_KEY)
+        .unionByName(set_aside.select(whole.alias("unidentified")), allowMissingColumns=True)
     )
-    ids = materialize(
-        seen.groupBy("key")
-        .agg(F.count_if(~F.col("is_stored")).alias("copies"), F.max("is_stored").alias("is_stored"))
+    seen = in_dump.withColumn("is_stored", F.lit(False)).unionByName(
+        in_store.withColumn("is_stored", F.lit(True))
+    )
+    listed = (
+        seen.groupBy(*_KEY, "unidentified")
+        .agg(
+            F.count_if(~F.col("is_stored")).alias("copies"), F.count_if("is_stored").alias("stored")
+        )
         .where("copies > 0")
     )
+    observation = Observation()
+    counts = (F.count_if(is_kind).alias(kind) for kind, is_kind in _kinds_of_ids().items())
+    inventory = materialize(listed.observe(observation, *counts))
+    return inventory, observation.get
+
+
+def _new_documents(
+    documents: DataFrame, inventory: DataFrame, id_counts: dict[str, int]
+) -> DataFrame:
+    """One document for each object id that is not stored yet.
+
+    The inventory settles which those are. Documents are then sifted by the ids to take or by the
+    ids to hold back, whichever are fewer, so that neither a fresh dump nor a repeated one is
+    shuffled whole.
+    """
     # Copies of an id may be alike in every field; only their place can deal them over tasks.
-    keyed = documents.select("*", key, F.monotonically_increasing_id().alias("place"))
-
-    def sifted(how: str, chosen: Column) -> DataFrame:
-        found = sparse_join(keyed, ids.where(chosen).select("key"), ["key"], how, spread_by="place")
-        return found.select(*documents.columns)
-
-    is_new, is_single = ~F.col("is_stored"), F.col("copies") == 1
-    is_held_back = ~(is_new & is_single)
-    new, held_back = ids.agg(F.count_if(is_new), F.count_if(is_held_back)).first()
-    if new <= held_back:
-        return sifted("left_semi", is_new).dropDuplicates(["object_id"])
-    repeated = sifted("left_semi", is_new & ~is_single).dropDuplicates(["object_id"])
-    return sifted("left_anti", is_held_back).unionByName(repeated)
+    keyed = documents.withColumns({**_id_parts(), "place": F.monotonically_increasing_id()})
+
+    def sifted(how: str, kind: str) -> DataFrame:
+        ids = inventory.where(_kinds_of_ids()[kind]).select(*_KEY)
+        return sparse_join(keyed, ids, _KEY, how, spread_by="place").select(*documents.columns)
+
+    if id_counts["new"] <= id_counts["held_back"]:
+        return sifted("left_semi", "new").dropDuplicates(["object_id"])
+    single = sifted("left_anti", "held_back")
+    if not id_counts["new_repeated"]:
+        return single
+    return single.unionByName(sifted("left_semi", "new_repeated").dropDuplicates(["object_id"]))

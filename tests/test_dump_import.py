@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tallyhouse.plans.ingest.dumps import import_store_documents
 from tallyhouse.sources.store import FolderStore
@@ -26,6 +28,12 @@ def write_dump(folder, numbers):
     return folder
 
 
+def add_to_dump(folder, documents):
+    with (folder / "votes.json").open("a") as lines:
+        lines.writelines(f"\n{json.dumps(added)}" for added in documents)
+    return folder
+
+
 def test_neither_a_fresh_nor_a_repeated_dump_is_shuffled_whole(large_scale_spark, tmp_path):
     source = write_dump(tmp_path / "in", [*range(3000), 7, 7])
     size = (source / "votes.json").stat().st_size
@@ -60,3 +68,61 @@ def test_a_compressed_dump_is_imported_like_a_plain_one(spark, tmp_path):
     )
     assert len(from_plain) == 20
     assert from_packed == from_plain
+
+
+@pytest.mark.parametrize("without_id", [0, 3])
+def test_a_fresh_dump_is_read_twice_and_a_repeated_one_once(spark, tmp_path, without_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    source = add_to_dump(write_dump(tmp_path / "in", range(1000)), [document()] * without_id)
+    for dump_reads, stored in ((2, 0), (1, 1000)):
+        with recorded_tasks(spark, tmp_path) as tasks:
+            imported = import_store_documents(session, source, tmp_path / "out")
+        assert imported.count() == 1000
+        assert sum(task.rows_read for task in tasks) < (dump_reads + 0.5) * 1000 + stored
+
+
+@pytest.mark.parametrize("session", ["spark", "large_scale_spark"])
+def test_copies_without_an_id_are_set_aside_as_often_as_one_dump_holds_them(
+    request, session, tmp_path
+):
+    spark = request.getfixturevalue(session)
+    output = FolderStore(spark, tmp_path / "out")
+    schema = "given_id string, voter struct<voter_id string>, reason string"
+    odd = [{}, {"voter": {}}, {"_id": None, "voter": {"voter_id": ""}}, {"_id": ""}, {"_id": 7}]
+    for copies, expected in ((2, 2), (1, 2), (3, 3)):
+        source = add_to_dump(write_dump(tmp_path / f"in-{copies}", [1]), odd * copies)
+        assert rows(import_store_documents(spark, source, output), "voter.voter_id") == [("1",)]
+        found = Counter(map(tuple, output.read("unidentified_documents", schema).collect()))
+        assert found == {
+            (None, None, "no _id"): expected,
+            (None, (None,), "no _id"): expected,
+            (None, ("",), "no _id"): expected,
+            ("", None, "_id is not an object id"): expected,
+            ("7", None, "_id is not an object id"): expected,
+        }
+
+
+def test_ids_that_differ_in_one_bit_stay_apart(spark, tmp_path):
+    low = [0, *(1 << bit for bit in range(96))]
+    every = [*low, *(2**96 - 1 - n for n in low)]
+    for numbers in (low, every):
+        source = write_dump(tmp_path / f"in-{len(numbers)}", numbers)
+        imported = import_store_documents(spark, source, tmp_path / "out")
+        assert rows(imported, "object_id") == [(f"{n:024x}",) for n in sorted(numbers)]
+
+
+def test_an_empty_dump_makes_both_tables(spark, tmp_path):
+    output = FolderStore(spark, tmp_path / "out")
+    assert import_store_documents(spark, write_dump(tmp_path / "in", []), output).isEmpty()
+    columns = ["voting_time", "voter", "vote", "given_id", "reason", "part"]
+    assert output.stored_schema("unidentified_documents").names == columns
+
+
+def test_a_malformed_document_stops_the_import_even_if_its_id_is_stored(spark, tmp_path):
+    source = write_dump(tmp_path / "in", [1])
+    import_store_documents(spark, source, tmp_path / "out")
+    # A corrupted document, made up for the test.
+    add_to_dump(source, [{"_id": f"{1:024x}", "voter": "not an object"}])
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        import_store_documents(spark, source, tmp_path / "out")
