@@ -47,8 +47,10 @@ def store_messages(messages: DataFrame, store: Store) -> None:
         votes = parsed.withColumns(
             {"vote_id": F.col("message_id"), "inserted_at": F.col("received_at")}
         )
-        store.append("votes", votes.where(is_readable).select(*_LOADED_SCHEMA.names))
         store.append(QUARANTINED_MESSAGES, parsed.where(~is_readable).drop(*DOCUMENT.names))
+        # The votes go last. If their table was once written whole, adding to it makes Spark drop
+        # every cache that read it, and a later write would compute the messages all over again.
+        store.append("votes", votes.where(is_readable).select(*_LOADED_SCHEMA.names))
     finally:
         parsed.unpersist()
 

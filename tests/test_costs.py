@@ -14,6 +14,7 @@ from tallyhouse.plans.models.matching import voter_match_scores
 from tallyhouse.plans.quality.copies import reloaded_votes
 from tallyhouse.session import BUCKET_ROWS_SETTING, drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.store import FolderStore
 from tallyhouse.streaming.activity import stream_location_sessions
 from tallyhouse.streaming.corrections import stream_corrected_tally
 from tallyhouse.streaming.loading import stream_load_votes
@@ -58,6 +59,22 @@ def test_a_small_batch_costs_the_same_with_ten_times_the_stored_data(spark, tmp_
     assert 0 < rows_handled(4000) < 1.5 * rows_handled(400)
 
 
+@pytest.mark.parametrize("write", [FolderStore.append, FolderStore.overwrite])
+def test_the_feed_is_read_once_however_the_stored_votes_were_written(spark, tmp_path, write):
+    # The broken payloads are made up for the test.
+    payloads = [None, "", "{", "{}", *[document()] * 496]
+    feed = [*map(message, range(500), payloads)] * 2
+    source = write_election(tmp_path / "in", votes=[vote(-1)], vote_feed=feed)
+    output = FolderStore(spark, tmp_path / "out")
+    write(output, "votes", read_input(spark, source, "votes"))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        load_votes(spark, source, output)
+    assert rows(output.read("votes", "vote_id long")) == [(n,) for n in (-1, *range(3, 500))]
+    quarantined = output.read("quarantined_messages", "message_id long, payload string")
+    assert rows(quarantined) == list(enumerate(payloads[:3]))
+    assert sum(task.rows_read for task in tasks) < 1.5 * len(feed)
+
+
 @pytest.mark.parametrize("job", [apply_vote_changes, reloaded_votes])
 def test_untouched_documents_are_not_shuffled(large_scale_spark, large_election, tmp_path, job):
     votes = read_input(large_scale_spark, large_election, "votes")

@@ -27,18 +27,19 @@ def documents(spark, folder):
     return by_id
 
 
+@pytest.mark.parametrize("lost", ["votes", "quarantined_messages"])
 def test_loading_again_or_after_a_crash_adds_nothing_twice(
-    spark, messy_election, tmp_path, monkeypatch
+    spark, messy_election, tmp_path, monkeypatch, lost
 ):
     append = FolderStore.append
 
-    def lose_quarantine(store, name, frame):
-        if name != "votes":
+    def lose_one_table(store, name, frame):
+        if name == lost:
             raise OSError("power cut")
         append(store, name, frame)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(FolderStore, "append", lose_quarantine)
+        patch.setattr(FolderStore, "append", lose_one_table)
         load_votes(spark, messy_election, tmp_path)
     for _ in range(2):
         loaded = load_votes(spark, messy_election, tmp_path)
