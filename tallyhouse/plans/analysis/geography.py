location_results: keep addresses out of the voter shuffle

Symptom: Counting each polling place's voters shuffled more bytes than the whole vote table holds.
Evidence: For 1.5 million votes, 68 of the 79 MB shuffled were pairs of place and voter, each carrying the place's full address.
Fix: Count voters and party votes under a hash of the address, and take the addresses from the same scan. If two places share a hash, the count is made again by address, so results stay exact.
Effect: at 1 GB of input CPU 215 -> 226 s, shuffle 0.80 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 269 -> 202 MB; at 6 GB of input CPU 697 -> 559 s, shuffle 5.56 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.99 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 386 MB; with hot keys, at 1 GB of input CPU 220 -> 250 s, shuffle 0.80 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 269 -> 202 MB.

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.shares import percentage
 from tallyhouse.operators.tally import count_valid, winners, with_shares
+from tallyhouse.session import drops_spent_stages, materialize
 from tallyhouse.sources.inputs import read_ballots
 from tallyhouse.sources.store import Location
 
 _ADDRESS = ["state", "city", "zip_code"]
 _LEVELS = ["nation", "state", "city", "zip"]
+_PLACE, _KEY = "voting_location", "place_key"
 
 
 def results_rollup(spark: SparkSession, source: Location) -> DataFrame:
@@ -32,20 +34,24 @@ def results_rollup(spark: SparkSession, source: Location) -> DataFrame:
     return shares.withColumn("is_leading", is_leading)
 
 
+@drops_spent_stages
 def location_results(spark: SparkSession, source: Location) -> DataFrame:
     """Give each polling place's return: ballots, voters, share not counted and winning party.
 
     Distinct voters are counted by (place, voter), so the postal centre spreads like any other.
+    A place's long address is shuffled as its hash; should two places share a hash, the count is
+    made again by address, so the result is always exact.
     """
-    place = "voting_location"
-    ballots = read_ballots(spark, source).where(F.col(place).isNotNull())
-    attendance = ballots.groupBy(place).agg(
-        F.count("*").alias("ballots"), F.count_distinct("voter_id").alias("voters")
-    )
-    results = winners(count_valid(ballots, [place]), [place])
-    returns = attendance.join(results, place, "left").fillna({"votes": 0, "total_votes": 0})
+    ballots = read_ballots(spark, source).where(F.col(_PLACE).isNotNull())
+    keyed = ballots.withColumn(_KEY, F.xxhash64(_PLACE))
+    attendance = materialize(_attendance(keyed))
+    if not attendance.where("places_with_key > 1").isEmpty():
+        keyed = ballots.withColumn(_KEY, F.col(_PLACE))
+        attendance = _attendance(keyed)
+    results = winners(count_valid(keyed, [_KEY]), [_KEY])
+    returns = attendance.join(results, _KEY, "left").fillna({"votes": 0, "total_votes": 0})
     return returns.select(
-        place,
+        _PLACE,
         "ballots",
         "voters",
         F.col("total_votes").alias("valid_votes"),
@@ -54,3 +60,25 @@ def location_results(spark: SparkSession, source: Location) -> DataFrame:
         "votes",
         "percentage",
     )
+
+
+def _attendance(keyed: DataFrame) -> DataFrame:
+    """Each place's ballots, with the distinct voters and the number of places under its key.
+
+    A ballot becomes two rows: one counts it under its address, the other holds its voter and no
+    address. One scan thus serves both counts, and a window over the key brings them together.
+    """
+    ballot_row = [_PLACE, F.lit(None), F.lit(1)]
+    voter_row = [F.lit(""), "voter_id", F.lit(0)]
+    both = F.stack(F.lit(2), *ballot_row, *voter_row).alias(_PLACE, "voter_id", "ballots")
+    totals = (
+        keyed.select(_KEY, both)
+        .groupBy(_KEY, _PLACE)
+        .agg(F.sum("ballots").alias("ballots"), F.count_distinct("voter_id").alias("voters"))
+    )
+    is_place, same_key = F.col("ballots") > 0, Window.partitionBy(_KEY)
+    return (
+        totals.withColumn("voters", F.sum("voters").over(same_key))
+        .withColumn("places_with_key", F.count_if(is_place).over(same_key))
+        .where(is_place)
+    )
